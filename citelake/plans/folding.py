@@ -1,0 +1,31 @@
+"""Merging keyed changes into a stored table, exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from citelake.sources.scratch import Sized
+from citelake.sources.tables import VersionedTable
+
+
+def fold_into(
+    table: VersionedTable, changes: Sized, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], label: str
+) -> None:
+    """Merge `changes`, one row per non-null key, into a table, unless the label is known.
+
+    `combine` reduces a stored row and its change to one row. Changes that are small enough are broadcast,
+    and the stored rows that they don't touch are copied without a shuffle.
+    """
+    if table.has(label):
+        return
+    stored = table.read_if_published()
+    if stored is None:
+        merged = changes.rows
+    elif changes.fits_broadcast:
+        touched, untouched = (stored.join(changes.join_side, list(keys), how) for how in ("semi", "anti"))
+        merged = untouched.unionByName(combine(touched.unionByName(changes.rows)))
+    else:
+        merged = combine(stored.unionByName(changes.rows))
+    table.replace(merged, label)
