@@ -1 +1,5 @@
-"""Analyses of the co-author network."""
+"""Analyses of the co-author network.
+
+The network is kept as memberships of authors in teams, and values travel from authors to teams and back.
+A consortium of 5,000 then costs 5,000 rows a step, and not its 12 million pairs.
+"""

@@ -78,7 +78,6 @@ def compact(lake: Lake, parsed: DataFrame, label: str = "") -> CompactionReport:
     if draft.rows:
         table.commit(draft.folder, label)
     report = CompactionReport(draft.rows, lake.quarantine.replace(without_nulls(split.rows, "reason"), label))
-    split.discard()
     log.info("%s", report)
     return report
 

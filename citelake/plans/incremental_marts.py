@@ -7,6 +7,8 @@ entry. A job that stops in between is finished by offering the load again.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,6 @@ def _enter(ledger: AppendTable, flat: DataFrame, load_id: str) -> None:
         counted = counted.join(works.join_side, "work_id", "semi")
     compared = entries.join(counted, _ENTRY_KEYS, "left")
     ledger.append(compared.withColumn("is_new", has_id & F.col("counted").isNull()), load_id)
-    works.discard()
 
 
 def _catch_up(lake: Lake, mart: TotalsMart) -> None:
@@ -72,7 +73,7 @@ def add_flat_rows(lake: Lake, flat: DataFrame, load_id: str) -> None:
     ledger = ledger_table(lake)
     if not ledger.has(load_id):
         _enter(ledger, flat, load_id)
-    side_by_side(lake.spark, lambda mart: _catch_up(lake, mart), TOTALS_MARTS)
+    side_by_side(lake.spark, *(partial(_catch_up, lake, mart) for mart in TOTALS_MARTS))
 
 
 def add_copies(lake: Lake, copies: DataFrame, load_id: str) -> None:

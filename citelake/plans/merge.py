@@ -54,7 +54,6 @@ def upsert_works(lake: Lake, load: DataFrame, load_id: str) -> None:
     states = without_nulls(load, "id").select(*work_values("work_id", *TRACKED), *COPY_ORDER, first_seen)
     changes = stage(_newest_states(states))
     fold_into(current_works(lake), changes, ["work_id"], _newest_states, load_id)
-    changes.discard()
 
 
 def replace_reharvested(lake: Lake, copies: DataFrame, label: str = "") -> int:
@@ -69,7 +68,6 @@ def replace_reharvested(lake: Lake, copies: DataFrame, label: str = "") -> int:
     others = join_lookup(lake.flat.read(), replaced, ["work_id"], "anti")
     rows = lake.flat.replace(others.unionByName(flatten_copies(newest)), label)
     log.info("merged %d works; %s has %d rows", replaced.count, lake.flat.path, rows)
-    replaced.discard()
     return rows
 
 

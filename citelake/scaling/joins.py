@@ -2,55 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake.session import rows_per_shard
+from citelake.session import fixed_partitions, rows_per_shard
 from citelake.sources.scratch import Sized, Staged, stage
 
 # A key that is not among this many most frequent ones holds at most 1/10,000 of the rows and needs no split.
 _MAX_SPLIT_KEYS = 10_000
 _MAX_SHARDS = 50_000
 
+# Key counts only decide where rows are joined, so an estimate from this many rows in each shard will do.
+_PROBES_PER_SHARD = 100
+
 
 class KeyedRows:
-    """A large table that is joined on `keys`, perhaps many times.
+    """A large table that is joined on `keys`.
 
-    A lookup whose measured size allows it is broadcast. Otherwise the frequent keys are counted, once;
+    A lookup whose measured size allows it is broadcast. Otherwise the frequent keys are found, once;
     their rows are spread over shards, and their lookup rows are repeated for each shard.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], keep_partitioned: bool = False) -> None:
         self.rows = rows
         self.keys = list(keys)
+        self._shard_keys = ["_key_hash", *keys, "_shard"]
+        self._keep_partitioned = keep_partitioned
+        self._kept: DataFrame | None = None
 
     @cached_property
     def _frequent(self) -> Staged:
         shard_size = rows_per_shard(self.rows.sparkSession)
-        counts = self.rows.groupBy(*self.keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > shard_size)
+        share = min(1.0, _PROBES_PER_SHARD / shard_size)
+        probes = self.rows.select(F.xxhash64(*self.keys).alias("_key_hash")).sample(share, seed=0)
+        counts = probes.groupBy("_key_hash").agg((F.count("*") / share).alias("_rows"))
+        largest = counts.where(F.col("_rows") > shard_size).orderBy(F.desc("_rows")).limit(_MAX_SPLIT_KEYS)
         shards = F.least(F.ceil(F.col("_rows") / shard_size), F.lit(_MAX_SHARDS))
-        largest = counts.orderBy(F.desc("_rows")).limit(_MAX_SPLIT_KEYS)
-        return stage(largest.groupBy(F.xxhash64(*self.keys).alias("_key_hash")).agg(F.max(shards).alias("_shards")))
+        return stage(largest.select("_key_hash", shards.alias("_shards")))
 
     def _with_shards(self, side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*self.keys))
+        if self._frequent.count == 0:
+            return hashed.withColumn("_shards", F.lit(1).cast("long"))
         return hashed.join(F.broadcast(self._frequent.rows), "_key_hash", "left").fillna({"_shards": 1})
 
+    def _spread(self) -> DataFrame:
+        if self._kept is not None:
+            return self._kept
+        # The partition number spreads equal rows too, and, unlike a random number, is the same on a retry.
+        scatter = F.pmod(F.xxhash64(F.spark_partition_id(), *self.rows.columns), F.col("_shards"))
+        shard = F.when(F.col("_shards") > 1, scatter).otherwise(F.col("_shards") - 1)
+        spread = self._with_shards(self.rows).withColumn("_shard", shard).drop("_shards")
+        if not self._keep_partitioned:
+            return spread
+        placed = spread.repartition(fixed_partitions(spread.sparkSession), *self._shard_keys)
+        self._kept = placed.sortWithinPartitions(*self._shard_keys).persist()
+        return self._kept
+
     def join(self, lookup: Sized, how: str = "inner") -> DataFrame:
         """Join to `lookup`; `how` is `inner`, `left`, `semi` or `anti`."""
-        if lookup.fits_broadcast or self.rows.isStreaming or self._frequent.count == 0:
+        if lookup.fits_broadcast or self.rows.isStreaming:
             return self.rows.join(lookup.join_side, self.keys, how)
-        # The partition number spreads equal rows too, and, unlike a random number, is the same on a retry.
-        shard = F.pmod(F.xxhash64(F.spark_partition_id(), *self.rows.columns), F.col("_shards"))
-        spread = self._with_shards(self.rows).withColumn("_shard", shard).drop("_shards")
         every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
         repeated = self._with_shards(lookup.rows).withColumn("_shard", every_shard).drop("_shards")
-        return spread.join(repeated, ["_key_hash", *self.keys, "_shard"], how).drop("_key_hash", "_shard")
+        return self._spread().join(repeated.hint("merge"), self._shard_keys, how).drop("_key_hash", "_shard")
+
+    def release(self) -> None:
+        """Free the partitioned rows, if they were kept."""
+        if self._kept is not None:
+            self._kept.unpersist()
+            self._kept = None
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `lookup` once; see `KeyedRows`. A lookup of unknown size is staged to measure it."""
     return KeyedRows(rows, keys).join(lookup if isinstance(lookup, Sized) else stage(lookup), how)
+
+
+@contextmanager
+def joined_often(rows: Staged, *keys: str) -> Iterator[KeyedRows]:
+    """Staged rows that a loop joins again and again. They are shuffled at most once; later only the lookups move."""
+    keyed = KeyedRows(rows.rows, keys, keep_partitioned=True)
+    try:
+        yield keyed
+    finally:
+        keyed.release()

@@ -1,83 +1,86 @@
-"""Who shares a group with whom, when a group, such as the team of a work, may have any size.
+"""Who shares a team with whom, when a team, such as the authors of a work, may have any size.
 
-The functions work on memberships: distinct rows of `group` and `member`, with the group's `size`.
+The functions work on memberships: distinct rows of `team` and `member`, with the team's `size`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.scaling.grouping import first_per_key, without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import top_per_key
 from citelake.session import fixed_partitions
-from citelake.sources.scratch import Sized, stage
+from citelake.sources.scratch import stage
 
-# A group with more members than this is large, and is cut into blocks of about this size.
+# A team with more members than this is large, and is cut into blocks of about this size.
 BLOCK_SIZE = 128
 
 
-def memberships(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """The memberships in two columns of `rows`, nulls left out."""
-    listed = without_nulls(rows, group, member).select(F.col(group).alias("group"), F.col(member).alias("member"))
-    distinct = stage(listed.distinct())
-    sizes = stage(distinct.rows.groupBy("group").agg(F.count("*").alias("size")))
-    sized = join_lookup(distinct.rows, sizes, ["group"])
-    return sized if sizes.fits_broadcast else stage(sized).rows
+def memberships(rows: DataFrame, team: str, member: str) -> DataFrame:
+    """The memberships in two columns of `rows`, nulls left out. Teams get numbers, which are cheap to join on."""
+    distinct = stage(without_nulls(rows, team, member).select(team, member).distinct())
+    sizes = distinct.rows.groupBy(team).agg(F.count("*").alias("size"))
+    sized = join_lookup(distinct.rows, sizes.withColumn("team", F.monotonically_increasing_id()), [team])
+    return sized.select("team", F.col(member).alias("member"), "size")
+
+
+def _blocks() -> Column:
+    return F.ceil(F.col("size") / BLOCK_SIZE)
 
 
 def meet(askers: DataFrame, members: DataFrame) -> DataFrame:
-    """Each membership in `askers` with every other member of its group, as `partner`.
+    """Each membership in `askers` with every other member of its team, as `partner`.
 
-    A large group is cut into blocks that each asker visits in turn, so its pairs are made by many tasks.
+    A large team is cut into blocks that each asker visits in turn, so its pairs are made by many tasks.
     The partition count is fixed, because adaptive execution sees the small input and not the large output.
     """
-    blocks = F.ceil(F.col("size") / BLOCK_SIZE)
-    visits = askers.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    seats = members.select("group", F.pmod(F.xxhash64("member"), blocks).alias("block"), F.col("member").alias("partner"))
-    spread = visits.repartition(fixed_partitions(askers.sparkSession), "group", "block")
-    return spread.join(seats.hint("merge"), ["group", "block"]).where("member != partner").drop("block")
+    visits = askers.withColumn("block", F.explode(F.sequence(F.lit(0), _blocks() - 1)))
+    block = F.pmod(F.xxhash64("member"), _blocks()).alias("block")
+    seats = members.select("team", block, F.col("member").alias("partner"))
+    spread = visits.repartition(fixed_partitions(askers.sparkSession), "team", "block")
+    return spread.join(seats.hint("merge"), ["team", "block"]).where("member != partner").drop("block")
 
 
 class Overlaps:
-    """Exact partner counts and top partners, without listing the pairs of the largest groups.
+    """Exact partner counts and top partners, without listing the pairs of the largest teams.
 
-    A member's largest group, if it is large, is their home. Everyone at home shares at least that group,
-    which is known from its size alone. So a member meets only the partners of their other groups, and
-    each of those is looked up at home. One group that holds most members then costs no pairs at all.
+    A member's largest team, if it is large, is their home. Everyone at home shares at least that team,
+    which is known from its size alone. So a member meets only the partners of their other teams, and
+    each of those is looked up at home. One team that holds most members then costs no pairs at all.
     """
 
     def __init__(self, members: DataFrame) -> None:
-        self._large = stage(members.where(F.col("size") > BLOCK_SIZE).withColumnRenamed("group", "home"))
-        self._homes = stage(first_per_key(self._large.rows, ["member"], [-F.col("size"), "home"], ["home", "size"]))
         self._members = members
+        self._large = stage(members.where(F.col("size") > BLOCK_SIZE).withColumnRenamed("team", "home"))
+        self._homes = first_per_key(self._large.rows, ["member"], [-F.col("size"), "home"], ["home", "size"])
 
     def _met_elsewhere(self) -> DataFrame:
-        """Per member and partner met away from home: the groups `shared` there, and if they are `at_home` too."""
-        homes = Sized(self._homes.rows.drop("size"), self._homes.size_bytes)
-        away = join_lookup(self._members, homes, ["member"], "left").where("NOT (`group` <=> home)")
+        """Per member and partner met away from home: the teams `shared` there, and if they are `at_home` too."""
+        homes = self._large.reduced_to(self._homes.drop("size"))
+        away = join_lookup(self._members, homes, ["member"], "left").where("NOT (team <=> home)")
         met = meet(away, self._members).groupBy("member", "partner", "home").agg(F.count("*").alias("shared"))
         if not self._large.fits_broadcast:
             met = stage(met).rows
         residents = self._large.rows.select("home", F.col("member").alias("partner"), F.lit(True).alias("at_home"))
-        looked_up = join_lookup(met, Sized(residents, self._large.size_bytes), ["home", "partner"], "left")
+        looked_up = join_lookup(met, self._large.reduced_to(residents), ["home", "partner"], "left")
         return looked_up.fillna({"at_home": False})
 
     def partner_counts(self) -> DataFrame:
         """The number of distinct `partners` of each member that has any."""
         elsewhere = self._met_elsewhere().where("NOT at_home").select("member", F.lit(1).alias("partners"))
-        at_home = self._homes.rows.select("member", (F.col("size") - 1).alias("partners"))
+        at_home = self._homes.select("member", (F.col("size") - 1).alias("partners"))
         return elsewhere.unionByName(at_home).groupBy("member").agg(F.sum("partners").alias("partners"))
 
     def top_partners(self, limit: int) -> DataFrame:
-        """Each member's `limit` partners with the most groups `shared`, and their `place`; ties go to the lowest."""
+        """Each member's `limit` partners with the most teams `shared`, and their `place`; ties go to the lowest."""
         shared = (F.col("shared") + F.col("at_home").cast("long")).alias("shared")
         elsewhere = self._met_elsewhere().select("member", "partner", shared)
         # Partners who share nothing but the home all tie, so only the lowest of them can make the list.
         lowest = top_per_key(self._large.rows, ["home"], ["member"], limit + 1)
-        offered = Sized(lowest.select("home", F.col("member").alias("partner")), self._large.size_bytes)
-        at_home = join_lookup(self._homes.rows, offered, ["home"]).where("member != partner")
+        offered = self._large.reduced_to(lowest.select("home", F.col("member").alias("partner")))
+        at_home = join_lookup(self._homes, offered, ["home"]).where("member != partner")
         candidates = elsewhere.unionByName(at_home.select("member", "partner", F.lit(1).alias("shared")))
         counted = candidates.groupBy("member", "partner").agg(F.max("shared").alias("shared"))
         return top_per_key(counted, ["member"], [F.desc("shared"), "partner"], limit)

@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.citelake.broadcastBytes"
 ROWS_PER_SHARD = "spark.citelake.rowsPerShard"
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -43,8 +42,8 @@ def fixed_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run `job` for a few items at once, so that one job's last tasks don't leave the cluster idle."""
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a few independent jobs at once, so that one job's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]

@@ -1,6 +1,6 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate results in the cluster's shared checkpoint folder.
 
-Writing a result there cuts its lineage, survives the loss of any executor, lets several jobs share it,
+Saving a result there cuts its lineage, survives the loss of any executor, lets several jobs share it,
 and measures its size, on which the joins base their decision to broadcast.
 """
 
@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -59,21 +60,48 @@ class Sized:
         """The rows, marked for broadcast if they are small enough."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
+    def reduced_to(self, rows: DataFrame) -> Sized:
+        """`rows`, which must be a filter, projection or aggregate of these, under the same bound."""
+        return Sized(rows, self.size_bytes)
+
+    def select(self, *columns: Column | str) -> Sized:
+        """Some of the columns, under the same bound."""
+        return self.reduced_to(self.rows.select(*columns))
+
+    def renamed(self, **names: str) -> Sized:
+        """The same rows with other column names."""
+        return self.reduced_to(self.rows.withColumnsRenamed(names))
+
+
+def _slots(data_type: T.DataType) -> int:
+    return 1 + sum(_slots(field.dataType) for field in data_type) if isinstance(data_type, T.StructType) else 1
+
 
 def at_most(rows: DataFrame, count: int) -> Sized:
     """Rows of numbers of which there are at most `count`, such as one row per node of a counted graph."""
-    return Sized(rows, count * _SLOT_BYTES * (len(rows.columns) + 1))
+    return Sized(rows, count * _SLOT_BYTES * _slots(rows.schema))
+
+
+def union_of(parts: Sequence[Sized]) -> Sized:
+    """Tables of one schema as one."""
+    return Sized(reduce(DataFrame.unionByName, (part.rows for part in parts)), sum(part.size_bytes for part in parts))
 
 
 @dataclass(frozen=True)
 class Staged(Sized):
-    """Rows that were written to scratch space, with what was measured while writing them."""
+    """Rows that were saved in the shared folder, with what was measured while saving them."""
 
     count: int
     metrics: dict[str, Any]
+
+
+@dataclass(frozen=True)
+class StagedTable(Staged):
+    """Staged rows that lie in a Parquet folder of their own."""
+
     folder: OwnFolder
 
-    def in_session(self, spark: SparkSession) -> Staged:
+    def in_session(self, spark: SparkSession) -> StagedTable:
         """The same rows, read through another session and so with its settings."""
         return replace(self, rows=spark.read.schema(self.rows.schema).parquet(self.folder.path))
 
@@ -82,30 +110,47 @@ class Staged(Sized):
         self.folder.remove()
 
 
-def _variable_bytes(field: T.StructField) -> Column | None:
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return F.octet_length(field.name)
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        # A nested value takes at least two characters as JSON, and one slot more than its text in memory.
-        return F.octet_length(F.to_json(field.name)).cast("long") * (_SLOT_BYTES // 2)
-    return None
+def _bytes_beyond_slot(value: Column, data_type: T.DataType) -> Column | int:
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    if isinstance(data_type, T.StructType):
+        return sum(_SLOT_BYTES + _bytes_beyond_slot(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, T.ArrayType):
+        header = F.lit(2 * _SLOT_BYTES).cast("long")
+        element = data_type.elementType
+        filled = F.aggregate(value, header, lambda total, item: total + _SLOT_BYTES + _bytes_beyond_slot(item, element))
+        return F.coalesce(filled, header)
+    return 0
+
+
+def _measured(rows: DataFrame, observation: Observation, metrics: dict[str, Column]) -> DataFrame:
+    parts = [_bytes_beyond_slot(F.col(field.name), field.dataType) for field in rows.schema]
+    fixed = _SLOT_BYTES * (len(parts) + 1) + sum(part for part in parts if isinstance(part, int))
+    varying = (F.coalesce(F.sum(part), F.lit(0)) for part in parts if isinstance(part, Column))
+    measures = {"_count": F.count("*"), "_bytes": sum(varying, F.count("*") * fixed)} | metrics
+    return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
-    """Write `rows` to scratch space. The aggregates in `metrics` are computed in the same pass."""
-    spark, schema = rows.sparkSession, rows.schema
-    folder = scratch_folder(spark, "stage")
-    lengths = [F.coalesce(F.sum(length), F.lit(0)) for length in map(_variable_bytes, schema) if length is not None]
-    measures = {"_count": F.count("*"), "_bytes": sum(lengths, F.count("*") * (_SLOT_BYTES * (len(schema) + 1)))}
+    """Save `rows` as a reliable checkpoint. The aggregates in `metrics` are computed in the same pass."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     observation = Observation()
-    named = [measure.alias(name) for name, measure in (measures | metrics).items()]
-    rows.observe(observation, *named).write.parquet(folder.path)
+    saved = _measured(rows, observation, metrics).checkpoint()
     seen = dict(observation.get)
-    return Staged(spark.read.schema(schema).parquet(folder.path), seen.pop("_bytes"), seen.pop("_count"), seen, folder)
+    return Staged(saved, seen.pop("_bytes"), seen.pop("_count"), seen)
+
 
+def stage_table(rows: DataFrame, **metrics: Column) -> StagedTable:
+    """Like `stage`, as a Parquet table, which is slower to write and faster to read again and again.
 
-def union_staged(parts: list[Staged]) -> Sized:
-    """Staged tables of one schema as a single scan, however many there are."""
-    first = parts[0].rows
-    rows = first.sparkSession.read.schema(first.schema).parquet(*(part.folder.path for part in parts))
-    return Sized(rows, sum(part.size_bytes for part in parts))
+    A loop that joins its state to itself needs one in every step. A checkpoint inherits Spark's estimate of
+    its size, and such estimates multiply from step to step until planning takes longer than the work.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    folder = scratch_folder(spark, "stage")
+    _measured(rows, observation, metrics).write.parquet(folder.path)
+    seen = dict(observation.get)
+    saved = spark.read.schema(rows.schema).parquet(folder.path)
+    return StagedTable(saved, seen.pop("_bytes"), seen.pop("_count"), seen, folder)

@@ -18,7 +18,7 @@ from citelake.session import fixed_partitions
 from citelake.sources import folders
 from citelake.sources.inputs import cut_by_arrival
 from citelake.sources.lake import Lake
-from citelake.sources.scratch import Staged, stage
+from citelake.sources.scratch import Staged, stage_table
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,7 +65,7 @@ def on_each_delivery(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        staged = stage(summarise(batch))
+        staged = stage_table(summarise(batch))
         if staged.count:
             apply(staged.in_session(changes.sparkSession), number)
         staged.discard()

@@ -96,7 +96,6 @@ def _rerank(lake: Lake, changed: Staged, number: int, limit: int) -> None:
         every_work = join_lookup(_latest(log), with_room, ["topic"], "semi")
         candidates = join_lookup(candidates, with_room, ["topic"], "anti").unionByName(every_work)
     ranking.replace(top_per_key(candidates, ["topic"], [F.desc("cited_by_count"), "work_id"], limit), str(number))
-    with_room.discard()
 
 
 def maintain_top_works(
