@@ -76,7 +76,10 @@ def frequent_authors(flat: DataFrame, one_in: int = 5000) -> DataFrame:
         .groupBy("merger")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(author_id, {counters})").alias("sketch"))
     )
-    merged = partial.agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
+    # Grouped by a constant, an empty table gives no row; Spark cannot combine no sketches at all.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
+    )
     items = merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
     frequent = items.where(F.col("count") * one_in > F.col("rows"))
     return frequent.select(F.col("item").alias("author_id"), F.col("count").alias("authorships"))

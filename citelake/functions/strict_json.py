@@ -52,6 +52,11 @@ def mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
 
 
+def marked_key(key: str) -> str:
+    """A key as it stands in marked JSON."""
+    return _STRING_MARK + key
+
+
 def unmarked(key: Column) -> Column:
     """A key or string of marked JSON as it was before marking."""
     return F.substr(key, F.lit(len(_STRING_MARK) + 1))

@@ -59,7 +59,7 @@ def _options(grouping: _Grouping) -> DataFrame:
         .agg(F.min_by(whole, "place").alias("strongest"), F.max_by(whole, "place").alias("second"))
     )
     seated = join_lookup(grouping.seats, grouping.members, ["member"])
-    seated = join_lookup(seated, factions, ["team", "community"])
+    seated = join_lookup(seated.drop("size"), factions, ["team", "community"])
     seated = join_lookup(seated, at_most(invitations, factions.count), ["team"])
 
     home = F.col("community")

@@ -104,11 +104,11 @@ def people(flat: DataFrame) -> DataFrame:
     bylines = stage(without_nulls(mentions, "short").groupBy(_COPY).agg(*hashes))
     known, unknown = without_nulls(mentions, "author_id"), mentions.where(F.col("author_id").isNull())
 
-    # A full name also answers to its initial, but is itself asked for only in full.
+    # A full name is asked for only in full, but it also answers to its initial, and to no name at all.
     both_names = F.array_distinct(F.array(F.coalesce("full", "short"), "short"))
     left = stage(_clues(unknown, bylines, both_names))
     asked = stage(_clues(unknown, bylines, F.array(F.coalesce("full", "short"))))
-    matches = stage(_matches(asked, _clues(known, bylines, both_names)))
+    matches = stage(_matches(asked, _clues(known, bylines, F.array_union(both_names, F.array(F.lit(None))))))
     labels = _groups(left.rows.join(matches.join_side, "member", "anti"))
 
     decided = unknown.join(matches.join_side, "member", "left").join(labels, "member", "left")

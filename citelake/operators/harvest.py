@@ -12,7 +12,6 @@ from citelake.functions.numbers import or_zero
 from citelake.scaling.grouping import one_copy_per_key
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import top_per_key
-from citelake.schemas import WORK
 from citelake.sources.scratch import Sized, stage
 
 # The daily harvest: the concepts searched for, and the works kept for each.
@@ -114,6 +113,6 @@ def most_cited_documents(corpus: DataFrame, resolved: Sized, deepest: int, since
     positions = ranked.select("concept_id", F.col("work_id").alias("id"), (F.col("place") - 1).alias("work_pos"))
     winners = stage(join_lookup(positions, resolved, ["concept_id"]).where(F.col("work_pos") < F.col("max_works")))
 
-    document = F.to_json(F.struct(*WORK.names), {"ignoreNullFields": "false"}).alias("document")
+    document = F.to_json(F.struct(*corpus.columns), {"ignoreNullFields": "false"}).alias("document")
     documents = one_copy_per_key(join_lookup(recent, winners, ["id"], "semi").select("id", document), "id")
     return documents.join(winners.join_side, "id")

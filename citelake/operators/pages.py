@@ -1,4 +1,8 @@
-"""Assembling the recorded pages of paged fetches into batches."""
+"""Assembling the recorded pages of paged fetches into batches.
+
+Which pages count is decided on their numbers and sizes alone. The bodies, which are nearly all of the data,
+are then shuffled once, to drop the repeats.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citelake.functions.numbers import or_zero
-from citelake.functions.strict_json import ANY_OBJECT, fits, mark_strings, marked_type, parse_strict
+from citelake.functions.strict_json import ANY_OBJECT, mark_strings, marked_key, marked_type, parse_strict
 from citelake.scaling.grouping import one_copy_per_key
 from citelake.scaling.ranking import top_per_key
 from citelake.schemas import INT, LONG, TEXT, record
+from citelake.sources.scratch import Sized
 
 STOPPED_FETCHES = record(fetch_id=LONG, page_no=INT, concept_name=TEXT, status=INT, reason=TEXT, works_landed=LONG)
 
 _HTTP_OK = 200
+_RESULTS = "results"
+_PAGE = ["fetch_id", "page_no"]
 
 
-def _results(body: Column) -> Column:
-    return parse_strict(body, record(results=T.ArrayType(TEXT)))["value"]["results"]
+def _results(body: Column, element: T.DataType = TEXT, key: str = _RESULTS) -> Column:
+    return parse_strict(body, record(**{key: T.ArrayType(element)}))["value"][key]
 
 
-def _documents(body: Column) -> Column:
-    """The results of a page as JSON texts. A result that is no object keeps its place, as null."""
-    objects_only = F.zip_with(
-        _results(body), _results(mark_strings(body)), lambda text, marked: F.when(marked_type(marked) == "object", text)
+def _sized_pages(pages: DataFrame) -> DataFrame:
+    """Each page once, without its body: the number of its `results`, and whether they are `all_objects`."""
+    body = F.when(F.col("status") == _HTTP_OK, F.col("body"))
+    objects = F.col("objects")
+    counted = pages.withColumn("objects", F.array_size(_results(body, ANY_OBJECT)))
+    sized = counted.withColumns(
+        {"results": F.coalesce(objects, F.array_size(_results(body))), "all_objects": objects.isNotNull()}
     )
-    return F.when(fits(body, record(results=T.ArrayType(ANY_OBJECT))), _results(body)).otherwise(objects_only)
+    return sized.drop("body", "objects").distinct()
 
 
 def pages_read(pages: DataFrame, limit: int) -> DataFrame:
@@ -36,20 +46,16 @@ def pages_read(pages: DataFrame, limit: int) -> DataFrame:
     results, and `harvested_at` and `batch_concept` are those of its first page. Every taken page adds a
     work, so no more than `limit` pages of a fetch can matter, which bounds the window below.
     """
-    first_pages = top_per_key(one_copy_per_key(pages, "fetch_id", "page_no"), ["fetch_id"], ["page_no"], limit)
-    answered = F.col("status") == _HTTP_OK
-    parsed = first_pages.withColumn("documents", F.when(answered, _documents(F.col("body")))).drop("body", "place")
-
-    results = or_zero(F.array_size("documents"))
+    results = or_zero("results")
     in_order = Window.partitionBy("fetch_id").orderBy("page_no")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     outcome = (
-        F.when(~answered, "bad_status")
-        .when(F.col("documents").isNull(), "bad_body")
+        F.when(F.col("status") != _HTTP_OK, "bad_status")
+        .when(F.col("results").isNull(), "bad_body")
         .when(results == 0, "empty")
         .otherwise("taken")
     )
-    walked = parsed.withColumns(
+    walked = top_per_key(_sized_pages(pages), ["fetch_id"], ["page_no"], limit).withColumns(
         {
             "outcome": outcome,
             "works_before": or_zero(F.sum(results).over(earlier)),
@@ -58,18 +64,35 @@ def pages_read(pages: DataFrame, limit: int) -> DataFrame:
             "batch_concept": F.first("concept_name").over(in_order),
         }
     )
-    return walked.where((F.col("stops_before") == 0) & (F.col("works_before") < limit)).drop("stops_before")
+    read = walked.where((F.col("stops_before") == 0) & (F.col("works_before") < limit))
+    return read.drop("stops_before", "place", "results", "fetched_at")
+
 
+def fetched_documents(pages: DataFrame, read: Sized, limit: int) -> DataFrame:
+    """One row per result on the pages `read`, with `work_pos` from 0 and below `limit`, and the JSON `document`.
 
-def fetched_documents(read: DataFrame, limit: int) -> DataFrame:
-    """One row per result in the output of `pages_read`, with `work_pos` from 0 and below `limit`."""
-    page_columns = ("fetch_id", "page_no", "concept_name", "harvested_at", "batch_concept")
-    results = read.select(*page_columns, "works_before", F.posexplode("documents").alias("on_page", "document"))
+    A result that is no object keeps its place, with a null document.
+    """
+    taken = read.reduced_to(read.rows.where(F.col("outcome") == "taken"))
+    bodies = pages.select(*_PAGE, "body")
+    if taken.fits_broadcast:
+        bodies = bodies.join(taken.join_side, _PAGE, "semi")
+
+    texts, marked = _results(F.col("body")), _results(mark_strings(F.col("body")), key=marked_key(_RESULTS))
+    objects_only = F.zip_with(texts, marked, lambda text, mark: F.when(marked_type(mark) == "object", text))
+    documents = F.when(F.col("all_objects"), texts).otherwise(objects_only)
+    origin = (*_PAGE, "concept_name", "harvested_at", "batch_concept")
+    results = (
+        one_copy_per_key(bodies, *_PAGE)
+        .join(taken.join_side, _PAGE)
+        .select(*origin, "works_before", F.posexplode(documents).alias("on_page", "document"))
+    )
     work_pos = (F.col("works_before") + F.col("on_page")).cast("int").alias("work_pos")
-    return results.select(*page_columns, work_pos, "document").where(F.col("work_pos") < limit)
+    return results.select(*origin, work_pos, "document").where(F.col("work_pos") < limit)
 
 
 def stopped_fetches(read: DataFrame) -> DataFrame:
     """The fetches in the output of `pages_read` that a failed page cut short."""
     failed = read.where(F.col("outcome").isin("bad_status", "bad_body"))
-    return failed.withColumnsRenamed({"outcome": "reason", "works_before": "works_landed"}).select(STOPPED_FETCHES.names)
+    renamed = failed.withColumnsRenamed({"outcome": "reason", "works_before": "works_landed"})
+    return renamed.select(STOPPED_FETCHES.names)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from citelake.functions.numbers import or_zero
 from citelake.operators.harvest import PUBLISHED_SINCE, SCHEDULED_LIMIT, SCHEDULED_SEARCHES
 from citelake.plans.extract import HarvestReport, harvest_searches
-from citelake.plans.ingest import IngestReport, rebuild_from_landing
+from citelake.plans.ingest import IngestReport, rebuild_from_landing, was_rebuilt
 from citelake.plans.publish import PUBLISHED_TABLES, publish, published_table
 from citelake.plans.runs import Run
 from citelake.sources.lake import Lake
@@ -45,7 +45,7 @@ def refresh(
     old outputs in place.
     """
     harvested = ingested = None
-    if not lake.flat.has(run.id):
+    if not was_rebuilt(lake, run.id):
         harvested = harvest_searches(lake, catalog, corpus, run, searches, limit, since)
         ingested = rebuild_from_landing(lake, run.id)
     missing = [name for name in tables if not published_table(lake, name).has(run.id)]

@@ -36,5 +36,6 @@ class Run:
         return F.lit(f"{self.started_at:%Y-%m-%d %H:%M:%S}").cast(TIMESTAMP)
 
     def serial(self, number: Column) -> Column:
-        """A batch serial that differs for each `number` within the run, and from run to run."""
-        return number.bitwiseXOR(F.lit(self.token).cast("long"))
+        """A batch serial whose low 32 bits differ from `number` to `number`, and from run to run."""
+        high_bits = F.shiftrightunsigned(number, 32)
+        return number.bitwiseXOR(F.xxhash64(high_bits, F.lit(self.token).cast("long")))

@@ -27,9 +27,13 @@ def _views_used(text: str) -> dict[str, str]:
     return views
 
 
-def statement(name: str) -> str:
-    """A query's statement over the input tables, complete with the shared views named in its `uses` line."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    views = _views_used(text) | {"result": text}
+def with_shared_views(sql: str) -> str:
+    """`sql`, complete with the shared views named in its `uses` line."""
+    views = _views_used(sql) | {"result": sql}
     whole = "WITH " + ",\n".join(f"{view} AS (\n{body})" for view, body in views.items()) + "\nSELECT * FROM result"
     return _READ_NUMBER.sub(lambda call: f"(\n{_shared('read_number').replace('$raw', call[1])})", whole)
+
+
+def statement(name: str) -> str:
+    """A query's statement over the input tables."""
+    return with_shared_views((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))

@@ -40,6 +40,9 @@ ORIGIN = record(
 # A delivery with more batches than this puts several in each file, to spare the file system.
 MAX_BATCH_FOLDERS = 100
 
+# Spark's file streams ignore a file that is much older than the newest one they have seen.
+ANY_AGE = "36500d"
+
 _BINARY_FILE = record(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=BYTES)
 
 
@@ -62,14 +65,9 @@ def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     names = ({"file_name": unquote(posixpath.basename(uri))} for uri in scan.inputFiles())
     listed = parameter_table(spark, names, record(file_name=TEXT))
     files = scan.select(_file_columns())
-    joined = listed.join(files.drop("content"), "file_name", "left").join(files.drop("landed_at"), "file_name", "left")
-    return joined.withColumn("content", F.when(F.col("landed_at").isNull(), F.lit(b"")).otherwise(F.col("content")))
-
-
-def watch_loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_loose_files`, as a stream. A file counts as new however old its time stamp is."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return reader.load(folder, pathGlobFilter="*.json", maxFileAge="36500d").select(_file_columns())
+    passed_over = listed.join(files.where(F.length("content") > 0), "file_name", "anti")
+    described = passed_over.join(files.drop("content"), "file_name", "left")
+    return files.unionByName(described.withColumn("content", F.when(F.col("landed_at").isNull(), F.lit(b""))))
 
 
 @dataclass(frozen=True)
@@ -98,6 +96,12 @@ class LandingZone:
             files = files.unionByName(read_loose_files(self.spark, self.loose_folder))
         return files
 
+    def watch_files(self) -> DataFrame:
+        """The loose files as a stream, in which empty ones never show. A file is new however old its time stamp."""
+        folders.make_folder(self.spark, self.loose_folder)
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        return reader.load(self.loose_folder, pathGlobFilter="*.json", maxFileAge=ANY_AGE).select(_file_columns())
+
     def land(self, copies: DataFrame, label: str, batch_count: int) -> None:
         """Add one delivery of about `batch_count` batches; all of them appear, or none.
 

@@ -17,7 +17,7 @@ from citelake.functions.documents import gives_flat_rows
 from citelake.scaling.joins import join_lookup
 from citelake.schemas import DATE, LONG, TEXT, TIMESTAMP, combined, record
 from citelake.sources.lake import Lake
-from citelake.sources.scratch import Sized, Staged
+from citelake.sources.scratch import Staged
 from citelake.sources.tables import VersionedTable
 from citelake.streaming.dedup import first_sightings
 from citelake.streaming.runner import on_each_delivery, start
@@ -63,7 +63,7 @@ def _maintain(
         label = str(number)
         ledger.append(entries.rows, label)
         if not table.has(label):
-            touched = Sized(entries.rows.select(keys).distinct(), entries.size_bytes)
+            touched = entries.reduced_to(entries.rows.select(keys).distinct())
             renewed = derive(join_lookup(ledger.read(), touched, keys, "semi"))
             table.replace(join_lookup(table.read(), touched, keys, "anti").unionByName(renewed), label)
 

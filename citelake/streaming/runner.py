@@ -18,6 +18,7 @@ from citelake.session import fixed_partitions
 from citelake.sources import folders
 from citelake.sources.inputs import cut_by_arrival
 from citelake.sources.lake import Lake
+from citelake.sources.landing import ANY_AGE
 from citelake.sources.scratch import Staged, stage_table
 
 _STATE_DEFAULTS = {
@@ -88,7 +89,7 @@ class Feed:
     def watch(self) -> DataFrame:
         """The deliveries as a stream. A file counts as new however old its time stamp is."""
         folders.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d").parquet(self.path)
+        return self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_AGE).parquet(self.path)
 
     def backfill(self, history: DataFrame, job: Callable[[DataFrame], StreamingQuery], deliveries: int) -> None:
         """Deliver `history` in order of arrival. After each part, `job` is restarted and runs until it has caught up."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 
@@ -57,9 +59,19 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, expected {len(expected_rows)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """A result has the columns, types and rows of a statement."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """A result has the columns, types and rows of a statement. Returns the number of rows."""
     described = run_sql(data_dir, f"DESCRIBE {sql}")
     expected = [(name, _SPARK_TYPES.get(sql_type, sql_type)) for name, sql_type, *_ in described]
     assert result.dtypes == expected, f"got {result.dtypes}, expected {expected}"
-    assert_same_rows(result, run_sql(data_dir, sql))
+    rows = run_sql(data_dir, sql)
+    assert_same_rows(result, rows)
+    return len(rows)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        result.explain("formatted")
+    return printed.getvalue()
