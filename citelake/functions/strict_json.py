@@ -8,6 +8,8 @@ without a complaint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +20,12 @@ from citelake.schemas import LONG, TEXT, record
 ANY_OBJECT = record(id=TEXT)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
+_STRING_MARK = " "
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def parse_strict(text: Column, data_type: T.DataType) -> Column:
@@ -27,16 +33,18 @@ def parse_strict(text: Column, data_type: T.DataType) -> Column:
 
     The struct tells the JSON value `null` from a refused text.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(wrapped, record(values=T.ArrayType(data_type), seal=LONG, refused=TEXT), _STRICT)
 
-    def unwrap(result: Column) -> Column:
-        whole = result["refused"].isNull() & (result["seal"] == seal) & (F.size(result["values"]) == 1)
-        return F.when(whole, F.struct(F.get(result["values"], 0).alias("value")))
+    def parse(known_text: Column) -> Column:
+        seal = F.xxhash64(known_text)
+        wrapped = F.concat(F.lit('{"values":['), known_text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+
+        def unwrap(result: Column) -> Column:
+            whole = result["refused"].isNull() & (result["seal"] == seal) & (F.size(result["values"]) == 1)
+            return F.when(whole, F.struct(F.get(result["values"], 0).alias("value")))
+
+        return _once(F.from_json(wrapped, record(values=T.ArrayType(data_type), seal=LONG, refused=TEXT), _STRICT), unwrap)
 
-    # Passing the result through a lambda lets it be used four times and parsed once.
-    return F.get(F.transform(F.array(parsed), unwrap), 0)
+    return _once(text, parse)
 
 
 def fits(text: Column, data_type: T.DataType) -> Column:
@@ -45,11 +53,11 @@ def fits(text: Column, data_type: T.DataType) -> Column:
 
 
 def mark_strings(text: Column) -> Column:
-    """Valid JSON with a mark at the start of every key and string.
+    """JSON with a space after every quote, which marks each key and string and is harmless outside them.
 
     Read as text, `"12"` and `12` look the same. After marking, the first character gives the type away.
     """
-    return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
+    return F.replace(text, F.lit('"'), F.lit(f'"{_STRING_MARK}'))
 
 
 def marked_key(key: str) -> str:
@@ -59,7 +67,7 @@ def marked_key(key: str) -> str:
 
 def unmarked(key: Column) -> Column:
     """A key or string of marked JSON as it was before marking."""
-    return F.substr(key, F.lit(len(_STRING_MARK) + 1))
+    return F.replace(F.substr(key, F.lit(2)), F.lit(f'"{_STRING_MARK}'), F.lit('"'))
 
 
 def marked_type(value: Column) -> Column:

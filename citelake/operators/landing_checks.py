@@ -48,28 +48,22 @@ def batch_inventory(files: DataFrame) -> DataFrame:
     return flagged.fillna({"is_newest": False})
 
 
-def _typed_keys(document: Column) -> Column:
-    """The keys of a marked document with their types. Of a key given twice, the last one counts."""
-    backwards = F.reverse(F.map_keys(document))
-    latest = F.filter(
-        F.reverse(F.map_entries(document)), lambda entry, index: F.array_position(backwards, entry["key"]) == index + 1
-    )
-    return F.transform(
-        latest,
-        lambda entry: F.struct(
-            unmarked(entry["key"]).alias("field_name"), marked_type(entry["value"]).alias("json_type")
-        ),
-    )
+def _last_of_each_key(document: Column) -> Column:
+    """The entries of a document. Of a key given twice, the last one counts."""
+    keys, entries = F.map_keys(document), F.map_entries(document)
+    latest = F.filter(entries, lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry.key))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(latest)
 
 
 def field_profile(files: DataFrame) -> DataFrame:
     """Which top-level keys the works in good files have, with which JSON types, how often and since when."""
     parsed = parse_strict(mark_strings(file_text()), T.ArrayType(T.MapType(TEXT, TEXT)))["value"]
     documents = json_files(files).select("file_name", "landed_at", F.explode(parsed).alias("document"))
-    keys = documents.select("file_name", "landed_at", F.inline(_typed_keys(F.col("document"))))
-    return keys.groupBy("field_name", "json_type").agg(
+    entries = documents.select("file_name", "landed_at", F.inline(_last_of_each_key(F.col("document"))))
+    profile = entries.groupBy(F.col("key").alias("field_name"), marked_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("documents"),
         F.count_distinct("file_name").alias("files"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
+    return profile.withColumn("field_name", unmarked(F.col("field_name")))

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citelake.functions.documents import byline_length, work_values
-from citelake.operators.array_files import split_files
-from citelake.scaling.grouping import one_copy_per_key, without_nulls
-from citelake.schemas import INT, TEXT, TIMESTAMP, WORK, record
+from citelake.functions.documents import byline_length
+from citelake.functions.strict_json import ANY_OBJECT
+from citelake.operators.array_files import parse_files
+from citelake.operators.flatten import SKIPPED_FILE
+from citelake.scaling.grouping import one_copy_per_key
+from citelake.schemas import INT, QUARANTINE, TEXT, TIMESTAMP, WORK, record
 from citelake.sources.lake import Lake
-from citelake.sources.scratch import stage
-from citelake.sources.tables import AppendTable
+from citelake.sources.tables import AppendTable, draft_by_kind
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +28,15 @@ ARCHIVE = record(
     landed_at=TIMESTAMP,
     concept_name=TEXT,
     harvested_at=TIMESTAMP,
+    work_id=TEXT,
+    title=TEXT,
+    authors=INT,
     document=TEXT,
 )
 
+_COPY = "copy"
+_INDEXED_FIELDS = record(id=TEXT, title=TEXT, authorships=T.ArrayType(ANY_OBJECT))
+
 
 @dataclass(frozen=True)
 class CompactionReport:
@@ -44,20 +51,31 @@ def archive_table(lake: Lake) -> AppendTable:
     return lake.append_table("raw_archive", ARCHIVE)
 
 
-def _file_copies(split: DataFrame) -> DataFrame:
-    copies = split.select(
+def _indexed(copies: DataFrame) -> DataFrame:
+    return copies.withColumnRenamed("id", "work_id").withColumn("authors", byline_length())
+
+
+def _file_copies_and_skips(files: DataFrame) -> DataFrame:
+    skipped = F.col("reason").isNotNull()
+    elements = parse_files(files, _INDEXED_FIELDS).select(
+        *QUARANTINE.names, F.posexplode_outer(F.arrays_zip("works", "documents")).alias("work_pos", "element")
+    )
+    rows = elements.select(
+        F.when(skipped, SKIPPED_FILE).otherwise(_COPY).alias("kind"),
         F.lit("file").alias("layout"),
         F.col("file_name").alias("batch_name"),
-        "landed_at",
-        F.posexplode("documents").alias("work_pos", "document"),
+        F.col("element.documents").alias("document"),
+        "element.works.*",
+        "work_pos",
+        *QUARANTINE.names,
     )
-    return without_nulls(copies, "document")
+    return _indexed(rows.where(skipped | F.col("document").isNotNull())).drop("authorships")
 
 
 def _parsed_copies(parsed: DataFrame) -> DataFrame:
     document = F.to_json(F.struct(*WORK.names), {"ignoreNullFields": "false"})
-    copies = parsed.withColumns({"layout": F.lit("parsed"), "document": document}).select(ARCHIVE.names)
-    return one_copy_per_key(copies, "layout", "batch_name", "work_pos")
+    copies = _indexed(parsed.withColumns({"layout": F.lit("parsed"), "document": document})).select(ARCHIVE.names)
+    return one_copy_per_key(copies, "batch_name", "work_pos").withColumn("kind", F.lit(_COPY))
 
 
 def compact(lake: Lake, parsed: DataFrame, label: str = "") -> CompactionReport:
@@ -73,20 +91,17 @@ def compact(lake: Lake, parsed: DataFrame, label: str = "") -> CompactionReport:
         files = files.join(known_files.distinct(), "file_name", "anti")
         from_parsed = from_parsed.join(archived, ["layout", "batch_name", "work_pos"], "anti")
 
-    split = stage(split_files(files))
-    draft = table.draft(_file_copies(split.rows).unionByName(from_parsed, allowMissingColumns=True))
-    if draft.rows:
-        table.commit(draft.folder, label)
-    report = CompactionReport(draft.rows, lake.quarantine.replace(without_nulls(split.rows, "reason"), label))
+    rows = _file_copies_and_skips(files).unionByName(from_parsed, allowMissingColumns=True)
+    added, skipped = draft_by_kind(rows, table.new_folder(), _COPY, SKIPPED_FILE)
+    if added.rows:
+        table.commit(added.folder, label)
+    lake.quarantine.commit(skipped.folder, label)
+    report = CompactionReport(added.rows, skipped.rows)
     log.info("%s", report)
     return report
 
 
 def contents(lake: Lake) -> DataFrame:
-    """An index of the archive: each copy's origin, id, title and number of authors."""
-    work = F.from_json("document", record(id=TEXT, title=TEXT, authorships=T.ArrayType(TEXT)))
-    origin = ("layout", "batch_name", "work_pos", "landed_on")
-    opened = archive_table(lake).read().withColumns({"work": work, "landed_on": F.to_date("landed_at")})
-    return opened.select(*origin, "work.*").select(
-        *origin, *work_values("work_id", "title"), byline_length().alias("authors")
-    )
+    """An index of the archive: each copy's origin, id, title and number of authors. No document is read."""
+    landed_on = F.to_date("landed_at").alias("landed_on")
+    return archive_table(lake).read().select("layout", "batch_name", "work_pos", landed_on, "work_id", "title", "authors")

@@ -1,4 +1,4 @@
-"""Merging keyed changes into a stored table, exactly once."""
+"""Merging keyed changes into a stored table."""
 
 from __future__ import annotations
 
@@ -9,23 +9,24 @@ from pyspark.sql import DataFrame
 from citelake.sources.scratch import Sized
 from citelake.sources.tables import VersionedTable
 
+Combine = Callable[[DataFrame], DataFrame]
 
-def fold_into(
-    table: VersionedTable, changes: Sized, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], label: str
-) -> None:
-    """Merge `changes`, one row per non-null key, into a table, unless the label is known.
+
+def folded(stored: DataFrame | None, changes: Sized, keys: Sequence[str], combine: Combine) -> DataFrame:
+    """The `stored` rows, if there are any, with `changes`, one row per non-null key, merged in.
 
     `combine` reduces a stored row and its change to one row. Changes that are small enough are broadcast,
     and the stored rows that they don't touch are copied without a shuffle.
     """
-    if table.has(label):
-        return
-    stored = table.read_if_published()
     if stored is None:
-        merged = changes.rows
-    elif changes.fits_broadcast:
-        touched, untouched = (stored.join(changes.join_side, list(keys), how) for how in ("semi", "anti"))
-        merged = untouched.unionByName(combine(touched.unionByName(changes.rows)))
-    else:
-        merged = combine(stored.unionByName(changes.rows))
-    table.replace(merged, label)
+        return changes.rows
+    if not changes.fits_broadcast:
+        return combine(stored.unionByName(changes.rows))
+    touched, untouched = (stored.join(changes.join_side, list(keys), how) for how in ("semi", "anti"))
+    return untouched.unionByName(combine(touched.unionByName(changes.rows)))
+
+
+def fold_into(table: VersionedTable, changes: Sized, keys: Sequence[str], combine: Combine, label: str) -> None:
+    """Replace a table by its `folded` rows, unless the label is known."""
+    if not table.has(label):
+        table.replace(folded(table.read_if_published(), changes, keys, combine), label)

@@ -1,8 +1,9 @@
-"""Keeping the three totals marts current load by load, with the result of a full rebuild.
+"""Keeping the three totals marts current load by load, with the rows of a full rebuild.
 
-Citation sums simply add up. Distinct work counts don't, so a ledger remembers which works each mart row
-has counted. A load is first entered in the ledger, in one write, and the marts are then advanced from that
-entry. A job that stops in between is finished by offering the load again.
+Citation sums simply add up. Distinct work counts don't, so a ledger remembers under which mart rows each
+work has been counted. A load is first entered in the ledger, in one write, and the marts are then advanced
+from that entry. A job that stops in between is finished by the next one. The marts are not sorted anew;
+only a full publish stores them in order.
 """
 
 from __future__ import annotations
@@ -14,66 +15,64 @@ from pyspark.sql import functions as F
 
 from citelake.operators.flatten import flatten_copies
 from citelake.operators.marts import TOTALS_MARTS, TotalsMart
+from citelake.plans.folding import folded
 from citelake.plans.publish import mart_table
 from citelake.scaling.grouping import without_nulls
-from citelake.schemas import BOOLEAN, FLAT, HIERARCHY, LONG, TEXT, combined, record, subset
+from citelake.scaling.joins import join_lookup
+from citelake.schemas import FLAT, HIERARCHY, subset
 from citelake.session import side_by_side
 from citelake.sources.lake import Lake
 from citelake.sources.scratch import stage
 from citelake.sources.tables import AppendTable
 
-LEDGER = combined(subset(FLAT, *HIERARCHY), record(mart=TEXT, item=TEXT, work_id=TEXT, citations=LONG, is_new=BOOLEAN))
-_ENTRY_KEYS = ["work_id", "mart", "item", *HIERARCHY]
+_ENTRY_KEYS = ("work_id", *HIERARCHY, *(mart.item for mart in TOTALS_MARTS))
 
 
 def ledger_table(lake: Lake) -> AppendTable:
-    """Per load, mart row and work: the citations added, and whether the work was new to the row."""
-    return lake.append_table("mart_ledger", LEDGER)
-
-
-def _enter(ledger: AppendTable, flat: DataFrame, load_id: str) -> None:
-    items = [F.col(mart.item).cast("string").alias(mart.name) for mart in TOTALS_MARTS]
-    per_mart = without_nulls(flat, *HIERARCHY).unpivot([*HIERARCHY, "work_id", "cited_by_count"], items, "mart", "item")
-    entries = without_nulls(per_mart, "item").groupBy(_ENTRY_KEYS).agg(F.sum("cited_by_count").alias("citations"))
-    has_id = F.col("work_id").isNotNull()
-    if not ledger.labels():
-        ledger.append(entries.withColumn("is_new", has_id), load_id)
-        return
-    counted = ledger.read().where("is_new").select(*_ENTRY_KEYS, F.col("is_new").alias("counted"))
-    works = stage(flat.select("work_id").distinct())
-    if works.fits_broadcast:
-        # The ledger is as long as the history. This keeps all but the load's own works out of the shuffle.
-        counted = counted.join(works.join_side, "work_id", "semi")
-    compared = entries.join(counted, _ENTRY_KEYS, "left")
-    ledger.append(compared.withColumn("is_new", has_id & F.col("counted").isNull()), load_id)
-
-
-def _catch_up(lake: Lake, mart: TotalsMart) -> None:
-    """Add to a mart every ledger entry that it lacks, oldest first."""
-    ledger, table = ledger_table(lake), mart_table(lake, mart)
-    loads, applied = ledger.labels(), set(table.labels())
-    for before, load_id in zip([None, *loads], loads):
-        if load_id in applied:
-            continue
-        entries = ledger.read(load_id).where(F.col("mart") == mart.name)
-        rows = entries.select(
-            *HIERARCHY,
-            F.col("item").cast(FLAT[mart.item].dataType).alias(mart.item),
-            F.col("is_new").cast("long").alias("total_works"),
-            F.col("citations").alias("total_citations"),
-        )
-        if before is not None:
-            # Not simply the current version: a full publish in between would not match the ledger.
-            rows = rows.unionByName(table.read_version(table.folders(before)[-1]))
-        table.replace(mart.ordered(mart.add_up(rows)), load_id)
+    """The flat rows of each load, reduced to the columns of the marts, with the citations of equal rows summed."""
+    return lake.append_table("mart_ledger", subset(FLAT, *_ENTRY_KEYS, "cited_by_count"))
+
+
+def _increments(mart: TotalsMart, entries: DataFrame, counted: DataFrame) -> DataFrame:
+    """What a load's `entries` add to each mart row, given the earlier entries of the same works."""
+    both = entries.unionByName(counted.withColumn("cited_by_count", F.lit(None)))
+    per_work = without_nulls(both, mart.item).groupBy(*mart.keys, "work_id")
+    is_new = F.col("work_id").isNotNull() & (F.count("cited_by_count") == F.count("*"))
+    added = per_work.agg(is_new.cast("long").alias("total_works"), F.sum("cited_by_count").alias("total_citations"))
+    return mart.add_up(without_nulls(added, "total_citations"))
+
+
+def _advance(lake: Lake, marts: list[TotalsMart], load_id: str, earlier_loads: list[str]) -> None:
+    ledger = ledger_table(lake)
+    entries = ledger.read(load_id)
+
+    def start(mart: TotalsMart) -> None:
+        mart_table(lake, mart).replace(mart.totals(entries), load_id)
+
+    def add(mart: TotalsMart, counted: DataFrame) -> None:
+        table = mart_table(lake, mart)
+        # Not simply the current version: a full publish in between would not match the ledger.
+        stored = table.read_version(table.folders(earlier_loads[-1])[-1])
+        table.replace(folded(stored, stage(_increments(mart, entries, counted)), mart.keys, mart.add_up), load_id)
+
+    job = start
+    if earlier_loads:
+        same_works = join_lookup(ledger.read(*earlier_loads), entries.select("work_id").distinct(), ["work_id"], "semi")
+        job = partial(add, counted=stage(same_works).rows)
+    side_by_side(lake.spark, *(partial(job, mart) for mart in marts))
 
 
 def add_flat_rows(lake: Lake, flat: DataFrame, load_id: str) -> None:
     """Add flat rows to the stored marts. The first load starts them, and a known `load_id` adds nothing."""
     ledger = ledger_table(lake)
-    if not ledger.has(load_id):
-        _enter(ledger, flat, load_id)
-    side_by_side(lake.spark, *(partial(_catch_up, lake, mart) for mart in TOTALS_MARTS))
+    entries = without_nulls(flat, *HIERARCHY).groupBy(*_ENTRY_KEYS).agg(F.sum("cited_by_count").alias("cited_by_count"))
+    ledger.append(entries, load_id)
+
+    loads = ledger.labels()
+    applied = {mart: set(mart_table(lake, mart).labels()) for mart in TOTALS_MARTS}
+    for position, entered in enumerate(loads):
+        if behind := [mart for mart in TOTALS_MARTS if entered not in applied[mart]]:
+            _advance(lake, behind, entered, loads[:position])
 
 
 def add_copies(lake: Lake, copies: DataFrame, load_id: str) -> None:

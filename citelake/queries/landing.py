@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citelake.operators import landing_checks, quality
 from citelake.plans import archive, ingest
 from citelake.queries.lakes import lake_with_landed_files
-from citelake.sources.inputs import read_input
+from citelake.sources.inputs import on_all_cores, read_input
 from citelake.sources.lake import Lake
 
 
@@ -41,7 +41,7 @@ def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, works and rows per day of arrival, to reconcile ingest."""
-    return landing_checks.ingest_counts_per_day(read_input(spark, data_dir, "landing_files"))
+    return landing_checks.ingest_counts_per_day(on_all_cores(read_input(spark, data_dir, "landing_files")))
 
 
 def landing_batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def landing_batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types in the raw works, to notice when the source changes its schema."""
-    return landing_checks.field_profile(read_input(spark, data_dir, "landing_files"))
+    return landing_checks.field_profile(on_all_cores(read_input(spark, data_dir, "landing_files")))
 
 
 def number_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

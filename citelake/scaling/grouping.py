@@ -1,12 +1,14 @@
-"""One row per key, by aggregates that combine on the map side, so a hot key shrinks before the shuffle."""
+"""One row per key. Each task first reduces its own rows, so a hot key shrinks before the shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelake.scaling.ranking import quick_to_sort, top_per_key
+
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in each of the columns. Unlike `dropna`, the test reaches the Parquet scan."""
@@ -14,40 +16,22 @@ def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`groupBy(keys).agg(...)` for aggregates of text or structs.
-
-    Spark sorts the rows for those, and its sort is fast only if the first eight bytes of the key differ.
-    Ids are URLs that all start alike, so the key is led by its own hash.
-    """
-    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys).agg(*aggregates).drop("_key_hash")
-
-
-def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    columns: Sequence[str],
-) -> DataFrame:
-    picked = choose(F.struct(*columns), F.struct(*order)).alias("_picked")
-    return aggregate_by(rows, keys, picked).select(*keys, "_picked.*")
+    """`groupBy(keys).agg(...)` for aggregates of text, structs or sketches, for which Spark sorts the rows."""
+    return rows.groupBy(quick_to_sort(keys).alias("_key_hash"), *keys).agg(*aggregates).drop("_key_hash")
 
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """The keys and `columns` of each key's lowest row in `order`. Null keys form a group like any other."""
-    return _pick(F.min_by, rows, keys, order, columns)
+    return top_per_key(rows, keys, order, 1).select(*keys, *columns)
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
-) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The keys and `columns` of each key's highest row in `order`."""
-    return _pick(F.max_by, rows, keys, order, columns)
+    return first_per_key(rows, keys, [F.desc(name) for name in order], columns)
 
 
 def one_copy_per_key(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key of a table in which rows with the same key are equal."""
-    others = [name for name in rows.columns if name not in keys]
-    return aggregate_by(rows, keys, *(F.first(name).alias(name) for name in others))
+    return first_per_key(rows, keys, keys, [name for name in rows.columns if name not in keys])

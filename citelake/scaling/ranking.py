@@ -40,8 +40,14 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return slices.join(shifts, "_span").select(*rows.columns, place)
 
 
+def quick_to_sort(keys: Sequence[str]) -> Column:
+    """A hash to put before the keys of a group. Spark sorts by the first eight bytes, and ids all start alike."""
+    return F.xxhash64(*keys)
+
+
 def _window_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    """Spark runs this pattern with a partial `WindowGroupLimit`: no task sends on more than `limit` rows of a key."""
+    place = F.row_number().over(Window.partitionBy(quick_to_sort(keys), *keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 

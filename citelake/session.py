@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,6 +13,10 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.citelake.broadcastBytes"
 ROWS_PER_SHARD = "spark.citelake.rowsPerShard"
 
+# Unless it is set, a broadcast may take this fraction of the smallest heap, and never more than this.
+_HEAP_PER_BROADCAST = 64
+_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
 Result = TypeVar("Result")
 
 
@@ -30,9 +35,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _memory_bytes(spark: SparkSession, role: str) -> int:
+    amount, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", spark.conf.get(f"spark.{role}.memory", "1g").lower()).groups()
+    return int(amount) * 1024 ** (1 + "kmgt".index(unit or "m"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest table, in uncompressed bytes, that may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    if configured := spark.conf.get(BROADCAST_BYTES, None):
+        return int(configured)
+    smallest_heap = min(_memory_bytes(spark, role) for role in (["driver"] if is_local(spark) else ["driver", "executor"]))
+    return min(smallest_heap // _HEAP_PER_BROADCAST, _MAX_BROADCAST_BYTES)
 
 
 def rows_per_shard(spark: SparkSession) -> int:

@@ -41,6 +41,12 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """A scan whose rows are dear to parse, spread out if it is too small to give every core a split."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
 def parameter_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: T.StructType) -> DataFrame:
     """A job's few parameters, such as searches or selections, as a table whose size Spark knows."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

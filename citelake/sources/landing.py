@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from citelake.functions.batch_names import folder_name
 from citelake.schemas import BYTES, INT, LANDING_FILES, LONG, TEXT, TIMESTAMP, WORK, record
 from citelake.sources import folders
-from citelake.sources.inputs import parameter_table
+from citelake.sources.inputs import on_all_cores, parameter_table
 from citelake.sources.tables import AppendTable, CommittedFolders
 
 # Where a landed work came from. A harvest fills request and concept, a paged fetch fills fetch and page.
@@ -91,7 +91,7 @@ class LandingZone:
 
     def array_files(self) -> DataFrame:
         """Every loose or packed file: `file_name`, `landed_at` and `content`."""
-        files = self.packs.read()
+        files = on_all_cores(self.packs.read())
         if folders.exists(self.spark, self.loose_folder):
             files = files.unionByName(read_loose_files(self.spark, self.loose_folder))
         return files
@@ -118,8 +118,8 @@ class LandingZone:
             copies.select(line).write.text(folder)
         self.deliveries.commit(folder, label)
 
-    def batches(self, label: str | None = None, work: T.StructType = WORK) -> DataFrame:
-        """One row per work in the landed batches, or in those of one label: its origin and its fields."""
+    def batches(self, *labels: str, work: T.StructType = WORK) -> DataFrame:
+        """One row per work in the landed batches, or in those with these labels: its origin and its fields."""
         reader = self.spark.read.schema(record(origin=ORIGIN, work=work))
-        lines = reader.json(self.deliveries.folders(label), recursiveFileLookup=True, lineSep="\n")
+        lines = reader.json(self.deliveries.folders(*labels), recursiveFileLookup=True, lineSep="\n")
         return lines.select("origin.*", "work.*")

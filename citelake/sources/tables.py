@@ -57,9 +57,9 @@ class CommittedFolders:
         """Whether a write with this label has finished."""
         return label in self.labels()
 
-    def folders(self, label: str | None = None) -> list[str]:
-        """The folder of each commit, or of each one with this label."""
-        return [self._folder_in(note) for found, note in self._notes() if label in (None, found)]
+    def folders(self, *labels: str) -> list[str]:
+        """The folder of each commit, or of each one with one of these labels."""
+        return [self._folder_in(note) for label, note in self._notes() if not labels or label in labels]
 
     def new_folder(self) -> str:
         """A place to write to that no reader looks at yet."""
@@ -108,6 +108,10 @@ class VersionedTable(_ParquetTable):
         notes = self._notes()
         return self._folder_in(notes[-1][1]) if notes else None
 
+    def superseded(self) -> list[str]:
+        """The folders of the older versions. They stay until their owner removes them."""
+        return self.folders()[:-1]
+
     def read_version(self, location: str) -> DataFrame:
         """The version that lies at `location`."""
         return self._scan([location])
@@ -130,6 +134,17 @@ class AppendTable(_ParquetTable):
         """Add `rows` unless the label is known, and return the number added."""
         return 0 if self.has(label) else self._write(rows, label)
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """All loads, or the one with this label."""
-        return self._scan(self.folders(label))
+    def read(self, *labels: str) -> DataFrame:
+        """All loads, or those with these labels."""
+        return self._scan(self.folders(*labels))
+
+
+def draft_by_kind(rows: DataFrame, folder: str, *kinds: str) -> list[Draft]:
+    """One draft for each value of the column `kind`, so that a single pass can fill several tables."""
+    written = Observation()
+    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds)
+    rows.observe(written, *counts).write.partitionBy("kind").parquet(folder)
+    drafts = [Draft(posixpath.join(folder, f"kind={kind}"), written.get[kind]) for kind in kinds]
+    for draft in drafts:
+        folders.make_folder(rows.sparkSession, draft.folder)
+    return drafts

@@ -12,7 +12,7 @@ from citelake.schemas import LONG, TEXT, record
 from citelake.sources.lake import Lake
 from citelake.sources.tables import AppendTable
 from citelake.streaming.dedup import first_sightings
-from citelake.streaming.runner import on_each_delivery, start
+from citelake.streaming.runner import appended_to, start
 
 
 def alerts(lake: Lake) -> AppendTable:
@@ -24,6 +24,4 @@ def raise_alerts(lake: Lake, copies: DataFrame, selections: DataFrame, every: st
     """Append an alert when a work first gives a flat row that a selection keeps, and never again."""
     matches = select_rows(flatten_copies(without_nulls(copies, "id")), selections)
     first_matches = first_sightings(matches, ["selection_id", "work_id"], ["batch_name", "title"])
-    table = alerts(lake)
-    sink = on_each_delivery(first_matches, lambda new, number: table.append(new.rows, str(number)))
-    return start(lake, table.name, sink, every)
+    return start(lake, alerts(lake).name, appended_to(alerts(lake), first_matches), every)

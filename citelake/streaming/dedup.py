@@ -1,38 +1,38 @@
-"""Dropping repeats from a stream.
+"""Dropping repeats from a stream, in update mode.
 
 Spark's streaming `dropDuplicates` shuffles every row to its key's partition, so one much repeated key
-would load a single task. Both functions here thin out repeats before the shuffle.
+would load a single task. Here the state is kept by an aggregate, which thins out repeats before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citelake.scaling.grouping import aggregate_by
+
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], details: Sequence[str] = ()) -> DataFrame:
-    """In update mode, each key once, in the micro-batch that first shows it, with one row's `details`.
+    """Each key once, in the micro-batch that first shows it, with one row's `details`.
 
-    This is an aggregate, which combines on the map side. Spark gives each micro-batch one time stamp and
-    keeps it for retries, so a key is new exactly as long as all its stamps are equal.
+    Spark gives each micro-batch one time stamp and keeps it for retries, so a key is new exactly as long
+    as all its stamps are equal.
     """
     stamped = stream.withColumn("stamp", F.current_timestamp())
     kept = [F.min(F.struct(*details)).alias("details")] if details else []
-    seen = stamped.groupBy(*keys).agg(F.min("stamp").alias("first_seen"), F.max("stamp").alias("last_seen"), *kept)
+    seen = aggregate_by(stamped, keys, F.min("stamp").alias("first_seen"), F.max("stamp").alias("last_seen"), *kept)
     return seen.where("first_seen = last_seen").select(*keys, *(f"details.{name}" for name in details))
 
 
-def drop_redeliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In append mode, the first whole row of each key. Only the keys are kept as state."""
-    keys = list(keys)
+def with_new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows, and a marker row for each key that is new, for `rows_of_new_keys`. Only keys become state."""
+    rows = stream.select(*keys, F.struct("*").alias("row"))
+    return rows.unionByName(first_sightings(stream, keys), allowMissingColumns=True)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            indexed = pa.table(batch.select(keys)).append_column("row", pa.array(range(batch.num_rows), pa.int64()))
-            firsts = indexed.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"]
-            yield batch.take(firsts.combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+def rows_of_new_keys(micro_batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One whole row for each new key in a micro-batch of `with_new_keys`."""
+    row, is_new = F.first("row", ignorenulls=True), F.bool_or(F.col("row").isNull())
+    return aggregate_by(micro_batch, keys, row.alias("row"), is_new.alias("is_new")).where("is_new").select("row.*")

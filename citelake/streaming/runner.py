@@ -20,6 +20,7 @@ from citelake.sources.inputs import cut_by_arrival
 from citelake.sources.lake import Lake
 from citelake.sources.landing import ANY_AGE
 from citelake.sources.scratch import Staged, stage_table
+from citelake.sources.tables import AppendTable
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,6 +75,20 @@ def on_each_delivery(
     return changes.writeStream.outputMode("update").foreachBatch(handle)
 
 
+def appended_to(
+    table: AppendTable, changes: DataFrame, prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows
+) -> DataStreamWriter:
+    """A sink that adds each micro-batch's prepared rows to a table exactly once, labelled by its number."""
+
+    def handle(batch: DataFrame, number: int) -> None:
+        # A replayed micro-batch is written again, because only that makes Spark save its state.
+        draft = table.draft(prepare(batch, number))
+        if draft.rows and not table.has(str(number)):
+            table.commit(draft.folder, str(number))
+
+    return changes.writeStream.outputMode("update").foreachBatch(handle)
+
+
 @dataclass(frozen=True)
 class Feed:
     """A folder to which deliveries of rows are added as Parquet files."""

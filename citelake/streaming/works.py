@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from citelake.functions.documents import work_values
 from citelake.operators.history import citation_readings
 from citelake.operators.marts import WORKS_PER_TOPIC
-from citelake.scaling.grouping import last_per_key, without_nulls
+from citelake.scaling.grouping import aggregate_by, last_per_key, without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import top_per_key
 from citelake.schemas import COPY_ORDER, INT, LONG, TEXT, TIMESTAMP, combined, record
 from citelake.sources.lake import Lake
 from citelake.sources.scratch import Staged, stage
 from citelake.sources.tables import AppendTable, VersionedTable
-from citelake.streaming.runner import on_each_delivery, start
+from citelake.streaming.runner import appended_to, on_each_delivery, start
 
 CITATION_TRACK = record(
     work_id=TEXT,
@@ -31,8 +31,8 @@ _RANKED_WORK = record(work_id=TEXT, title=TEXT, cited_by_count=LONG)
 _DELIVERY = record(delivery=LONG)
 
 
-def _log_changes(log: AppendTable, changed: DataFrame, number: int) -> None:
-    log.append(changed.withColumn("delivery", F.lit(number).cast("long")), str(number))
+def _numbered(changed: DataFrame, number: int) -> DataFrame:
+    return changed.withColumn("delivery", F.lit(number).cast("long"))
 
 
 def _latest(log: AppendTable) -> DataFrame:
@@ -53,12 +53,8 @@ def citation_tracks(lake: Lake) -> DataFrame:
 def track_citations(lake: Lake, copies: DataFrame, every: str | None = None) -> StreamingQuery:
     """Follow each work's first, last and peak citation count by harvest time, so late copies fall into place."""
     reading = F.struct(*COPY_ORDER, "cited_by_count")
-    ends = (
-        citation_readings(copies)
-        .groupBy("work_id")
-        .agg(F.min(reading).alias("first"), F.max(reading).alias("last"), F.max("cited_by_count").alias("peak"))
-    )
-    tracks = ends.select(
+    ends = F.min(reading).alias("first"), F.max(reading).alias("last"), F.max("cited_by_count").alias("peak")
+    tracks = aggregate_by(citation_readings(copies), ["work_id"], *ends).select(
         "work_id",
         F.col("first.harvested_at").alias("first_seen"),
         F.col("first.cited_by_count").alias("first_citations"),
@@ -67,8 +63,7 @@ def track_citations(lake: Lake, copies: DataFrame, every: str | None = None) ->
         F.col("peak").alias("peak_citations"),
         (F.col("last.cited_by_count") - F.col("first.cited_by_count")).alias("gain"),
     )
-    sink = on_each_delivery(tracks, lambda changed, number: _log_changes(citation_changes(lake), changed.rows, number))
-    return start(lake, "citation_changes", sink, every)
+    return start(lake, "citation_changes", appended_to(citation_changes(lake), tracks, _numbered), every)
 
 
 def live_top_works(lake: Lake) -> VersionedTable:
@@ -83,7 +78,7 @@ def _newest_copies(lake: Lake) -> AppendTable:
 def _rerank(lake: Lake, changed: Staged, number: int, limit: int) -> None:
     """The old list and the changed works decide a topic, unless a listed work fell or left and made room."""
     log, ranking = _newest_copies(lake), live_top_works(lake)
-    _log_changes(log, changed.rows, number)
+    log.append(_numbered(changed.rows, number), str(number))
     if ranking.has(str(number)):
         return
     listed = ranking.read().drop("place")
@@ -103,11 +98,7 @@ def maintain_top_works(
 ) -> StreamingQuery:
     """Keep `live_top_works` current. A work can fall when its count drops, and moves when it is reclassified."""
     state = F.struct(*work_values("topic", "title", "cited_by_count"))
-    newest = (
-        without_nulls(copies, "id", "title")
-        .groupBy(work_values("work_id"))
-        .agg(F.max_by(state, F.struct(*COPY_ORDER)).alias("state"))
-        .select("work_id", "state.*")
-    )
+    states = aggregate_by(without_nulls(copies, "id", "title"), ["id"], F.max_by(state, F.struct(*COPY_ORDER)).alias("state"))
+    newest = states.select(*work_values("work_id"), "state.*")
     sink = on_each_delivery(newest, lambda changed, number: _rerank(lake, changed, number, limit))
     return start(lake, "live_top_works", sink, every)

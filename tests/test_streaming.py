@@ -54,7 +54,7 @@ def test_a_second_delivery_is_dropped_after_a_restart(lake, deliver):
     first = landed(work("w1"))
     deliver(ingest.ingest_copies, first, first)
     deliver(ingest.ingest_copies, first, landed(work("w1"), "b2"))
-    assert_same_rows(ingest.rows_from_copies(lake).select("batch_name"), [("b1",), ("b2",)])
+    assert_same_rows(ingest.ingested_copies(lake).read().select("batch_name"), [("b1",), ("b2",)])
 
 
 def test_a_delivery_that_is_replayed_after_a_crash_counts_once(monkeypatch, lake, deliver):
