@@ -29,9 +29,9 @@ def overlap(corpus: DataFrame, catalog: DataFrame, since: date = PUBLISHED_SINCE
     pairs = firsts.select("count", "concept_a", F.explode(itself_and_later).alias("concept_b"))
     shared = stage(pairs.groupBy("concept_a", "concept_b").agg(F.sum("count").alias("shared_works"))).rows
 
-    result = shared.where("concept_a < concept_b")
+    result, with_itself = shared.where("concept_a < concept_b"), shared.where("concept_a = concept_b")
     for side in "ab":
-        own = shared.where("concept_a = concept_b").select(f"concept_{side}", F.col("shared_works").alias(f"works_{side}"))
+        own = with_itself.select(f"concept_{side}", F.col("shared_works").alias(f"works_{side}"))
         result = result.join(own, f"concept_{side}")
     jaccard = F.col("shared_works") / (F.col("works_a") + F.col("works_b") - F.col("shared_works"))
     return result.select("concept_a", "concept_b", "works_a", "works_b", "shared_works", jaccard.alias("jaccard"))

@@ -33,6 +33,7 @@ def parse_strict(text: Column, data_type: T.DataType) -> Column:
 
     The struct tells the JSON value `null` from a refused text.
     """
+    wrapper = record(values=T.ArrayType(data_type), seal=LONG, refused=TEXT)
 
     def parse(known_text: Column) -> Column:
         seal = F.xxhash64(known_text)
@@ -42,7 +43,7 @@ def parse_strict(text: Column, data_type: T.DataType) -> Column:
             whole = result["refused"].isNull() & (result["seal"] == seal) & (F.size(result["values"]) == 1)
             return F.when(whole, F.struct(F.get(result["values"], 0).alias("value")))
 
-        return _once(F.from_json(wrapped, record(values=T.ArrayType(data_type), seal=LONG, refused=TEXT), _STRICT), unwrap)
+        return _once(F.from_json(wrapped, wrapper, _STRICT), unwrap)
 
     return _once(text, parse)
 

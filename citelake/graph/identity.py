@@ -18,7 +18,7 @@ from citelake.graph.components import component_labels
 from citelake.scaling.grouping import aggregate_by, one_copy_per_key, without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.schemas import ROW_ORDER
-from citelake.sources.scratch import Staged, at_most, stage
+from citelake.sources.scratch import Sized, Staged, at_most, stage
 
 # The votes of a clue, by what comes with the name. A name alone counts if just one known person has it.
 SAME_WORK_VOTES = 16
@@ -39,15 +39,25 @@ def _named(flat: DataFrame) -> DataFrame:
     parts = F.col("parts")
     given, surname = F.get(parts, 0), F.try_element_at(parts, F.lit(-1))
     return mentions.withColumn("parts", name_parts(F.col("author_name"))).select(
-        *mentions.columns,
+        *_SHOWN,
         F.monotonically_increasing_id().alias("member"),
+        F.when(F.trim("institution") != "", F.xxhash64(F.lower(F.trim("institution")))).alias("institution"),
         F.when(given.isNotNull(), F.xxhash64(F.substring(given, 1, 1), surname)).alias("short"),
         F.when(F.length(given) > 1, F.xxhash64(given, surname)).alias("full"),
     )
 
 
-def _clues(mentions: DataFrame, bylines: Staged, names: Column) -> DataFrame:
-    """The `clue`s that each authorship leaves under each of `names`, with their `votes`."""
+def _seat() -> Column:
+    """The place in a work's byline, which stands in for a missing name: another copy may have the name there."""
+    return F.when(F.col("work_id").isNotNull(), F.xxhash64("work_id", "auth_pos"))
+
+
+def _under_names(mentions: DataFrame, *names: Column | str) -> DataFrame:
+    return without_nulls(mentions.withColumn("name", F.explode(F.array_distinct(F.array(*names)))), "name")
+
+
+def _clues(named: DataFrame, bylines: Staged) -> DataFrame:
+    """The `clue`s that each authorship leaves under a `name`, with their `votes`."""
     name = F.col("name")
 
     def clue(votes: int, detail: Column) -> Column:
@@ -55,16 +65,14 @@ def _clues(mentions: DataFrame, bylines: Staged, names: Column) -> DataFrame:
         return F.struct(key.alias("clue"), F.lit(votes).alias("votes"))
 
     coauthors = (F.nullif(f"byline_{seed}", F.xxhash64("short", F.lit(seed))) for seed in range(_BYLINE_HASHES))
-    of_name = F.array(
+    clues = F.array(
         clue(SAME_WORK_VOTES, F.col("work_id")),
-        clue(SAME_INSTITUTION_VOTES, F.nullif(F.lower(F.trim("institution")), F.lit(""))),
+        clue(SAME_INSTITUTION_VOTES, F.col("institution")),
         *(clue(SAME_COAUTHOR_VOTES, coauthor) for coauthor in coauthors),
         clue(SAME_NAME_VOTES, F.when(name == F.col("full"), name)),
     )
-    # Without a name, all that is left is the same place in the byline of another copy.
-    of_place = F.array(clue(SAME_WORK_VOTES, F.concat("work_id", F.lit(" "), "auth_pos")))
-    spelled = join_lookup(mentions, bylines, _COPY, "left").withColumn("name", F.explode(names))
-    left = spelled.select("member", "author_id", "full", F.inline(F.when(name.isNull(), of_place).otherwise(of_name)))
+    shortened = F.coalesce(name != F.col("full"), F.lit(False)).alias("shortened")
+    left = join_lookup(named, bylines, _COPY, "left").select("member", "author_id", "full", shortened, F.inline(clues))
     return without_nulls(left, "clue")
 
 
@@ -74,9 +82,9 @@ def _unanimous(clues: DataFrame, name: str, *aggregates: Column) -> DataFrame:
     return ends.where(F.col(name).eqNullSafe(F.col("highest"))).drop("highest")
 
 
-def _matches(asked: Staged, answers: DataFrame) -> DataFrame:
+def _matches(asked: Sized, answers: DataFrame) -> DataFrame:
     """For each asking authorship, the known person with the most votes, unless two share the lead."""
-    telling = _unanimous(join_lookup(answers, asked.select("clue"), ["clue"], "semi"), "author_id")
+    telling = _unanimous(answers, "author_id")
     ballots = join_lookup(asked.rows.drop("author_id"), telling, ["clue"])
     tallies = ballots.groupBy("member", "author_id").agg(F.sum("votes").alias("votes"))
     leaders = tallies.groupBy("member").agg(
@@ -103,12 +111,13 @@ def people(flat: DataFrame) -> DataFrame:
     hashes = (F.min(F.xxhash64("short", F.lit(seed))).alias(f"byline_{seed}") for seed in range(_BYLINE_HASHES))
     bylines = stage(without_nulls(mentions, "short").groupBy(_COPY).agg(*hashes))
     known, unknown = without_nulls(mentions, "author_id"), mentions.where(F.col("author_id").isNull())
+    left = stage(_clues(_under_names(unknown, "full", F.coalesce("short", _seat())), bylines))
 
-    # A full name is asked for only in full, but it also answers to its initial, and to no name at all.
-    both_names = F.array_distinct(F.array(F.coalesce("full", "short"), "short"))
-    left = stage(_clues(unknown, bylines, both_names))
-    asked = stage(_clues(unknown, bylines, F.array(F.coalesce("full", "short"))))
-    matches = stage(_matches(asked, _clues(known, bylines, F.array_union(both_names, F.array(F.lit(None))))))
+    # A full name is asked for only in full, but it also answers to its initial and to its seat.
+    asked = left.reduced_to(left.rows.where("NOT shortened"))
+    sought = unknown.select(F.coalesce("full", "short", _seat()).alias("name")).distinct()
+    answering = join_lookup(_under_names(known, "full", "short", _seat()), sought, ["name"], "semi")
+    matches = stage(_matches(asked, _clues(answering, bylines)))
     labels = _groups(left.rows.join(matches.join_side, "member", "anti"))
 
     decided = unknown.join(matches.join_side, "member", "left").join(labels, "member", "left")

@@ -11,6 +11,7 @@ from citelake.scaling.grouping import without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.pairs import meet, memberships
 from citelake.scaling.ranking import numbered
+from citelake.session import rows_per_shard
 from citelake.sources.scratch import Sized, Staged, at_most, stage, stage_table
 
 
@@ -33,7 +34,9 @@ class Network:
         authors = stage(numbered(totals, [], ["author_id"]).withColumnRenamed("place", "member"))
         by_id = memberships(flat, "work_id", "author_id").where("size > 1").withColumnRenamed("member", "author_id")
         members = join_lookup(by_id, authors, ["author_id"]).select("team", "member", "size")
-        return cls(authors, stage_table(members, teams=F.ceil(F.sum(1 / F.col("size")))))
+        # With each team, or each part of a huge one, in one file, sums per team shrink before their shuffle.
+        part = F.col("member") % F.ceil(F.col("size") / rows_per_shard(flat.sparkSession))
+        return cls(authors, stage_table(members.repartition("team", part), teams=F.ceil(F.sum(1 / F.col("size")))))
 
     def per_team(self, rows: DataFrame) -> Sized:
         """Rows of numbers, at most one for each team, with the bound on their size."""

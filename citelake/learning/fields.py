@@ -1,4 +1,4 @@
-"""Learning a work's field from its title, tags and institutions, with multinomial naive Bayes.
+"""Learning a work's field from its title and tags, with multinomial naive Bayes.
 
 Tokens are hashed, so the model's size is fixed, and both training and prediction are one pass over the works.
 """
@@ -26,7 +26,7 @@ SMOOTHING = 0.05
 
 
 def _tokens() -> Column:
-    tags = F.array_distinct(F.array_compact(F.coalesce("tags", F.array())))
+    tags = F.array_distinct(F.array_compact(F.coalesce("concepts.id", F.array())))
     return F.concat(title_words(F.col("title")), tags)
 
 
@@ -49,7 +49,7 @@ def predict_fields(corpus: DataFrame) -> Predictions:
     """
     field = F.col("field")
     role = F.when(field.isNull(), "unlabelled").when(is_held_out(), "holdout").otherwise("training")
-    needed = corpus.select(*work_values("work_id", "title", "field"), "publication_date", F.col("concepts.id").alias("tags"))
+    needed = corpus.select(*work_values("work_id", "title", "field"), "publication_date", "concepts")
     described = one_copy_per_key(needed, "work_id").select(
         "work_id", role.alias("role"), field.alias("known_field"), _tokens().alias("tokens")
     )

@@ -27,9 +27,10 @@ def _profiles(counts: Staged) -> DataFrame:
         .groupBy("institution", "own_works", (F.col("place") % dimensions).cast("int").alias("slot"))
         .agg((F.sum("total_works") / F.col("own_works")).alias("share"))
     )
-    shares = per_slot.groupBy("institution").agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares"))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares")
+    shares = per_slot.groupBy("institution").agg(by_slot).sortWithinPartitions("institution")
     dense = F.transform(F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda slot: or_zero(F.col("shares")[slot]))
-    return stage(shares.select("institution", array_to_vector(dense).alias("features")).sortWithinPartitions("institution")).rows
+    return stage(shares.select("institution", array_to_vector(dense).alias("features"))).rows
 
 
 def _assigned(counts: Staged, kinds: int) -> DataFrame:
@@ -44,7 +45,8 @@ def kinds_of_institution(flat: DataFrame, kinds: int = KINDS) -> DataFrame:
     """Each institution's `main_field`, its `cluster`, and its profile's `distance` from the cluster's mean."""
     works, own = F.col("total_works"), Window.partitionBy("institution")
     is_main = F.row_number().over(own.orderBy(works.desc(), "field")) == 1
-    counts = stage(works_per_subject(flat, "field").withColumns({"own_works": F.sum(works).over(own), "is_main": is_main}))
+    per_field = works_per_subject(flat, "field")
+    counts = stage(per_field.withColumns({"own_works": F.sum(works).over(own), "is_main": is_main}))
     shares = stage(_assigned(counts, kinds).withColumn("share", works / F.col("own_works")))
 
     # The shares of a profile add up to 1, so those of a cluster add up to its number of members.

@@ -42,8 +42,9 @@ def _drawn_topics() -> Column:
 def _block_search(peers: int) -> Callable[[pa.Table], pa.Table]:
     def search(block: pa.Table) -> pa.Table:
         topics, columns = np.unique(pc.list_flatten(block["topics"]).to_numpy(), return_inverse=True)
+        rows = pc.list_parent_indices(block["topics"]).to_numpy()
         profiles = np.zeros((block.num_rows, len(topics)))
-        profiles[pc.list_parent_indices(block["topics"]).to_numpy(), columns] = pc.list_flatten(block["works"]).to_numpy()
+        profiles[rows, columns] = pc.list_flatten(block["works"]).to_numpy()
         # The products are whole numbers, so a pair gets the very same similarity in every block.
         products = profiles @ profiles.T
         similarities = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
@@ -51,13 +52,15 @@ def _block_search(peers: int) -> Callable[[pa.Table], pa.Table]:
         kept = min(peers, block.num_rows)
         best = np.argpartition(-similarities, kept - 1)[:, :kept].ravel()
         own = np.repeat(np.arange(block.num_rows), kept)
-        names = block["institution"]
-        return pa.table({"institution": names.take(own), "peer": names.take(best), "similarity": similarities[own, best]})
+        pairs = {"institution": block["institution"].take(own), "peer": block["institution"].take(best)}
+        return pa.table(pairs | {"similarity": similarities[own, best]})
 
     return search
 
 
-def similar_institutions(flat: DataFrame, peers: int = PEERS, trees: int = TREES, block_size: int = BLOCK_SIZE) -> DataFrame:
+def similar_institutions(
+    flat: DataFrame, peers: int = PEERS, trees: int = TREES, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Up to `peers` other institutions for each, with their `place` and their true, positive `similarity`.
 
     A closer peer can be missed; more `trees` or a larger `block_size` make that rarer.
@@ -67,7 +70,8 @@ def similar_institutions(flat: DataFrame, peers: int = PEERS, trees: int = TREES
     profiles = stage(listed.select("institution", "entries.topics", "entries.works"))
 
     forest = profiles.rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-    places = numbered(forest.select("institution", "tree", _drawn_topics().alias("drawn")), ["tree"], ["drawn", "institution"])
+    draws = forest.select("institution", "tree", _drawn_topics().alias("drawn"))
+    places = numbered(draws, ["tree"], ["drawn", "institution"])
     blocks = places.select("institution", "tree", F.ceil(F.col("place") / block_size).alias("block"))
     found = (
         blocks.join(profiles.join_side, "institution")

@@ -76,7 +76,8 @@ def themes_by_year(corpus: DataFrame, themes: int = THEMES, max_title_share: flo
     if not vocabulary:
         return corpus.sparkSession.createDataFrame([], _RESULT)
 
-    cells = stage(_themed(titles, vocabulary, themes).groupBy("theme", "words", "topic", "publication_year").count()).rows
+    themed = _themed(titles, vocabulary, themes)
+    cells = stage(themed.groupBy("theme", "words", "topic", "publication_year").count()).rows
     spans = cells.groupBy("theme", "words").agg(F.count_distinct("topic").alias("topics"))
     yearly = cells.groupBy("theme", "publication_year").agg(F.sum("count").alias("works"))
     share = F.col("works") / F.sum("works").over(Window.partitionBy("publication_year"))

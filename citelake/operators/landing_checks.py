@@ -51,7 +51,7 @@ def batch_inventory(files: DataFrame) -> DataFrame:
 def _last_of_each_key(document: Column) -> Column:
     """The entries of a document. Of a key given twice, the last one counts."""
     keys, entries = F.map_keys(document), F.map_entries(document)
-    latest = F.filter(entries, lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry.key))
+    latest = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(latest)
 
 

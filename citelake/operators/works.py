@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.scaling.grouping import aggregate_by, first_per_key, without_nulls
@@ -17,18 +17,26 @@ def first_rows(flat: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(without_nulls(flat, "work_id"), ["work_id"], ROW_ORDER, columns)
 
 
+def _first_value(name: str) -> Column:
+    return F.min_by(name, F.when(F.col(name).isNotNull(), F.struct(*ROW_ORDER))).alias(name)
+
+
+def first_values(flat: DataFrame, *columns: str) -> DataFrame:
+    """One row per non-null `work_id`, in which each of `columns` has its own first non-null value."""
+    return aggregate_by(without_nulls(flat, "work_id"), ["work_id"], *map(_first_value, columns))
+
+
 def consolidate(flat: DataFrame) -> DataFrame:
     """One record per non-null `work_id`, with gaps filled from later copies.
 
     Each column takes its own first non-null value, so a record may mix copies. `institution` is the
     sorted set of the work's institutions.
     """
-    position = F.struct(*ROW_ORDER)
     works = aggregate_by(
         without_nulls(flat, "work_id"),
         ["work_id"],
-        F.min_by(F.struct(*_ALWAYS_FILLED), position).alias("filled"),
-        *(F.min_by(name, F.when(F.col(name).isNotNull(), position)).alias(name) for name in _MAY_BE_NULL),
+        F.min_by(F.struct(*_ALWAYS_FILLED), F.struct(*ROW_ORDER)).alias("filled"),
+        *map(_first_value, _MAY_BE_NULL),
         F.sort_array(F.collect_set("institution")).alias("institution"),
     )
     return works.select("work_id", "filled.*", *_MAY_BE_NULL, "institution")

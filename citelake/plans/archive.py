@@ -103,5 +103,5 @@ def compact(lake: Lake, parsed: DataFrame, label: str = "") -> CompactionReport:
 
 def contents(lake: Lake) -> DataFrame:
     """An index of the archive: each copy's origin, id, title and number of authors. No document is read."""
-    landed_on = F.to_date("landed_at").alias("landed_on")
-    return archive_table(lake).read().select("layout", "batch_name", "work_pos", landed_on, "work_id", "title", "authors")
+    copies = archive_table(lake).read().withColumn("landed_on", F.to_date("landed_at"))
+    return copies.select("layout", "batch_name", "work_pos", "landed_on", "work_id", "title", "authors")

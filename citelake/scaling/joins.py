@@ -17,7 +17,7 @@ _MAX_SPLIT_KEYS = 10_000
 _MAX_SHARDS = 50_000
 
 # Key counts only decide where rows are joined, so an estimate from this many rows in each shard will do.
-_PROBES_PER_SHARD = 100
+_PROBES_PER_SHARD = 20
 
 
 class KeyedRows:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citelake.scaling.joins import join_lookup
 from citelake.sources.scratch import stage
 
 SLICE = "_slice"
@@ -37,7 +38,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_rows")
     shifts = spans.select(F.struct(*keys, SLICE).alias("_span"), (earlier - F.col("_start") + 1).alias("_shift"))
     place = (F.col("_row") + F.col("_shift")).alias("place")
-    return slices.join(shifts, "_span").select(*rows.columns, place)
+    return join_lookup(slices, shifts, ["_span"]).select(*rows.columns, place)
 
 
 def quick_to_sort(keys: Sequence[str]) -> Column:

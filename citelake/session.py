@@ -16,6 +16,7 @@ ROWS_PER_SHARD = "spark.citelake.rowsPerShard"
 # Unless it is set, a broadcast may take this fraction of the smallest heap, and never more than this.
 _HEAP_PER_BROADCAST = 64
 _MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+_HEAP_SETTINGS = ("spark.driver.memory", "spark.executor.memory")
 
 Result = TypeVar("Result")
 
@@ -31,26 +32,27 @@ def start_session(name: str = "citelake") -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _memory_bytes(spark: SparkSession, role: str) -> int:
-    amount, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", spark.conf.get(f"spark.{role}.memory", "1g").lower()).groups()
-    return int(amount) * 1024 ** (1 + "kmgt".index(unit or "m"))
+def _heap_bytes(size: str) -> int:
+    amount, unit = re.match(r"\s*(\d+)([bkmgt]?)", size.lower()).groups()
+    return int(amount) * 1024 ** "bkmgt".index(unit or "m")
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest table, in uncompressed bytes, that may be sent to every executor."""
     if configured := spark.conf.get(BROADCAST_BYTES, None):
         return int(configured)
-    smallest_heap = min(_memory_bytes(spark, role) for role in (["driver"] if is_local(spark) else ["driver", "executor"]))
+    settings = _HEAP_SETTINGS[:1] if is_local(spark) else _HEAP_SETTINGS
+    smallest_heap = min(_heap_bytes(spark.conf.get(setting, "1g")) for setting in settings)
     return min(smallest_heap // _HEAP_PER_BROADCAST, _MAX_BROADCAST_BYTES)
 
 
 def rows_per_shard(spark: SparkSession) -> int:
     """The number of rows above which one join key is split over several tasks."""
-    return int(spark.conf.get(ROWS_PER_SHARD, "200000"))
+    return int(spark.conf.get(ROWS_PER_SHARD, "20000"))
 
 
 def fixed_partitions(spark: SparkSession) -> int:

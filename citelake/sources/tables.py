@@ -109,8 +109,8 @@ class VersionedTable(_ParquetTable):
         return self._folder_in(notes[-1][1]) if notes else None
 
     def superseded(self) -> list[str]:
-        """The folders of the older versions. They stay until their owner removes them."""
-        return self.folders()[:-1]
+        """The table's own folders that hold older versions. The library never removes them."""
+        return [folder for folder in self.folders()[:-1] if folder.startswith(self.path + "/")]
 
     def read_version(self, location: str) -> DataFrame:
         """The version that lies at `location`."""

@@ -107,7 +107,7 @@ class Feed:
         return self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_AGE).parquet(self.path)
 
     def backfill(self, history: DataFrame, job: Callable[[DataFrame], StreamingQuery], deliveries: int) -> None:
-        """Deliver `history` in order of arrival. After each part, `job` is restarted and runs until it has caught up."""
+        """Deliver `history` in order of arrival. After each part, `job` is restarted and catches up."""
         for part in cut_by_arrival(history, deliveries):
             self.deliver(part)
             job(self.watch()).awaitTermination()

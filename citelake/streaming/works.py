@@ -97,8 +97,8 @@ def maintain_top_works(
     lake: Lake, copies: DataFrame, every: str | None = None, limit: int = WORKS_PER_TOPIC
 ) -> StreamingQuery:
     """Keep `live_top_works` current. A work can fall when its count drops, and moves when it is reclassified."""
-    state = F.struct(*work_values("topic", "title", "cited_by_count"))
-    states = aggregate_by(without_nulls(copies, "id", "title"), ["id"], F.max_by(state, F.struct(*COPY_ORDER)).alias("state"))
+    state = F.max_by(F.struct(*work_values("topic", "title", "cited_by_count")), F.struct(*COPY_ORDER))
+    states = aggregate_by(without_nulls(copies, "id", "title"), ["id"], state.alias("state"))
     newest = states.select(*work_values("work_id"), "state.*")
     sink = on_each_delivery(newest, lambda changed, number: _rerank(lake, changed, number, limit))
     return start(lake, "live_top_works", sink, every)

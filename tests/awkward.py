@@ -22,7 +22,7 @@ INSTITUTIONS = ("Hub", None, "", "hub", "Hub ", "𝔅 Institute", "ｚ College",
 NAMES = ("Ada Lee", None, "", "A. Lee", "Lee, Ada", "Bo Öz", "Bo Oz", "Cy")
 CONCEPTS = {"c1": "Physics", "c2": "Astrophysics", "c3": "physics", "c4": "Biology", "c5": None, "c6": "100% C++/_"}
 
-BAD_CONTENTS = (None, b"", b"[{", b"\xff\xfe[]", b"\xef\xbb\xbf[]", b"[{'a': 1}]", b"[] x", b"[][]", b"{}", b"7", b"[1]")
+BAD_CONTENTS = (None, b"", b"[{", b"\xff\xfe[]", b"\xef\xbb\xbf[]", b"['a']", b"[] x", b"[][]", b"{}", b"7", b"[1]")
 
 # The clocks of the test session's time zone skip the hour after this.
 START = datetime(2026, 3, 8, 2, 30)
@@ -115,7 +115,8 @@ class _Dice(Random):
             moment = START + timedelta(days=number % 3)
             name = f"works_{self.skewed(['Physics', 'Deep_sea', '_'])}_{moment:%Y%m%d_%H%M%S}_{number:08x}.json"
             landed_at = moment + timedelta(seconds=self.choice([-0.5, 0.5, 90_000]))
-            rows.append({"file_name": odd_names.pop() if odd_names else name, "landed_at": landed_at, "content": content})
+            file_name = odd_names.pop() if odd_names else name
+            rows.append({"file_name": file_name, "landed_at": landed_at, "content": content})
         return rows
 
     def pages(self) -> list[dict]:
@@ -126,14 +127,15 @@ class _Dice(Random):
                 good = as_json({"meta": {"next_cursor": None}, "results": results}).decode()
                 body = self.choice([*[good] * 16, None, good[:-9], good + "x", "[]", '{"results": {}}', "{}"])
                 reply = {"status": self.choice([*[200] * 9, 429]), "body": body, "fetched_at": START}
-                rows.append({"fetch_id": fetch_id, "page_no": page_no, "concept_name": self.choice(["../x", "A b"])} | reply)
+                asked = {"fetch_id": fetch_id, "page_no": page_no, "concept_name": self.choice(["../x", "A b"])}
+                rows.append(asked | reply)
         return self.with_repeats(rows)
 
 
 def _requests() -> list[dict]:
     asked = [("PHYSICS", 3), ("PHYSICS", 3), ("physics", None), ("o", 1500), ("bio", 0), ("bio", -1), ("% c++/_", 2)]
     asked += [(None, 5), ("", 5), (" physics", 5), ("phys_cs", 5), ("unknown", 5)]
-    return [{"request_id": number, "concept_name": name, "max_works": limit} for number, (name, limit) in enumerate(asked)]
+    return [{"request_id": key, "concept_name": name, "max_works": limit} for key, (name, limit) in enumerate(asked)]
 
 
 def _selections() -> list[dict]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import pairwise, permutations
 from random import Random
 
 import numpy as np
@@ -52,12 +52,12 @@ def lab_teams(dice, labs, works):
 
 
 # A consortium, a hub, a chain that leads away from them, a pair on its own, and a lone author.
-MIXED = [range(200), *[(0, 300 + n) for n in range(40)], *[(n, n + 1) for n in range(339, 343)], (900, 901, 901), (999,)]
+MIXED = [range(200), *[(0, spoke) for spoke in range(300, 340)], *pairwise(range(339, 344)), (900, 901, 901), (999,)]
 
 
 def test_a_long_chain_is_one_component(spark_as_if_large):
     chain = Random(2).sample(range(1000, 4000), 3000)
-    teams = [*zip(chain, chain[1:]), *MIXED]
+    teams = [*pairwise(chain), *MIXED]
     flat = flat_table(spark_as_if_large, [*team_rows(teams), {"author_id": "0"}, {"author_id": "without a work"}])
     sizes = Counter(row[1:] for row in rows_of(connected_groups(flat)))
     assert sizes == {("1000", 3000): 3000, ("0", 244): 244, ("900", 2): 2, ("999", 1): 1, ("without a work", 1): 1}
@@ -78,13 +78,13 @@ def test_influence_solves_its_equations(request, session):
 
 @pytest.mark.parametrize(("session", "tail"), [("spark", 36), ("spark_as_if_large", 0)])
 def test_distances_equal_a_search_from_each_leader(request, session, tail):
-    teams, leaders = [*MIXED, *[(n, n + 1) for n in range(343, 343 + tail)]], ["5", "301", "300", "unlinked"]
+    teams, leaders = [*MIXED, *pairwise(range(343, 344 + tail))], ["5", "301", "300", "unlinked"]
     links = links_of(teams)
     searches = {leader: distances_from(leader, links) for leader in leaders}
-    expected = [
-        (author, *min(((hops[author], leader) for leader, hops in searches.items() if author in hops), default=(None, None)))
-        for author in {*links, *leaders, "999"}
-    ]
+    expected = []
+    for author in {*links, *leaders, "999"}:
+        ways = [(hops[author], leader) for leader, hops in searches.items() if author in hops]
+        expected.append((author, *min(ways, default=(None, None))))
     rows = [*team_rows(teams), *({"author_id": leader, "cited_by_count": 1000} for leader in leaders)]
     assert_same_rows(steps_to_leaders(flat_table(request.getfixturevalue(session), rows), len(leaders)), expected)
 

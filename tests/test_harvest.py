@@ -30,8 +30,8 @@ WORKS = [
 @pytest.fixture(scope="module")
 def inputs(spark):
     names = {"c0": "Old deep sea", "c1": "Deep sea", "c2": "../../Input/output: 100%"}
-    catalog = parameter_table(spark, ({"id": key, "display_name": name} for key, name in names.items()), CONCEPT_CATALOG)
-    return catalog, parameter_table(spark, WORKS * 2, WORK)
+    catalog = ({"id": key, "display_name": name} for key, name in names.items())
+    return parameter_table(spark, catalog, CONCEPT_CATALOG), parameter_table(spark, WORKS * 2, WORK)
 
 
 def landed_documents(lake):
@@ -63,8 +63,8 @@ def test_works_land_with_their_raw_values_and_earlier_batches_stay(lake, inputs)
 
 def test_no_request_text_leads_out_of_the_landing_folder(spark, lake, inputs, tmp_path):
     asked = [(1, "../../input/"), (1 + 2**32, "../../input/"), (3, ": 100%"), (4, "unknown"), (5, None)]
-    requests = parameter_table(spark, ({"request_id": key, "concept_name": text} for key, text in asked), HARVEST_REQUESTS)
-    run = Run()
+    rows = ({"request_id": key, "concept_name": text} for key, text in asked)
+    requests, run = parameter_table(spark, rows, HARVEST_REQUESTS), Run()
     assert extract.harvest_requests(lake, requests, *inputs, run) == 2
     assert_same_rows(extract.unmatched_requests(lake).read().select("request_id"), [(4,), (5,)])
     assert all(path.is_relative_to(lake.root) for path in files_under(str(tmp_path)))

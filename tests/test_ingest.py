@@ -102,7 +102,8 @@ def test_a_field_of_another_type_harms_no_other_work(lake):
 
 
 def test_loose_files_give_the_same_rows_as_packed_ones(lake, sample_dir):
-    drop_files(lake, dict(run_sql(sample_dir, "SELECT file_name, content FROM landing_files WHERE content IS NOT NULL")))
+    readable = run_sql(sample_dir, "SELECT file_name, content FROM landing_files WHERE content IS NOT NULL")
+    drop_files(lake, dict(readable))
     rebuild_from_landing(lake)
     assert_matches_sql(lake.flat.read(), sample_dir, statement("flatten_landing_files"))
 

@@ -89,7 +89,7 @@ def test_clusters_are_tight_and_distances_true(request, session, tables):
     clusters, distances = (np.array([row[column] for row in found]) for column in (2, 3))
     centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in clusters])
     assert set(clusters) <= set(range(8))
-    assert len({(*profile, cluster) for profile, cluster in zip(profiles, clusters)}) == len(np.unique(profiles, axis=0))
+    assert len(np.unique(np.column_stack([profiles, clusters]), axis=0)) == len(np.unique(profiles, axis=0))
     assert distances == pytest.approx(np.linalg.norm(profiles - centres, axis=1), abs=1e-6)
     assert (distances**2).sum() <= 0.85 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
@@ -122,7 +122,8 @@ def test_peers_are_nearly_those_of_an_exact_search(request, spark, tables, block
 )
 def test_suggestions_are_new_and_their_score_is_true(request, session, tables, least):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(tables)
-    sql = "SELECT max(publication_year) < 2025, list(author_id) FROM works_flat WHERE work_id IS NOT NULL GROUP BY work_id"
+    sql = """SELECT max(publication_year) < 2025, list(author_id)
+        FROM works_flat WHERE work_id IS NOT NULL GROUP BY work_id"""
     past, future, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     for is_past, team in run_sql(data_dir, sql):
         for author in set(team) - {None}:

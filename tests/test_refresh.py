@@ -14,7 +14,7 @@ from citelake.plans.publish import MASTER, PUBLISHED_TABLES, publish, published_
 from citelake.plans.refresh import reconcile, refresh
 from citelake.plans.runs import Run
 from citelake.schemas import CONCEPT_CATALOG, WORK
-from citelake.sources.inputs import parameter_table
+from citelake.sources.inputs import input_path, parameter_table
 from citelake.sources.lake import Lake
 from citelake.sources.tables import CommittedFolders
 from tests.building import files_under, flat_table, work
@@ -63,8 +63,10 @@ def test_a_run_that_dies_in_every_stage_ends_like_an_undisturbed_one(monkeypatch
 def test_a_second_day_doubles_citations_and_not_works(lake, inputs):
     for day in (1, 2):
         report = refresh(lake, *inputs, Run())
-        assert (report.harvest.works_landed, report.ingest.files_found, report.ingest.rows_saved) == (4, 2 * day, 3 * day)
-        assert rows_of(published_table(lake, "yearly_trends").read(), "total_works", "total_citations") == [(2, 25 * day)]
+        assert report.harvest.works_landed == 4
+        assert (report.ingest.files_found, report.ingest.rows_saved) == (2 * day, 3 * day)
+        trends = published_table(lake, "yearly_trends").read()
+        assert rows_of(trends, "total_works", "total_citations") == [(2, 25 * day)]
 
 
 def test_without_data_nothing_is_published_or_served(lake, inputs):
@@ -100,6 +102,14 @@ def test_a_page_keeps_its_version_while_the_view_moves_on(spark, lake):
     assert rows_of(detail_table(lake).read(), "title") == [("new",)]
 
 
+def test_an_adopted_table_is_never_listed_as_superseded(lake, awkward_dir):
+    lake.flat.commit(input_path(awkward_dir, "works_flat"))
+    lake.flat.replace(lake.flat.read())
+    second = lake.flat.location()
+    lake.flat.replace(lake.flat.read())
+    assert lake.flat.superseded() == [second]
+
+
 def test_a_lake_can_be_moved(spark, lake, tmp_path):
     lake.flat.replace(flat_table(spark, [{"work_id": "w1"}]))
     moved = Lake(spark, str(shutil.copytree(lake.root, tmp_path / "else where")))

@@ -48,7 +48,7 @@ def test_only_a_lookup_of_measured_size_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.citelake.broadcastBytes", "10000")
     for length, broadcast in ((1, True), (1000, False)):
-        lookup = stage(session.range(10).select(F.col("id").alias("key"), F.array(F.struct(F.repeat(F.lit("é"), length).alias("text"))).alias("nested")))
+        lookup = stage(session.range(10).selectExpr("id AS key", f"array(struct(repeat('é', {length}))) AS nested"))
         assert ("BroadcastHashJoin" in plan_of(join_lookup(skewed(session), lookup, ["key"]))) == broadcast
 
 

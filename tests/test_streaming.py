@@ -96,7 +96,8 @@ def test_a_work_that_falls_or_leaves_makes_room_for_one_that_was_never_listed(la
 def test_a_late_copy_corrects_the_day_of_its_harvest(lake, deliver):
     first = landed(work("w1"), landed_at=NOON + 24 * HOUR)
     deliver(monitoring.maintain_daily_counts, first)
-    deliver(monitoring.maintain_daily_counts, first, landed(work("w2", title=None), position=1, landed_at=NOON + 999 * HOUR))
+    late = landed(work("w2", title=None), position=1, landed_at=NOON + 999 * HOUR)
+    deliver(monitoring.maintain_daily_counts, first, late)
     assert rows_of(monitoring.daily_counts(lake).read()) == [("Physics", NOON.date(), 1, 2, 1, 1)]
 
 
@@ -108,7 +109,8 @@ def test_a_late_copy_joins_two_streaks(lake, deliver):
 
 
 def test_an_alert_comes_with_the_first_match_and_never_again(spark, lake, deliver):
-    job = partial(alerts.raise_alerts, selections=selection_table(spark, Selection(1), Selection(2, institutions=["Y"])))
+    selections = selection_table(spark, Selection(1), Selection(2, institutions=["Y"]))
+    job = partial(alerts.raise_alerts, selections=selections)
     deliver(job, landed(work("w1", authorships=[authorship("a1", "Ada", "X", "Y")])))
     deliver(job, landed(work("w1", authorships=[None, authorship("a1", "Ada", "Y")]), "b2"))
     for delivery, expected in (("0", (1, "w1", "b1")), ("1", (2, "w1", "b2"))):
