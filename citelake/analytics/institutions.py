@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.functions.numbers import not_negative, whole_number
@@ -14,31 +14,40 @@ from citelake.sources.scratch import stage
 PARTNERS = 10
 
 
+def _distinct_names(names: Column) -> Column:
+    return F.array_except(names, F.array(F.lit(None)))
+
+
 def fractional_credit(corpus: DataFrame) -> DataFrame:
     """Works and citations per institution, sharing each work among its authors and all their affiliations.
 
-    The flat table knows only an author's first institution, so this reads the nested corpus.
+    The flat table knows only an author's first institution, so this reads the nested corpus. A work gives
+    one list of names for each author, and two more for the work counts, so no distinct count is needed.
     """
+
+    def credited(kind: str, names: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), names.alias("names"))
+
     affiliations = F.transform("authorships", lambda authorship: authorship["institutions"]["display_name"])
     citations = not_negative(whole_number("cited_by_count"))
     works = one_copy_per_key(corpus.select("id", citations.alias("citations"), affiliations.alias("lists")), "id")
-    authors = works.select("id", "citations", F.size("lists").alias("authors"), F.explode("lists").alias("listed"))
-    named = authors.withColumn("names", F.array_distinct(F.array_compact("listed")))
-    shares = named.select(
-        "id",
-        "citations",
-        F.get("listed", 0).alias("first"),
-        F.try_divide(1 / F.col("authors"), F.size("names")).alias("share"),
-        F.explode("names").alias("institution"),
-    )
-    per_work = shares.groupBy("institution", "id", "citations").agg(
-        F.sum("share").alias("share"), F.bool_or(F.col("first") == F.col("institution")).alias("listed_first")
-    )
-    return per_work.groupBy("institution").agg(
-        F.count("*").alias("total_works"),
-        F.count_if("listed_first").alias("first_listed_works"),
-        F.sum("share").alias("fractional_works"),
-        F.sum(F.col("share") * F.col("citations")).alias("fractional_citations"),
+
+    anywhere = credited("anywhere", F.flatten(F.array_compact("lists")))
+    first = credited("first", F.transform("lists", lambda names: F.get(names, 0)))
+    credits = F.concat(F.array(anywhere, first), F.transform("lists", lambda names: credited("author", names)))
+    lists = works.select("citations", F.size("lists").alias("authors"), F.inline(credits))
+    kind = F.col("kind")
+    share = F.when(kind == "author", F.try_divide(F.try_divide(F.lit(1), "authors"), F.size("names"))).alias("share")
+    return (
+        lists.withColumn("names", _distinct_names(F.col("names")))
+        .select(kind, "citations", share, F.explode("names").alias("institution"))
+        .groupBy("institution")
+        .agg(
+            F.count_if(kind == "anywhere").alias("total_works"),
+            F.count_if(kind == "first").alias("first_listed_works"),
+            F.sum("share").alias("fractional_works"),
+            F.sum(F.col("share") * F.col("citations")).alias("fractional_citations"),
+        )
     )
 
 

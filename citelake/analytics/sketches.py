@@ -9,6 +9,7 @@ from citelake.functions.numbers import or_zero
 from citelake.operators.selections import select_rows
 from citelake.operators.works import first_rows
 from citelake.scaling.grouping import aggregate_by, without_nulls
+from citelake.scaling.ranking import merger
 from citelake.schemas import BYTES, FLAT, LONG, combined, record, subset
 
 # 2^15 registers give a standard error of about 0.6%. Small sets are counted almost exactly.
@@ -20,7 +21,6 @@ _FILTERED_BY = ("domain", "field", "topic", "publication_year", "institution")
 SELECTION_SUMMARY = combined(subset(FLAT, *_FILTERED_BY), record(total_rows=LONG, works=BYTES, authors=BYTES))
 
 _COUNTED = {"works": "work_id", "authors": "author_id", "institutions": "institution"}
-_MERGE_FAN_IN = 256
 
 
 def _sketches(*names: str) -> list[Column]:
@@ -37,8 +37,8 @@ def _merged_estimates(*names: str) -> list[Column]:
 
 def topic_reach(flat: DataFrame) -> DataFrame:
     """Rows, and estimated distinct works, authors and institutions, per topic; a null topic is the whole table."""
-    per_topic = flat.groupBy("topic").agg(*_sketches(*_COUNTED))
-    also_in_total = per_topic.withColumn("topic", F.explode(F.array_distinct(F.array("topic", F.lit(None)))))
+    parts = flat.withColumn("merger", merger()).groupBy("topic", "merger").agg(*_sketches(*_COUNTED))
+    also_in_total = parts.withColumn("topic", F.explode(F.array_distinct(F.array("topic", F.lit(None)))))
     empty_total = flat.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string").alias("topic"))
     rows = also_in_total.unionByName(empty_total, allowMissingColumns=True)
     return rows.groupBy("topic").agg(*_merged_estimates(*_COUNTED))
@@ -72,7 +72,7 @@ def frequent_authors(flat: DataFrame, one_in: int = 5000) -> DataFrame:
     counters = 8 * one_in
     partial = (
         without_nulls(flat, "author_id")
-        .withColumn("merger", F.spark_partition_id() % _MERGE_FAN_IN)
+        .withColumn("merger", merger())
         .groupBy("merger")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(author_id, {counters})").alias("sketch"))
     )

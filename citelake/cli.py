@@ -10,25 +10,40 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from citelake.operators.harvest import PUBLISHED_SINCE, SCHEDULED_LIMIT, SCHEDULED_SEARCHES
-from citelake.operators.selections import Selection
-from citelake.plans import archive, dashboard, extract, ingest, merge
+from citelake.operators.selections import Selection, selection_table
+from citelake.plans import archive, dashboard, extract, incremental_marts, ingest, merge
 from citelake.plans.publish import PUBLISHED_TABLES, publish
 from citelake.plans.refresh import refresh
 from citelake.plans.runs import Run
 from citelake.queries.catalog import queries_by_name
-from citelake.schemas import SELECTIONS
+from citelake.schemas import LANDED_WORKS, SELECTIONS
 from citelake.session import start_session
+from citelake.sources.imports import read_snapshot, read_unordered_flat
 from citelake.sources.inputs import read_input, read_inputs
 from citelake.sources.lake import Lake
-from citelake.streaming.ingest import ingest_files
+from citelake.streaming import alerts, monitoring, trends, works
+from citelake.streaming.ingest import ingest_copies, ingest_files
+from citelake.streaming.runner import Feed
 
 NO_DATA = "no data"
 
 _ROWS_SHOWN = 100
 
+_STREAMS = {
+    "flat": ingest_copies,
+    "trends": trends.maintain_trends,
+    "citations": works.track_citations,
+    "top-works": works.maintain_top_works,
+    "daily-counts": monitoring.maintain_daily_counts,
+    "streaks": monitoring.maintain_streaks,
+}
+
 _OPTIONS = {
     "--lake": dict(required=True, help="the root folder of the lake"),
     "--data": dict(required=True, help="the folder of the input tables"),
+    "--snapshot": dict(help="a folder of JSON Lines to use as the corpus, in place of the input table"),
+    "--source": dict(required=True, help="the Parquet file or folder to read"),
+    "--load-id": dict(required=True, help="a name for this load; a name that is known adds nothing"),
     "--run": dict(type=Run.from_id, help="the id of the run to resume, such as 20260701_020000_00c0ffee"),
     "--searches": dict(nargs="+", default=SCHEDULED_SEARCHES, help="the concepts to search for"),
     "--limit": dict(type=int, default=SCHEDULED_LIMIT, help="the most works in one batch"),
@@ -42,6 +57,7 @@ _OPTIONS = {
     "--institutions": dict(nargs="+", help="keep the authorships at these institutions"),
     "--every": dict(help="go on running, and look for files at this interval, such as '5 minutes'"),
     "--output": dict(help="a new folder for the whole result; without it the first rows are shown"),
+    "stream": dict(choices=list(_STREAMS), help="the table to keep current"),
     "name": dict(choices=list(queries_by_name()), metavar="NAME", help="one of: %(choices)s"),
 }
 
@@ -52,16 +68,27 @@ def _run_of(args: Namespace) -> Run:
     return run
 
 
+def _corpus(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_snapshot(spark, args.snapshot) if args.snapshot else read_input(spark, args.data, "work_corpus")
+
+
+def _selections(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.selections:
+        return spark.read.schema(SELECTIONS).parquet(args.selections)
+    only = Selection(1, args.domain, args.topic, args.year_from, args.year_to, args.institutions)
+    return selection_table(spark, only)
+
+
 def _harvest(spark: SparkSession, args: Namespace) -> None:
     """Land the most cited recent works of each search."""
-    inputs = read_inputs(spark, args.data, "concept_catalog", "work_corpus")
+    inputs = read_input(spark, args.data, "concept_catalog"), _corpus(spark, args)
     lake = Lake(spark, args.lake)
     print(extract.harvest_searches(lake, *inputs, _run_of(args), args.searches, args.limit, args.since))
 
 
 def _harvest_requests(spark: SparkSession, args: Namespace) -> None:
     """Land a batch for each of the users' requests."""
-    inputs = read_inputs(spark, args.data, "harvest_requests", "concept_catalog", "work_corpus")
+    inputs = *read_inputs(spark, args.data, "harvest_requests", "concept_catalog"), _corpus(spark, args)
     unmatched = extract.harvest_requests(Lake(spark, args.lake), *inputs, _run_of(args), args.since)
     print(f"{unmatched} requests match no concept")
 
@@ -88,6 +115,31 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     ingest_files(lake, lake.landing.watch_files(), args.every).awaitTermination()
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from a folder to which landed works are added."""
+    copies = Feed(spark, args.source, LANDED_WORKS).watch()
+    _STREAMS[args.stream](Lake(spark, args.lake), copies, args.every).awaitTermination()
+
+
+def _alert(spark: SparkSession, args: Namespace) -> None:
+    """Record an alert for each new work that a selection keeps, from a folder to which landed works are added."""
+    copies = Feed(spark, args.source, LANDED_WORKS).watch()
+    alerts.raise_alerts(Lake(spark, args.lake), copies, _selections(spark, args), args.every).awaitTermination()
+
+
+def _add_load(spark: SparkSession, args: Namespace) -> None:
+    """Merge a load of landed works into the table of current works and into the incremental marts."""
+    lake, load = Lake(spark, args.lake), spark.read.schema(LANDED_WORKS).parquet(args.source)
+    merge.upsert_works(lake, load, args.load_id)
+    incremental_marts.start_from_flat_table(lake)
+    incremental_marts.add_copies(lake, load, args.load_id)
+
+
+def _import_flat(spark: SparkSession, args: Namespace) -> None:
+    """Replace the flat table by one that another tool wrote."""
+    print(f"{Lake(spark, args.lake).flat.replace(read_unordered_flat(spark, args.source))} rows saved")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Add the landed files and the parsed batches to the raw archive."""
     print(archive.compact(Lake(spark, args.lake), read_input(spark, args.data, "landed_works")))
@@ -100,24 +152,29 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """The daily run: harvest, flatten and publish."""
-    inputs = read_inputs(spark, args.data, "concept_catalog", "work_corpus")
+    inputs = read_input(spark, args.data, "concept_catalog"), _corpus(spark, args)
     print(refresh(Lake(spark, args.lake), *inputs, _run_of(args), args.searches, args.limit, args.since))
 
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Bring the master table up to the corpus."""
-    print(merge.sync_master(Lake(spark, args.lake), read_input(spark, args.data, "work_corpus")))
+    print(merge.sync_master(Lake(spark, args.lake), _corpus(spark, args)))
+
+
+def _choices(spark: SparkSession, args: Namespace) -> None:
+    """Show what the dashboard's filters offer."""
+    choices = dashboard.MasterView(Lake(spark, args.lake)).choices(args.domain)
+    if choices is None:
+        print(NO_DATA)
+        return
+    for offered in (choices.domains, choices.topics, choices.years, choices.institutions):
+        offered.show(_ROWS_SHOWN, truncate=False)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store and show the dashboard page of one selection or of many."""
     lake = Lake(spark, args.lake)
-    selections: Selection | DataFrame
-    if args.selections:
-        selections = spark.read.schema(SELECTIONS).parquet(args.selections)
-    else:
-        selections = Selection(1, args.domain, args.topic, args.year_from, args.year_to, args.institutions)
-    if dashboard.write_report(lake, selections):
+    if dashboard.write_report(lake, _selections(spark, args)):
         dashboard.panels_table(lake).read().orderBy("selection_id", "panel", "place").show(_ROWS_SHOWN, truncate=60)
     else:
         print(NO_DATA)
@@ -132,18 +189,24 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(_ROWS_SHOWN, truncate=60)
 
 
+_FILTERS = "--selections --domain --topic --year-from --year-to --institutions"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "harvest": (_harvest, "--lake --data --run --searches --limit --since"),
-    "harvest-requests": (_harvest_requests, "--lake --data --run --since"),
+    "refresh": (_refresh, "--lake --data --snapshot --run --searches --limit --since"),
+    "harvest": (_harvest, "--lake --data --snapshot --run --searches --limit --since"),
+    "harvest-requests": (_harvest_requests, "--lake --data --snapshot --run --since"),
     "land-pages": (_land_pages, "--lake --data --run --limit"),
     "validate": (_validate, "--lake"),
     "flatten": (_flatten, "--lake"),
-    "watch": (_watch, "--lake --every"),
-    "compact": (_compact, "--lake --data"),
+    "import-flat": (_import_flat, "--lake --source"),
     "publish": (_publish, "--lake --tables"),
-    "refresh": (_refresh, "--lake --data --run --searches --limit --since"),
-    "sync": (_sync, "--lake --data"),
-    "dashboard": (_dashboard, "--lake --selections --domain --topic --year-from --year-to --institutions"),
+    "choices": (_choices, "--lake --domain"),
+    "dashboard": (_dashboard, f"--lake {_FILTERS}"),
+    "compact": (_compact, "--lake --data"),
+    "sync": (_sync, "--lake --data --snapshot"),
+    "add-load": (_add_load, "--lake --source --load-id"),
+    "watch": (_watch, "--lake --every"),
+    "stream": (_stream, "stream --lake --source --every"),
+    "alert": (_alert, f"--lake --source --every {_FILTERS}"),
     "query": (_query, "name --data --output"),
 }
 

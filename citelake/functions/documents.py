@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.numbers import or_zero, whole_number
@@ -22,6 +22,13 @@ def work_values(*names: str) -> list[Column]:
     return [(whole_number(name) if name in _NUMBERS else F.col(_TEXT_PATHS[name])).alias(name) for name in names]
 
 
+def raw_document(works: DataFrame) -> Column:
+    """A row of raw works as JSON: its own `document`, if it was read from one, or else all its columns."""
+    if "document" in works.columns:
+        return F.col("document")
+    return F.to_json(F.struct(*works.columns), {"ignoreNullFields": "false"})
+
+
 def first_institution(authorship: Column) -> Column:
     """The name of the first institution an author lists; null without one, or if that one has no name."""
     return F.get(authorship["institutions"], 0)["display_name"]

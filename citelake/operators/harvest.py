@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.functions.documents import work_values
+from citelake.functions.documents import raw_document, work_values
 from citelake.functions.numbers import or_zero
 from citelake.scaling.grouping import one_copy_per_key
 from citelake.scaling.joins import join_lookup
@@ -113,6 +113,6 @@ def most_cited_documents(corpus: DataFrame, resolved: Sized, deepest: int, since
     positions = ranked.select("concept_id", F.col("work_id").alias("id"), (F.col("place") - 1).alias("work_pos"))
     winners = stage(join_lookup(positions, resolved, ["concept_id"]).where(F.col("work_pos") < F.col("max_works")))
 
-    document = F.to_json(F.struct(*corpus.columns), {"ignoreNullFields": "false"}).alias("document")
+    document = raw_document(corpus).alias("document")
     documents = one_copy_per_key(join_lookup(recent, winners, ["id"], "semi").select("id", document), "id")
     return documents.join(winners.join_side, "id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citelake.functions.documents import work_values
 from citelake.functions.numbers import try_whole_number
-from citelake.scaling.grouping import aggregate_by, last_per_key, one_copy_per_key, without_nulls
+from citelake.scaling.grouping import aggregate_by, last_per_key, without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import SLICE, numbered, sliced
 from citelake.schemas import COPY_ORDER, FLAT, INT, TEXT, TIMESTAMP, combined, record, subset
@@ -74,10 +74,10 @@ def snapshot_differences(copies: DataFrame, corpus: DataFrame) -> DataFrame:
     compared = (*TRACKED, "authors")
     authors = F.coalesce(F.col("authorships.author.id"), F.array()).alias("authors")
     state = F.struct(*work_values(*TRACKED), authors)
-    harvested = without_nulls(copies, "id").select("id", *COPY_ORDER, state.alias("landed"))
-    both = last_per_key(harvested, ["id"], COPY_ORDER, ["landed"]).join(
-        one_copy_per_key(corpus.select("id", state.alias("current")), "id"), "id", "full"
-    )
+    harvested = without_nulls(copies, "id").select("id", F.struct(*COPY_ORDER).alias("order"), state.alias("landed"))
+    sides = harvested.unionByName(corpus.select("id", state.alias("current")), allowMissingColumns=True)
+    newest, any_copy = F.max_by("landed", "order"), F.first("current", ignorenulls=True)
+    both = aggregate_by(sides, ["id"], newest.alias("landed"), any_copy.alias("current"))
 
     landed, current = F.col("landed"), F.col("current")
     on_both_sides = landed.isNotNull() & current.isNotNull()

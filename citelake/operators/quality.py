@@ -32,15 +32,18 @@ def defects_per_batch(flat: DataFrame) -> DataFrame:
         "no_author": F.col("author_name").isNull(),
         "no_institution": F.col("institution").isNull(),
     }
-    return (
+    # The positions taken in a byline are kept as bits, 64 to a row, so that copies are shuffled and not rows.
+    bylines = (
         conform(flat, FLAT)
-        .groupBy("batch_name")
+        .groupBy("batch_name", "work_pos", F.shiftright("auth_pos", 6))
         .agg(
             F.count("*").alias("total_rows"),
-            (F.count("*") - F.count_distinct("work_pos", "auth_pos")).alias("repeated_rows"),
+            (F.count("*") - F.bit_count(F.bit_or(F.expr("shiftleft(1L, auth_pos & 63)")))).alias("repeated_rows"),
             *(F.count_if(test).alias(name) for name, test in defects.items()),
         )
     )
+    counts = ("total_rows", "repeated_rows", *defects)
+    return bylines.groupBy("batch_name").agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def hierarchy_conflicts(flat: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citelake.functions.documents import byline_length
+from citelake.functions.documents import byline_length, raw_document
 from citelake.functions.strict_json import ANY_OBJECT
 from citelake.operators.array_files import parse_files
 from citelake.operators.flatten import SKIPPED_FILE
 from citelake.scaling.grouping import one_copy_per_key
-from citelake.schemas import INT, QUARANTINE, TEXT, TIMESTAMP, WORK, record
+from citelake.schemas import INT, LANDED_WORKS, QUARANTINE, TEXT, TIMESTAMP, WORK, record
 from citelake.sources.lake import Lake
 from citelake.sources.tables import AppendTable, draft_by_kind
 
@@ -73,7 +73,7 @@ def _file_copies_and_skips(files: DataFrame) -> DataFrame:
 
 
 def _parsed_copies(parsed: DataFrame) -> DataFrame:
-    document = F.to_json(F.struct(*WORK.names), {"ignoreNullFields": "false"})
+    document = raw_document(parsed.drop(*(name for name in LANDED_WORKS.names if name not in WORK.names)))
     copies = _indexed(parsed.withColumns({"layout": F.lit("parsed"), "document": document})).select(ARCHIVE.names)
     return one_copy_per_key(copies, "batch_name", "work_pos").withColumn("kind", F.lit(_COPY))
 

@@ -25,6 +25,7 @@ from citelake.sources.lake import Lake
 from citelake.sources.scratch import stage
 from citelake.sources.tables import AppendTable
 
+_FIRST_LOAD = "flat table"
 _ENTRY_KEYS = ("work_id", *HIERARCHY, *(mart.item for mart in TOTALS_MARTS))
 
 
@@ -75,6 +76,11 @@ def add_flat_rows(lake: Lake, flat: DataFrame, load_id: str) -> None:
             _advance(lake, behind, entered, loads[:position])
 
 
+def start_from_flat_table(lake: Lake) -> None:
+    """Take the lake's flat table as the first load, unless the marts have been started before."""
+    add_flat_rows(lake, lake.flat.read(), _FIRST_LOAD)
+
+
 def add_copies(lake: Lake, copies: DataFrame, load_id: str) -> None:
     """Flatten a load of landed copies, and no earlier one, and add it to the stored marts."""
     add_flat_rows(lake, flatten_copies(copies), load_id)

@@ -8,6 +8,7 @@ from citelake.operators import history
 from citelake.operators.marts import TOP_AUTHORS
 from citelake.plans import incremental_marts, merge
 from citelake.plans.publish import mart_table
+from citelake.queries.lakes import lake_with_flat_table
 from citelake.sources.inputs import cut_by_arrival, read_input, read_inputs
 from citelake.sources.lake import Lake
 
@@ -46,8 +47,8 @@ def sync_master_with_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the marts from the flat table, add the landed works load by load, and return the author mart."""
-    lake = Lake.scratch(spark)
-    incremental_marts.add_flat_rows(lake, read_input(spark, data_dir, "works_flat"), "start")
+    lake = lake_with_flat_table(spark, data_dir)
+    incremental_marts.start_from_flat_table(lake)
     for load_id, load in _loads(spark, data_dir).items():
         incremental_marts.add_copies(lake, load, load_id)
     return mart_table(lake, TOP_AUTHORS).read()

@@ -1,13 +1,12 @@
--- uses: teams
-WITH RECURSIVE links AS (
-  SELECT DISTINCT a.author_id AS one, b.author_id AS other FROM teams a JOIN teams b USING (work_id)
-), reached(author_id, origin) AS (
-  -- Only an author without a lower co-author can be the lowest of a component.
-  SELECT DISTINCT author_id, author_id FROM works_flat
-  WHERE author_id IS NOT NULL AND author_id NOT IN (SELECT one FROM links WHERE other < one)
-  UNION
-  SELECT other, origin FROM reached JOIN links ON one = author_id WHERE origin < other
+-- uses: links
+WITH RECURSIVE lowest(author_id, component) USING KEY (author_id) AS (
+  SELECT DISTINCT author_id, author_id FROM works_flat WHERE author_id IS NOT NULL
+  UNION ALL
+  SELECT other, min(changed.component)
+  FROM lowest changed
+  JOIN links ON one = changed.author_id
+  JOIN recurring.lowest known ON known.author_id = other
+  WHERE changed.component < known.component
+  GROUP BY other
 )
-SELECT author_id, min(origin) AS component, count(*) OVER (PARTITION BY min(origin)) AS component_size
-FROM reached
-GROUP BY author_id
+SELECT author_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM lowest

@@ -27,7 +27,7 @@ def _views_used(text: str) -> dict[str, str]:
     return views
 
 
-def with_shared_views(sql: str) -> str:
+def _with_shared_views(sql: str) -> str:
     """`sql`, complete with the shared views named in its `uses` line."""
     views = _views_used(sql) | {"result": sql}
     whole = "WITH " + ",\n".join(f"{view} AS (\n{body})" for view, body in views.items()) + "\nSELECT * FROM result"
@@ -36,4 +36,9 @@ def with_shared_views(sql: str) -> str:
 
 def statement(name: str) -> str:
     """A query's statement over the input tables."""
-    return with_shared_views((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+    return _with_shared_views((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def shared_view(name: str) -> str:
+    """A view's own statement. Some views give the exact values that bound a query whose result is not fixed."""
+    return _with_shared_views(_shared(name))

@@ -41,6 +41,11 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return join_lookup(slices, shifts, ["_span"]).select(*rows.columns, place)
 
 
+def merger() -> Column:
+    """An extra key that shares out among many tasks what the input partitions offer to one group."""
+    return F.spark_partition_id() % _MERGE_FAN_IN
+
+
 def quick_to_sort(keys: Sequence[str]) -> Column:
     """A hash to put before the keys of a group. Spark sorts by the first eight bytes, and ids all start alike."""
     return F.xxhash64(*keys)
@@ -59,6 +64,6 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         kept = numbered(rows, keys, order).where(F.col("place") <= limit)
         return kept.withColumn("place", F.col("place").cast("int"))
     if limit > _ONE_STEP_LIMIT:
-        shared_out = rows.withColumn("_merger", F.spark_partition_id() % _MERGE_FAN_IN)
+        shared_out = rows.withColumn("_merger", merger())
         rows = _window_top(shared_out, [*keys, "_merger"], order, limit).drop("_merger", "place")
     return _window_top(rows, keys, order, limit)

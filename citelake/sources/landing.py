@@ -54,20 +54,27 @@ def _file_columns() -> list[Column]:
     ]
 
 
+def _scan_and_listing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILE)
+    scan = reader.load(folder, pathGlobFilter="*.json", ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    names = ({"file_name": unquote(posixpath.basename(uri))} for uri in scan.inputFiles())
+    return scan.select(_file_columns()), parameter_table(spark, names, record(file_name=TEXT))
+
+
+def _empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
+    nothing = {"landed_at": F.lit(None).cast(TIMESTAMP), "content": F.lit(b"")}
+    return listed.join(files, "file_name", "anti").withColumns(nothing)
+
+
 def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per `*.json` file directly in `folder`: `file_name`, `landed_at` and `content`.
 
-    A scan passes over empty and unreadable files in silence. They are put back from the scan's own file
-    list, with empty and null content, so that they can be reported.
+    A scan passes over empty and unreadable files in silence. They are put back, with empty and null
+    content, so that they can be reported. Only names are compared for that; no content is shuffled.
     """
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE)
-    scan = reader.load(folder, pathGlobFilter="*.json", ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    names = ({"file_name": unquote(posixpath.basename(uri))} for uri in scan.inputFiles())
-    listed = parameter_table(spark, names, record(file_name=TEXT))
-    files = scan.select(_file_columns())
-    passed_over = listed.join(files.where(F.length("content") > 0), "file_name", "anti")
-    described = passed_over.join(files.drop("content"), "file_name", "left")
-    return files.unionByName(described.withColumn("content", F.when(F.col("landed_at").isNull(), F.lit(b""))))
+    files, listed = _scan_and_listing(spark, folder)
+    unreadable = files.drop("content").join(files.where(F.length("content") > 0), "file_name", "anti")
+    return files.unionByName(_empty_files(files, listed)).unionByName(unreadable, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -96,6 +103,12 @@ class LandingZone:
             files = files.unionByName(read_loose_files(self.spark, self.loose_folder))
         return files
 
+    def empty_files(self) -> DataFrame:
+        """The loose files without a single byte."""
+        if not folders.exists(self.spark, self.loose_folder):
+            return parameter_table(self.spark, [], LANDING_FILES)
+        return _empty_files(*_scan_and_listing(self.spark, self.loose_folder))
+
     def watch_files(self) -> DataFrame:
         """The loose files as a stream, in which empty ones never show. A file is new however old its time stamp."""
         folders.make_folder(self.spark, self.loose_folder)

@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
+import gzip
+import json
+
+import pandas as pd
+import pytest
+
 from citelake.cli import NO_DATA, main
-from citelake.plans import dashboard
+from citelake.plans import dashboard, merge
+from citelake.plans.publish import published_table
+from citelake.schemas import FLAT, ROW_ORDER, TEXT, record
 from citelake.sources.inputs import input_path
+from citelake.streaming import alerts, trends
 from citelake.streaming.ingest import rows_from_files
-from tests.building import as_json, drop_files, work
+from tests.building import as_json, drop_files, flat_table, landed, landed_works, work
 from tests.comparing import rows_of
 
 
-def test_stages_run_one_by_one(capsys, lake, awkward_dir):
-    def run(command, *options):
-        main([command, "--lake", lake.root, *options])
+@pytest.fixture
+def run(capsys, lake):
+    """Runs a command on the lake and returns what it prints."""
+
+    def run_command(*words):
+        main([*words, "--lake", lake.root])
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_stages_run_one_by_one(run, lake, awkward_dir):
     data = ("--data", awkward_dir)
-    assert NO_DATA in run("publish") and NO_DATA in run("dashboard")
+    assert all(NO_DATA in run(command) for command in ("publish", "choices", "dashboard"))
     assert "unmatched=['Moon']" in run("harvest", *data, "--searches", "Physics", "Moon", "--limit", "3")
     assert "5 requests match no concept" in run("harvest-requests", *data)
     assert "cut short" in run("land-pages", *data, "--limit", "2")
@@ -24,6 +40,7 @@ def test_stages_run_one_by_one(capsys, lake, awkward_dir):
     assert "0 files must be skipped" in run("validate")
     assert "replaced=True" in run("flatten")
     assert "all_works" in run("publish", "--tables", "all_works")
+    assert "|ML" in run("choices", "--domain", "Physical")
     assert "4321" in run("dashboard", "--topic", "ML", "--year-from", "2024", "--institutions", "X")
 
     run("dashboard", "--selections", input_path(awkward_dir, "saved_selections"))
@@ -34,14 +51,43 @@ def test_stages_run_one_by_one(capsys, lake, awkward_dir):
     assert rows_of(rows_from_files(lake), "work_id") == [("dropped",)]
 
 
-def test_a_refresh_is_resumed_by_its_id(capsys, lake, awkward_dir):
-    command = ["refresh", "--lake", lake.root, "--data", awkward_dir]
-    main(command)
-    run_id = capsys.readouterr().out.split()[1]
-    main([*command, "--run", run_id])
+def test_a_refresh_is_resumed_by_its_id(run, lake, awkward_dir):
+    run_id = run("refresh", "--data", awkward_dir).split()[1]
+    run("refresh", "--data", awkward_dir, "--run", run_id)
     assert lake.master.labels() == [run_id]
 
 
+def test_a_harvest_from_a_snapshot_lands_unknown_keys(run, lake, awkward_dir, tmp_path):
+    lines = [json.dumps(work(f"w{n}", 0, "c1", cited_by_count=n, doi=f"doi {n}"), default=str) for n in (9, 10)]
+    part = tmp_path / "snapshot" / "updated=2026-06-30" / "part.gz"
+    part.parent.mkdir(parents=True)
+    part.write_bytes(gzip.compress("\n\n".join(lines).encode()))
+    run("harvest", "--data", awkward_dir, "--snapshot", str(tmp_path / "snapshot"), "--limit", "1")
+    assert rows_of(lake.landing.batches(work=record(doi=TEXT)), "doi") == [("doi 10",)]
+
+
+def test_an_imported_table_keeps_its_row_order(run, lake, tmp_path):
+    values = dict.fromkeys((name for name in FLAT.names if name not in ROW_ORDER), "same")
+    table = pd.DataFrame(values | {"publication_year": 2024, "cited_by_count": [555, 999, 111]})
+    table.to_parquet(tmp_path / "flat.parquet", index=False)
+    assert "3 rows" in run("import-flat", "--source", str(tmp_path / "flat.parquet"))
+    run("publish", "--tables", "top_works")
+    assert rows_of(published_table(lake, "top_works").read(), "cited_by_count") == [(555,)]
+
+
+def test_parsed_batches_are_merged_and_streamed(spark, run, lake, tmp_path):
+    source = ("--source", str(tmp_path / "feed"))
+    landed_works(spark, landed(work("w1", 7))).write.parquet(source[1])
+    lake.flat.replace(flat_table(spark, [{"work_id": "w1"}]))
+    run("add-load", *source, "--load-id", "1")
+    run("stream", "trends", *source)
+    run("alert", *source, "--topic", "ML")
+    assert rows_of(published_table(lake, "yearly_trends").read(), "total_works", "total_citations") == [(1, 8)]
+    assert rows_of(trends.live_trends(lake).read(), "total_citations") == [(7,)]
+    for table in (merge.current_works(lake), alerts.alerts(lake)):
+        assert rows_of(table.read(), "work_id") == [("w1",)]
+
+
 def test_a_query_is_written_to_a_folder(spark, awkward_dir, tmp_path):
     main(["query", "year_bounds", "--data", awkward_dir, "--output", str(tmp_path / "bounds")])
     assert rows_of(spark.read.parquet(str(tmp_path / "bounds"))) == [(-1, 2026)]

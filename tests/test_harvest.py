@@ -12,7 +12,7 @@ import pytest
 from citelake.plans import extract
 from citelake.plans.runs import Run
 from citelake.queries.harvest import harvest_scheduled_concepts
-from citelake.queries.statements import with_shared_views
+from citelake.queries.statements import shared_view
 from citelake.schemas import API_PAGES, CONCEPT_CATALOG, HARVEST_REQUESTS, WORK
 from citelake.sources.inputs import parameter_table
 from tests.building import NOON, as_json, files_under, work
@@ -41,9 +41,7 @@ def landed_documents(lake):
 
 def test_scheduled_harvest_agrees_with_sql(spark, sample_dir):
     result = harvest_scheduled_concepts(spark, sample_dir)
-    columns = "concept_name, work_pos, concept_id, work_id, title, cited_by_count"
-    sql = with_shared_views(f"-- uses: scheduled_harvest\nSELECT {columns} FROM scheduled_harvest")
-    assert assert_matches_sql(result.drop("batch_name"), sample_dir, sql) > 0
+    assert assert_matches_sql(result.drop("batch_name"), sample_dir, shared_view("scheduled_works")) > 0
     names = set(rows_of(result, "concept_name", "batch_name"))
     assert len(names) == len(dict(names))
     for search, name in names:

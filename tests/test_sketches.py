@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citelake.analytics import sketches
 from citelake.queries import measures
-from citelake.queries.statements import with_shared_views
+from citelake.queries.statements import shared_view
 from tests.comparing import rows_of, run_sql
 
 
@@ -27,9 +27,8 @@ def assert_close_counts(estimated, exact):
 
 
 def test_topic_reach(spark, data_dir):
-    counts = "count(*), count(DISTINCT work_id), count(DISTINCT author_id), count(DISTINCT institution) FROM works_flat"
-    sql = f"SELECT topic, {counts} WHERE topic IS NOT NULL GROUP BY topic UNION ALL SELECT NULL, {counts}"
-    assert_close_counts(rows_of(measures.approx_topic_reach(spark, data_dir)), run_sql(data_dir, sql))
+    estimated = rows_of(measures.approx_topic_reach(spark, data_dir))
+    assert_close_counts(estimated, run_sql(data_dir, shared_view("exact_topic_reach")))
 
 
 def test_topic_reach_beyond_the_exact_range_of_a_sketch(spark):
@@ -41,17 +40,13 @@ def test_topic_reach_beyond_the_exact_range_of_a_sketch(spark):
 
 
 def test_selection_counts(spark, data_dir):
-    sql = """-- uses: selected
-        SELECT selection_id, count(title), count(DISTINCT work_id), count(DISTINCT author_id)
-        FROM saved_selections LEFT JOIN selected USING (selection_id) GROUP BY selection_id"""
     estimated = rows_of(measures.approx_selection_counts(spark, data_dir))
-    assert_close_counts(estimated, run_sql(data_dir, with_shared_views(sql)))
+    assert_close_counts(estimated, run_sql(data_dir, shared_view("exact_selection_counts")))
 
 
 def test_citation_quantiles(spark, data_dir):
-    sql = """-- uses: works
-        SELECT field, publication_year, list(cited_by_count) FROM works WHERE field IS NOT NULL GROUP BY ALL"""
-    groups = {(field, year): counts for field, year, counts in run_sql(data_dir, with_shared_views(sql))}
+    exact = run_sql(data_dir, shared_view("citations_by_field_and_year"))
+    groups = {(field, year): counts for field, year, counts in exact}
     for field, year, total, *values in rows_of(measures.approx_citation_quantiles(spark, data_dir)):
         counts = groups.pop((field, year))
         assert total == len(counts) and set(values) <= set(counts)

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from citelake.operators.selections import Selection, selection_table
-from citelake.queries.statements import with_shared_views
+from citelake.queries.statements import shared_view
 from citelake.queries.streams import stream_selection_alerts
 from citelake.schemas import LANDED_WORKS
 from citelake.sources.tables import CommittedFolders
@@ -44,10 +44,11 @@ def test_each_landed_file_is_ingested_once(lake):
     # The second file is cut off on purpose.
     drop_files(lake, {"a 1%.json": as_json([work("w1")]), "bad.json": b"[{", "b.json.tmp": as_json([work("w9")])})
     assert catch_up() == [("w1", "a 1%.json")]
-    drop_files(lake, {"old.json": as_json([work("w1")])})
+    drop_files(lake, {"old.json": as_json([work("w1")]), "empty.json": b""})
     os.utime(Path(lake.landing.loose_folder, "old.json"), (0, 0))
     assert catch_up() == catch_up() == [("w1", "a 1%.json"), ("w1", "old.json")]
-    assert rows_of(ingest.files_skipped(lake), "file_name", "reason") == [("bad.json", "not_json")]
+    skipped = ingest.files_skipped(lake).select("file_name", "reason")
+    assert_same_rows(skipped, [("bad.json", "not_json"), ("empty.json", "not_json")])
 
 
 def test_a_second_delivery_is_dropped_after_a_restart(lake, deliver):
@@ -118,14 +119,7 @@ def test_an_alert_comes_with_the_first_match_and_never_again(spark, lake, delive
 
 
 def test_alerts_name_one_matching_copy_of_every_matching_work(spark_as_if_large, awkward_dir):
-    sql = """-- uses: copy_rows
-        SELECT DISTINCT selection_id, work_id, batch_name, title FROM saved_selections s JOIN copy_rows w
-          ON coalesce(s.domain, 'All') IN ('All', if(field = 'Arts and Humanities', 'Humanities', w.domain))
-          AND coalesce(s.topic, 'All') IN ('All', w.topic)
-          AND coalesce(publication_year >= year_from, true) AND coalesce(publication_year <= year_to, true)
-          AND (coalesce(len(institutions), 0) = 0 OR list_contains(institutions, institution))
-        WHERE work_id IS NOT NULL"""
-    matches = set(run_sql(awkward_dir, with_shared_views(sql)))
+    matches = set(run_sql(awkward_dir, shared_view("matching_copies")))
     raised = rows_of(stream_selection_alerts(spark_as_if_large, awkward_dir))
     assert raised and set(raised) <= matches
     assert sorted(row[:2] for row in raised) == sorted({row[:2] for row in matches})
