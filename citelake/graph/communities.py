@@ -1,9 +1,9 @@
 """Research groups by modularity, with the Louvain method (Blondel et al., 2008) carried over to teams.
 
-In a sweep, every team invites each of its members to the community, other than their own, that pulls
-hardest in it, and a member follows the invitations if that raises modularity. When sweeps stop paying,
-each community becomes one member with several seats in its teams, and the sweeps go on among those. At the
-end single authors may move once more.
+Each author starts out with their largest team. In a sweep, every team invites each of its members to the
+community, other than their own, that pulls hardest in it, and a member follows the invitations if that
+raises modularity. When sweeps stop paying, each community becomes one member with several seats in its teams,
+and the sweeps go on among those. At the end single authors may move once more.
 """
 
 from __future__ import annotations
@@ -21,11 +21,15 @@ from citelake.sources.scratch import Staged, at_most, stage, stage_table
 
 log = logging.getLogger(__name__)
 
-# A sweep or a level is worth repeating if it raised modularity by this share.
-WORTHWHILE_GAIN = 0.025
+# A sweep or a level is worth repeating if it raised modularity by this share, and by at least this much.
+WORTHWHILE_SHARE = 0.025
+WORTHWHILE_GAIN = 0.0005
 
-# Members move at the same time, so too many may join one community. Such a sweep is undone, and from then
-# on a community's size weighs this many times more against joining it.
+# Below this modularity communities may still be forming, so one sweep without a gain doesn't end a level.
+CLEAR_MODULARITY = 0.6
+
+# Members move at the same time, so too many may join one community. Such a sweep is undone, and a
+# community's size then weighs this many times more against joining it. Each good sweep halves that again.
 _CAUTION_STEP = 4
 
 
@@ -43,7 +47,7 @@ class _Grouping:
     modularity: float
 
     def improves_on(self, earlier: _Grouping) -> bool:
-        return self.modularity - earlier.modularity > WORTHWHILE_GAIN * abs(self.modularity)
+        return self.modularity - earlier.modularity > max(WORTHWHILE_SHARE * self.modularity, WORTHWHILE_GAIN)
 
 
 def _faction(volume: Column, votes: Column) -> Column:
@@ -123,23 +127,27 @@ class _Search:
         if moved.modularity < grouping.modularity:
             self._caution *= _CAUTION_STEP
             return grouping
+        self._caution = max(self._caution // 2, 1)
         return moved
 
     def settle(self, grouping: _Grouping) -> _Grouping:
         """Sweep for as long as it pays."""
-        while (swept := self.sweep(grouping)).improves_on(grouping):
-            grouping = swept
-        return swept
+        idle_sweeps = 0
+        while idle_sweeps < (1 if grouping.modularity >= CLEAR_MODULARITY else 2):
+            earlier, grouping = grouping, self.sweep(grouping)
+            idle_sweeps = 0 if grouping.improves_on(earlier) else idle_sweeps + 1
+        return grouping
 
 
 def research_groups(flat: DataFrame) -> DataFrame:
     """Each linked author with their `community`, named by its lowest id, and its size."""
     network = Network.of(flat)
     seats = network.members.rows.withColumn("seats", F.lit(1).cast("long"))
-    alone = stage(network.degrees().withColumn("community", F.col("member")), total=F.sum("degree"))
-    search = _Search(alone.metrics["total"])
+    largest_team = F.max_by("team", F.struct("size", F.xxhash64("team"))).alias("community")
+    start = stage(network.degrees(largest_team), total=F.sum("degree"))
+    search = _Search(start.metrics["total"])
 
-    finest = grouping = search.settle(search.measure(seats, alone))
+    finest = grouping = search.settle(search.measure(seats, start))
     authors = finest.members
     while True:
         finer, grouping = grouping, search.settle(_coarsened(grouping))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.scaling.grouping import without_nulls
@@ -42,9 +42,9 @@ class Network:
         """Rows of numbers, at most one for each team, with the bound on their size."""
         return at_most(rows, self.members.metrics["teams"] or 0)
 
-    def degrees(self) -> DataFrame:
-        """The total weight of each linked member's links, as `degree`."""
-        return self.members.rows.groupBy("member").agg(F.sum(F.col("size") - 1).alias("degree"))
+    def degrees(self, *aggregates: Column) -> DataFrame:
+        """The total weight of each linked member's links, as `degree`, and other aggregates of their memberships."""
+        return self.members.rows.groupBy("member").agg(F.sum(F.col("size") - 1).alias("degree"), *aggregates)
 
     def named_groups(self, labels: Sized, name: str) -> DataFrame:
         """The `author_id` of each labelled member, the lowest id with the same `label`, as `name`, and their number."""

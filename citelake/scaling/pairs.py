@@ -21,7 +21,7 @@ BLOCK_SIZE = 128
 def memberships(rows: DataFrame, team: str, member: str) -> DataFrame:
     """The memberships in two columns of `rows`, nulls left out. Teams get numbers, which are cheap to join on."""
     distinct = stage(without_nulls(rows, team, member).select(team, member).distinct())
-    sizes = distinct.rows.groupBy(team).agg(F.count("*").alias("size"))
+    sizes = distinct.rows.groupBy(team).agg(F.count("*").alias("size")).sortWithinPartitions(team)
     sized = join_lookup(distinct.rows, sizes.withColumn("team", F.monotonically_increasing_id()), [team])
     return sized.select("team", F.col(member).alias("member"), "size")
 

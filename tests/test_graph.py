@@ -110,6 +110,13 @@ def test_a_hub_does_not_swallow_the_communities(spark_as_if_large):
     assert_good_communities(flat_table(spark_as_if_large, team_rows(teams)), teams)
 
 
+def test_large_loose_groups_are_found_from_pairs_alone(spark):
+    dice = Random(8)
+    teams = [[group * 100 + seat for seat in dice.sample(range(100), 2)] for group in dice.choices(range(4), k=2400)]
+    teams += [dice.sample(range(400), 2) for _ in range(100)]
+    assert_good_communities(flat_table(spark, team_rows(teams)), teams)
+
+
 def test_identity_follows_clues_and_keeps_namesakes_apart(spark_as_if_large):
     mentions = [
         ("w1", "Ada Lée", "north", "North", "north"),
