@@ -23,7 +23,7 @@ def try_whole_number(raw: Column | str) -> Column:
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
     sign, fraction, exponent = (F.regexp_extract(raw, _DECIMAL, group) for group in (1, 3, 4))
-    digits = F.ltrim(F.regexp_replace(raw, _DECIMAL, "$2$3"), F.lit("0"))
+    digits = F.regexp_replace(F.regexp_replace(raw, _DECIMAL, "$2$3"), r"\A0+", "")
     before_point = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
     width = F.greatest(F.least(before_point, F.lit(_TOO_MANY_DIGITS)), F.lit(0)).cast("int")
     shifted = F.concat(sign, F.lit("0"), F.rpad(digits, width, "0"))

@@ -2,7 +2,7 @@
 
 An author id, where there is one, is trusted. An authorship without one leaves clues: its name, in normal
 form, together with the work, the institution or a co-author. A clue that points to exactly one known person
-votes for them. Authorships that get too few votes are grouped among themselves by the clues they share.
+votes for them. Authorships without a clear winner are grouped among themselves by the clues they share.
 
 Authorships are never compared in pairs. They meet in an aggregate per clue, so a very common name costs no
 more than a rare one; its clues are just ambiguous more often.
@@ -87,6 +87,7 @@ def _matches(asked: Sized, answers: DataFrame) -> DataFrame:
     telling = _unanimous(answers, "author_id")
     ballots = join_lookup(asked.rows.drop("author_id"), telling, ["clue"])
     tallies = ballots.groupBy("member", "author_id").agg(F.sum("votes").alias("votes"))
+    # The highest and the lowest id among those with the most votes are the same unless there is a tie.
     leaders = tallies.groupBy("member").agg(
         F.max(F.struct("votes", "author_id"))["author_id"].alias("matched_id"),
         F.min(F.struct(-F.col("votes"), "author_id"))["author_id"].alias("rival"),

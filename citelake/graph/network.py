@@ -11,7 +11,7 @@ from citelake.scaling.grouping import without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.pairs import meet, memberships
 from citelake.scaling.ranking import numbered
-from citelake.session import rows_per_shard
+from citelake.session import rows_per_shard, side_by_side
 from citelake.sources.scratch import Sized, Staged, at_most, stage, stage_table
 
 
@@ -31,9 +31,12 @@ class Network:
     def of(cls, flat: DataFrame) -> Network:
         """The network of a flat table."""
         totals = without_nulls(flat, "author_id").groupBy("author_id").agg(F.sum("cited_by_count").alias("citations"))
-        authors = stage(numbered(totals, [], ["author_id"]).withColumnRenamed("place", "member"))
-        by_id = memberships(flat, "work_id", "author_id").where("size > 1").withColumnRenamed("member", "author_id")
-        members = join_lookup(by_id, authors, ["author_id"]).select("team", "member", "size")
+        authors, by_id = side_by_side(
+            flat.sparkSession,
+            lambda: stage(numbered(totals, [], ["author_id"]).withColumnRenamed("place", "member")),
+            lambda: memberships(flat, "work_id", "author_id").withColumnRenamed("member", "author_id"),
+        )
+        members = join_lookup(by_id.where("size > 1"), authors, ["author_id"]).select("team", "member", "size")
         # With each team, or each part of a huge one, in one file, sums per team shrink before their shuffle.
         part = F.col("member") % F.ceil(F.col("size") / rows_per_shard(flat.sparkSession))
         return cls(authors, stage_table(members.repartition("team", part), teams=F.ceil(F.sum(1 / F.col("size")))))

@@ -14,6 +14,7 @@ from citelake.functions.strict_json import ANY_OBJECT
 from citelake.operators.array_files import parse_files
 from citelake.operators.flatten import SKIPPED_FILE
 from citelake.scaling.grouping import one_copy_per_key
+from citelake.scaling.joins import join_lookup
 from citelake.schemas import INT, LANDED_WORKS, QUARANTINE, TEXT, TIMESTAMP, WORK, record
 from citelake.sources.lake import Lake
 from citelake.sources.tables import AppendTable, draft_by_kind
@@ -88,7 +89,7 @@ def compact(lake: Lake, parsed: DataFrame, label: str = "") -> CompactionReport:
     if table.labels():
         archived = table.read()
         known_files = archived.where(F.col("layout") == "file").select(F.col("batch_name").alias("file_name"))
-        files = files.join(known_files.distinct(), "file_name", "anti")
+        files = join_lookup(files, known_files.distinct(), ["file_name"], "anti")
         from_parsed = from_parsed.join(archived, ["layout", "batch_name", "work_pos"], "anti")
 
     rows = _file_copies_and_skips(files).unionByName(from_parsed, allowMissingColumns=True)

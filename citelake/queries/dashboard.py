@@ -8,29 +8,24 @@ from citelake.operators import facets, panels
 from citelake.operators.selections import select_rows
 from citelake.plans.dashboard import MasterView, panels_table, write_report
 from citelake.plans.publish import MASTER, publish
-from citelake.queries.lakes import lake_with_flat_table
+from citelake.queries.lakes import lake_with_flat_table, lake_with_master_table
 from citelake.sources.inputs import read_input, read_inputs
-from citelake.sources.lake import Lake
 
 
 def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_rows(*read_inputs(spark, data_dir, "works_flat", "saved_selections"))
 
 
-def _lake_with_master(spark: SparkSession, data_dir: str) -> Lake:
+def serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the master table, and return it as the dashboard sees it, with arts and humanities as a domain."""
     lake = lake_with_flat_table(spark, data_dir)
     publish(lake, [MASTER])
-    return lake
-
-
-def serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published master table as the dashboard sees it, with arts and humanities as a domain."""
-    return MasterView(_lake_with_master(spark, data_dir)).rows()
+    return MasterView(lake).rows()
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole page of every selection, detail rows included, and return the panels."""
-    lake = _lake_with_master(spark, data_dir)
+    lake = lake_with_master_table(spark, data_dir)
     write_report(lake, read_input(spark, data_dir, "saved_selections"))
     return panels_table(lake).read()
 

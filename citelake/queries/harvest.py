@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citelake.functions.documents import work_values
-from citelake.operators import harvest
+from citelake.operators import harvest, pages
 from citelake.plans import extract
 from citelake.plans.runs import Run
 from citelake.schemas import WORK, subset
-from citelake.sources.inputs import read_inputs
+from citelake.sources.inputs import read_input, read_inputs
 from citelake.sources.lake import Lake
 
 
@@ -41,18 +41,14 @@ def harvest_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.landing.batches().select("request_id", "work_pos", "concept_id", *work)
 
 
-def _lake_with_pages(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
-    extract.land_pages(lake, *read_inputs(spark, data_dir, "api_pages"), Run())
-    return lake
-
-
 def land_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the recorded pages as one batch per fetch, and list the works landed."""
-    landed = _lake_with_pages(spark, data_dir).landing.batches(work=subset(WORK, "id", "title"))
+    lake = Lake.scratch(spark)
+    extract.land_pages(lake, read_input(spark, data_dir, "api_pages"), Run())
+    landed = lake.landing.batches(work=subset(WORK, "id", "title"))
     return landed.select("fetch_id", "work_pos", "page_no", "concept_name", *work_values("work_id", "title"))
 
 
 def stopped_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the recorded pages, and list the fetches that a failed page cut short and that need a retry."""
-    return extract.stopped_fetches(_lake_with_pages(spark, data_dir)).read()
+    """The fetches that a failed page cut short, and that need a retry."""
+    return pages.stopped_fetches(pages.pages_read(read_input(spark, data_dir, "api_pages"), harvest.SCHEDULED_LIMIT))

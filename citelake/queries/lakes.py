@@ -20,3 +20,10 @@ def lake_with_flat_table(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     lake.flat.commit(input_path(data_dir, "works_flat"))
     return lake
+
+
+def lake_with_master_table(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake whose master table is `works_flat`."""
+    lake = Lake.scratch(spark)
+    lake.master.commit(input_path(data_dir, "works_flat"))
+    return lake

@@ -5,9 +5,12 @@ The functions work on memberships: distinct rows of `team` and `member`, with th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelake.functions.numbers import or_zero
 from citelake.scaling.grouping import first_per_key, without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import top_per_key
@@ -17,6 +20,8 @@ from citelake.sources.scratch import stage
 # A team with more members than this is large, and is cut into blocks of about this size.
 BLOCK_SIZE = 128
 
+_NO_HOME = -1
+
 
 def memberships(rows: DataFrame, team: str, member: str) -> DataFrame:
     """The memberships in two columns of `rows`, nulls left out. Teams get numbers, which are cheap to join on."""
@@ -30,57 +35,61 @@ def _blocks() -> Column:
     return F.ceil(F.col("size") / BLOCK_SIZE)
 
 
-def meet(askers: DataFrame, members: DataFrame) -> DataFrame:
-    """Each membership in `askers` with every other member of its team, as `partner`.
+def meet(visitors: DataFrame, members: DataFrame, keys: Sequence[str] = ("team",)) -> DataFrame:
+    """Each row of `visitors` with every member of its team, as `partner`.
 
-    A large team is cut into blocks that each asker visits in turn, so its pairs are made by many tasks.
+    A large team is cut into blocks that each visitor goes to in turn, so its pairs are made by many tasks.
     The partition count is fixed, because adaptive execution sees the small input and not the large output.
     """
-    visits = askers.withColumn("block", F.explode(F.sequence(F.lit(0), _blocks() - 1)))
+    visits = visitors.withColumn("block", F.explode(F.sequence(F.lit(0), _blocks() - 1)))
     block = F.pmod(F.xxhash64("member"), _blocks()).alias("block")
-    seats = members.select("team", block, F.col("member").alias("partner"))
-    spread = visits.repartition(fixed_partitions(askers.sparkSession), "team", "block")
-    return spread.join(seats.hint("merge"), ["team", "block"]).where("member != partner").drop("block")
+    seats = members.select(*keys, block, F.col("member").alias("partner"))
+    spread = visits.repartition(fixed_partitions(visitors.sparkSession), *keys, "block")
+    return spread.join(seats.hint("merge"), [*keys, "block"]).drop("block")
 
 
 class Overlaps:
     """Exact partner counts and top partners, without listing the pairs of the largest teams.
 
     A member's largest team, if it is large, is their home. Everyone at home shares at least that team,
-    which is known from its size alone. So a member meets only the partners of their other teams, and
-    each of those is looked up at home. One team that holds most members then costs no pairs at all.
+    which is known from its size alone. So a member meets only the partners of their other teams, and one
+    team that holds most members costs no pairs at all.
     """
 
     def __init__(self, members: DataFrame) -> None:
+        large = stage(members.where(F.col("size") > BLOCK_SIZE).withColumnRenamed("team", "home"))
         self._members = members
-        self._large = stage(members.where(F.col("size") > BLOCK_SIZE).withColumnRenamed("team", "home"))
-        self._homes = first_per_key(self._large.rows, ["member"], [-F.col("size"), "home"], ["home", "size"])
-
-    def _met_elsewhere(self) -> DataFrame:
-        """Per member and partner met away from home: the teams `shared` there, and if they are `at_home` too."""
-        homes = self._large.reduced_to(self._homes.drop("size"))
-        away = join_lookup(self._members, homes, ["member"], "left").where("NOT (team <=> home)")
-        met = meet(away, self._members).groupBy("member", "partner", "home").agg(F.count("*").alias("shared"))
-        if not self._large.fits_broadcast:
-            met = stage(met).rows
-        residents = self._large.rows.select("home", F.col("member").alias("partner"), F.lit(True).alias("at_home"))
-        looked_up = join_lookup(met, self._large.reduced_to(residents), ["home", "partner"], "left")
-        return looked_up.fillna({"at_home": False})
+        self._residents = large.select("home", F.col("member").alias("partner"))
+        homes = first_per_key(large.rows, ["member"], [F.desc("size"), "home"], ["home", "size"])
+        self._homes = large.reduced_to(homes)
+        housed = join_lookup(members, self._homes.select("member", "home"), ["member"], "left")
+        self._away = housed.fillna({"home": _NO_HOME}).where("team != home")
 
     def partner_counts(self) -> DataFrame:
-        """The number of distinct `partners` of each member that has any."""
-        elsewhere = self._met_elsewhere().where("NOT at_home").select("member", F.lit(1).alias("partners"))
-        at_home = self._homes.select("member", (F.col("size") - 1).alias("partners"))
+        """The number of distinct `partners` of each member that has any.
+
+        The strangers in a team are found once for all its members with the same home. So the many works of
+        a consortium, whose teams differ in a few members, cost only the pairs with those few.
+        """
+        parties = self._away.select("team", "size", "home").distinct()
+        strangers = meet(parties, self._members).join(self._residents.join_side, ["home", "partner"], "anti")
+        met = meet(self._away, strangers.withColumnRenamed("partner", "member"), ["team", "home"])
+        elsewhere = met.where("member != partner").groupBy("member").agg(F.count_distinct("partner").alias("partners"))
+        at_home = self._homes.rows.select("member", (F.col("size") - 1).alias("partners"))
         return elsewhere.unionByName(at_home).groupBy("member").agg(F.sum("partners").alias("partners"))
 
     def top_partners(self, limit: int) -> DataFrame:
         """Each member's `limit` partners with the most teams `shared`, and their `place`; ties go to the lowest."""
-        shared = (F.col("shared") + F.col("at_home").cast("long")).alias("shared")
-        elsewhere = self._met_elsewhere().select("member", "partner", shared)
+        met = meet(self._away, self._members).groupBy("member", "partner", "home").agg(F.count("*").alias("shared"))
+        if not self._residents.fits_broadcast:
+            met = stage(met).rows
+        residents = self._residents.select("*", F.lit(1).alias("at_home"))
+        looked_up = join_lookup(met, residents, ["home", "partner"], "left")
+        elsewhere = looked_up.select("member", "partner", (F.col("shared") + or_zero("at_home")).alias("shared"))
+
         # Partners who share nothing but the home all tie, so only the lowest of them can make the list.
-        lowest = top_per_key(self._large.rows, ["home"], ["member"], limit + 1)
-        offered = self._large.reduced_to(lowest.select("home", F.col("member").alias("partner")))
-        at_home = join_lookup(self._homes, offered, ["home"]).where("member != partner")
-        candidates = elsewhere.unionByName(at_home.select("member", "partner", F.lit(1).alias("shared")))
+        lowest = self._residents.reduced_to(top_per_key(self._residents.rows, ["home"], ["partner"], limit + 1))
+        at_home = join_lookup(self._homes.rows, lowest, ["home"]).select("member", "partner", F.lit(1).alias("shared"))
+        candidates = elsewhere.unionByName(at_home).where("member != partner")
         counted = candidates.groupBy("member", "partner").agg(F.max("shared").alias("shared"))
         return top_per_key(counted, ["member"], [F.desc("shared"), "partner"], limit)

@@ -35,6 +35,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     """All rows with `place`, their position from 1 within their key. No keys number the whole table."""
     slices = sliced(rows, keys, order).withColumn("_span", F.struct(*keys, SLICE))
     spans = slices.groupBy(*keys, SLICE).agg(F.min("_row").alias("_start"), F.count("*").alias("_rows"))
+    # This window sees one row per slice, so it stays small even without keys.
     earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_rows")
     shifts = spans.select(F.struct(*keys, SLICE).alias("_span"), (earlier - F.col("_start") + 1).alias("_shift"))
     place = (F.col("_row") + F.col("_shift")).alias("place")

@@ -52,6 +52,11 @@ def parameter_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], s
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty, and so leaves out of its plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def cut_by_arrival(rows: DataFrame, parts: int) -> list[DataFrame]:
     """All rows, cut by `landed_at` into at most `parts` consecutive loads of about equal size.
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citelake.functions.batch_names import folder_name
-from citelake.schemas import BYTES, INT, LANDING_FILES, LONG, TEXT, TIMESTAMP, WORK, record
+from citelake.schemas import BYTES, INT, LANDING_FILES, LONG, TEXT, TIMESTAMP, WORK, combined, record
 from citelake.sources import folders
-from citelake.sources.inputs import on_all_cores, parameter_table
+from citelake.sources.inputs import no_rows, on_all_cores, parameter_table
 from citelake.sources.tables import AppendTable, CommittedFolders
 
 # Where a landed work came from. A harvest fills request and concept, a paged fetch fills fetch and page.
@@ -106,7 +106,7 @@ class LandingZone:
     def empty_files(self) -> DataFrame:
         """The loose files without a single byte."""
         if not folders.exists(self.spark, self.loose_folder):
-            return parameter_table(self.spark, [], LANDING_FILES)
+            return no_rows(self.spark, LANDING_FILES)
         return _empty_files(*_scan_and_listing(self.spark, self.loose_folder))
 
     def watch_files(self) -> DataFrame:
@@ -133,6 +133,8 @@ class LandingZone:
 
     def batches(self, *labels: str, work: T.StructType = WORK) -> DataFrame:
         """One row per work in the landed batches, or in those with these labels: its origin and its fields."""
+        locations = self.deliveries.folders(*labels)
+        if not locations:
+            return no_rows(self.spark, combined(ORIGIN, work))
         reader = self.spark.read.schema(record(origin=ORIGIN, work=work))
-        lines = reader.json(self.deliveries.folders(*labels), recursiveFileLookup=True, lineSep="\n")
-        return lines.select("origin.*", "work.*")
+        return reader.json(locations, recursiveFileLookup=True, lineSep="\n").select("origin.*", "work.*")

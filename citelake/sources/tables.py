@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from citelake.schemas import conform
 from citelake.sources import folders
+from citelake.sources.inputs import no_rows
 
 
 @dataclass(frozen=True)
@@ -93,6 +94,8 @@ class _ParquetTable(CommittedFolders):
         return draft.rows
 
     def _scan(self, locations: list[str]) -> DataFrame:
+        if not locations:
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*locations).select(*self.schema.names)
 
 

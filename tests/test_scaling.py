@@ -75,7 +75,7 @@ def test_overlaps_of_large_teams_equal_a_count_of_all_pairs(request, session):
 
     members = memberships(flat_table(request.getfixturevalue(session), team_rows(teams)), "work_id", "author_id")
     overlaps = Overlaps(members)
-    assert meet(members, members).count() == shared.total()
+    assert meet(members, members).where("member != partner").count() == shared.total()
     assert dict(rows_of(overlaps.partner_counts())) == {member: len(partners) for member, partners in best.items()}
     expected = [(member, *entry, place) for member in best for place, entry in enumerate(best[member][:4], 1)]
     assert_same_rows(overlaps.top_partners(4), expected)
