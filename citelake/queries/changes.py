@@ -21,7 +21,10 @@ def _loads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def upsert_current_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest state of each work, after merging the landed works load by load."""
+    """The newest state of each work, after merging the landed works load by load.
+
+    The harvest time decides, so the order in which batches arrive doesn't matter.
+    """
     lake = Lake.scratch(spark)
     for load_id, load in _loads(spark, data_dir).items():
         merge.upsert_works(lake, load, load_id)
@@ -30,7 +33,10 @@ def upsert_current_works(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_flat_latest_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat table after each re-harvested work's rows were replaced by its newest copy."""
+    """The flat table after each re-harvested work's rows were replaced by its newest copy.
+
+    This keeps daily harvests from piling up copies, and so from inflating the marts.
+    """
     lake = Lake.scratch(spark)
     lake.flat.replace(read_input(spark, data_dir, "works_flat"))
     merge.replace_reharvested(lake, read_input(spark, data_dir, "landed_works"))
@@ -38,7 +44,10 @@ def merge_flat_latest_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_master_with_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table with the corpus's citation counts, and without withdrawn works."""
+    """The master table with the corpus's citation counts, and without withdrawn works.
+
+    It refreshes the dashboard between harvests. Works that were never harvested are not added.
+    """
     lake = Lake.scratch(spark)
     lake.master.replace(read_input(spark, data_dir, "works_flat"))
     merge.sync_master(lake, read_input(spark, data_dir, "work_corpus"))
@@ -46,7 +55,10 @@ def sync_master_with_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the marts from the flat table, add the landed works load by load, and return the author mart."""
+    """Start the marts from the flat table, add the landed works load by load, and return the author mart.
+
+    The rows are those of a full rebuild, but no earlier load is flattened again.
+    """
     lake = lake_with_flat_table(spark, data_dir)
     incremental_marts.start_from_flat_table(lake)
     for load_id, load in _loads(spark, data_dir).items():
@@ -55,27 +67,42 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored version history of every work."""
+    """The stored version history of every work.
+
+    A new title, year, citation count or topic starts a version, so any past day can be looked up.
+    """
     lake = Lake.scratch(spark)
     merge.rebuild_history(lake, read_input(spark, data_dir, "landed_works"))
     return merge.work_history(lake).read()
 
 
 def corpus_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which works are stale, withdrawn, or were never harvested."""
+    """Which works are stale, withdrawn, or were never harvested.
+
+    A work's newest copy is compared with the corpus, which shows what is worth harvesting again.
+    """
     return history.snapshot_differences(*read_inputs(spark, data_dir, "landed_works", "work_corpus"))
 
 
 def month_end_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Works and citations per domain as they were known at the end of each month."""
+    """Works and citations per domain as they were known at the end of each month.
+
+    A late batch never changes a month that had ended, so old reports can be reproduced.
+    """
     return history.totals_at_month_ends(read_input(spark, data_dir, "landed_works"))
 
 
 def citation_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The citations that each work gains from one harvest day to the next."""
+    """The citations that each work gains from one harvest day to the next.
+
+    It finds works that are taking off before their totals show it.
+    """
     return history.citation_gains(read_input(spark, data_dir, "landed_works"))
 
 
 def harvest_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The works that enter, leave, rise or fall in a concept's list from harvest to harvest."""
+    """The works that enter, leave, rise or fall in a concept's list from harvest to harvest.
+
+    Many entries and exits mean that the harvest's limit cuts through a crowded range.
+    """
     return history.rank_moves(read_input(spark, data_dir, "landed_works"))

@@ -17,80 +17,125 @@ def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the master table, and return it as the dashboard sees it, with arts and humanities as a domain."""
+    """Publish the master table, and return it as the dashboard sees it, with arts and humanities as a domain.
+
+    Only the view is changed. The stored table keeps the domains it was given.
+    """
     lake = lake_with_flat_table(spark, data_dir)
     publish(lake, [MASTER])
     return MasterView(lake).rows()
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the whole page of every selection, detail rows included, and return the panels."""
+    """Store the whole page of every selection, detail rows included, and return the panels.
+
+    The panels are `works`, `citations`, `years`, `growth`, `authors`, `institutions` and `articles`.
+    """
     lake = lake_with_master_table(spark, data_dir)
     write_report(lake, read_input(spark, data_dir, "saved_selections"))
     return panels_table(lake).read()
 
 
 def domain_facet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The choices of the domain filter."""
+    """The choices of the domain filter.
+
+    `All` has place 0, and the domains follow in ascending order.
+    """
     return facets.domain_choices(read_input(spark, data_dir, "works_flat"))
 
 
 def topic_facet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The choices of the topic filter under each selection's domain."""
+    """The choices of the topic filter under each selection's domain.
+
+    `All` has place 0. This is the only filter whose choices depend on another.
+    """
     return facets.topic_choices(*read_inputs(spark, data_dir, "works_flat", "saved_selections"))
 
 
 def institution_facet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The choices of the institution filter, with their display labels."""
+    """The choices of the institution filter, with their display labels.
+
+    A label is cut after 50 characters, so filter by the name and not by the label.
+    """
     return facets.institution_choices(read_input(spark, data_dir, "works_flat"))
 
 
 def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ends of the year slider."""
+    """The ends of the year slider.
+
+    The lower end is 0 as soon as one year was unreadable.
+    """
     return facets.year_range(read_input(spark, data_dir, "works_flat"))
 
 
 def selection_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authorship rows that each selection keeps."""
+    """The authorship rows that each selection keeps.
+
+    This is the export behind a page. An institution filter leaves out co-authors from elsewhere.
+    """
     return _selected(spark, data_dir)
 
 
 def selection_unique_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first kept row of each work in each selection."""
+    """The first kept row of each work in each selection.
+
+    The headline numbers and the article list are computed from these rows.
+    """
     return panels.unique_works(_selected(spark, data_dir))
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total works, total citations and years covered of each selection."""
+    """Total works, total citations and years covered of each selection.
+
+    Unlike in the marts, a work's citations count once. An empty selection still gets its row.
+    """
     works = panels.unique_works(_selected(spark, data_dir), panels.HEADLINE_COLUMNS)
     return panels.headline(works, read_input(spark, data_dir, "saved_selections"))
 
 
 def headline_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline numbers for every choice of domain and topic."""
+    """The headline numbers for every choice of domain and topic.
+
+    Null stands for all. Stored, it answers the two most used filters without a scan.
+    """
     return panels.headline_for_every_choice(read_input(spark, data_dir, "works_flat"))
 
 
 def works_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each selection's works per publication year."""
+    """Each selection's works per publication year.
+
+    This is the growth chart. The years of a selection add up to its total works.
+    """
     return panels.growth(panels.unique_works(_selected(spark, data_dir), ["publication_year"]))
 
 
 def author_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each selection's 20 most cited author names."""
+    """Each selection's 20 most cited author names.
+
+    Citations are summed over all kept rows, so a work that was harvested twice counts twice.
+    """
     return panels.top_authors(_selected(spark, data_dir))
 
 
 def institution_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each selection's 20 institutions with the most authorships."""
+    """Each selection's 20 institutions with the most authorships.
+
+    `total_works` counts rows here: three authors at one institution add three.
+    """
     return panels.top_institutions(_selected(spark, data_dir))
 
 
 def most_cited_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each selection's ten most cited works."""
+    """Each selection's ten most cited works.
+
+    A work is ranked by the count in its first kept row, even if a later copy has more.
+    """
     return panels.top_articles(panels.unique_works(_selected(spark, data_dir), panels.ARTICLE_COLUMNS))
 
 
 def detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each selection's 1,000 most cited authorship rows."""
+    """Each selection's 1,000 most cited authorship rows.
+
+    This is the raw table at the foot of the page. Nothing in it is deduplicated.
+    """
     return panels.detail_rows(_selected(spark, data_dir))

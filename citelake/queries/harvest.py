@@ -14,18 +14,27 @@ from citelake.sources.lake import Lake
 
 
 def resolve_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The concept that each request resolves to, and how many works a harvest could draw on."""
+    """The concept that each request resolves to, and how many works a harvest could draw on.
+
+    A dry run: it shows a misspelt or ambiguous search before anything is landed.
+    """
     inputs = read_inputs(spark, data_dir, "harvest_requests", "concept_catalog", "work_corpus")
     return harvest.resolution_summary(*inputs)
 
 
 def concept_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recent works of every catalog concept, without a limit."""
+    """The recent works of every catalog concept, without a limit.
+
+    This is the pool from which a harvest takes its most cited works.
+    """
     return harvest.recent_works_by_concept(*read_inputs(spark, data_dir, "work_corpus", "concept_catalog"))
 
 
 def harvest_scheduled_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily extract, and list the works it landed."""
+    """Run the daily extract, and list the works it landed.
+
+    Each of the nine scheduled searches gets one batch, of its 200 most cited works since 2023.
+    """
     lake = Lake.scratch(spark)
     extract.harvest_searches(lake, *read_inputs(spark, data_dir, "concept_catalog", "work_corpus"), Run())
     work = work_values("work_id", "title", "cited_by_count")
@@ -33,7 +42,10 @@ def harvest_scheduled_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harvest_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the users' harvest requests, and list the works landed for each."""
+    """Run the users' harvest requests, and list the works landed for each.
+
+    A request without a limit gets 500 works. One that matches no concept is recorded and gets none.
+    """
     lake = Lake.scratch(spark)
     inputs = read_inputs(spark, data_dir, "harvest_requests", "concept_catalog", "work_corpus")
     extract.harvest_requests(lake, *inputs, Run())
@@ -42,7 +54,10 @@ def harvest_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the recorded pages as one batch per fetch, and list the works landed."""
+    """Land the recorded pages as one batch per fetch, and list the works landed.
+
+    A fetch ends at its first failed or empty page, or after 200 works. What it has by then is kept.
+    """
     lake = Lake.scratch(spark)
     extract.land_pages(lake, read_input(spark, data_dir, "api_pages"), Run())
     landed = lake.landing.batches(work=subset(WORK, "id", "title"))
@@ -50,5 +65,8 @@ def land_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stopped_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetches that a failed page cut short, and that need a retry."""
+    """The fetches that a failed page cut short, and that need a retry.
+
+    An empty page is a normal end, and is not listed.
+    """
     return pages.stopped_fetches(pages.pages_read(read_input(spark, data_dir, "api_pages"), harvest.SCHEDULED_LIMIT))

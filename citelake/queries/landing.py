@@ -12,48 +12,72 @@ from citelake.sources.lake import Lake
 
 
 def flatten_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat table rebuilt from the landed JSON files, bad files skipped."""
+    """The flat table rebuilt from the landed JSON files, bad files skipped.
+
+    Every mart and dashboard query starts from this table. Repeated harvests of a work all stay in it.
+    """
     lake = lake_with_landed_files(spark, data_dir)
     ingest.rebuild_from_landing(lake)
     return lake.flat.read()
 
 
 def flatten_landed_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat table rebuilt from the parsed batches."""
+    """The flat table rebuilt from the parsed batches.
+
+    The same cleaning as for files, for sources that deliver rows. A row delivered twice counts twice.
+    """
     lake = Lake.scratch(spark)
     ingest.rebuild_from_copies(lake, read_input(spark, data_dir, "landed_works"))
     return lake.flat.read()
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored report of the files that ingest must skip, with the reasons."""
+    """The stored report of the files that ingest must skip, with the reasons.
+
+    A file is taken or refused whole, so this is the list of harvests to fetch again.
+    """
     lake = lake_with_landed_files(spark, data_dir)
     ingest.validate_landing(lake)
     return lake.quarantine.read()
 
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the landed files and parsed batches into the raw archive, and list its copies."""
+    """Compact the landed files and parsed batches into the raw archive, and list its copies.
+
+    The archive keeps whole documents in few large files, so that history can be read again cheaply.
+    """
     lake = lake_with_landed_files(spark, data_dir)
     archive.compact(lake, read_input(spark, data_dir, "landed_works"))
     return archive.contents(lake)
 
 
 def landing_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, works and rows per day of arrival, to reconcile ingest."""
+    """Files, works and rows per day of arrival, to reconcile ingest.
+
+    The gap between rows extracted and rows saved is the authorships of untitled works.
+    """
     return landing_checks.ingest_counts_per_day(on_all_cores(read_input(spark, data_dir, "landing_files")))
 
 
 def landing_batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Concept, harvest time and delay of every landed file, and each concept's newest."""
+    """Concept, harvest time and delay of every landed file, and each concept's newest.
+
+    It reads names only, so it is a cheap way to see which concepts are late or have stopped arriving.
+    """
     return landing_checks.batch_inventory(read_input(spark, data_dir, "landing_files"))
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and JSON types in the raw works, to notice when the source changes its schema."""
+    """The keys and JSON types in the raw works, to notice when the source changes its schema.
+
+    A key with a recent first arrival, or an old last one, has been added, dropped or retyped.
+    """
     return landing_checks.field_profile(on_all_cores(read_input(spark, data_dir, "landing_files")))
 
 
 def number_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw years and citation counts that cleaning changes."""
+    """The raw years and citation counts that cleaning changes.
+
+    Cleaning never fails, so this is the only place where a flood of unreadable numbers shows.
+    """
     return quality.changed_numbers(read_input(spark, data_dir, "landed_works"))

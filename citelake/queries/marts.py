@@ -24,27 +24,42 @@ def _published(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFram
 
 
 def mart_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of works and citations per topic and year."""
+    """The stored mart of works and citations per topic and year.
+
+    A work counts once, but its citations count for each of its authors and copies.
+    """
     return _published(spark, data_dir, marts.YEARLY_TRENDS)
 
 
 def mart_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of works and citations per topic and author name."""
+    """The stored mart of works and citations per topic and author name.
+
+    It has every author, most cited first. People who share a name share a row.
+    """
     return _published(spark, data_dir, marts.TOP_AUTHORS)
 
 
 def mart_top_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of works and citations per topic and institution."""
+    """The stored mart of works and citations per topic and institution.
+
+    It has every institution, those with the most works first. Only first affiliations count.
+    """
     return _published(spark, data_dir, marts.TOP_INSTITUTIONS)
 
 
 def mart_top_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of each topic's ten most cited works."""
+    """The stored mart of each topic's ten most cited works.
+
+    Each work comes with all its institutions, and with gaps filled from its later copies.
+    """
     return _published(spark, data_dir, marts.TOP_WORKS)
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the marts and the master table, and list the rows of all four marts in one shape."""
+    """Publish the marts and the master table, and list the rows of all four marts in one shape.
+
+    `item` is the year, author, institution or title. All tables come from one version of the flat table.
+    """
     lake = lake_with_flat_table(spark, data_dir)
     publish(lake)
 
@@ -59,7 +74,10 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily refresh on top of the landed history, and return the new yearly trends."""
+    """Run the whole daily refresh on top of the landed history, and return the new yearly trends.
+
+    This is the job to schedule: it harvests, rebuilds the flat table, and publishes all five tables.
+    """
     lake = lake_with_landed_files(spark, data_dir)
     refresh(lake, *read_inputs(spark, data_dir, "concept_catalog", "work_corpus"), Run())
     return mart_table(lake, marts.YEARLY_TRENDS).read()
@@ -79,15 +97,24 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per work, with gaps filled from later copies and all its institutions."""
+    """One record per work, with gaps filled from later copies and all its institutions.
+
+    Use it where a table of works is needed instead of a table of authorships.
+    """
     return works.consolidate_with_copies(read_input(spark, data_dir, "works_flat"))
 
 
 def flat_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat rows per batch that marts would drop or miscount. The table's own schema is checked first."""
+    """The flat rows per batch that marts would drop or miscount. The table's own schema is checked first.
+
+    Run it before publishing, to catch a batch with too many gaps.
+    """
     return quality.defects_per_batch(spark.read.parquet(input_path(data_dir, "works_flat")))
 
 
 def topic_hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic names that stand under more than one field or domain."""
+    """The topic names that stand under more than one field or domain.
+
+    Rankings and filters go by topic name alone, so they mix these.
+    """
     return quality.hierarchy_conflicts(read_input(spark, data_dir, "works_flat"))

@@ -10,92 +10,146 @@ from citelake.sources.lake import Lake
 
 
 def citation_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much summing over co-authors and repeated harvests inflates each topic's citations."""
+    """How much summing over co-authors and repeated harvests inflates each topic's citations.
+
+    Read it next to the marts, whose sums are `by_row`; `by_work` is the sum a librarian would expect.
+    """
     return citations.overcount(read_input(spark, data_dir, "works_flat"))
 
 
 def normalized_citation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work's citations against those of its field and year."""
+    """Each work's citations against those of its field and year.
+
+    Raw counts favour old works and fields that cite a lot. These values can be compared across both.
+    """
     return citations.impact_among_peers(read_input(spark, data_dir, "works_flat"))
 
 
 def citation_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly citations are spread over each topic's works."""
+    """How unevenly citations are spread over each topic's works.
+
+    Where the Gini coefficient is high, a topic's total rests on a few works.
+    """
     return citations.concentration(read_input(spark, data_dir, "works_flat"))
 
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Works, citations and authors at every level of domain, field and topic."""
+    """Works, citations and authors at every level of domain, field and topic.
+
+    Each work counts once, so works and citations add up from level to level. Authors don't.
+    """
     return topics.totals_by_level(read_input(spark, data_dir, "works_flat"))
 
 
 def topic_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's yearly output, growth and share of the year."""
+    """Each topic's yearly output, growth and share of the year.
+
+    The share tells a topic that is rising from one that only grows with the literature.
+    """
     return topics.yearly_growth(read_input(spark, data_dir, "works_flat"))
 
 
 def topic_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight line through each topic's yearly output, projected one year ahead."""
+    """A straight line through each topic's yearly output, projected one year ahead.
+
+    The line is fitted to 2021 to 2025, and the forecast is never below 0.
+    """
     return topics.linear_trend(read_input(spark, data_dir, "works_flat"))
 
 
 def concept_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recent works that two concepts share, which harvesting both would land twice."""
+    """The recent works that two concepts share, which harvesting both would land twice.
+
+    Use it to choose the scheduled searches.
+    """
     return concepts.overlap(*read_inputs(spark, data_dir, "work_corpus", "concept_catalog"))
 
 
 def harvest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each concept's recent works and citations that the harvests have landed."""
+    """The share of each concept's recent works and citations that the harvests have landed.
+
+    Harvests keep only the most cited works, so this says how much the dashboard cannot see.
+    """
     return concepts.coverage(*read_inputs(spark, data_dir, "work_corpus", "concept_catalog", "landed_works"))
 
 
 def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Works, citations, h-index and active years of each author id."""
+    """Works, citations, h-index and active years of each author id.
+
+    Unlike the leaderboard, it keeps namesakes apart and counts each work once.
+    """
     return authors.impact(read_input(spark, data_dir, "works_flat"))
 
 
 def author_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that several people share, and people with several spellings."""
+    """Names that several people share, and people with several spellings.
+
+    These are the rows that the author mart and the leaderboard merge or split.
+    """
     return authors.ambiguous_names(read_input(spark, data_dir, "works_flat"))
 
 
 def author_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authors' moves between institutions."""
+    """Authors' moves between institutions.
+
+    An author's institution in a year is the one on most of their works of that year.
+    """
     return authors.moves(read_input(spark, data_dir, "works_flat"))
 
 
 def institution_fractional_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each institution's share of works and citations, counting all affiliations."""
+    """Each institution's share of works and citations, counting all affiliations.
+
+    A work is worth 1 in all, so large teams and second affiliations are neither favoured nor lost.
+    """
     return institutions.fractional_credit(read_input(spark, data_dir, "work_corpus"))
 
 
 def institution_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields in which each institution publishes more than its size suggests."""
+    """The fields in which each institution publishes more than its size suggests.
+
+    A `specialization` of 2 means twice the share that the field has everywhere.
+    """
     return institutions.specialization(read_input(spark, data_dir, "works_flat"))
 
 
 def institution_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each institution's ten closest partners."""
+    """Each institution's ten closest partners.
+
+    Closeness is the number of works in common. Works with any number of institutions count.
+    """
     return institutions.closest_partners(read_input(spark, data_dir, "works_flat"))
 
 
 def approx_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct works, authors and institutions per topic and in all."""
+    """Estimated distinct works, authors and institutions per topic and in all.
+
+    The standard error is about 0.6%, for a small part of the shuffle that exact counts need.
+    """
     return sketches.topic_reach(read_input(spark, data_dir, "works_flat"))
 
 
 def approx_selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary of the master rows, and estimate each selection's works and authors from it alone."""
+    """Store a summary of the master rows, and estimate each selection's works and authors from it alone.
+
+    The summary is made without knowing the selections, so it answers new ones too.
+    """
     summary = Lake.scratch(spark).table("selection_summary", sketches.SELECTION_SUMMARY)
     summary.replace(sketches.selection_summary(read_input(spark, data_dir, "works_flat")))
     return sketches.selection_counts(summary.read(), read_input(spark, data_dir, "saved_selections"))
 
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated citations of a typical, a top 10% and a top 1% work per field and year."""
+    """The estimated citations of a typical, a top 10% and a top 1% work per field and year.
+
+    These are the thresholds for calling a work highly cited. The error in rank is at most 0.1%.
+    """
     return sketches.citation_quantiles(read_input(spark, data_dir, "works_flat"))
 
 
 def approx_frequent_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most prolific authors, with estimated authorship counts."""
+    """The most prolific authors, with estimated authorship counts.
+
+    Everyone with more than one in 5,000 authorships is found, without a count for every author.
+    """
     return sketches.frequent_authors(read_input(spark, data_dir, "works_flat"))

@@ -9,30 +9,48 @@ from citelake.sources.inputs import read_input
 
 
 def predict_missing_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A field for each unclassified work, and for the held-out works that test the model."""
+    """A field for each unclassified work, and for the held-out works that test the model.
+
+    The marts leave out works without a field, and this is a way to bring them back.
+    """
     return fields.predict_fields(read_input(spark, data_dir, "work_corpus")).rows
 
 
 def predict_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work's actual and expected citations, on a logarithmic scale."""
+    """Each work's actual and expected citations, on a logarithmic scale.
+
+    A work far above its expectation does better than its age, topic and team explain.
+    """
     return expected_citations.predict_log_citations(read_input(spark, data_dir, "work_corpus")).rows
 
 
 def cluster_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The institutions in eight kinds, by the mix of fields they publish in."""
+    """The institutions in eight kinds, by the mix of fields they publish in.
+
+    Size plays no role. A large `distance` marks an institution that fits no kind well.
+    """
     return institution_kinds.kinds_of_institution(read_input(spark, data_dir, "works_flat"))
 
 
 def approx_peer_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each institution's five most similar institutions by research profile."""
+    """Each institution's five most similar institutions by research profile.
+
+    They are a fair group to compare it with. The search is approximate, and the similarities are exact.
+    """
     return peers.similar_institutions(read_input(spark, data_dir, "works_flat"))
 
 
 def recommend_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten new co-authors for each author, from the network before 2025."""
+    """Up to ten new co-authors for each author, from the network before 2025.
+
+    Each is a co-author of a co-author. Works from 2025 on only measure how often a suggestion came true.
+    """
     return collaborators.suggest(read_input(spark, data_dir, "works_flat")).rows
 
 
 def discover_title_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes in titles that cut across the topics, with their share of each year."""
+    """Themes in titles that cut across the topics, with their share of each year.
+
+    A theme is described by its six weightiest words, and a work counts under its strongest theme.
+    """
     return themes.themes_by_year(read_input(spark, data_dir, "work_corpus"))

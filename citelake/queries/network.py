@@ -9,30 +9,48 @@ from citelake.sources.inputs import read_input
 
 
 def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted co-author network as an edge list."""
+    """The weighted co-author network as an edge list.
+
+    It is meant for export to graph tools. A team of n authors gives n(n - 1)/2 rows.
+    """
     return network.weighted_pairs(read_input(spark, data_dir, "works_flat"))
 
 
 def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of authors that chains of co-authorship connect."""
+    """The groups of authors that chains of co-authorship connect.
+
+    It shows how much of the field is one network, and which groups work apart from it.
+    """
     return components.connected_groups(read_input(spark, data_dir, "works_flat"))
 
 
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's standing in the co-author network."""
+    """Each author's standing in the co-author network.
+
+    The score is weighted PageRank, to within 1%. It rewards working with well-connected people, not citations.
+    """
     return influence.standing(read_input(spark, data_dir, "works_flat"))
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's co-authorship steps to the 20 most cited authors."""
+    """Each author's co-authorship steps to the 20 most cited authors.
+
+    There is no upper limit. Authors whom no chain reaches get nulls.
+    """
     return distance.steps_to_leaders(read_input(spark, data_dir, "works_flat"))
 
 
 def research_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of authors who publish mostly with one another."""
+    """The groups of authors who publish mostly with one another.
+
+    These are the labs and consortia that the affiliations don't show.
+    """
     return communities.research_groups(read_input(spark, data_dir, "works_flat"))
 
 
 def author_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person behind each authorship, also where the author id is missing."""
+    """The person behind each authorship, also where the author id is missing.
+
+    Given ids are trusted. The rest is decided from spellings, works, institutions and co-authors.
+    """
     return identity.people(read_input(spark, data_dir, "works_flat"))

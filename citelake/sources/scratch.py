@@ -22,6 +22,9 @@ from citelake.sources.folders import OwnFolder
 
 _SLOT_BYTES = 8
 
+# A map, vector or variant is not looked into. It counts as so large that a table of them is not broadcast.
+_UNMEASURED_BYTES = 1 << 24
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -120,7 +123,7 @@ def _bytes_beyond_slot(value: Column, data_type: T.DataType) -> Column | int:
         element = data_type.elementType
         filled = F.aggregate(value, header, lambda total, item: total + _SLOT_BYTES + _bytes_beyond_slot(item, element))
         return F.coalesce(filled, header)
-    return 0
+    return _UNMEASURED_BYTES if isinstance(data_type, (T.MapType, T.UserDefinedType, T.VariantType)) else 0
 
 
 def _measured(rows: DataFrame, observation: Observation, metrics: dict[str, Column]) -> DataFrame:

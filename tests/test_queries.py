@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,14 +16,21 @@ from tests.building import as_if_large
 from tests.comparing import assert_matches_sql, rows_of
 
 QUERIES = queries_by_name()
+MANUAL = Path(__file__).parents[1] / "docs" / "queries.md"
 
 # Most of a small query's time is spent planning, on one core, so several are run at once.
 AT_ONCE = 4
 
 
+def documented_columns(name: str) -> list[str]:
+    listed = re.search(rf"(?s)### `{name}`.*?- Output: (.*?)(\n\n|\Z)", MANUAL.read_text(encoding="utf-8"))
+    return re.findall(r"\w+", listed[1])
+
+
 def check(spark: SparkSession, name: str, data_dir: str) -> int | list[tuple]:
     """The number of rows that agree with the query's statement or, if it has none, the rows themselves."""
     result = QUERIES[name](spark, data_dir)
+    assert result.columns == documented_columns(name)
     return assert_matches_sql(result, data_dir, statement(name)) if name in statement_names() else rows_of(result)
 
 
