@@ -1,22 +1,24 @@
-"""Weighted PageRank of authors, with a proof of its accuracy.
+"""Weighted PageRank of authors, iterated until its accuracy is proven.
 
 Links are symmetric, so the power iteration can be sped up with Chebyshev's recurrence: the error falls
-by a factor of 0.56 a step instead of 0.85. If no score misses its equation by more than `r`, then none is
-off by more than the share `r / (1 - damping)` of its true value, and that decides when to stop.
+by a factor of 0.56 a step instead of 0.85.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelake.functions.numbers import or_zero
 from citelake.graph.network import Network
-from citelake.scaling.joins import joined_often
+from citelake.scaling.joins import KeyedRows, joined_often
 from citelake.scaling.pairs import Overlaps
-from citelake.sources.scratch import Staged, stage
+from citelake.session import side_by_side
+from citelake.sources.scratch import Staged, stage, stage_table
 
 log = logging.getLogger(__name__)
 
@@ -35,29 +37,47 @@ def _step_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
+def _error_bound(guess: Column, miss: Column, authors: int, damping: float) -> Column:
+    """An aggregate: the largest share by which guesses that `miss` their equations can be off; null if unknown.
+
+    A miss spreads along random walks, as the scores themselves do. So absolute misses cost at most the share
+    `miss / (1 - damping)`. That is too strict for hubs, whose relative misses cost at most the length of the
+    longest walk that still matters.
+    """
+    longest_walk = math.log((authors + 1) / (1 - damping), 1 / damping) + 1 / (1 - damping)
+    is_hub = guess > longest_walk * (1 - damping)
+    from_hubs = or_zero(F.max(F.when(is_hub, miss / guess))) * longest_walk
+    from_others = or_zero(F.max(F.when(~is_hub, miss))) / (1 - damping)
+    return F.when(from_hubs < 1, (from_hubs + from_others) / (1 - from_hubs))
+
+
+def _with_inflow(network: Network, by_member: KeyedRows, by_team: KeyedRows, state: Staged) -> DataFrame:
+    """The state with each member's `inflow`, when all share out their `guess` over their links."""
+    offer = F.col("guess") / F.col("degree")
+    pools = by_member.join(state.select("member", offer.alias("pool"))).groupBy("team").agg(F.sum("pool").alias("pool"))
+    received = by_team.join(network.per_team(pools)).unionByName(state.rows, allowMissingColumns=True)
+    totals = (F.sum(name).alias(name) for name in ("pool", "degree", "guess", "earlier"))
+    summed = received.groupBy("member").agg(*totals, F.count("team").alias("teams"))
+    # Each team's pool includes the member's own offer, which is taken out again.
+    return summed.withColumn("inflow", F.col("pool") - F.col("teams") * offer)
+
+
 def _page_rank(network: Network, damping: float, tolerance: float) -> Staged:
     """Each linked `member` with its `score`."""
-    guess, earlier, offer = F.col("guess"), F.col("earlier"), F.col("guess") / F.col("degree")
-    score = (1 - damping) + damping * F.col("flow")
-    totals = [F.sum(name).alias(name) for name in ("flow", "degree", "guess", "earlier")]
+    guess, earlier, score = F.col("guess"), F.col("earlier"), F.col("score")
+    error = _error_bound(earlier, F.abs(score - earlier), network.authors.count, damping)
     state = stage(network.degrees().withColumns({"guess": F.lit(1.0), "earlier": F.lit(1.0)}))
-    with joined_often(network.members, "member") as by_member, joined_often(network.members, "team") as by_team:
+    # With each member's rows together, sums per member shrink before their shuffle, as those per team do.
+    regrouped = stage_table(network.members.rows.drop("size").repartitionByRange("member", "team"))
+    with joined_often(network.members, "member") as by_member, joined_often(regrouped, "team") as by_team:
         for step, weight in enumerate(_step_weights(damping), 1):
-            pools = by_member.join(state.select("member", offer.alias("flow"))).groupBy("team").agg(totals[0])
-            received = by_team.join(network.per_team(pools)).unionByName(state.rows, allowMissingColumns=True)
-            summed = received.groupBy("member").agg(*totals, F.count("team").alias("teams"))
-            # Each team's pool includes the member's own offer, which is taken out again.
-            improved = summed.withColumn("flow", F.col("flow") - F.col("teams") * offer).select(
-                "member",
-                "degree",
-                score.alias("score"),
-                (earlier + weight * (score - earlier)).alias("guess"),
-                guess.alias("earlier"),
+            flows = _with_inflow(network, by_member, by_team, state)
+            improved = flows.withColumn("score", 1 - damping + damping * F.col("inflow")).select(
+                "member", "degree", score, (earlier + weight * (score - earlier)).alias("guess"), guess.alias("earlier")
             )
-            state = stage(improved, miss=F.max(F.abs(F.col("score") - earlier)))
-            error = damping * (state.metrics["miss"] or 0) / (1 - damping)
-            log.debug("step %d: scores are within %.2g of the solution", step, error)
-            if error <= tolerance:
+            state = stage(improved, error=error)
+            log.debug("step %d: the error is at most %s", step, state.metrics["error"])
+            if state.metrics["error"] is not None and state.metrics["error"] <= tolerance:
                 break
     return state
 
@@ -68,7 +88,10 @@ def standing(flat: DataFrame, damping: float = DAMPING, tolerance: float = TOLER
     A link weighs as much as its number of shared works, and the scores have a mean of 1.
     """
     network = Network.of(flat)
-    scores = _page_rank(network, damping, tolerance)
-    partners = Overlaps(network.members.rows).partner_counts()
-    named = partners.join(scores.join_side, "member").join(network.authors.join_side, "member")
+    scores, partners = side_by_side(
+        flat.sparkSession,
+        lambda: _page_rank(network, damping, tolerance),
+        lambda: stage(Overlaps(network.members.rows).partner_counts()),
+    )
+    named = partners.rows.join(scores.join_side, "member").join(network.authors.join_side, "member")
     return named.select("author_id", F.col("partners").alias("coauthors"), "score")
