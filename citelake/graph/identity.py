@@ -18,7 +18,7 @@ from citelake.graph.components import component_labels
 from citelake.scaling.grouping import aggregate_by, one_copy_per_key, without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.schemas import ROW_ORDER
-from citelake.sources.scratch import Sized, Staged, at_most, stage
+from citelake.sources.scratch import Staged, at_most, stage
 
 # The votes of a clue, by what comes with the name. A name alone counts if just one known person has it.
 SAME_WORK_VOTES = 16
@@ -26,27 +26,31 @@ SAME_INSTITUTION_VOTES = 4
 SAME_COAUTHOR_VOTES = 2
 SAME_NAME_VOTES = 1
 
-# A byline is represented by this many min-hashes of its names, so overlapping bylines tend to share one.
+# A byline is represented by this many min-hashes of its authors, so overlapping bylines tend to share one.
 _BYLINE_HASHES = 4
 
 _COPY = ["batch_name", "work_pos"]
 _SHOWN = (*ROW_ORDER, "work_id", "author_name", "author_id")
 
 
-def _named(flat: DataFrame) -> DataFrame:
-    """Each authorship once, with hashes of its `short` name (initial and surname) and of its `full` one."""
-    mentions = one_copy_per_key(flat.select(*_SHOWN, "institution"), *ROW_ORDER)
+def _name_keys(flat: DataFrame) -> DataFrame:
+    """Each spelling once, with hashes of its `short` form (initial and surname) and of its `full` one."""
     parts = F.col("parts")
     given, surname = F.get(parts, 0), F.try_element_at(parts, F.lit(-1))
-    return mentions.withColumn("parts", name_parts(F.col("author_name"))).select(
-        *_SHOWN,
-        F.monotonically_increasing_id().alias("member"),
-        F.when(F.trim("institution") != "", F.xxhash64(F.lower(F.trim("institution")))).alias("institution"),
+    spellings = flat.select("author_name").distinct().withColumn("parts", name_parts(F.col("author_name")))
+    return spellings.select(
+        "author_name",
         F.when(given.isNotNull(), F.xxhash64(F.substring(given, 1, 1), surname)).alias("short"),
         F.when(F.length(given) > 1, F.xxhash64(given, surname)).alias("full"),
     )
 
 
+def _byline_hashes() -> dict[str, Column]:
+    person = F.coalesce("author_id", "author_name")
+    hashes = (F.when(person.isNotNull(), F.xxhash64(person, F.lit(seed))) for seed in range(_BYLINE_HASHES))
+    return {f"byline_{seed}": hashed for seed, hashed in enumerate(hashes)}
+
+
 def _seat() -> Column:
     """The place in a work's byline, which stands in for a missing name: another copy may have the name there."""
     return F.when(F.col("work_id").isNotNull(), F.xxhash64("work_id", "auth_pos"))
@@ -56,24 +60,22 @@ def _under_names(mentions: DataFrame, *names: Column | str) -> DataFrame:
     return without_nulls(mentions.withColumn("name", F.explode(F.array_distinct(F.array(*names)))), "name")
 
 
-def _clues(named: DataFrame, bylines: Staged) -> DataFrame:
-    """The `clue`s that each authorship leaves under a `name`, with their `votes`."""
+def _clues(named: DataFrame, bylines: Staged, *kept: str) -> DataFrame:
+    """The `clue`s that each authorship leaves under a `name`, with their `votes` and the `kept` columns."""
     name = F.col("name")
 
     def clue(votes: int, detail: Column) -> Column:
         key = F.when(detail.isNotNull(), F.xxhash64(F.lit(votes), name, detail))
         return F.struct(key.alias("clue"), F.lit(votes).alias("votes"))
 
-    coauthors = (F.nullif(f"byline_{seed}", F.xxhash64("short", F.lit(seed))) for seed in range(_BYLINE_HASHES))
+    coauthors = (F.nullif(lowest, own) for lowest, own in _byline_hashes().items())
     clues = F.array(
         clue(SAME_WORK_VOTES, F.col("work_id")),
-        clue(SAME_INSTITUTION_VOTES, F.col("institution")),
+        clue(SAME_INSTITUTION_VOTES, F.nullif(F.lower(F.trim("institution")), F.lit(""))),
         *(clue(SAME_COAUTHOR_VOTES, coauthor) for coauthor in coauthors),
         clue(SAME_NAME_VOTES, F.when(name == F.col("full"), name)),
     )
-    shortened = F.coalesce(name != F.col("full"), F.lit(False)).alias("shortened")
-    left = join_lookup(named, bylines, _COPY, "left").select("member", "author_id", "full", shortened, F.inline(clues))
-    return without_nulls(left, "clue")
+    return without_nulls(join_lookup(named, bylines, _COPY, "left").select(*kept, F.inline(clues)), "clue")
 
 
 def _unanimous(clues: DataFrame, name: str, *aggregates: Column) -> DataFrame:
@@ -82,10 +84,10 @@ def _unanimous(clues: DataFrame, name: str, *aggregates: Column) -> DataFrame:
     return ends.where(F.col(name).eqNullSafe(F.col("highest"))).drop("highest")
 
 
-def _matches(asked: Sized, answers: DataFrame) -> DataFrame:
+def _matches(asked: DataFrame, answers: DataFrame) -> DataFrame:
     """For each asking authorship, the known person with the most votes, unless two share the lead."""
     telling = _unanimous(answers, "author_id")
-    ballots = join_lookup(asked.rows.drop("author_id"), telling, ["clue"])
+    ballots = join_lookup(asked, telling, ["clue"])
     tallies = ballots.groupBy("member", "author_id").agg(F.sum("votes").alias("votes"))
     # The highest and the lowest id among those with the most votes are the same unless there is a tie.
     leaders = tallies.groupBy("member").agg(
@@ -102,32 +104,39 @@ def _groups(unmatched: DataFrame) -> DataFrame:
     return component_labels(clues.rows.withColumnRenamed("clue", "team"), at_most(heads, clues.count)).rows
 
 
+def _decisions(unknown: DataFrame, matches: Staged, labels: DataFrame) -> DataFrame:
+    decided = unknown.join(matches.join_side, "member", "left").join(labels, "member", "left")
+    decided = decided.withColumn("label", F.coalesce("label", "member"))
+    first = F.min(F.struct(*ROW_ORDER))
+    new_ids = aggregate_by(decided, ["label"], F.concat_ws("/", *(first[name] for name in ROW_ORDER)).alias("new_id"))
+    return join_lookup(decided, new_ids, ["label"]).select(
+        *_SHOWN,
+        F.coalesce("matched_id", "new_id").alias("person_id"),
+        F.when(F.col("matched_id").isNull(), "grouped").otherwise("matched").alias("basis"),
+    )
+
+
 def people(flat: DataFrame) -> DataFrame:
     """Each distinct authorship with its `person_id`, and the `basis` of that decision.
 
     The basis is `given` for the authorship's own id, `matched` for the id of a known person, and `grouped`
     for a person without any id, who is named after the position of their first authorship.
     """
-    mentions = stage(_named(flat)).rows
-    hashes = (F.min(F.xxhash64("short", F.lit(seed))).alias(f"byline_{seed}") for seed in range(_BYLINE_HASHES))
-    bylines = stage(without_nulls(mentions, "short").groupBy(_COPY).agg(*hashes))
-    known, unknown = without_nulls(mentions, "author_id"), mentions.where(F.col("author_id").isNull())
-    left = stage(_clues(_under_names(unknown, "full", F.coalesce("short", _seat())), bylines))
+    mentions, names = flat.select(*_SHOWN, "institution"), stage(_name_keys(flat))
+    bylines = stage(flat.groupBy(_COPY).agg(*(F.min(hashed).alias(name) for name, hashed in _byline_hashes().items())))
+    known, without_id = without_nulls(mentions, "author_id"), mentions.where(F.col("author_id").isNull())
+    unknown = join_lookup(one_copy_per_key(without_id, *ROW_ORDER), names, ["author_name"], "left")
+    unknown = stage(unknown.withColumn("member", F.monotonically_increasing_id())).rows
+    asking = _under_names(unknown, "full", F.coalesce("short", _seat()))
+    left = stage(_clues(asking, bylines, "member", "name", "full"))
 
     # A full name is asked for only in full, but it also answers to its initial and to its seat.
-    asked = left.reduced_to(left.rows.where("NOT shortened"))
-    sought = unknown.select(F.coalesce("full", "short", _seat()).alias("name")).distinct()
-    answering = join_lookup(_under_names(known, "full", "short", _seat()), sought, ["name"], "semi")
-    matches = stage(_matches(asked, _clues(answering, bylines)))
+    asked = left.rows.where(F.col("full").isNull() | (F.col("name") == F.col("full")))
+    offered = _under_names(join_lookup(known, names, ["author_name"], "left"), "full", "short", _seat())
+    answering = stage(join_lookup(offered, asked.select("name").distinct(), ["name"], "semi")).rows
+    matches = stage(_matches(asked, _clues(answering, bylines, "author_id")))
     labels = _groups(left.rows.join(matches.join_side, "member", "anti"))
 
-    decided = unknown.join(matches.join_side, "member", "left").join(labels, "member", "left")
-    decided = decided.withColumn("label", F.coalesce("label", "member"))
-    first = F.min(F.struct(*ROW_ORDER))
-    new_ids = aggregate_by(decided, ["label"], F.concat_ws("/", *(first[name] for name in ROW_ORDER)).alias("new_id"))
-    resolved = join_lookup(decided, new_ids, ["label"]).select(
-        *_SHOWN,
-        F.coalesce("matched_id", "new_id").alias("person_id"),
-        F.when(F.col("matched_id").isNull(), "grouped").otherwise("matched").alias("basis"),
-    )
-    return resolved.union(known.select(*_SHOWN, "author_id", F.lit("given")))
+    given = one_copy_per_key(known.select(*_SHOWN), *ROW_ORDER)
+    trusted = given.withColumns({"person_id": F.col("author_id"), "basis": F.lit("given")})
+    return _decisions(unknown, matches, labels).unionByName(trusted)

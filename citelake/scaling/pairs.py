@@ -72,7 +72,7 @@ class Overlaps:
         a consortium, whose teams differ in a few members, cost only the pairs with those few.
         """
         parties = self._away.select("team", "size", "home").distinct()
-        strangers = meet(parties, self._members).join(self._residents.join_side, ["home", "partner"], "anti")
+        strangers = join_lookup(meet(parties, self._members), self._residents, ["home", "partner"], "anti")
         met = meet(self._away, strangers.withColumnRenamed("partner", "member"), ["team", "home"])
         elsewhere = met.where("member != partner").groupBy("member").agg(F.count_distinct("partner").alias("partners"))
         at_home = self._homes.rows.select("member", (F.col("size") - 1).alias("partners"))

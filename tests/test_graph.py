@@ -136,6 +136,16 @@ def test_identity_follows_clues_and_keeps_namesakes_apart(spark_as_if_large):
     assert [row.person_id for row in found.collect()] == [mention[-1] for mention in mentions]
 
 
+def test_identity_tells_namesakes_apart_by_their_coauthors(spark):
+    bylines = [["north", "n1", "n2", "n3"], ["south", "s1", "s2", "s3"], [None, "s1", "s2", "s3"]]
+    rows = [
+        {"work_id": f"w{number}", "work_pos": number, "auth_pos": seat, "author_id": author, "author_name": name}
+        for number, byline in enumerate(bylines)
+        for seat, (author, name) in enumerate(zip(byline, ["Ada Lee", "Bo", "Cy", "Di"]))
+    ]
+    assert rows_of(people(flat_table(spark, rows)).where("basis = 'matched'"), "person_id") == [("south",)]
+
+
 def test_identity_recovers_hidden_ids(spark, sample_dir):
     flat, hidden = read_input(spark, sample_dir, "works_flat"), F.xxhash64("work_id", "author_id") % 10 == 0
     truth = {row[:3]: row[3] for row in rows_of(flat.where(hidden), *ROW_ORDER, "author_id")}

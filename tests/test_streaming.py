@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -28,13 +29,26 @@ def deliver(spark, lake):
     feed = Feed(spark, lake.path("feed"), LANDED_WORKS)
 
     def deliver_and_run(job, *rows):
-        if rows:
-            feed.deliver(landed_works(spark, *rows))
+        feed.deliver(landed_works(spark, *rows))
         job(lake, feed.watch()).awaitTermination()
 
     return deliver_and_run
 
 
+@contextmanager
+def dying_after_commit(monkeypatch):
+    """Lets a stream crash when its output is already visible and its progress is not yet saved."""
+    commit = CommittedFolders.commit
+
+    def commit_and_die(*details):
+        commit(*details)
+        raise ConnectionError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(CommittedFolders, "commit", commit_and_die)
+        yield
+
+
 def test_each_landed_file_is_ingested_once(lake):
     def catch_up():
         ingest.ingest_files(lake, lake.landing.watch_files()).awaitTermination()
@@ -58,22 +72,35 @@ def test_a_second_delivery_is_dropped_after_a_restart(lake, deliver):
     assert_same_rows(ingest.ingested_copies(lake).read().select("batch_name"), [("b1",), ("b2",)])
 
 
-def test_a_delivery_that_is_replayed_after_a_crash_counts_once(monkeypatch, lake, deliver):
-    commit = CommittedFolders.commit
+def test_a_job_with_an_interval_goes_on_until_it_is_stopped(spark, lake):
+    feed = Feed(spark, lake.path("feed"), LANDED_WORKS)
+    running = ingest.ingest_copies(lake, feed.watch(), every="200 milliseconds")
+    try:
+        for batches in (1, 2):
+            feed.deliver(landed_works(spark, landed(work("w1"), f"b{batches}")))
+            running.processAllAvailable()
+            assert running.isActive and ingest.ingested_copies(lake).read().count() == batches
+    finally:
+        running.stop()
 
-    def commit_and_die(*details):
-        commit(*details)
-        raise ConnectionError("lost")
 
+def test_a_delivery_that_is_replayed_after_a_crash_counts_once(monkeypatch, lake, deliver):
     deliver(trends.maintain_trends, landed(work("w1", 10, authorships=[None, None])))
     assert rows_of(trends.live_trends(lake).read(), "total_works", "total_citations") == [(1, 20)]
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
-        patch.setattr(CommittedFolders, "commit", commit_and_die)
+    with dying_after_commit(monkeypatch):
         deliver(trends.maintain_trends, landed(work("w1", 11), "b2"), landed(work("w2", 1), "b2", 1))
     deliver(trends.maintain_trends, landed(work("w2", 2), "b3"))
     assert rows_of(trends.live_trends(lake).read(), "total_works", "total_citations") == [(2, 34)]
 
 
+def test_rows_that_are_replayed_after_a_crash_are_appended_once(monkeypatch, lake, deliver):
+    first = landed(work("w1"))
+    with dying_after_commit(monkeypatch):
+        deliver(ingest.ingest_copies, first)
+    deliver(ingest.ingest_copies, first, landed(work("w2"), "b2"))
+    assert_same_rows(ingest.ingested_copies(lake).read().select("work_id"), [("w1",), ("w2",)])
+
+
 def test_a_late_reading_falls_into_its_place(lake, deliver):
     deliver(works.track_citations, landed(work("w1", 5)), landed(work("w2", 1), position=1))
     deliver(works.track_citations, landed(work("w1", 8), "b0", at=NOON - HOUR), landed(work("w2", "n/a"), "b2"))
