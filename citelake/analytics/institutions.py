@@ -35,7 +35,8 @@ def fractional_credit(corpus: DataFrame) -> DataFrame:
     anywhere = credited("anywhere", F.flatten(F.array_compact("lists")))
     first = credited("first", F.transform("lists", lambda names: F.get(names, 0)))
     credits = F.concat(F.array(anywhere, first), F.transform("lists", lambda names: credited("author", names)))
-    lists = works.select("citations", F.size("lists").alias("authors"), F.inline(credits))
+    # Counted in a step of its own; otherwise every list would carry a copy of the whole byline.
+    lists = works.withColumn("authors", F.size("lists")).select("citations", "authors", F.inline(credits))
     kind = F.col("kind")
     share = F.when(kind == "author", F.try_divide(F.try_divide(F.lit(1), "authors"), F.size("names"))).alias("share")
     return (

@@ -19,7 +19,15 @@ from citelake.schemas import LONG, TEXT, record
 # Fits every JSON object, because a text field accepts any value, and nothing that is not an object.
 ANY_OBJECT = record(id=TEXT)
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
+# By default the parser gives up on a string of 20 million characters or a number of 1,000 digits.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "refused",
+    **ANY_LENGTH,
+}
 _STRING_MARK = " "
 
 

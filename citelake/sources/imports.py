@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.functions.strict_json import ANY_LENGTH
 from citelake.schemas import FLAT, WORK, conform
 
 
@@ -15,7 +16,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     A line that is no work fails the job, because a harvest from a damaged snapshot would rank wrongly.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
-    parsed = lines.select(F.from_json("value", WORK, {"mode": "FAILFAST"}).alias("work"), "value")
+    parsed = lines.select(F.from_json("value", WORK, {"mode": "FAILFAST", **ANY_LENGTH}).alias("work"), "value")
     return parsed.select("work.*", F.col("value").alias("document"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citelake.functions.batch_names import folder_name
+from citelake.functions.strict_json import ANY_LENGTH
 from citelake.schemas import BYTES, INT, LANDING_FILES, LONG, TEXT, TIMESTAMP, WORK, combined, record
 from citelake.sources import folders
 from citelake.sources.inputs import no_rows, on_all_cores, parameter_table
@@ -136,5 +137,5 @@ class LandingZone:
         locations = self.deliveries.folders(*labels)
         if not locations:
             return no_rows(self.spark, combined(ORIGIN, work))
-        reader = self.spark.read.schema(record(origin=ORIGIN, work=work))
+        reader = self.spark.read.schema(record(origin=ORIGIN, work=work)).options(**ANY_LENGTH)
         return reader.json(locations, recursiveFileLookup=True, lineSep="\n").select("origin.*", "work.*")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citelake.operators.array_files import parse_files, skipped_files
-from citelake.operators.flatten import FLATTENED_FIELDS
+from citelake.operators.flatten import FLATTENED_FIELDS, flatten_files
 from citelake.operators.landing_checks import field_profile
 from citelake.operators.quality import defects_per_batch
 from citelake.plans import archive
@@ -19,7 +19,17 @@ from citelake.plans.ingest import IngestReport, rebuild_from_copies, rebuild_fro
 from citelake.queries.statements import statement
 from citelake.schemas import SchemaMismatch
 from citelake.sources import folders
-from tests.building import as_json, drop_files, file_table, files_under, flat_table, landed, landed_works, work
+from tests.building import (
+    as_json,
+    authorship,
+    drop_files,
+    file_table,
+    files_under,
+    flat_table,
+    landed,
+    landed_works,
+    work,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 REASONS = {
@@ -95,10 +105,18 @@ def test_randomly_damaged_files_are_judged_as_a_strict_parser_judges_them(spark)
     assert dict.fromkeys(contents) | dict(rows_of(skipped_files(files), "file_name", "reason")) == expected
 
 
-def test_a_field_of_another_type_harms_no_other_work(lake):
-    drop_files(lake, {"a.json": as_json([work("w1", primary_topic="text"), work("w2", authorships=7), work("w3")])})
+def test_a_value_of_another_type_harms_nothing_else(lake):
+    odd_byline = ["text", authorship("a2"), {"author": "text"}]
+    works = [work("w1", primary_topic="text"), work("w2", authorships=7), None, work("w3", authorships=odd_byline)]
+    drop_files(lake, {"a.json": as_json(works)})
     rebuild_from_landing(lake)
-    assert_same_rows(lake.flat.read().select("work_id", "topic", "work_pos"), [("w1", None, 0), ("w3", "ML", 2)])
+    expected = [("w1", None, "a1", 0), ("w3", "ML", None, 3), ("w3", "ML", "a2", 3), ("w3", "ML", None, 3)]
+    assert_same_rows(lake.flat.read().select("work_id", "topic", "author_id", "work_pos"), expected)
+
+
+def test_a_title_of_any_length_is_read_whole(spark):
+    files = file_table(spark, {"a.json": as_json([work("w1", title="x" * 20_000_001)])})
+    assert rows_of(flatten_files(files).select(F.length("title"))) == [(20_000_001,)]
 
 
 def test_loose_files_give_the_same_rows_as_packed_ones(lake, sample_dir):
