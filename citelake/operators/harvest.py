@@ -12,6 +12,7 @@ from citelake.functions.numbers import or_zero
 from citelake.scaling.grouping import one_copy_per_key
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import top_per_key
+from citelake.sources.revisits import file_number, revisit
 from citelake.sources.scratch import Sized, stage
 
 # The daily harvest: the concepts searched for, and the works kept for each.
@@ -104,15 +105,18 @@ def most_cited_documents(corpus: DataFrame, resolved: Sized, deepest: int, since
     """For each resolved request, its `max_works` most cited recent works as JSON `document`s.
 
     `work_pos` is the rank from 0, ties going to the lowest id, and `deepest` is the highest limit of any
-    request. Each concept is ranked once, however many requests name it, and on ids and counts alone;
-    only the winners' documents are ever shuffled.
+    request. Each concept is ranked once, however many requests name it, and on ids and counts alone.
+    Whole documents are then read only from the files that hold a winner, and only winners are shuffled.
     """
     recent = corpus.where(is_recent(since))
-    tags = join_lookup(concept_tags(recent, *work_values("cited_by_count")), resolved, ["concept_id"], "semi")
-    ranked = top_per_key(tags.distinct(), ["concept_id"], [F.desc("cited_by_count"), "work_id"], deepest)
-    positions = ranked.select("concept_id", F.col("work_id").alias("id"), (F.col("place") - 1).alias("work_pos"))
-    winners = stage(join_lookup(positions, resolved, ["concept_id"]).where(F.col("work_pos") < F.col("max_works")))
-
-    document = raw_document(corpus).alias("document")
-    documents = one_copy_per_key(join_lookup(recent, winners, ["id"], "semi").select("id", document), "id")
+    tags = concept_tags(recent, *work_values("cited_by_count"), file_number(recent).alias("file"))
+    wanted = join_lookup(tags, resolved, ["concept_id"], "semi")
+    contenders = wanted.groupBy("concept_id", "work_id", "cited_by_count").agg(F.min("file").alias("file"))
+    ranked = top_per_key(contenders, ["concept_id"], [F.desc("cited_by_count"), "work_id"], deepest)
+    positions = ranked.selectExpr("concept_id", "work_id AS id", "place - 1 AS work_pos", "file")
+    kept = join_lookup(positions, resolved, ["concept_id"]).where(F.col("work_pos") < F.col("max_works"))
+    winners = stage(kept, files=F.collect_set("file"))
+
+    found = join_lookup(revisit(recent, winners.metrics["files"]), winners, ["id"], "semi")
+    documents = one_copy_per_key(found.select("id", raw_document(corpus).alias("document")), "id")
     return documents.join(winners.join_side, "id")

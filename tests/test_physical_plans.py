@@ -12,8 +12,9 @@ from citelake.operators.marts import MARTS, YEARLY_TRENDS
 from citelake.operators.selections import Selection, select_rows, selection_table
 from citelake.queries import dashboard
 from citelake.sources.inputs import read_input
+from citelake.sources.revisits import file_number, revisit
 from tests.building import flat_table
-from tests.comparing import plan_of
+from tests.comparing import plan_of, rows_of
 
 
 def columns_read(plan):
@@ -55,3 +56,12 @@ def test_top_lists_come_from_one_scan_and_are_cut_before_the_shuffle(spark, samp
     assert plan.count("works_flat.parquet") == 1
     assert re.search(r"row_number\(\), \d+, Partial", plan)
     assert not re.search(r"\wJoin|Cartesian|SinglePartition", plan)
+
+
+def test_a_revisit_opens_no_other_file(spark, tmp_path):
+    spark.range(0, 2, 1, 2).write.parquet(str(tmp_path / "two files"))
+    rows = spark.read.parquet(str(tmp_path / "two files"))
+    wanted = rows.where("id = 0").select(file_number(rows)).first()[0]
+    # The other file is overwritten with made-up bytes, so that opening it would fail.
+    next(tmp_path.glob("*/part-00001*")).write_bytes(b"no table")
+    assert rows_of(revisit(rows, [wanted])) == [(0,)]
