@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citelake.schemas import require_columns, subset
 from citelake.session import fixed_partitions, rows_per_shard
 from citelake.sources.scratch import Sized, Staged, stage
 
@@ -64,7 +65,12 @@ class KeyedRows:
         return self._kept
 
     def join(self, lookup: Sized, how: str = "inner") -> DataFrame:
-        """Join to `lookup`; `how` is `inner`, `left`, `semi` or `anti`."""
+        """Join to `lookup`; `how` is `inner`, `left`, `semi` or `anti`.
+
+        The keys must have the same types on both sides, because equal values of different types would go to
+        different shards. That is checked at any size, so that it doesn't first show on large tables.
+        """
+        require_columns(lookup.rows, subset(self.rows.schema, *self.keys))
         if lookup.fits_broadcast or self.rows.isStreaming:
             return self.rows.join(lookup.join_side, self.keys, how)
         every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))

@@ -84,8 +84,8 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column, or holds it with another type."""
 
 
-def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """The declared columns of `rows`, in declared order. Raises `SchemaMismatch` naming each bad column."""
+def require_columns(rows: DataFrame, schema: T.StructType) -> None:
+    """Raise `SchemaMismatch`, naming each declared column that `rows` lack or hold with another type."""
     found = dict(rows.dtypes)
     problems = []
     for field in schema:
@@ -96,4 +96,9 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
             problems.append(f"column {field.name} is {found[field.name]}, not {declared}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
+
+
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns of `rows`, in declared order, after `require_columns`."""
+    require_columns(rows, schema)
     return rows.select(*schema.names)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from citelake.operators.selections import MAX_INLINED_SELECTIONS, select_rows
 from citelake.queries.statements import statement
-from citelake.scaling.joins import join_lookup
+from citelake.scaling.joins import join_lookup, joined_often
 from citelake.scaling.pairs import BLOCK_SIZE, Overlaps, meet, memberships
 from citelake.scaling.ranking import numbered, top_per_key
+from citelake.schemas import SchemaMismatch
 from citelake.sources.inputs import read_inputs
 from citelake.sources.scratch import shared_folder, stage
 from tests.building import flat_table, team_rows
@@ -44,6 +45,19 @@ def test_a_sharded_join_spreads_the_hot_key(spark_as_if_large):
     assert largest_share(joined) < 0.5
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(SchemaMismatch, match="key is int, not bigint"):
+        join_lookup(skewed(spark), spark.range(3).selectExpr("int(id) AS key"), ["key"])
+
+
+def test_rows_that_a_loop_joins_are_not_shuffled_again(spark_as_if_large):
+    lookup = stage(spark_as_if_large.range(70).toDF("key"))
+    with joined_often(stage(skewed(spark_as_if_large)), "key") as keyed:
+        keyed.join(lookup).count()
+        above_the_rows = plan_of(keyed.join(lookup)).partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_the_rows and "Exchange" not in above_the_rows
+
+
 def test_only_a_lookup_of_measured_size_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.citelake.broadcastBytes", "10000")
