@@ -64,12 +64,12 @@ def _follow(merges: Staged, later: Staged) -> Staged:
     return stage(followed.select("member", F.coalesce("final", "label").alias("label")))
 
 
-def component_labels(members: DataFrame, heads: Sized) -> Staged:
-    """A `label` for each `member` that shares a `team` with another; it is equal for those that a chain joins.
+def linked_labels(pairs: DataFrame, one: str, other: str) -> Staged:
+    """A `label` for each `member` that a pair links to another; it is equal for those that a chain joins.
 
-    `heads` names any one member of each team as its `head`. Linking the others to the head connects a team.
+    The columns `one` and `other` hold the two ends of a link, as longs. A label is one of its members.
     """
-    links = _links(join_lookup(members, heads, ["team"]), "member", "head")
+    links = _links(pairs, one, other)
     steps = [_merges(links, 0)]
     while (smaller := _contract(links, steps[-1])).count:
         log.debug("step %d: %d of %d links are left", len(steps), smaller.count, links.count)
@@ -82,6 +82,14 @@ def component_labels(members: DataFrame, heads: Sized) -> Staged:
     return labels
 
 
+def component_labels(members: DataFrame, heads: Sized) -> Staged:
+    """A `label` for each `member` that shares a `team` with another; it is equal for those that a chain joins.
+
+    `heads` names any one member of each team as its `head`. Linking the others to the head connects a team.
+    """
+    return linked_labels(join_lookup(members, heads, ["team"]), "member", "head")
+
+
 def connected_groups(flat: DataFrame) -> DataFrame:
     """Each author with their `component`, named by its lowest id, and its size. A lone author is one too."""
     network = Network.of(flat)
