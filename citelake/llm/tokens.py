@@ -2,16 +2,23 @@
 
 Ids are kept as a binary of little-endian unsigned 32-bit numbers, which Spark moves without looking into and a
 trainer reads with `numpy.frombuffer(ids, ID_TYPE)`.
+
+Tokenising is the dearest step of packing, so plain byte-level BPE takes a short cut that gives the same ids: each
+distinct word of a block is encoded once, by `tiktoken` with the file's vocabulary.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,11 +28,16 @@ from citelake.llm.blocks import SPACE, Block, blocks_of, bounds_of, valid_text
 ID_TYPE = np.dtype("<u4")
 
 _BLOCK_BYTES = 4 << 20
-_REMEMBERED_BYTES = 4 << 20
+
+# How byte-level BPE splits a text before it merges bytes.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # In UTF-8, every white-space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# `tiktoken` is slow on a very long word and fails on a very long run of spaces, so `tokenizers` gets those.
+_LONG_WORD_BYTES = 512
+
 
 def binary_array(data: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Array:
     """The bytes of `data` between the bounds, as an array of binaries."""
@@ -33,45 +45,99 @@ def binary_array(data: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def _breaks_before_words(definition: dict) -> bool:
-    """Whether the tokenizer always starts afresh at a space that is followed by something other than white space."""
-    splitter = definition.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    plain = not (definition.get("normalizer") or splitter.get("add_prefix_space") or definition["model"].get("dropout"))
-    spanning = (" " in added["content"] or added["lstrip"] or added["rstrip"] for added in definition["added_tokens"])
-    return byte_level and plain and not any(spanning)
+def _bytes_and_bounds(binaries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = binaries.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(binaries) + 1)
+    return np.frombuffer(data, np.uint8, bounds[-1]), bounds
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The ids of a byte-level BPE tokenizer, which are also the ranks of its merges, and of its added tokens."""
 
+    ranks: dict[bytes, int]
+    added: dict[str, int]
 
-class _WordEncoder:
-    """Gives the ids of whole texts, but asks the tokenizer about each distinct word only once."""
+    @classmethod
+    def of(cls, definition: dict) -> _Vocabulary | None:
+        """The vocabulary of a `tokenizers` file; None unless it is plain byte-level BPE, numbered in merge order."""
+        model, splitter, added = definition["model"], definition.get("pre_tokenizer") or {}, definition["added_tokens"]
+        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or "merges" not in model:
+            return None
+        extras = [definition.get("normalizer"), splitter.get("add_prefix_space")]
+        extras += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+        for token in added:
+            extras += [" " in token["content"], token["lstrip"], token["rstrip"], token["single_word"]]
+        merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+        if any(extras) or merged != sorted(merged):
+            return None
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        # The file spells each byte that is not printable as the next free code point from 256 on.
+        unprintable = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+        spelling, special = dict(enumerate(unprintable, 256)), {token["content"]: token["id"] for token in added}
+        ordinary = (entry for entry in model["vocab"].items() if entry[0] not in special)
+        return cls({token.translate(spelling).encode("latin-1"): rank for token, rank in ordinary}, special)
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        if new := [word for word in words if word not in self._known]:
-            encoded = self._tokenizer.encode([word.decode() for word in new], None, True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
-            ids = binary_array(np.array(encoded.ids, ID_TYPE), bounds_of(counts) * ID_TYPE.itemsize)
-            self._known.update(zip(new, ids.to_numpy(zero_copy_only=False)))
-            self._known_bytes += sum(map(len, new))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+
+def _word_starts(units: np.ndarray) -> np.ndarray:
+    """Marks where byte-level BPE starts afresh: at each space that is followed by something other than white space."""
+    starts = np.zeros(len(units) + 1, bool)
+    spaces = np.flatnonzero((units[:-1] == SPACE) & (units[1:] > SPACE))
+    starts[spaces[~np.isin(units[spaces + 1], _WIDE_SPACE_LEADS)]] = True
+    return starts
+
+
+class _Encoder:
+    """Gives the ids of whole texts, by the `tokenizers` library."""
+
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    def __call__(self, block: Block) -> pa.Array:
+        return pa.array([self._encode(text).tobytes() for text in block.texts()], pa.large_binary())
+
+
+class _WordEncoder(_Encoder):
+    """Gives the same ids for byte-level BPE, but encodes each distinct word of a block only once."""
+
+    def __init__(self, definition: str, vocabulary: _Vocabulary) -> None:
+        super().__init__(definition)
+        ranks, added = vocabulary.ranks, vocabulary.added
+        quick = tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self._encode_quickly = partial(quick.encode_to_numpy, allowed_special="all")
+        tokens = ranks | {token.encode(): number for token, number in added.items()}
+        self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Runs of words are encoded in one call, and their ids are told apart by the bytes that they stand for."""
+        units, bounds = _bytes_and_bounds(words)
+        is_long = np.append(np.diff(bounds) > _LONG_WORD_BYTES, True)
+        runs = [np.zeros(0, ID_TYPE)]
+        for first, end in pairwise(np.flatnonzero(~_word_starts(units)[bounds] | is_long | np.roll(is_long, 1))):
+            encode = self._encode if is_long[first] else self._encode_quickly
+            runs.append(encode(str(units[bounds[first] : bounds[end]], "utf-8")))
+        ids = np.concatenate(runs, dtype=ID_TYPE)
+        return binary_array(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds) * ID_TYPE.itemsize)
 
     def __call__(self, block: Block) -> pa.Array:
-        units = np.delete(block.units, block.bounds[1:] - 1)
-        bounds = block.bounds - np.arange(len(block) + 1)
-        breaks = np.zeros(len(units) + 1, bool)
-        spaces = np.flatnonzero((units[:-1] == SPACE) & (units[1:] > SPACE))
-        breaks[spaces[~np.isin(units[spaces + 1], _WIDE_SPACE_LEADS)]] = breaks[bounds] = True
-        cuts = np.flatnonzero(breaks)
+        units, bounds = np.delete(block.units, block.bounds[1:] - 1), block.bounds - np.arange(len(block) + 1)
+        starts = _word_starts(units)
+        starts[bounds] = True
+        cuts = np.flatnonzero(starts)
         words = binary_array(units, cuts).dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
-        _, offsets, data = ids.buffers()
-        return binary_array(data, np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, bounds)])
+        ids, id_bounds = _bytes_and_bounds(self._ids_of(words.dictionary).take(words.indices))
+        return binary_array(ids, id_bounds[cuts.searchsorted(bounds)])
 
 
 def token_ids(text: Column | str, tokenizer_file: str) -> Column:
@@ -80,18 +146,10 @@ def token_ids(text: Column | str, tokenizer_file: str) -> Column:
     The file is read where the job is planned and is sent along with the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _breaks_before_words(json.loads(definition))
+    vocabulary = _Vocabulary.of(json.loads(definition))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def whole(block: Block) -> pa.Array:
-            ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in block.texts())
-            return pa.array([np.array(own, ID_TYPE).tobytes() for own in ids], pa.large_binary())
-
-        encoder = _WordEncoder(tokenizer) if by_word else whole
+        encoder = _WordEncoder(definition, vocabulary) if vocabulary else _Encoder(definition)
         for texts in batches:
             for block in blocks_of(texts, _BLOCK_BYTES):
                 yield encoder(block).cast(pa.binary())
