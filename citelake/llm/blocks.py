@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
@@ -21,6 +21,8 @@ BLOCK_TEXTS = 1 << 12
 
 SPACE, NEWLINE = ord(" "), ord("\n")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # An odd multiplier, which has an inverse modulo 2^64: the golden ratio in fixed point.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -176,6 +178,18 @@ def blocks_of(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         start += count
 
 
+def arrow_function(function: Callable, result_type: str) -> Callable[..., Column]:
+    """A function of Arrow arrays as a function of columns.
+
+    Spark's batches are sized for short rows, and one of texts is copied several times on its way to Python and
+    back. So unless the session has a limit of its own, its batches are limited to a few blocks.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, str(4 * BLOCK_BYTES))
+    return F.arrow_udf(function, result_type)
+
+
 def valid_text(text: Column | str) -> Column:
     """A column as strings that can be decoded: bytes that aren't UTF-8 become the replacement character."""
     return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
@@ -187,7 +201,7 @@ def per_text(compute: Callable[[Block], pa.Array], result_type: str, text: Colum
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(block) for block in blocks_of(texts)])
 
-    return F.arrow_udf(apply, result_type)(valid_text(text))
+    return arrow_function(apply, result_type)(valid_text(text))
 
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.llm.blocks import valid_text
+from citelake.llm.blocks import arrow_function, valid_text
 from citelake.llm.columns import record
 from citelake.llm.reply_trees import best_branches
 
@@ -46,7 +46,7 @@ def rendered(turns: Column, loss_roles: tuple[str, ...] = ("assistant",)) -> Col
         return pa.array((_render(own.as_py(), loss_roles) for own in conversations), _RENDERED)
 
     valid = F.transform(turns, lambda turn: record(role=valid_text(turn["role"]), text=valid_text(turn["text"])))
-    return F.arrow_udf(render, "struct<text: string, loss_spans: array<struct<start: long, end: long>>>")(valid)
+    return arrow_function(render, "struct<text: string, loss_spans: array<struct<start: long, end: long>>>")(valid)
 
 
 def _unescaped(text: Column) -> Column:
@@ -73,7 +73,7 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
         stretches = ([whole[span["start"] : span["end"]] for span in own] for whole, own in rows)
         return pa.array(stretches, pa.list_(pa.string()))
 
-    return F.transform(F.arrow_udf(cut, "array<string>")(text, loss_spans), _unescaped)
+    return F.transform(arrow_function(cut, "array<string>")(text, loss_spans), _unescaped)
 
 
 def format_reply_trees(

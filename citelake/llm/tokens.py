@@ -20,14 +20,13 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citelake.llm.blocks import SPACE, Block, blocks_of, bounds_of, valid_text
+from citelake.llm.blocks import SPACE, Block, arrow_function, blocks_of, bounds_of, valid_text
 
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 6 << 20
 
 # How byte-level BPE splits a text before it merges bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -154,4 +153,4 @@ def token_ids(text: Column | str, tokenizer_file: str) -> Column:
             for block in blocks_of(texts, _BLOCK_BYTES):
                 yield encoder(block).cast(pa.binary())
 
-    return F.arrow_udf(encode, "binary")(valid_text(text))
+    return arrow_function(encode, "binary")(valid_text(text))
