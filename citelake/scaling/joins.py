@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citelake.functions.columns import content_hash, unused_name
 from citelake.schemas import require_columns, subset
 from citelake.session import fixed_partitions, rows_per_shard
 from citelake.sources.scratch import Sized, Staged, stage
@@ -20,6 +21,9 @@ _MAX_SHARDS = 50_000
 # Key counts only decide where rows are joined, so an estimate from this many rows in each shard will do.
 _PROBES_PER_SHARD = 20
 
+# The keys of a stream cannot be counted beforehand, so each is split over up to this many shards.
+_STREAM_SHARDS = 64
+
 
 class KeyedRows:
     """A large table that is joined on `keys`.
@@ -31,7 +35,8 @@ class KeyedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str], keep_partitioned: bool = False) -> None:
         self.rows = rows
         self.keys = list(keys)
-        self._shard_keys = ["_key_hash", *keys, "_shard"]
+        self._hash, self._shard, self._shards = (unused_name(name, rows) for name in ("_key_hash", "_shard", "_shards"))
+        self._shard_keys = [self._hash, *keys, self._shard]
         self._keep_partitioned = keep_partitioned
         self._kept: DataFrame | None = None
 
@@ -43,21 +48,27 @@ class KeyedRows:
         counts = probes.groupBy("_key_hash").agg((F.count("*") / share).alias("_rows"))
         largest = counts.where(F.col("_rows") > shard_size).orderBy(F.desc("_rows")).limit(_MAX_SPLIT_KEYS)
         shards = F.least(F.ceil(F.col("_rows") / shard_size), F.lit(_MAX_SHARDS))
-        return stage(largest.select("_key_hash", shards.alias("_shards")))
+        return stage(largest.select(F.col("_key_hash").alias(self._hash), shards.alias(self._shards)))
 
     def _with_shards(self, side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*self.keys))
-        if self._frequent.count == 0:
-            return hashed.withColumn("_shards", F.lit(1).cast("long"))
-        return hashed.join(F.broadcast(self._frequent.rows), "_key_hash", "left").fillna({"_shards": 1})
+        hashed = side.withColumn(self._hash, F.xxhash64(*self.keys))
+        if self.rows.isStreaming:
+            shards = F.lit(min(fixed_partitions(side.sparkSession), _STREAM_SHARDS))
+        elif self._frequent.count == 0:
+            shards = F.lit(1)
+        else:
+            hashed = hashed.join(F.broadcast(self._frequent.rows), self._hash, "left")
+            shards = F.coalesce(self._shards, F.lit(1))
+        return hashed.withColumn(self._shards, shards.cast("long"))
 
     def _spread(self) -> DataFrame:
         if self._kept is not None:
             return self._kept
         # The partition number spreads equal rows too, and, unlike a random number, is the same on a retry.
-        scatter = F.pmod(F.xxhash64(F.spark_partition_id(), *self.rows.columns), F.col("_shards"))
-        shard = F.when(F.col("_shards") > 1, scatter).otherwise(F.col("_shards") - 1)
-        spread = self._with_shards(self.rows).withColumn("_shard", shard).drop("_shards")
+        shards = F.col(self._shards)
+        scatter = F.pmod(F.xxhash64(F.spark_partition_id(), content_hash(self.rows)), shards)
+        shard = F.when(shards > 1, scatter).otherwise(shards - 1)
+        spread = self._with_shards(self.rows).withColumn(self._shard, shard).drop(self._shards)
         if not self._keep_partitioned:
             return spread
         placed = spread.repartition(fixed_partitions(spread.sparkSession), *self._shard_keys)
@@ -71,11 +82,11 @@ class KeyedRows:
         different shards. That is checked at any size, so that it doesn't first show on large tables.
         """
         require_columns(lookup.rows, subset(self.rows.schema, *self.keys))
-        if lookup.fits_broadcast or self.rows.isStreaming:
+        if lookup.fits_broadcast:
             return self.rows.join(lookup.join_side, self.keys, how)
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        repeated = self._with_shards(lookup.rows).withColumn("_shard", every_shard).drop("_shards")
-        return self._spread().join(repeated.hint("merge"), self._shard_keys, how).drop("_key_hash", "_shard")
+        every_shard = F.explode(F.sequence(F.lit(0), F.col(self._shards) - 1))
+        repeated = self._with_shards(lookup.rows).withColumn(self._shard, every_shard).drop(self._shards)
+        return self._spread().join(repeated.hint("merge"), self._shard_keys, how).drop(self._hash, self._shard)
 
     def release(self) -> None:
         """Free the partitioned rows, if they were kept."""
