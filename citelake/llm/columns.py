@@ -1,20 +1,15 @@
-"""Small helpers for column expressions and column names."""
+"""Loops and structs as column expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LOOP_WIDTH = 8
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Spark would compute it anew wherever a lambda mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def repeat_until(
     start: Column, done: Callable[[Column], Column], step: Callable[[Column], Column], steps: int
 ) -> Column:
@@ -34,26 +29,3 @@ def repeat_until(
 def record(**fields: Column) -> Column:
     """A struct with the given names and values."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def by_name(name: str) -> Column:
-    """A top-level column, even if its name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that no column of `rows` has, in any case."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
-def content_hash(rows: DataFrame) -> Column:
-    """A hash of a whole row, to break ties the same way in every run. Maps and variants count by their text."""
-    opaque = ("map<", "variant")
-    values = [
-        by_name(name).cast("string") if any(part in kind for part in opaque) else by_name(name)
-        for name, kind in rows.dtypes
-    ]
-    return F.xxhash64(*values, *(value.isNull() for value in values))

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelake.functions.columns import let, unused_name
 from citelake.llm.blocks import SPACE, Block, bounds_of, list_array, per_text, ranges, struct_array
-from citelake.llm.columns import let, record, unused_name
+from citelake.llm.columns import record
 from citelake.scaling.joins import join_lookup
 from citelake.sources.scratch import Staged, stage
 
@@ -153,7 +154,7 @@ def _with_findings(docs: DataFrame, name: str, windows: Staged, rule: Rule) -> D
     if parts <= 1:
         return docs.withColumn(name, findings(windows.rows))
 
-    key = unused_name(docs, "_text_digest")
+    key = unused_name("_text_digest", docs)
     keyed = docs.withColumn(key, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
     dealt = (windows.rows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(parts)) == part) for part in range(parts))
     scans = [stage(keyed.select(key, findings(part).alias("found")).distinct()).rows for part in dealt]
@@ -203,6 +204,6 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, fields: Sequence[str] = ("text",), rule: Rule = Rule()
 ) -> DataFrame:
     """The rows that `find_contamination` does not call contaminated, unchanged and with all their columns."""
-    name = unused_name(docs, "_found")
+    name = unused_name("_found", docs)
     scanned = _with_findings(docs, name, _windows(benchmark, fields, rule.window_words), rule)
     return scanned.where(~_is_contaminated(F.col(name), rule)).drop(name)

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.llm.columns import let, record, repeat_until
+from citelake.functions.columns import let
+from citelake.llm.columns import record, repeat_until
 
 ROWS = 3
 WIDTH = 16

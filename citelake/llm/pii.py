@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelake.functions.columns import unused_name
 from citelake.llm.blocks import Block, per_text, valid_text
-from citelake.llm.columns import unused_name
 from citelake.llm.crf import Crf
 from citelake.llm.pii_examples import planted_examples
 from citelake.llm.pii_graph import FEATURE_BITS, LABELS, Tokens, skip_chain_graph
@@ -126,7 +126,7 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     A row without personal data is left exactly as it is, and so a null text stays null.
     """
-    name = unused_name(docs, "_redacted")
+    name = unused_name("_redacted", docs)
     changes = {"text": F.coalesce(name, "text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(name).cast(docs.schema["n_chars"].dataType), "n_chars")

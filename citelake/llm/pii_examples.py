@@ -20,6 +20,7 @@ from citelake.llm.pii_patterns import Mention, passes_luhn, pattern_mentions
 _PASSAGE_WORDS = 60
 _LONGEST_WORD = 64
 _REPEATS = (0, 0, 1, 1, 2, 3, 8)
+_SECRET_LENGTHS = (6, 9, 17, 24, 39, 70)
 _CUE_WORD = re.compile(rf"\b(?:{'|'.join(TITLES + NAME_FIELDS + SECRET_FIELDS)})\b", re.IGNORECASE)
 
 
@@ -51,7 +52,7 @@ def _name(random: Random) -> _Entity:
 def _secret(random: Random) -> _Entity:
     link = random.choice(["=", " = ", ": ", '="', ' = "', '": "', f" {random.choice(COPULAS)} "])
     alphabets = ["0123456789abcdef", string.ascii_letters + string.digits, string.ascii_uppercase + string.digits]
-    value = _drawn(random, random.choice(alphabets), random.choice([6, 9, 17, 24, 39, 70])) + random.choice(string.digits)
+    value = _drawn(random, random.choice(alphabets), random.choice(_SECRET_LENGTHS)) + random.choice(string.digits)
     if "=" in link and random.random() < 0.2:
         value = _drawn(random, string.ascii_lowercase, 8, 16)
     return _Entity(_cue(random, SECRET_FIELDS) + link, value, [value])

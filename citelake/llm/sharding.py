@@ -15,7 +15,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citelake.llm.columns import by_name, content_hash, repeat_until, unused_name
+from citelake.functions.columns import by_name, content_hash, unused_name
+from citelake.llm.columns import repeat_until
 from citelake.scaling.ranking import numbered
 from citelake.session import fixed_partitions
 
@@ -136,7 +137,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    working = unused_name(rows, "_position")
+    working = unused_name("_position", rows)
     counted, count = with_row_numbers(rows, key, working)
     position = F.col(working)
     moved = counted.withColumns({"row_number": position, working: Permutation(count, seed).apply(position)})

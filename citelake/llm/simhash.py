@@ -21,10 +21,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelake.functions.columns import content_hash, unused_name
 from citelake.graph.components import linked_labels
 from citelake.llm.bktree import Forest
 from citelake.llm.blocks import SPACE, Block, bounds_of, list_array, per_text, ranges, sums_between
-from citelake.llm.columns import content_hash, record, unused_name
+from citelake.llm.columns import record
 from citelake.scaling.grouping import first_per_key
 from citelake.scaling.joins import join_lookup
 from citelake.session import fixed_partitions
@@ -180,7 +181,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     counted = grouped.groupBy("identity", (F.col("identity") == F.col("first")).alias("is_first")).count()
     surplus = stage(counted.where(~F.col("is_first") | (F.col("count") > 1)), repeated=F.count_if("is_first"))
 
-    key = unused_name(docs, "_identity")
+    key = unused_name("_identity", docs)
     keyed = docs.withColumn(key, identity)
     single = join_lookup(keyed, surplus.select(F.col("identity").alias(key)), [key], "anti").drop(key)
     if not surplus.metrics["repeated"]:
