@@ -33,7 +33,7 @@ def work_versions(copies: DataFrame) -> DataFrame:
     """
     states = without_nulls(copies, "id").select(*work_values("work_id"), *COPY_ORDER, *work_values(*TRACKED))
     moments = last_per_key(states, ["work_id", "harvested_at"], ["batch_name", "work_pos"], TRACKED)
-    timeline = sliced(moments, ["work_id"], ["harvested_at"]).select(
+    timeline = sliced(moments, ["work_id"], ["harvested_at"]).rows.select(
         "work_id", SLICE, F.col("harvested_at").alias("valid_from"), F.struct(*TRACKED).alias("state")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.scaling.joins import join_lookup
-from citelake.sources.scratch import stage
+from citelake.sources.scratch import Staged, at_most, stage
 
 SLICE = "_slice"
 
@@ -21,25 +21,29 @@ _ONE_STEP_LIMIT = 100
 _MERGE_FAN_IN = 256
 
 
-def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Staged:
     """The rows cut into ranges of even size, with the range's number in `_slice` and a rising `_row`.
 
     A large group spans several slices, in `order`. Spark draws the range bounds anew whenever it plans a
     query, so the result is staged to give all its readers the same slices.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return stage(ranged.withColumns({SLICE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()})).rows
+    return stage(ranged.withColumns({SLICE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """All rows with `place`, their position from 1 within their key. No keys number the whole table."""
-    slices = sliced(rows, keys, order).withColumn("_span", F.struct(*keys, SLICE))
+    saved = sliced(rows, keys, order)
+    slices = saved.rows.withColumn("_span", F.struct(*keys, SLICE))
     spans = slices.groupBy(*keys, SLICE).agg(F.min("_row").alias("_start"), F.count("*").alias("_rows"))
     # This window sees one row per slice, so it stays small even without keys.
     earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_rows")
     shifts = spans.select(F.struct(*keys, SLICE).alias("_span"), (earlier - F.col("_start") + 1).alias("_shift"))
     place = (F.col("_row") + F.col("_shift")).alias("place")
-    return join_lookup(slices, shifts, ["_span"]).select(*rows.columns, place)
+    # There are no more spans than rows, and without keys no more than slices, so they seldom need measuring.
+    most_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounded = saved.reduced_to(shifts) if keys else at_most(shifts, most_slices)
+    return join_lookup(slices, bounded if bounded.fits_broadcast else shifts, ["_span"]).select(*rows.columns, place)
 
 
 def merger() -> Column:
