@@ -11,17 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.numbers import or_zero
-from citelake.scaling.grouping import first_per_key, without_nulls
+from citelake.scaling.grouping import without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import top_per_key
 from citelake.session import fixed_partitions
-from citelake.sources.scratch import stage
+from citelake.sources.scratch import Sized, Staged, stage
 
 # A team with more members than this is large, and is cut into blocks of about this size.
 BLOCK_SIZE = 128
 
-_NO_HOME = -1
-
 
 def memberships(rows: DataFrame, team: str, member: str) -> DataFrame:
     """The memberships in two columns of `rows`, nulls left out. Teams get numbers, which are cheap to join on."""
@@ -48,48 +46,124 @@ def meet(visitors: DataFrame, members: DataFrame, keys: Sequence[str] = ("team",
     return spread.join(seats.hint("merge"), [*keys, "block"]).drop("block")
 
 
+class _Cohorts:
+    """How the members of large teams are related, worked out between cohorts and never between the members.
+
+    A cohort is all members with the same large teams; it is named by its lowest member. Teams that are equal, or
+    overlap in large blocks, hold a few cohorts however large they are. A cohort's largest team is its home. Everyone
+    there shares that team, which is known without meeting them, so only the other teams are visited.
+    """
+
+    def __init__(self, large: Staged) -> None:
+        teams = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "team")).alias(f"half{half}") for half in (0, 1)))
+        home = F.max_by("team", F.struct("size", -F.col("team"))).alias("home")
+        described = large.rows.groupBy("member").agg(teams.alias("teams"), home, F.max("size").alias("home_size"))
+        named = described.groupBy("teams").agg(F.min("member").alias("cohort"), F.count("*").alias("weight"))
+        self.of_member = stage(join_lookup(described, named, ["teams"]).drop("teams"))
+        self._cohorts = self.of_member.reduced_to(self.of_member.rows.where("member = cohort"))
+
+        # From here on, a cohort is represented by the member that names it.
+        seats = join_lookup(large.rows.drop("size"), self._cohorts.select("member", "home"), ["member"])
+        self._seats = stage(join_lookup(seats, seats.groupBy("team").agg(F.count("*").alias("size")), ["team"]))
+        self._residents = self._seats.select(F.col("team").alias("home"), F.col("member").alias("partner"))
+        self._away = self._seats.rows.where("team != home")
+        self._large = large
+
+    def strangers(self) -> Staged:
+        """The pairs of a cohort, `member`, and a cohort, `partner`, that share a team but not the former's home.
+
+        The strangers in a team are found once for all its cohorts with the same home. So the many works of a
+        consortium, whose teams differ in a few members, cost only the pairs with those few.
+        """
+        parties = self._away.select("team", "size", "home").distinct()
+        unknown = join_lookup(meet(parties, self._seats.rows), self._residents, ["home", "partner"], "anti")
+        met = meet(self._away, unknown.withColumnRenamed("partner", "member"), ["team", "home"])
+        return stage(met.select("member", "partner", F.lit(1).alias("away")).distinct())
+
+    def meetings(self) -> Staged:
+        """The pairs of cohorts with the number of teams that they share `away` from the former's home."""
+        return stage(meet(self._away, self._seats.rows).groupBy("member", "partner").agg(F.count("*").alias("away")))
+
+    def reach(self, strangers: Staged) -> DataFrame:
+        """The number of `partners` that each member has in large teams."""
+        weights = self._cohorts.select(F.col("member").alias("partner"), "weight")
+        met = join_lookup(strangers.rows, weights, ["partner"]).groupBy(F.col("member").alias("cohort"))
+        elsewhere = self._cohorts.reduced_to(met.agg(F.sum("weight").alias("elsewhere")))
+        reached = join_lookup(self.of_member.rows, elsewhere, ["cohort"], "left")
+        return reached.select("member", (F.col("home_size") - 1 + or_zero("elsewhere")).alias("partners"))
+
+    def _with_home(self, pairs: DataFrame) -> DataFrame:
+        """Adds to the teams shared `away` the `home`, if the cohort `other` is there, as `in_large`."""
+        residents = self._residents.select("home", F.col("partner").alias("other"), F.lit(1).alias("at_home"))
+        looked_up = join_lookup(_saved_unless(residents, pairs), residents, ["home", "other"], "left")
+        return looked_up.withColumn("in_large", or_zero("away") + or_zero("at_home"))
+
+    def shared_by(self, small: DataFrame, between: Staged) -> DataFrame:
+        """For two members of large teams who also share one of the `small` ones, the teams shared `in_large`."""
+        cohorts = self.of_member.select("member", "cohort", "home")
+        regulars = stage(join_lookup(small, cohorts, ["member"])).rows
+        seats = regulars.withColumn("member", F.expr("struct(member AS partner, cohort AS other)"))
+        pairs = meet(regulars, seats).select("member", "cohort", "home", "partner.*").distinct()
+        away = between.renamed(member="cohort", partner="other")
+        met = join_lookup(_saved_unless(away, pairs.where("member != partner")), away, ["cohort", "other"], "left")
+        return self._with_home(met).select("member", "partner", "in_large")
+
+    def closest(self, meetings: Staged, count: int) -> DataFrame:
+        """For each member, the `count` members, perhaps themselves, who have most large teams `shared` with them."""
+
+        def lowest(members: Sized, group: str, name: str) -> Sized:
+            rows = members.rows.select(F.col(group).alias(name), F.col("member").alias("partner"))
+            return members.reduced_to(top_per_key(rows, [name], ["partner"], count).drop("place"))
+
+        # The members of a cohort tie, and so do those who share only the home, so only their lowest can count.
+        homes = self._cohorts.select("cohort", "home")
+        visited = join_lookup(meetings.renamed(member="cohort", partner="other").rows, homes, ["cohort"])
+        away = join_lookup(self._with_home(visited), lowest(self.of_member, "cohort", "other"), ["other"])
+        neighbours = lowest(self._large, "team", "home")
+        at_home = join_lookup(homes.rows, neighbours, ["home"]).withColumn("in_large", F.lit(1))
+        offers = away.unionByName(at_home, allowMissingColumns=True).groupBy("cohort", "partner")
+        ranked = offers.agg(F.max("in_large").alias("shared"))
+        best = top_per_key(ranked, ["cohort"], [F.desc("shared"), "partner"], count)
+        return join_lookup(self.of_member.rows, best, ["cohort"]).select("member", "partner", "shared")
+
+
+def _saved_unless(lookup: Sized, rows: DataFrame) -> DataFrame:
+    """Rows that are dear to compute, saved if the join to `lookup` will read them twice."""
+    return rows if lookup.fits_broadcast else stage(rows).rows
+
+
 class Overlaps:
-    """Exact partner counts and top partners, without listing the pairs of the largest teams.
+    """Exact partner counts and top partners, without listing the pairs of large teams.
 
-    A member's largest team, if it is large, is their home. Everyone at home shares at least that team,
-    which is known from its size alone. So a member meets only the partners of their other teams, and one
-    team that holds most members costs no pairs at all.
+    Members meet one by one only in small teams, which costs at most `BLOCK_SIZE` pairs for each membership.
     """
 
     def __init__(self, members: DataFrame) -> None:
-        large = stage(members.where(F.col("size") > BLOCK_SIZE).withColumnRenamed("team", "home"))
-        self._members = members
-        self._residents = large.select("home", F.col("member").alias("partner"))
-        homes = first_per_key(large.rows, ["member"], [F.desc("size"), "home"], ["home", "size"])
-        self._homes = large.reduced_to(homes)
-        housed = join_lookup(members, self._homes.select("member", "home"), ["member"], "left")
-        self._away = housed.fillna({"home": _NO_HOME}).where("team != home")
+        large = stage(members.where(F.col("size") > BLOCK_SIZE))
+        self._small = members.where(F.col("size") <= BLOCK_SIZE)
+        self._met = meet(self._small, self._small).where("member != partner")
+        self._cohorts = _Cohorts(large) if large.count else None
 
     def partner_counts(self) -> DataFrame:
-        """The number of distinct `partners` of each member that has any.
-
-        The strangers in a team are found once for all its members with the same home. So the many works of
-        a consortium, whose teams differ in a few members, cost only the pairs with those few.
-        """
-        parties = self._away.select("team", "size", "home").distinct()
-        strangers = join_lookup(meet(parties, self._members), self._residents, ["home", "partner"], "anti")
-        met = meet(self._away, strangers.withColumnRenamed("partner", "member"), ["team", "home"])
-        elsewhere = met.where("member != partner").groupBy("member").agg(F.count_distinct("partner").alias("partners"))
-        at_home = self._homes.rows.select("member", (F.col("size") - 1).alias("partners"))
-        return elsewhere.unionByName(at_home).groupBy("member").agg(F.sum("partners").alias("partners"))
+        """The number of distinct `partners` of each member that has any."""
+        in_small = self._met.groupBy("member").agg(F.count_distinct("partner").alias("partners"))
+        if self._cohorts is None:
+            return in_small
+        strangers = self._cohorts.strangers()
+        in_both = self._cohorts.shared_by(self._small, strangers).where("in_large > 0").select("member", F.lit(-1))
+        counts = in_small.union(self._cohorts.reach(strangers)).union(in_both)
+        return counts.groupBy("member").agg(F.sum("partners").alias("partners"))
 
     def top_partners(self, limit: int) -> DataFrame:
         """Each member's `limit` partners with the most teams `shared`, and their `place`; ties go to the lowest."""
-        met = meet(self._away, self._members).groupBy("member", "partner", "home").agg(F.count("*").alias("shared"))
-        if not self._residents.fits_broadcast:
-            met = stage(met).rows
-        residents = self._residents.select("*", F.lit(1).alias("at_home"))
-        looked_up = join_lookup(met, residents, ["home", "partner"], "left")
-        elsewhere = looked_up.select("member", "partner", (F.col("shared") + or_zero("at_home")).alias("shared"))
-
-        # Partners who share nothing but the home all tie, so only the lowest of them can make the list.
-        lowest = self._residents.reduced_to(top_per_key(self._residents.rows, ["home"], ["partner"], limit + 1))
-        at_home = join_lookup(self._homes.rows, lowest, ["home"]).select("member", "partner", F.lit(1).alias("shared"))
-        candidates = elsewhere.unionByName(at_home).where("member != partner")
-        counted = candidates.groupBy("member", "partner").agg(F.max("shared").alias("shared"))
+        pair = ["member", "partner"]
+        if self._cohorts is None:
+            counted = self._met.groupBy(*pair).agg(F.count("*").alias("shared"))
+        else:
+            meetings = self._cohorts.meetings()
+            teams = self._met.selectExpr(*pair, "1 AS shared").union(self._cohorts.shared_by(self._small, meetings))
+            # A partner from no small team makes the list only if the large teams alone would put them on it.
+            others = self._cohorts.closest(meetings, limit + 1).where("member != partner")
+            offers = teams.groupBy(*pair).agg(F.sum("shared").alias("shared")).union(others)
+            counted = offers.groupBy(*pair).agg(F.max("shared").alias("shared"))
         return top_per_key(counted, ["member"], [F.desc("shared"), "partner"], limit)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citelake.operators.selections import MAX_INLINED_SELECTIONS, select_rows
 from citelake.queries.statements import statement
+from citelake.scaling import pairs
 from citelake.scaling.joins import join_lookup, joined_often
 from citelake.scaling.pairs import BLOCK_SIZE, Overlaps, meet, memberships
 from citelake.scaling.ranking import numbered, top_per_key
@@ -82,6 +83,7 @@ def test_a_whole_table_is_numbered_without_a_single_partition(spark_as_if_large)
 def test_overlaps_of_large_teams_equal_a_count_of_all_pairs(request, session):
     dice, people = Random(5), [f"p{number}" for number in range(500)]
     teams = [dice.sample(people, size) for size in (3 * BLOCK_SIZE, BLOCK_SIZE + 9, BLOCK_SIZE + 9, *[1, 2, 5] * 40)]
+    teams += [teams[1], teams[0][: 2 * BLOCK_SIZE]]
     shared = Counter(pair for team in teams for pair in permutations(team, 2))
     best = {}
     for (member, partner), count in sorted(shared.items(), key=lambda entry: (-entry[1], entry[0])):
@@ -95,6 +97,20 @@ def test_overlaps_of_large_teams_equal_a_count_of_all_pairs(request, session):
     assert_same_rows(overlaps.top_partners(4), expected)
 
 
+@pytest.mark.parametrize("overlap", [1, 0.5])
+def test_two_large_teams_cost_no_more_pairs_when_they_double(monkeypatch, spark, overlap):
+    def pairs_made(size):
+        meetings, shift = [], int(size * (1 - overlap))
+        monkeypatch.setattr(pairs, "meet", lambda *sides: meetings.append(meet(*sides)) or meetings[-1])
+        teams = flat_table(spark, team_rows([range(size), range(shift, size + shift)]))
+        overlaps = Overlaps(stage(memberships(teams, "work_id", "author_id")).rows)
+        assert overlaps.top_partners(2).count() == 2 * (size + shift)
+        assert rows_of(overlaps.partner_counts().agg(F.max("partners"))) == [(size + shift - 1,)]
+        return sum(met.count() for met in meetings)
+
+    assert pairs_made(1000) == pairs_made(2000) < 10
+
+
 def test_many_selections_are_joined_with_the_result_of_few(spark, awkward_dir):
     flat, saved = read_inputs(spark, awkward_dir, "works_flat", "saved_selections")
     fillers = spark.range(100, 100 + MAX_INLINED_SELECTIONS).selectExpr("id AS selection_id", "'unknown' AS topic")
