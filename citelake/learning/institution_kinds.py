@@ -3,34 +3,31 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.analytics.institutions import works_per_subject
-from citelake.functions.numbers import not_negative, or_zero
+from citelake.functions.numbers import not_negative
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import numbered
+from citelake.schemas import record
 from citelake.sources.scratch import Staged, stage
 
 KINDS = 8
 
-# Should there be more fields than this, k-means sees several as one. The distances still tell all apart.
-_MAX_DIMENSIONS = 512
-
 
 def _profiles(counts: Staged) -> DataFrame:
+    """Each institution's shares as a sparse vector, with one dimension for every field."""
     fields = stage(numbered(counts.rows.select("field").distinct(), [], ["field"]))
-    dimensions = min(fields.count, _MAX_DIMENSIONS)
-    per_slot = (
-        join_lookup(counts.rows, fields, ["field"])
-        .groupBy("institution", "own_works", (F.col("place") % dimensions).cast("int").alias("slot"))
-        .agg((F.sum("total_works") / F.col("own_works")).alias("share"))
-    )
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares")
-    shares = per_slot.groupBy("institution").agg(by_slot).sortWithinPartitions("institution")
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda slot: or_zero(F.col("shares")[slot]))
-    return stage(shares.select("institution", array_to_vector(dense).alias("features"))).rows
+    entry = F.struct((F.col("place") - 1).cast("int").alias("index"), F.expr("total_works / own_works").alias("share"))
+    entries = F.sort_array(F.collect_list(entry)).alias("entries")
+    shares = join_lookup(counts.rows, fields, ["field"]).groupBy("institution").agg(entries)
+    # Spark has no function that builds a sparse vector, but it reads one from the JSON of its stored form.
+    stored = F.expr(f"struct(0 AS type, {fields.count} AS size, entries.index AS indices, entries.share AS values)")
+    parsed = F.from_json(F.to_json(F.struct(stored.alias("features"))), record(features=VectorUDT()))
+    vectors = shares.select("institution", parsed["features"].alias("features"))
+    return stage(vectors.sortWithinPartitions("institution")).rows
 
 
 def _assigned(counts: Staged, kinds: int) -> DataFrame:

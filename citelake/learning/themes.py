@@ -1,13 +1,14 @@
-"""Themes in titles that cut across the given topics, by latent Dirichlet allocation (Hoffman et al., 2010).
+"""Themes in titles that cut across the given topics, by latent Dirichlet allocation (Blei, Ng and Jordan, 2003).
 
-A model of all words would rediscover the topics. So the vocabulary holds only words that no single topic
-dominates, and none of the fillers that stand in titles of every kind.
+A model of all words would rediscover the topics. So only words count that no single topic dominates, and none of
+the fillers that stand in titles of every kind. They are hashed, so there may be any number of them, and every
+pass of the training reads every title.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,70 +16,82 @@ from pyspark.sql import functions as F
 from citelake.functions.documents import work_values
 from citelake.functions.text import title_words
 from citelake.scaling.grouping import one_copy_per_key, without_nulls
+from citelake.scaling.joins import join_lookup
+from citelake.scaling.ranking import top_per_key
+from citelake.session import fixed_partitions
 from citelake.sources.scratch import Staged, stage
 
 THEMES = 12
 WORDS_SHOWN = 6
 
-# The vocabulary: its size, and for each word the fewest titles, the largest share of all titles, and the
-# largest share of its uses that one topic may have.
-VOCABULARY_SIZE = 20_000
+# The theme of the titles that have no telling word.
+UNASSIGNED = 0
+
+# For a telling word: the fewest titles, the largest share of all titles, and the largest share of its uses that
+# one topic may have.
 MIN_TITLES = 3
 MAX_TITLE_SHARE = 0.05
 MAX_TOPIC_SHARE = 0.5
 
-# Training makes this many updates, each from about this many titles. Every title is then given a theme.
-_UPDATES = 20
-_TITLES_PER_UPDATE = 4096
-
-_RESULT = "theme int, words array<string>, topics bigint, publication_year bigint, works bigint, share double"
+_HASH_BUCKETS = 1 << 16
+_PASSES = 12
 
 
-def _vocabulary(titles: Staged, max_title_share: float) -> list[str]:
+def _telling_words(titles: Staged, max_title_share: float) -> DataFrame:
     uses = titles.rows.select("topic", F.explode("words").alias("word")).groupBy("word", "topic").count()
     in_one_topic = F.max(F.when(F.col("topic").isNotNull(), F.col("count")).otherwise(0))
     words = uses.groupBy("word").agg(F.sum("count").alias("titles"), in_one_topic.alias("in_one_topic"))
-    telling = words.where(
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    return words.where(
         F.col("titles").between(MIN_TITLES, max_title_share * titles.count)
         & (F.col("in_one_topic") <= MAX_TOPIC_SHARE * F.col("titles"))
-    )
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    commonest = telling.where(~F.array_contains(stop_words, F.col("word"))).orderBy(F.desc("titles"), "word")
-    return [row["word"] for row in commonest.select("word").take(VOCABULARY_SIZE)]
-
-
-def _themed(titles: Staged, vocabulary: list[str], themes: int) -> DataFrame:
-    """The titles with their strongest `theme` and its `words`; null for a title without a known word."""
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(titles.rows)
-    model = LDA(
-        k=themes,
-        seed=0,
-        maxIter=_UPDATES,
-        subsamplingRate=min(1.0, _TITLES_PER_UPDATE / titles.count),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(counted)
-    described = model.describeTopics(WORDS_SHOWN).collect()
-    labels = F.lit([[vocabulary[index] for index in theme["termIndices"]] for theme in described])
+        & ~F.array_contains(stop_words, F.col("word"))
+    ).select("word", F.col("word").alias("telling"))
+
+
+def _reduced(titles: Staged, telling: DataFrame) -> Staged:
+    """Every title with only its telling `words`."""
+    uses = titles.rows.withColumn("word", F.explode_outer("words")).drop("words")
+    works = join_lookup(uses, telling, ["word"], "left").groupBy("work_id", "topic", "publication_year")
+    reduced = works.agg(F.sort_array(F.collect_list("telling")).alias("words"))
+    spread = reduced.repartition(fixed_partitions(titles.rows.sparkSession), "work_id").sortWithinPartitions("work_id")
+    return stage(spread, with_words=F.count_if(F.size("words") > 0))
+
+
+def _themed(titles: Staged, themes: int) -> DataFrame:
+    """The titles with their strongest `theme`, from 1."""
+    if not titles.metrics["with_words"]:
+        return titles.rows.withColumn("theme", F.lit(UNASSIGNED))
+    counted = HashingTF(numFeatures=_HASH_BUCKETS, inputCol="words", outputCol="features").transform(titles.rows)
+    # With all titles in each step, and a step size of practically 1, the online optimiser is batch variational Bayes.
+    batch = {"subsamplingRate": 1.0, "learningOffset": 1e-3, "learningDecay": 1e-3}
+    model = LDA(k=themes, seed=0, maxIter=_PASSES, optimizeDocConcentration=False, **batch).fit(counted)
     mixed = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    strongest = F.when(F.array_max("mix") > 0, F.array_position("mix", F.array_max("mix"))).cast("int")
-    return mixed.withColumn("theme", strongest).withColumn("words", F.element_at(labels, F.col("theme")))
+    strongest = F.when(F.size("words") > 0, F.array_position("mix", F.array_max("mix"))).otherwise(UNASSIGNED)
+    return stage(mixed.select(*titles.rows.columns, strongest.cast("int").alias("theme"))).rows
+
+
+def _labels(themed: DataFrame) -> DataFrame:
+    """The commonest `words` in each theme's titles."""
+    uses = themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
+    shown = top_per_key(uses, ["theme"], [F.desc("count"), "word"], WORDS_SHOWN)
+    return shown.groupBy("theme").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
 
 
 def themes_by_year(corpus: DataFrame, themes: int = THEMES, max_title_share: float = MAX_TITLE_SHARE) -> DataFrame:
     """Per theme and publication year: the `works` that have it as their strongest, and their `share` of the
     year's titled works. `words` describe the theme, and `topics` counts the given topics that it spans.
+
+    Titles without a telling word are theme 0, which has no words, so the shares of a year add up to 1.
     """
     titled = without_nulls(corpus, "title").select(work_values("work_id", "title", "topic", "publication_year"))
-    words = title_words(F.col("title")).alias("words")
-    titles = stage(one_copy_per_key(titled, "work_id").select("topic", "publication_year", words))
-    vocabulary = _vocabulary(titles, max_title_share)
-    if not vocabulary:
-        return corpus.sparkSession.createDataFrame([], _RESULT)
-
-    themed = _themed(titles, vocabulary, themes)
-    cells = stage(themed.groupBy("theme", "words", "topic", "publication_year").count()).rows
-    spans = cells.groupBy("theme", "words").agg(F.count_distinct("topic").alias("topics"))
+    titles = stage(one_copy_per_key(titled, "work_id").withColumn("words", title_words(F.col("title"))).drop("title"))
+    themed = _themed(_reduced(titles, _telling_words(titles, max_title_share)), themes)
+
+    cells = stage(themed.groupBy("theme", "topic", "publication_year").count()).rows
+    spans = cells.groupBy("theme").agg(F.count_distinct("topic").alias("topics"))
+    words = F.coalesce("words", F.array()).alias("words")
+    described = spans.join(_labels(themed), "theme", "left").select("theme", words, "topics")
     yearly = cells.groupBy("theme", "publication_year").agg(F.sum("count").alias("works"))
     share = F.col("works") / F.sum("works").over(Window.partitionBy("publication_year"))
-    return spans.join(yearly.withColumn("share", share), "theme")
+    return described.join(yearly.withColumn("share", share), "theme")

@@ -51,6 +51,7 @@ def recommend_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_title_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes in titles that cut across the topics, with their share of each year.
 
-    A theme is described by its six weightiest words, and a work counts under its strongest theme.
+    A theme is described by its six commonest words, and a work counts under its strongest theme. Theme 0 holds
+    the titles without a telling word, so the shares of a year add up to 1.
     """
     return themes.themes_by_year(read_input(spark, data_dir, "work_corpus"))

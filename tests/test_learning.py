@@ -17,7 +17,7 @@ from citelake.learning.fields import predict_fields
 from citelake.learning.holdout import is_held_out
 from citelake.learning.institution_kinds import kinds_of_institution
 from citelake.learning.peers import similar_institutions
-from citelake.learning.themes import themes_by_year
+from citelake.learning.themes import UNASSIGNED, themes_by_year
 from citelake.schemas import WORK
 from citelake.sources.inputs import parameter_table, read_input
 from tests.building import flat_table, team_rows, topic, work
@@ -157,6 +157,27 @@ def test_planted_themes_are_found_across_topics(spark):
         title = " ".join(["The", subject, *dice.sample(planted[year], 3)])
         works.append(work(f"w{number}", title=title, publication_year=year, primary_topic=topic(subject)))
 
-    found = themes_by_year(corpus_of(spark, *works), themes=2, max_title_share=1).orderBy("publication_year").collect()
-    assert [set(row.words[:4]) for row in found] == [set(words) for words in planted.values()]
+    result = themes_by_year(corpus_of(spark, *works), themes=2, max_title_share=1)
+    *found, unassigned = result.orderBy("publication_year", F.desc("works")).collect()
+    assert [set(row.words) for row in found] == [set(words) for words in planted.values()]
     assert [(row.topics, row.works, row.share) for row in found] == [(5, 299, 1.0), (5, 299, 299 / 300)]
+    assert unassigned == (UNASSIGNED, [], 1, 2024, 1, 1 / 300)
+
+
+def test_a_theme_is_found_behind_tens_of_thousands_of_commoner_words(spark):
+    commoner, rare = " ".join(f"a{number}" for number in range(25_000)), [f"z{number}" for number in range(2000)]
+    titles = [(commoner, "2023")] * 4 + [(" ".join(rare), "2024")] * 3
+    works = [
+        work(f"w{number}", title=title, publication_year=year, primary_topic=None)
+        for number, (title, year) in enumerate(titles)
+    ]
+    found = themes_by_year(corpus_of(spark, *works), themes=4, max_title_share=1).where("publication_year = 2024")
+    assert rows_of(found, "words", "works", "share") == [(sorted(rare)[:6], 3, 1.0)]
+
+
+def test_hundreds_of_fields_stay_apart(spark):
+    fields = [f"field {number:03}" for number in range(600)]
+    rows = [{"work_id": field, "institution": "broad", "field": field} for field in fields]
+    rows += [{"work_id": "w", "institution": f"{n} {kind}", "field": fields[kind]} for kind in (0, 512) for n in "ab"]
+    clusters = dict(rows_of(kinds_of_institution(flat_table(spark, rows), kinds=3), "institution", "cluster"))
+    assert clusters["a 0"] == clusters["b 0"] != clusters["a 512"] == clusters["b 512"]
