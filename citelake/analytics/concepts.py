@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake.functions.documents import work_values
 from citelake.functions.numbers import not_negative
 from citelake.operators.harvest import PUBLISHED_SINCE, concept_tags, is_recent, recent_works_by_concept
 from citelake.scaling.grouping import aggregate_by, without_nulls
@@ -37,19 +36,21 @@ def overlap(corpus: DataFrame, catalog: DataFrame, since: date = PUBLISHED_SINCE
     return result.select("concept_a", "concept_b", "works_a", "works_b", "shared_works", jaccard.alias("jaccard"))
 
 
-def coverage(corpus: DataFrame, catalog: DataFrame, copies: DataFrame, since: date = PUBLISHED_SINCE) -> DataFrame:
-    """Per concept, the share of its recent works, and of their citations, that any harvest has landed.
+def coverage(corpus: DataFrame, catalog: DataFrame, flat: DataFrame, since: date = PUBLISHED_SINCE) -> DataFrame:
+    """Per concept, the share of its recent works, and of their citations, that the flat table holds.
 
-    Harvests keep only the most cited works, so this tells how far the dashboard's totals are from the
-    whole literature. `best_missing` is the highest citation count among the works never landed.
+    Harvests keep only the most cited works, so this tells how far the dashboard's totals are from the whole
+    literature. `missed_work_id` is the most cited work that the dashboard lacks; ties go to the lowest id.
     """
-    landed = without_nulls(copies, "id").select(*work_values("work_id"), F.lit(True).alias("landed")).distinct()
-    works = recent_works_by_concept(corpus, catalog, since).join(landed, "work_id", "left")
-    citations, was_landed = not_negative("cited_by_count"), F.col("landed").isNotNull()
+    held = without_nulls(flat, "work_id").select("work_id", F.lit(True).alias("held")).distinct()
+    works = recent_works_by_concept(corpus, catalog, since).join(held, "work_id", "left")
+    citations, covered = not_negative("cited_by_count"), F.col("held").isNotNull()
+    missed = F.min(F.when(~covered, F.struct((-citations).alias("shortfall"), "work_id")))
     return works.groupBy("concept_id", "display_name").agg(
         F.count("*").alias("recent_works"),
-        F.count_if(was_landed).alias("landed_works"),
-        (F.count_if(was_landed) / F.count("*")).alias("work_share"),
-        F.try_divide(F.sum(F.when(was_landed, citations).otherwise(0)), F.sum(citations)).alias("citation_share"),
-        F.max(F.when(~was_landed, citations)).alias("best_missing"),
+        F.count_if(covered).alias("covered_works"),
+        (F.count_if(covered) / F.count("*")).alias("work_share"),
+        F.try_divide(F.sum(F.when(covered, citations).otherwise(0)), F.sum(citations)).alias("citation_share"),
+        missed["work_id"].alias("missed_work_id"),
+        (-missed["shortfall"]).alias("missed_citations"),
     )

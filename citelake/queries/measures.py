@@ -66,11 +66,12 @@ def concept_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harvest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each concept's recent works and citations that the harvests have landed.
+    """The share of each concept's recent works and citations that the flat table holds.
 
-    Harvests keep only the most cited works, so this says how much the dashboard cannot see.
+    Harvests keep only the most cited works, so this says how much the dashboard cannot see, and names
+    the most cited work that it lacks.
     """
-    return concepts.coverage(*read_inputs(spark, data_dir, "work_corpus", "concept_catalog", "landed_works"))
+    return concepts.coverage(*read_inputs(spark, data_dir, "work_corpus", "concept_catalog", "works_flat"))
 
 
 def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
