@@ -8,19 +8,24 @@ without a complaint.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citelake.functions.columns import let
 from citelake.schemas import LONG, TEXT, record
 
 # Fits every JSON object, because a text field accepts any value, and nothing that is not an object.
 ANY_OBJECT = record(id=TEXT)
 
-# By default the parser gives up on a string of 20 million characters or a number of 1,000 digits.
-ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+# By default the parser gives up on a string of 20 million characters, 1,000 digits or 1,000 levels of nesting.
+ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+# Spark cannot turn a value that is nested deeper than this back into text, and no option changes that.
+DEEPEST_COPY = 1000
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -30,18 +35,18 @@ _STRICT = {
 }
 _STRING_MARK = " "
 
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), 0)
+# Groups: everything up to the next number that is not a plain integer, with strings skipped whole; that number.
+_INEXACT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)([-+.\deE]++)'
+_NUMBER_MARK = secrets.token_hex(8)
 
 
-def parse_strict(text: Column, data_type: T.DataType) -> Column:
+def parse_strict(text: Column, data_type: T.DataType, deepest: int | None = None) -> Column:
     """A struct with the parsed `value`, or null unless `text` is exactly one JSON value of that type.
 
     The struct tells the JSON value `null` from a refused text.
     """
     wrapper = record(values=T.ArrayType(data_type), seal=LONG, refused=TEXT)
+    options = _STRICT | ({"maxNestingDepth": str(deepest)} if deepest else {})
 
     def parse(known_text: Column) -> Column:
         seal = F.xxhash64(known_text)
@@ -51,9 +56,9 @@ def parse_strict(text: Column, data_type: T.DataType) -> Column:
             whole = result["refused"].isNull() & (result["seal"] == seal) & (F.size(result["values"]) == 1)
             return F.when(whole, F.struct(F.get(result["values"], 0).alias("value")))
 
-        return _once(F.from_json(wrapped, wrapper, _STRICT), unwrap)
+        return let(F.from_json(wrapped, wrapper, options), unwrap)
 
-    return _once(text, parse)
+    return let(text, parse)
 
 
 def fits(text: Column, data_type: T.DataType) -> Column:
@@ -61,6 +66,18 @@ def fits(text: Column, data_type: T.DataType) -> Column:
     return parse_strict(text, data_type).isNotNull()
 
 
+def quote_numbers(text: Column) -> Column:
+    """Valid JSON with its fractions and exponents as strings, which `from_json` would otherwise round to a double."""
+    return F.regexp_replace(text, _INEXACT_NUMBER, '$1"$2"')
+
+
+def split_exactly(text: Column, split: Callable[[Column], Column]) -> Column:
+    """The JSON objects that `split` takes out of valid JSON as texts, with every number spelt as it was."""
+    guarded = F.regexp_replace(text, _INEXACT_NUMBER, f'$1"{_NUMBER_MARK}<$2>{_NUMBER_MARK}"')
+    opening, closing = F.lit(f'"{_NUMBER_MARK}<'), F.lit(f'>{_NUMBER_MARK}"')
+    return F.transform(split(guarded), lambda part: F.replace(F.replace(part, opening), closing))
+
+
 def mark_strings(text: Column) -> Column:
     """JSON with a space after every quote, which marks each key and string and is harmless outside them.
 

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citelake.functions.numbers import or_zero
-from citelake.functions.strict_json import ANY_OBJECT, mark_strings, marked_key, marked_type, parse_strict
+from citelake.functions.strict_json import (
+    ANY_OBJECT,
+    DEEPEST_COPY,
+    mark_strings,
+    marked_key,
+    marked_type,
+    parse_strict,
+    split_exactly,
+)
 from citelake.scaling.grouping import one_copy_per_key
 from citelake.scaling.ranking import top_per_key
 from citelake.schemas import INT, LONG, TEXT, record
@@ -25,7 +33,7 @@ _PAGE = ["fetch_id", "page_no"]
 
 
 def _results(body: Column, element: T.DataType = TEXT, key: str = _RESULTS) -> Column:
-    return parse_strict(body, record(**{key: T.ArrayType(element)}))["value"][key]
+    return parse_strict(body, record(**{key: T.ArrayType(element)}), DEEPEST_COPY)["value"][key]
 
 
 def _sized_pages(pages: DataFrame) -> DataFrame:
@@ -78,7 +86,8 @@ def fetched_documents(pages: DataFrame, read: Sized, limit: int) -> DataFrame:
     if taken.fits_broadcast:
         bodies = bodies.join(taken.join_side, _PAGE, "semi")
 
-    texts, marked = _results(F.col("body")), _results(mark_strings(F.col("body")), key=marked_key(_RESULTS))
+    texts = split_exactly(F.col("body"), _results)
+    marked = _results(mark_strings(F.col("body")), key=marked_key(_RESULTS))
     objects_only = F.zip_with(texts, marked, lambda text, mark: F.when(marked_type(mark) == "object", text))
     documents = F.when(F.col("all_objects"), texts).otherwise(objects_only)
     origin = (*_PAGE, "concept_name", "harvested_at", "batch_concept")
