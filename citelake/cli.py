@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citelake.operators.harvest import PUBLISHED_SINCE, SCHEDULED_LIMIT, SCHEDULED_SEARCHES
 from citelake.operators.selections import Selection, selection_table
-from citelake.plans import archive, dashboard, extract, incremental_marts, ingest, merge
+from citelake.plans import archive, dashboard, extract, incremental_marts, ingest, merge, repair, retention
+from citelake.plans.export import export
 from citelake.plans.publish import PUBLISHED_TABLES, publish
 from citelake.plans.refresh import refresh
 from citelake.plans.runs import Run
 from citelake.queries.catalog import queries_by_name
 from citelake.schemas import LANDED_WORKS, SELECTIONS
 from citelake.session import start_session
+from citelake.sources.commits import CommittedFolders
 from citelake.sources.imports import read_snapshot, read_unordered_flat
 from citelake.sources.inputs import read_input, read_inputs
 from citelake.sources.lake import Lake
 from citelake.streaming import alerts, monitoring, trends, works
-from citelake.streaming.ingest import ingest_copies, ingest_files
+from citelake.streaming.ingest import catch_up, ingest_copies, watch_landing
 from citelake.streaming.runner import Feed
 
 NO_DATA = "no data"
@@ -56,6 +58,10 @@ _OPTIONS = {
     "--year-to": dict(type=int, help="the last year to keep"),
     "--institutions": dict(nargs="+", help="keep the authorships at these institutions"),
     "--every": dict(help="go on running, and look for files at this interval, such as '5 minutes'"),
+    "--publish": dict(action="store_true", help="publish the marts and the master table after each delivery"),
+    "--free-replaced": dict(action="store_true", help="remove the versions that this run wrote and has replaced"),
+    "--target": dict(required=True, help="the folder to export to; it must not hold an earlier export"),
+    "table": dict(help="a table of the lake, such as top_authors or dashboard_panels"),
     "--output": dict(help="a new folder for the whole result; without it the first rows are shown"),
     "stream": dict(choices=list(_STREAMS), help="the table to keep current"),
     "name": dict(choices=list(queries_by_name()), metavar="NAME", help="one of: %(choices)s"),
@@ -110,9 +116,19 @@ def _flatten(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Append newly landed files to the incremental flat table."""
-    lake = Lake(spark, args.lake)
-    ingest_files(lake, lake.landing.watch_files(), args.every).awaitTermination()
+    """Add newly landed files, packs and batches to the flat table."""
+
+    def after_delivery(lake: Lake) -> None:
+        # Freeing comes first, so the publication that is replaced next stays readable for one more delivery.
+        if args.free_replaced:
+            retention.free_unused(lake)
+        if args.publish:
+            publish(lake)
+
+    if args.every:
+        watch_landing(Lake(spark, args.lake), args.every, after_delivery).awaitTermination()
+    else:
+        catch_up(Lake(spark, args.lake), after_delivery)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -128,10 +144,9 @@ def _alert(spark: SparkSession, args: Namespace) -> None:
 
 
 def _add_load(spark: SparkSession, args: Namespace) -> None:
-    """Merge a load of landed works into the table of current works and into the incremental marts."""
+    """Merge a load of landed works into the table of current works, the flat table and three of the marts."""
     lake, load = Lake(spark, args.lake), spark.read.schema(LANDED_WORKS).parquet(args.source)
     merge.upsert_works(lake, load, args.load_id)
-    incremental_marts.start_from_flat_table(lake)
     incremental_marts.add_copies(lake, load, args.load_id)
 
 
@@ -161,6 +176,37 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
     print(merge.sync_master(Lake(spark, args.lake), _corpus(spark, args)))
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add the corpus works that no harvest has found, and publish."""
+    print(repair.backfill(Lake(spark, args.lake), _corpus(spark, args), Run()))
+
+
+def _recover_ids(spark: SparkSession, args: Namespace) -> None:
+    """Fill in missing work ids of the flat table from the corpus."""
+    print(repair.recover_ids(Lake(spark, args.lake), _corpus(spark, args)))
+
+
+def _locate(spark: SparkSession, args: Namespace) -> None:
+    """Print the Parquet folders that hold the current version of a table."""
+    current = CommittedFolders(spark, Lake(spark, args.lake).path(args.table)).current()
+    print("\n".join(draft.folder for draft in current) or NO_DATA)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the marts and the master table as plain Parquet for other tools, and print their locations."""
+    manifest = export(Lake(spark, args.lake), args.target)
+    if manifest is None:
+        print(NO_DATA)
+    else:
+        manifest.drop("column_names").show(truncate=False)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of replaced versions and abandoned writes, which can be deleted."""
+    for folder in retention.unused_folders(Lake(spark, args.lake)):
+        print(folder)
+
+
 def _choices(spark: SparkSession, args: Namespace) -> None:
     """Show what the dashboard's filters offer."""
     choices = dashboard.MasterView(Lake(spark, args.lake)).choices(args.domain)
@@ -204,7 +250,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "compact": (_compact, "--lake --data"),
     "sync": (_sync, "--lake --data --snapshot"),
     "add-load": (_add_load, "--lake --source --load-id"),
-    "watch": (_watch, "--lake --every"),
+    "backfill": (_backfill, "--lake --data --snapshot"),
+    "recover-ids": (_recover_ids, "--lake --data --snapshot"),
+    "locate": (_locate, "table --lake"),
+    "export": (_export, "--lake --target"),
+    "unused": (_unused, "--lake"),
+    "watch": (_watch, "--lake --every --publish --free-replaced"),
     "stream": (_stream, "stream --lake --source --every"),
     "alert": (_alert, f"--lake --source --every {_FILTERS}"),
     "query": (_query, "name --data --output"),

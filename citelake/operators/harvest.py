@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citelake.functions.documents import raw_document, work_values
 from citelake.functions.numbers import or_zero
-from citelake.scaling.grouping import one_copy_per_key
+from citelake.scaling.grouping import one_copy_per_key, without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import top_per_key
 from citelake.sources.revisits import file_number, revisit
@@ -106,7 +106,8 @@ def most_cited_documents(corpus: DataFrame, resolved: Sized, deepest: int, since
 
     `work_pos` is the rank from 0, ties going to the lowest id, and `deepest` is the highest limit of any
     request. Each concept is ranked once, however many requests name it, and on ids and counts alone.
-    Whole documents are then read only from the files that hold a winner, and only winners are shuffled.
+    Whole documents are then read only from the files that hold a winner, and only winners are shuffled. A request
+    that is resolved and gets no work has one row, without `work_pos`.
     """
     recent = corpus.where(is_recent(since))
     tags = concept_tags(recent, *work_values("cited_by_count"), file_number(recent).alias("file"))
@@ -119,4 +120,5 @@ def most_cited_documents(corpus: DataFrame, resolved: Sized, deepest: int, since
 
     found = join_lookup(revisit(recent, winners.metrics["files"]), winners, ["id"], "semi")
     documents = one_copy_per_key(found.select("id", raw_document(corpus).alias("document")), "id")
-    return documents.join(winners.join_side, "id")
+    in_vain = without_nulls(resolved.rows, "concept_id").join(winners.join_side, "request_id", "anti")
+    return documents.join(winners.join_side, "id").unionByName(in_vain, allowMissingColumns=True)

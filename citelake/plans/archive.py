@@ -13,6 +13,7 @@ from citelake.functions.documents import byline_length, raw_document
 from citelake.functions.strict_json import ANY_OBJECT
 from citelake.operators.array_files import parse_files
 from citelake.operators.flatten import SKIPPED_FILE
+from citelake.plans.ingest import with_unreadable
 from citelake.scaling.grouping import one_copy_per_key
 from citelake.scaling.joins import join_lookup
 from citelake.schemas import INT, LANDED_WORKS, QUARANTINE, TEXT, TIMESTAMP, WORK, record
@@ -58,7 +59,9 @@ def _indexed(copies: DataFrame) -> DataFrame:
 
 def _file_copies_and_skips(files: DataFrame) -> DataFrame:
     skipped = F.col("reason").isNotNull()
-    elements = parse_files(files, _INDEXED_FIELDS).select(
+    reason = F.coalesce("reason", F.when(F.col("documents").isNull(), "too_deep"))
+    parsed = parse_files(files, _INDEXED_FIELDS).withColumn("reason", reason)
+    elements = parsed.select(
         *QUARANTINE.names, F.posexplode_outer(F.arrays_zip("works", "documents")).alias("work_pos", "element")
     )
     rows = elements.select(
@@ -84,19 +87,20 @@ def compact(lake: Lake, parsed: DataFrame, label: str = "") -> CompactionReport:
 
     Files that are archived already are not parsed again, and a second run adds nothing.
     """
-    table = archive_table(lake)
-    files, from_parsed = lake.landing.array_files(), _parsed_copies(parsed)
-    if table.labels():
+    table, arrivals = archive_table(lake), lake.landing.everything()
+    files, from_parsed = arrivals.files, _parsed_copies(parsed)
+    if table.count():
         archived = table.read()
         known_files = archived.where(F.col("layout") == "file").select(F.col("batch_name").alias("file_name"))
         files = join_lookup(files, known_files.distinct(), ["file_name"], "anti")
         from_parsed = from_parsed.join(archived, ["layout", "batch_name", "work_pos"], "anti")
 
     rows = _file_copies_and_skips(files).unionByName(from_parsed, allowMissingColumns=True)
-    added, skipped = draft_by_kind(rows, table.new_folder(), _COPY, SKIPPED_FILE)
+    added, refused = draft_by_kind(rows, table.new_folder(), _COPY, SKIPPED_FILE)
     if added.rows:
-        table.commit(added.folder, label)
-    lake.quarantine.commit(skipped.folder, label)
+        table.commit([added], label)
+    skipped = with_unreadable(lake, refused, arrivals)
+    lake.quarantine.publish([skipped], label)
     report = CompactionReport(added.rows, skipped.rows)
     log.info("%s", report)
     return report

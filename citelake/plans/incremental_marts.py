@@ -1,9 +1,11 @@
-"""Keeping the three totals marts current load by load, with the rows of a full rebuild.
+"""Keeping the flat table and the three totals marts current load by load, with the rows of a full rebuild.
 
 Citation sums simply add up. Distinct work counts don't, so a ledger remembers under which mart rows each
-work has been counted. A load is first entered in the ledger, in one write, and the marts are then advanced
-from that entry. A job that stops in between is finished by the next one. The marts are not sorted anew;
-only a full publish stores them in order.
+work has been counted. A load looks up its own works there, and adds one layer to each table; nothing stored is
+rewritten, so it costs about its own size. Only a full publish stores the marts in order.
+
+The ledger and the marts are labelled with the version of the flat table that they match. One that doesn't match,
+because a job stopped halfway or the flat table was replaced in between, is first built anew from it.
 """
 
 from __future__ import annotations
@@ -15,72 +17,61 @@ from pyspark.sql import functions as F
 
 from citelake.operators.flatten import flatten_copies
 from citelake.operators.marts import TOTALS_MARTS, TotalsMart
-from citelake.plans.folding import folded
-from citelake.plans.publish import mart_table
+from citelake.plans.publish import flat_version, mart_table
 from citelake.scaling.grouping import without_nulls
-from citelake.scaling.joins import join_lookup
 from citelake.schemas import FLAT, HIERARCHY, subset
 from citelake.session import side_by_side
 from citelake.sources.lake import Lake
+from citelake.sources.ledgers import Ledger
 from citelake.sources.scratch import stage
-from citelake.sources.tables import AppendTable
 
-_FIRST_LOAD = "flat table"
-_ENTRY_KEYS = ("work_id", *HIERARCHY, *(mart.item for mart in TOTALS_MARTS))
+_ENTRY = ("work_id", *HIERARCHY, *(mart.item for mart in TOTALS_MARTS))
+
+
+def ledger_table(lake: Lake) -> Ledger:
+    """The mart rows under which each work has been counted."""
+    return lake.ledger("mart_ledger", subset(FLAT, *_ENTRY), "work_id")
 
 
-def ledger_table(lake: Lake) -> AppendTable:
-    """The flat rows of each load, reduced to the columns of the marts, with the citations of equal rows summed."""
-    return lake.append_table("mart_ledger", subset(FLAT, *_ENTRY_KEYS, "cited_by_count"))
+def _entries(flat: DataFrame) -> DataFrame:
+    return without_nulls(flat, "work_id", *HIERARCHY).select(*_ENTRY).distinct()
 
 
-def _increments(mart: TotalsMart, entries: DataFrame, counted: DataFrame) -> DataFrame:
-    """What a load's `entries` add to each mart row, given the earlier entries of the same works."""
-    both = entries.unionByName(counted.withColumn("cited_by_count", F.lit(None)))
-    per_work = without_nulls(both, mart.item).groupBy(*mart.keys, "work_id")
+def _increments(mart: TotalsMart, load: DataFrame, counted: DataFrame) -> DataFrame:
+    """What the flat rows of a load add to each mart row, given the earlier entries of the same works."""
+    both = load.unionByName(counted, allowMissingColumns=True)
+    per_work = without_nulls(both, *mart.keys).groupBy(*mart.keys, "work_id")
     is_new = F.col("work_id").isNotNull() & (F.count("cited_by_count") == F.count("*"))
     added = per_work.agg(is_new.cast("long").alias("total_works"), F.sum("cited_by_count").alias("total_citations"))
     return mart.add_up(without_nulls(added, "total_citations"))
 
 
-def _advance(lake: Lake, marts: list[TotalsMart], load_id: str, earlier_loads: list[str]) -> None:
-    ledger = ledger_table(lake)
-    entries = ledger.read(load_id)
-
-    def start(mart: TotalsMart) -> None:
-        mart_table(lake, mart).replace(mart.totals(entries), load_id)
-
-    def add(mart: TotalsMart, counted: DataFrame) -> None:
-        table = mart_table(lake, mart)
-        # Not simply the current version: a full publish in between would not match the ledger.
-        stored = table.read_version(table.folders(earlier_loads[-1])[-1])
-        table.replace(folded(stored, stage(_increments(mart, entries, counted)), mart.keys, mart.add_up), load_id)
-
-    job = start
-    if earlier_loads:
-        same_works = join_lookup(ledger.read(*earlier_loads), entries.select("work_id").distinct(), ["work_id"], "semi")
-        job = partial(add, counted=stage(same_works).rows)
-    side_by_side(lake.spark, *(partial(job, mart) for mart in marts))
-
+def start_from_flat_table(lake: Lake) -> None:
+    """Build the ledger and the marts from the flat table, except those that match it already."""
+    flat, version = lake.flat.read(), flat_version(lake)
+    builders = [(ledger_table(lake), _entries), *((mart_table(lake, mart), mart.totals) for mart in TOTALS_MARTS)]
+    behind = [(table, build) for table, build in builders if not (last := table.newest()) or last.label != version]
+    side_by_side(lake.spark, *(partial(table.replace, build(flat), version) for table, build in behind))
 
-def add_flat_rows(lake: Lake, flat: DataFrame, load_id: str) -> None:
-    """Add flat rows to the stored marts. The first load starts them, and a known `load_id` adds nothing."""
-    ledger = ledger_table(lake)
-    entries = without_nulls(flat, *HIERARCHY).groupBy(*_ENTRY_KEYS).agg(F.sum("cited_by_count").alias("cited_by_count"))
-    ledger.append(entries, load_id)
 
-    loads = ledger.labels()
-    applied = {mart: set(mart_table(lake, mart).labels()) for mart in TOTALS_MARTS}
-    for position, entered in enumerate(loads):
-        if behind := [mart for mart in TOTALS_MARTS if entered not in applied[mart]]:
-            _advance(lake, behind, entered, loads[:position])
+def add_flat_rows(lake: Lake, rows: DataFrame, load_id: str) -> None:
+    """Add rows to the flat table and to the stored marts. A known `load_id` adds nothing."""
+    start_from_flat_table(lake)
+    if lake.flat.has(load_id):
+        return
+    written, ledger = lake.flat.draft(rows), ledger_table(lake)
+    load = lake.flat.scan([written])
+    counted = stage(ledger.rows_of(load)).rows
+    lake.flat.add(written, load_id)
+    version = flat_version(lake)
 
+    def advance(mart: TotalsMart) -> None:
+        mart_table(lake, mart).add(_increments(mart, load, counted), version)
 
-def start_from_flat_table(lake: Lake) -> None:
-    """Take the lake's flat table as the first load, unless the marts have been started before."""
-    add_flat_rows(lake, lake.flat.read(), _FIRST_LOAD)
+    jobs = [partial(advance, mart) for mart in TOTALS_MARTS]
+    side_by_side(lake.spark, partial(ledger.add, _entries(load), version), *jobs)
 
 
 def add_copies(lake: Lake, copies: DataFrame, load_id: str) -> None:
-    """Flatten a load of landed copies, and no earlier one, and add it to the stored marts."""
+    """Flatten a load of landed copies, and no earlier one, and add it to the flat table and the stored marts."""
     add_flat_rows(lake, flatten_copies(copies), load_id)

@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.documents import gives_flat_rows, work_values
-from citelake.functions.numbers import try_whole_number
+from citelake.functions.numbers import or_zero, try_whole_number
 from citelake.operators.flatten import FLATTENED_FIELDS, flatten_copies
 from citelake.operators.history import TRACKED, WORK_VERSIONS, work_versions
-from citelake.plans.folding import fold_into
 from citelake.scaling.grouping import aggregate_by, last_per_key, without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.schemas import COPY_ORDER, FLAT, LANDED_WORKS, TIMESTAMP, combined, record, subset
@@ -29,7 +28,7 @@ CURRENT_WORKS = combined(
 
 def current_works(lake: Lake) -> VersionedTable:
     """The newest known state of each work."""
-    return lake.table("current_works", CURRENT_WORKS)
+    return lake.table("current_works", CURRENT_WORKS, combine=_newest_states)
 
 
 def copies_without_id(lake: Lake) -> AppendTable:
@@ -47,13 +46,13 @@ def upsert_works(lake: Lake, load: DataFrame, load_id: str) -> None:
     """Merge a load of landed copies into `current_works`: insert new works and update known ones.
 
     The harvest time decides, so an older copy that lands late never overwrites a newer one, and neither
-    the order of the loads nor a repeated load changes the result.
+    the order of the loads nor a repeated load changes the result. The load becomes a layer of the table,
+    and the stored works are neither read nor rewritten for it.
     """
     copies_without_id(lake).append(load.where(F.col("id").isNull()), load_id)
     first_seen = F.col("harvested_at").alias("first_harvested_at")
     states = without_nulls(load, "id").select(*work_values("work_id", *TRACKED), *COPY_ORDER, first_seen)
-    changes = stage(_newest_states(states))
-    fold_into(current_works(lake), changes, ["work_id"], _newest_states, load_id)
+    current_works(lake).add(_newest_states(states), load_id)
 
 
 def replace_reharvested(lake: Lake, copies: DataFrame, label: str = "") -> int:
@@ -82,25 +81,19 @@ class SyncReport:
 def sync_master(lake: Lake, corpus: DataFrame, label: str = "") -> SyncReport:
     """Take the master table's citation counts from the corpus, and delete the works that have left it.
 
-    Rows without a work id stay, and an unreadable count changes nothing. If no row changes, no new
-    version is published.
+    Rows without a work id stay, and an unreadable count changes nothing. If no row changes, nothing is
+    written: the changes are first counted on two columns.
     """
-    counts = corpus.groupBy(work_values("work_id")).agg(
-        F.max(try_whole_number("cited_by_count")).alias("corpus_count"), F.lit(True).alias("in_corpus")
-    )
-    compared = join_lookup(lake.master.read(), counts, ["work_id"], "left")
+    known = F.max(try_whole_number("cited_by_count")).alias("corpus_count"), F.lit(True).alias("in_corpus")
+    counts, master = stage(corpus.groupBy(work_values("work_id")).agg(*known)), lake.master.read()
+    outdated = F.col("corpus_count") != F.col("cited_by_count")
     withdrawn = F.col("work_id").isNotNull() & F.col("in_corpus").isNull()
-    changes = Observation()
-    measured = compared.observe(
-        changes,
-        F.count_if(F.col("corpus_count") != F.col("cited_by_count")).alias("rows_updated"),
-        F.count_if(withdrawn).alias("rows_deleted"),
-    )
-    synced = measured.where(~withdrawn).withColumn("cited_by_count", F.coalesce("corpus_count", "cited_by_count"))
-    draft = lake.master.draft(synced)
-    report = SyncReport(**changes.get)
+    stored = master.groupBy("work_id", "cited_by_count").count().join(counts.join_side, "work_id", "left")
+    changes = (or_zero(F.sum(F.when(test, F.col("count")))) for test in (outdated, withdrawn))
+    report = SyncReport(*stored.agg(*changes).first())
     if report.rows_updated or report.rows_deleted:
-        lake.master.commit(draft.folder, label)
+        kept = join_lookup(master, counts, ["work_id"], "left").where(~withdrawn)
+        lake.master.replace(kept.withColumn("cited_by_count", F.coalesce("corpus_count", "cited_by_count")), label)
     log.info("%s", report)
     return report
 

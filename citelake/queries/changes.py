@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citelake.operators import history
 from citelake.operators.marts import TOP_AUTHORS
-from citelake.plans import incremental_marts, merge
+from citelake.plans import incremental_marts, merge, repair
 from citelake.plans.publish import mart_table
+from citelake.plans.runs import Run
 from citelake.queries.lakes import lake_with_flat_table
 from citelake.sources.inputs import cut_by_arrival, read_input, read_inputs
 from citelake.sources.lake import Lake
@@ -54,6 +55,26 @@ def sync_master_with_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.master.read()
 
 
+def backfill_from_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table after every corpus work that the harvests missed was added and published.
+
+    It puts the whole literature on the dashboard. The harvested rows stay as they are.
+    """
+    lake = lake_with_flat_table(spark, data_dir)
+    repair.backfill(lake, read_input(spark, data_dir, "work_corpus"), Run())
+    return lake.master.read().drop("batch_name", "work_pos")
+
+
+def recover_missing_work_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in the work ids that copies lack, by title and author, and list what was found for each copy.
+
+    Without an id a copy is left out of the marts' work counts, and the dashboard takes all such copies for one work.
+    """
+    lake = lake_with_flat_table(spark, data_dir)
+    repair.recover_ids(lake, read_input(spark, data_dir, "work_corpus"))
+    return repair.id_recoveries(lake).read()
+
+
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the marts from the flat table, add the landed works load by load, and return the author mart.
 

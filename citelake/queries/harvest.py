@@ -53,6 +53,17 @@ def harvest_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.landing.batches().select("request_id", "work_pos", "concept_id", *work)
 
 
+def harvest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the users' harvest requests, and return the stored outcome of each.
+
+    It tells a search that matched no concept from one whose concept has no recent work, which lands an empty batch.
+    """
+    lake = Lake.scratch(spark)
+    inputs = read_inputs(spark, data_dir, "harvest_requests", "concept_catalog", "work_corpus")
+    extract.harvest_requests(lake, *inputs, Run())
+    return extract.harvest_log(lake).read().select("request_id", "outcome", "concept_id", "works_landed", "batch_name")
+
+
 def land_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the recorded pages as one batch per fetch, and list the works landed.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from citelake.sources.commits import Draft
 from citelake.sources.inputs import input_path
 from citelake.sources.lake import Lake
 
@@ -11,19 +12,19 @@ from citelake.sources.lake import Lake
 def lake_with_landed_files(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose landing zone holds the files packed in `landing_files`."""
     lake = Lake.scratch(spark)
-    lake.landing.packs.commit(input_path(data_dir, "landing_files"))
+    lake.landing.packs.commit([Draft(input_path(data_dir, "landing_files"))])
     return lake
 
 
 def lake_with_flat_table(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose flat table is `works_flat`."""
     lake = Lake.scratch(spark)
-    lake.flat.commit(input_path(data_dir, "works_flat"))
+    lake.flat.publish([Draft(input_path(data_dir, "works_flat"))])
     return lake
 
 
 def lake_with_master_table(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose master table is `works_flat`."""
     lake = Lake.scratch(spark)
-    lake.master.commit(input_path(data_dir, "works_flat"))
+    lake.master.publish([Draft(input_path(data_dir, "works_flat"))])
     return lake

@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.functions.documents import gives_flat_rows
 from citelake.operators import marts, quality, works
 from citelake.operators.harvest import SCHEDULED_SEARCHES
+from citelake.plans import retention
+from citelake.plans.export import export
 from citelake.plans.extract import harvest_searches
-from citelake.plans.publish import PUBLISHED_TABLES, mart_table, publish
+from citelake.plans.ingest import rebuild_from_copies
+from citelake.plans.publish import MASTER, PUBLISHED_TABLES, mart_table, publish
 from citelake.plans.refresh import reconcile, refresh
 from citelake.plans.runs import Run
 from citelake.queries.lakes import lake_with_flat_table, lake_with_landed_files
 from citelake.schemas import HIERARCHY
 from citelake.sources.inputs import input_path, read_input, read_inputs
 from citelake.sources.lake import Lake
+from citelake.sources.scratch import scratch_folder
 
 
 def _published(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
@@ -96,6 +101,33 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(lake, run)
 
 
+def export_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, export the five tables as plain Parquet, and return the manifest with their control totals.
+
+    Other tools read the exported folders without this library, and check them against the manifest.
+    """
+    lake = lake_with_flat_table(spark, data_dir)
+    publish(lake)
+    return export(lake, scratch_folder(spark, "export").path)
+
+
+def expire_replaced_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A retention drill: refresh month by month, abandon one more write, free the storage, and see what is left.
+
+    Each version of the flat and master tables is listed with the rows that it had and that it still has.
+    """
+    lake, copies = Lake.scratch(spark), read_input(spark, data_dir, "landed_works")
+    month = F.trunc(F.col("landed_at").cast("date"), "month")
+    for (start,) in sorted(copies.select(month).distinct().collect()):
+        usable = copies.where((month <= start) & gives_flat_rows())
+        if rebuild_from_copies(lake, usable, start.isoformat()):
+            publish(lake, [MASTER], start.isoformat())
+    lake.flat.draft(lake.flat.read())
+    retention.free_unused(lake)
+    versions = retention.stored_versions(lake.flat).union(retention.stored_versions(lake.master))
+    return versions.withColumn("label", F.col("label").cast("date")).withColumnRenamed("label", "month_start")
+
+
 def work_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per work, with gaps filled from later copies and all its institutions.
 

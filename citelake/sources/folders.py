@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from typing import ClassVar
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,6 +37,47 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under `path`."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def files_matching(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file that a glob matches."""
+    file_system, located = _locate(spark, pattern)
+    for entry in file_system.globStatus(located) or ():
+        if entry.isFile():
+            yield entry.getPath().getName(), entry.getLen()
+
+
+def files_behind(scan: DataFrame) -> DataFrame:
+    """The URI of each file that Spark has listed for a scan, in `value`. The list doesn't pass through Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark)
+
+
+def try_copy(spark: SparkSession, source: str, target: str) -> bool:
+    """Copy a file to a new path, with its time stamp. Returns false, and leaves nothing there, if that fails."""
+    source_system, original = _locate(spark, source)
+    target_system, copy = _locate(spark, target)
+    _, draft = _locate(spark, _draft_beside(target))
+    try:
+        modified = source_system.getFileStatus(original).getModificationTime()
+        files = spark._jvm.org.apache.hadoop.fs.FileUtil
+        files.copy(source_system, original, target_system, draft, False, spark._jsc.hadoopConfiguration())
+    except Py4JJavaError:
+        return False
+    target_system.setTimes(draft, modified, -1)
+    return target_system.rename(draft, copy)
+
+
+def _draft_beside(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     file_system, located = _locate(spark, path)
@@ -47,7 +91,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears with its whole text or not at all."""
     file_system, located = _locate(spark, path)
-    _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
+    _, draft = _locate(spark, _draft_beside(path))
     stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -60,9 +104,17 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 class OwnFolder:
     """A folder under a new, random name. It is the only kind of path that the library ever removes."""
 
+    _made: ClassVar[dict[str, OwnFolder]] = {}
+
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self._spark = spark
         self._path = posixpath.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+        self._made[self._path] = self
+
+    @classmethod
+    def made_at(cls, path: str) -> OwnFolder | None:
+        """The folder at `path`, if this run made it."""
+        return cls._made.get(path)
 
     @property
     def path(self) -> str:
@@ -72,3 +124,4 @@ class OwnFolder:
         """Delete the folder with all that was written to it."""
         file_system, located = _locate(self._spark, self._path)
         file_system.delete(located, True)
+        self._made.pop(self._path, None)

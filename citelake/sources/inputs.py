@@ -25,6 +25,9 @@ INPUT_SCHEMAS = {
     "saved_selections": schemas.SELECTIONS,
 }
 
+# Spark's file streams ignore a file that is much older than the newest one they have seen.
+ANY_AGE = "36500d"
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from citelake.schemas import FLAT, QUARANTINE
+from citelake.schemas import FLAT, INT, QUARANTINE, combined, record
 from citelake.sources.landing import LandingZone
+from citelake.sources.ledgers import SLOT, Ledger
 from citelake.sources.scratch import scratch_folder
-from citelake.sources.tables import AppendTable, VersionedTable
+from citelake.sources.tables import AppendTable, Combine, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,15 @@ class Lake:
         """A path inside the lake."""
         return posixpath.join(self.root, *names)
 
-    def table(self, name: str, schema: T.StructType, *partition_by: str) -> VersionedTable:
-        """A table that is replaced whole."""
-        return VersionedTable(self.spark, self.path(name), schema, partition_by)
+    def table(
+        self, name: str, schema: T.StructType, *partition_by: str, combine: Combine | None = None
+    ) -> VersionedTable:
+        """A table that is replaced whole, or added to in layers."""
+        return VersionedTable(self.spark, self.path(name), schema, partition_by, combine)
+
+    def ledger(self, name: str, schema: T.StructType, *keys: str, combine: Combine | None = None) -> Ledger:
+        """A table in which loads look up their `keys`."""
+        return Ledger(self.spark, self.path(name), combined(schema, record(**{SLOT: INT})), (), combine, keys)
 
     def append_table(self, name: str, schema: T.StructType) -> AppendTable:
         """A table that grows by loads."""

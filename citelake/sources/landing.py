@@ -5,26 +5,29 @@ It holds raw data in three forms:
 * `files/`: loose files, each one JSON array of works, as fetch clients drop them.
 * `packs/`: the same kind of files packed into Parquet, one row per file. Listing stops scaling at some
   millions of files, so a long history is kept in this form.
-* `batches/`: the batches that the library lands itself. They are JSON Lines, one work to a line, so that
-  a batch of any size is written and read in parallel.
+* `batches/`: the batches that the library lands itself, each in a folder that bears its name. They are JSON
+  Lines, one work to a line, so that a batch of any size is written and read in parallel.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citelake.functions.batch_names import folder_name
 from citelake.functions.strict_json import ANY_LENGTH
-from citelake.schemas import BYTES, INT, LANDING_FILES, LONG, TEXT, TIMESTAMP, WORK, combined, record
+from citelake.schemas import INT, LANDING_FILES, LONG, TEXT, TIMESTAMP, WORK, combined, record
 from citelake.sources import folders
-from citelake.sources.inputs import no_rows, on_all_cores, parameter_table
-from citelake.sources.tables import AppendTable, CommittedFolders
+from citelake.sources.commits import CommittedFolders, Draft
+from citelake.sources.inputs import ANY_AGE, no_rows, on_all_cores
+from citelake.sources.loose_files import LooseScan, can_lie_loose, hidden_files, new_file_names, write_loose_files
+from citelake.sources.tables import AppendTable
 
 # Where a landed work came from. A harvest fills request and concept, a paged fetch fills fetch and page.
 ORIGIN = record(
@@ -38,44 +41,19 @@ ORIGIN = record(
     page_no=INT,
 )
 
-# A delivery with more batches than this puts several in each file, to spare the file system.
-MAX_BATCH_FOLDERS = 100
+# A micro-batch names at most this many loose files, packs and deliveries each. The rest wait for the next.
+ARRIVALS_AT_ONCE = 10_000
 
-# Spark's file streams ignore a file that is much older than the newest one they have seen.
-ANY_AGE = "36500d"
+_LOOSE = "files"
 
-_BINARY_FILE = record(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=BYTES)
 
+@dataclass(frozen=True)
+class Arrivals:
+    """Some or all of what has landed: array `files`, of which the `loose` ones are a part, and `deliveries`."""
 
-def _file_columns() -> list[Column]:
-    return [
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast(TIMESTAMP).alias("landed_at"),
-        F.col("content"),
-    ]
-
-
-def _scan_and_listing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE)
-    scan = reader.load(folder, pathGlobFilter="*.json", ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    names = ({"file_name": unquote(posixpath.basename(uri))} for uri in scan.inputFiles())
-    return scan.select(_file_columns()), parameter_table(spark, names, record(file_name=TEXT))
-
-
-def _empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
-    nothing = {"landed_at": F.lit(None).cast(TIMESTAMP), "content": F.lit(b"")}
-    return listed.join(files, "file_name", "anti").withColumns(nothing)
-
-
-def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per `*.json` file directly in `folder`: `file_name`, `landed_at` and `content`.
-
-    A scan passes over empty and unreadable files in silence. They are put back, with empty and null
-    content, so that they can be reported. Only names are compared for that; no content is shuffled.
-    """
-    files, listed = _scan_and_listing(spark, folder)
-    unreadable = files.drop("content").join(files.where(F.length("content") > 0), "file_name", "anti")
-    return files.unionByName(_empty_files(files, listed)).unionByName(unreadable, allowMissingColumns=True)
+    files: DataFrame
+    loose: LooseScan
+    deliveries: Sequence[Draft]
 
 
 @dataclass(frozen=True)
@@ -87,7 +65,7 @@ class LandingZone:
 
     @property
     def loose_folder(self) -> str:
-        return posixpath.join(self.path, "files")
+        return posixpath.join(self.path, _LOOSE)
 
     @property
     def packs(self) -> AppendTable:
@@ -97,45 +75,77 @@ class LandingZone:
     def deliveries(self) -> CommittedFolders:
         return CommittedFolders(self.spark, posixpath.join(self.path, "batches"))
 
-    def array_files(self) -> DataFrame:
-        """Every loose or packed file: `file_name`, `landed_at` and `content`."""
-        files = on_all_cores(self.packs.read())
-        if folders.exists(self.spark, self.loose_folder):
-            files = files.unionByName(read_loose_files(self.spark, self.loose_folder))
-        return files
-
-    def empty_files(self) -> DataFrame:
-        """The loose files without a single byte."""
-        if not folders.exists(self.spark, self.loose_folder):
-            return no_rows(self.spark, LANDING_FILES)
-        return _empty_files(*_scan_and_listing(self.spark, self.loose_folder))
-
-    def watch_files(self) -> DataFrame:
-        """The loose files as a stream, in which empty ones never show. A file is new however old its time stamp."""
-        folders.make_folder(self.spark, self.loose_folder)
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return reader.load(self.loose_folder, pathGlobFilter="*.json", maxFileAge=ANY_AGE).select(_file_columns())
-
-    def land(self, copies: DataFrame, label: str, batch_count: int) -> None:
-        """Add one delivery of about `batch_count` batches; all of them appear, or none.
-
-        `copies` has the work as JSON text in `document`, and the columns of `ORIGIN` that apply.
+    def everything(self) -> Arrivals:
+        """All that has landed so far."""
+        loose = LooseScan(self.spark, self.loose_folder)
+        hidden = hidden_files(self.spark, self.loose_folder)
+        parts = on_all_cores(self.packs.read()), loose.files(), loose.empty(), hidden
+        return Arrivals(reduce(DataFrame.unionByName, parts), loose, self.deliveries.drafts())
+
+    def watch(self) -> DataFrame:
+        """A stream with a `notice` of each new loose file, pack and delivery, and its `form`. See `announced`."""
+        streams = {_LOOSE: new_file_names(self.spark, self.loose_folder, ARRIVALS_AT_ONCE)}
+        for table in (self.packs, self.deliveries):
+            folders.make_folder(self.spark, table.notes_folder)
+            reader = self.spark.readStream.options(maxFileAge=ANY_AGE, maxFilesPerTrigger=ARRIVALS_AT_ONCE)
+            streams[table.name] = reader.text(table.notes_folder)
+        tagged = (stream.toDF("notice").withColumn("form", F.lit(form)) for form, stream in streams.items())
+        return reduce(DataFrame.union, tagged)
+
+    def announced(self, notices: DataFrame) -> Arrivals:
+        """What a micro-batch of `watch` gives notice of."""
+        # A file stream repeats its other files for each one whose name looks like a glob.
+        rows = sorted(set(notices.collect()))
+
+        def drafts(table: CommittedFolders) -> list[Draft]:
+            return [draft for row in rows if row.form == table.name for draft in table.parse(row.notice).drafts]
+
+        loose = LooseScan(self.spark, self.loose_folder, [row.notice for row in rows if row.form == _LOOSE])
+        files = on_all_cores(self.packs.scan(drafts(self.packs))).unionByName(loose.files())
+        return Arrivals(files, loose, drafts(self.deliveries))
+
+    def unannounced(self) -> DataFrame | None:
+        """The loose files that `watch` never shows, because they are empty or have a hidden name; None if none."""
+        empty = LooseScan(self.spark, self.loose_folder).empty()
+        files = empty.unionByName(hidden_files(self.spark, self.loose_folder))
+        return None if files.isEmpty() else files
+
+    def unpack(self, files: DataFrame, label: str) -> None:
+        """Land a table of files as loose files. Those that no folder could hold, as without content, become a pack."""
+        write_loose_files(files.where(can_lie_loose()), self.loose_folder)
+        self.packs.append(files.where(~can_lie_loose()), label)
+
+    def land(self, copies: DataFrame, label: str) -> None:
+        """Add one delivery of batches; all of them appear, or none.
+
+        `copies` has the work as JSON text in `document`, and the columns of `ORIGIN` that apply. A row
+        without `work_pos` stands for a batch without works.
         """
         origin = F.to_json(F.struct(*(name for name in ORIGIN.names if name in copies.columns)))
         work = F.coalesce("document", F.lit("null"))
         line = F.concat(F.lit('{"origin":'), origin, F.lit(',"work":'), work, F.lit("}")).alias("line")
         folder = self.deliveries.new_folder()
-        if batch_count <= MAX_BATCH_FOLDERS:
-            lines = copies.select(line, folder_name(F.col("batch_name")).alias("batch"))
-            lines.hint("rebalance", "batch").write.partitionBy("batch").text(folder)
-        else:
-            copies.select(line).write.text(folder)
-        self.deliveries.commit(folder, label)
+        lines = copies.select(line, folder_name(F.col("batch_name")).alias("batch"))
+        lines.hint("rebalance", "batch").write.partitionBy("batch").text(folder)
+        self.deliveries.commit([Draft(folder)], label)
 
-    def batches(self, *labels: str, work: T.StructType = WORK) -> DataFrame:
-        """One row per work in the landed batches, or in those with these labels: its origin and its fields."""
-        locations = self.deliveries.folders(*labels)
-        if not locations:
+    def lines(self, deliveries: Sequence[Draft], work: T.StructType = WORK) -> DataFrame:
+        """The origin and the fields of each work in some deliveries, and a row for each batch that has none."""
+        if not deliveries:
             return no_rows(self.spark, combined(ORIGIN, work))
         reader = self.spark.read.schema(record(origin=ORIGIN, work=work)).options(**ANY_LENGTH)
-        return reader.json(locations, recursiveFileLookup=True, lineSep="\n").select("origin.*", "work.*")
+        paths = [delivery.folder for delivery in deliveries]
+        return reader.json(paths, recursiveFileLookup=True, lineSep="\n").select("origin.*", "work.*")
+
+    def batches(self, *labels: str, work: T.StructType = WORK) -> DataFrame:
+        """One row per work in the landed batches, or in those with these labels: its origin and its fields."""
+        return self.lines(self.deliveries.drafts(*labels), work).where(F.col("work_pos").isNotNull())
+
+    def batch(self, name: str, *labels: str) -> DataFrame:
+        """The works of one batch, from its own folder alone. Raises `FileNotFoundError` if it never landed."""
+        (safe_name,) = self.spark.range(1).select(folder_name(F.lit(name))).first()
+        places = (posixpath.join(delivery.folder, f"batch={safe_name}") for delivery in self.deliveries.drafts(*labels))
+        found = [Draft(place) for place in places if folders.exists(self.spark, place)]
+        if not found:
+            raise FileNotFoundError(f"no batch is named {name}")
+        return self.lines(found).where((F.col("batch_name") == name) & F.col("work_pos").isNotNull())

@@ -1,79 +1,30 @@
 """Parquet tables that a reader never sees half written.
 
 Spark's overwrite mode deletes the old table before it writes the new one, so a failed job leaves
-nothing, and a job cannot replace the table it reads. Here every write goes to a new folder, and a small
-note in `_commits` makes it visible afterwards. A commit has a label, such as a run or a load, by which
-a retried job sees what is already done. One job at a time may write to a table.
+nothing, and a job cannot replace the table it reads. Here every write goes to a new folder, which a commit
+makes visible afterwards; see `commits`.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citelake.schemas import conform
 from citelake.sources import folders
+from citelake.sources.commits import CommittedFolders, Draft
 from citelake.sources.inputs import no_rows
 
+Combine = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet visible."""
-
-    folder: str
-    rows: int
-
-
-@dataclass(frozen=True)
-class CommittedFolders:
-    """The finished writes under `path`, oldest first."""
-
-    spark: SparkSession
-    path: str
-
-    @property
-    def name(self) -> str:
-        return posixpath.basename(self.path)
-
-    def _notes(self) -> list[tuple[str, str]]:
-        commits = posixpath.join(self.path, "_commits")
-        names = [name for name in folders.names_in(self.spark, commits) if name[0].isdigit()]
-        return [(unquote(name.partition("-")[2]), posixpath.join(commits, name)) for name in names]
-
-    def _folder_in(self, note: str) -> str:
-        folder = folders.read_note(self.spark, note)
-        return posixpath.join(posixpath.dirname(self.path), folder[2:]) if folder.startswith("~/") else folder
-
-    def labels(self) -> list[str]:
-        """The label of each commit."""
-        return [label for label, _ in self._notes()]
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return label in self.labels()
-
-    def folders(self, *labels: str) -> list[str]:
-        """The folder of each commit, or of each one with one of these labels."""
-        return [self._folder_in(note) for label, note in self._notes() if not labels or label in labels]
-
-    def new_folder(self) -> str:
-        """A place to write to that no reader looks at yet."""
-        return posixpath.join(self.path, uuid.uuid4().hex)
-
-    def commit(self, folder: str, label: str = "") -> None:
-        """Make a finished folder visible. It may lie elsewhere, which adopts existing data without a copy."""
-        notes = self._notes()
-        number = int(posixpath.basename(notes[-1][1]).partition("-")[0]) + 1 if notes else 1
-        note = posixpath.join(self.path, "_commits", f"{number:010d}-{quote(label, safe='')}")
-        # Folders inside the lake are noted relative to it, so that the lake can be moved.
-        lake = posixpath.dirname(self.path) + "/"
-        folders.write_note(self.spark, note, "~/" + folder.removeprefix(lake) if folder.startswith(lake) else folder)
+# A layer is merged with the newer ones once they hold this many times its rows.
+_MERGE_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -81,65 +32,101 @@ class _ParquetTable(CommittedFolders):
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are stored. A partition's rows are brought together, or every task would add a file."""
+        stored = conform(rows, self.schema)
+        return stored.hint("rebalance", *self.partition_by) if self.partition_by else stored
+
     def draft(self, rows: DataFrame) -> Draft:
         """Write `rows`, which must have the table's columns, without making them visible."""
         folder, written = self.new_folder(), Observation()
-        counted = conform(rows, self.schema).observe(written, F.count("*").alias("rows"))
+        counted = self._arranged(rows).observe(written, F.count("*").alias("rows"))
         counted.write.parquet(folder, partitionBy=list(self.partition_by) or None)
         return Draft(folder, written.get["rows"])
 
-    def _write(self, rows: DataFrame, label: str) -> int:
-        draft = self.draft(rows)
-        self.commit(draft.folder, label)
-        return draft.rows
-
-    def _scan(self, locations: list[str]) -> DataFrame:
-        if not locations:
+    def scan(self, drafts: Sequence[Draft]) -> DataFrame:
+        """The rows of some written folders, as they lie there."""
+        paths = [draft.folder for draft in drafts]
+        if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*locations).select(*self.schema.names)
+        # Spark finds partitions under one root only.
+        groups = [[path] for path in paths] if self.partition_by else [paths]
+        scans = (self.spark.read.schema(self.schema).parquet(*group).select(*self.schema.names) for group in groups)
+        return reduce(DataFrame.union, scans)
 
 
+@dataclass(frozen=True)
 class VersionedTable(_ParquetTable):
-    """A table that is replaced whole. A DataFrame keeps reading the version it was opened on."""
+    """A table that is replaced whole, or added to in layers. A DataFrame keeps reading the version it was opened on.
 
-    def replace(self, rows: DataFrame, label: str = "") -> int:
-        """Publish `rows` as the new version, and return their number."""
-        return self._write(rows, label)
+    `combine` says how rows of different layers that share a key become one. Without it, all rows are kept.
+    """
 
-    def location(self) -> str | None:
-        """The plain Parquet folder of the current version; None if there is none."""
-        notes = self._notes()
-        return self._folder_in(notes[-1][1]) if notes else None
+    combine: Combine | None = None
 
-    def superseded(self) -> list[str]:
-        """The table's own folders that hold older versions. The library never removes them."""
-        return [folder for folder in self.folders()[:-1] if folder.startswith(self.path + "/")]
+    def layers(self) -> tuple[Draft, ...]:
+        """The folders of the current version, oldest first; none if there is no version."""
+        newest = self.newest()
+        return newest.drafts if newest else ()
 
-    def read_version(self, location: str) -> DataFrame:
-        """The version that lies at `location`."""
-        return self._scan([location])
+    def locations(self) -> list[str]:
+        """The plain Parquet folders of the current version. A table that was replaced whole has one."""
+        return [layer.folder for layer in self.layers()]
+
+    def publish(self, layers: Sequence[Draft], label: str = "") -> None:
+        """Make written folders the new version."""
+        self.commit(layers, label, replaces=True)
+
+    def replace(self, rows: DataFrame, label: str = "") -> int:
+        """Publish `rows` as the new version, and return their number."""
+        draft = self.draft(rows)
+        self.publish([draft], label)
+        return draft.rows
+
+    def add(self, rows: DataFrame | Draft, label: str) -> None:
+        """Put rows on top of the current version, unless the label is known.
+
+        Small layers are merged as they pile up, and large ones are left alone. So the number of folders, and the
+        times that a row is written, both grow only with the logarithm of the number of loads.
+        """
+        if self.has(label):
+            return
+        layers = [*self.layers(), rows if isinstance(rows, Draft) else self.draft(rows)]
+        layers = [layer for layer in layers if layer.rows != 0] or layers[:1]
+        for depth, layer in enumerate(layers[:-1]):
+            if layer.rows is not None and _MERGE_RATIO * layer.rows <= sum(newer.rows for newer in layers[depth + 1 :]):
+                layers[depth:] = [self.draft(self.read_version(layers[depth:]))]
+                break
+        self.publish(layers, label)
+
+    def read_version(self, layers: Sequence[Draft]) -> DataFrame:
+        """The version that consists of `layers`."""
+        return self.combine(self.scan(layers)) if self.combine and len(layers) > 1 else self.scan(layers)
 
     def read_if_published(self) -> DataFrame | None:
         """The current version; None if there is none."""
-        location = self.location()
-        return self.read_version(location) if location else None
+        layers = self.layers()
+        return self.read_version(layers) if layers else None
 
     def read(self) -> DataFrame:
         """The current version; no rows if there is none."""
-        current = self.read_if_published()
-        return self._scan([]) if current is None else current
+        return self.read_version(self.layers())
 
 
 class AppendTable(_ParquetTable):
-    """A table that grows by labelled loads, each of which is added at most once."""
+    """A table that grows by labelled loads, each of which is added at most once and can be read by its label."""
 
     def append(self, rows: DataFrame, label: str) -> int:
         """Add `rows` unless the label is known, and return the number added."""
-        return 0 if self.has(label) else self._write(rows, label)
+        if self.has(label):
+            return 0
+        draft = self.draft(rows)
+        self.commit([draft], label)
+        return draft.rows
 
     def read(self, *labels: str) -> DataFrame:
         """All loads, or those with these labels."""
-        return self._scan(self.folders(*labels))
+        return self.scan(self.drafts(*labels))
 
 
 def draft_by_kind(rows: DataFrame, folder: str, *kinds: str) -> list[Draft]:

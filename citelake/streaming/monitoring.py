@@ -57,14 +57,14 @@ def _maintain(
     every: str | None,
 ) -> StreamingQuery:
     """Keep `table` equal to `derive` of the ledger, by deriving it anew for the `keys` in each delivery."""
-    ledger = lake.append_table(f"{table.name}_ledger", _LEDGER)
+    ledger = lake.ledger(f"{table.name}_ledger", _LEDGER, *keys)
 
     def update(entries: Staged, number: int) -> None:
         label = str(number)
-        ledger.append(entries.rows, label)
+        ledger.add(entries.rows, label)
         if not table.has(label):
             touched = entries.reduced_to(entries.rows.select(keys).distinct())
-            renewed = derive(join_lookup(ledger.read(), touched, keys, "semi"))
+            renewed = derive(ledger.rows_of(entries.rows))
             table.replace(join_lookup(table.read(), touched, keys, "anti").unionByName(renewed), label)
 
     return start(lake, table.name, on_each_delivery(_new_copies(copies), update, _ledger_entries), every)

@@ -16,9 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from citelake.session import fixed_partitions
 from citelake.sources import folders
-from citelake.sources.inputs import cut_by_arrival
+from citelake.sources.inputs import ANY_AGE, cut_by_arrival
 from citelake.sources.lake import Lake
-from citelake.sources.landing import ANY_AGE
 from citelake.sources.scratch import Staged, stage_table
 from citelake.sources.tables import AppendTable
 
@@ -84,7 +83,7 @@ def appended_to(
         # A replayed micro-batch is written again, because only that makes Spark save its state.
         draft = table.draft(prepare(batch, number))
         if draft.rows and not table.has(str(number)):
-            table.commit(draft.folder, str(number))
+            table.commit([draft], str(number))
 
     return changes.writeStream.outputMode("update").foreachBatch(handle)
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from citelake.functions.documents import byline_length, gives_flat_rows, work_values
 from citelake.functions.numbers import whole_number
 from citelake.operators.marts import YEARLY_TRENDS
-from citelake.plans.folding import fold_into
 from citelake.scaling.grouping import without_nulls
 from citelake.schemas import HIERARCHY
 from citelake.sources.lake import Lake
@@ -23,7 +22,7 @@ LIVE_TRENDS = "live_yearly_trends"
 
 def live_trends(lake: Lake) -> VersionedTable:
     """The yearly trends over everything the stream has delivered."""
-    return lake.table(LIVE_TRENDS, YEARLY_TRENDS.schema)
+    return lake.table(LIVE_TRENDS, YEARLY_TRENDS.schema, combine=YEARLY_TRENDS.add_up)
 
 
 def maintain_trends(lake: Lake, copies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -41,7 +40,7 @@ def maintain_trends(lake: Lake, copies: DataFrame, every: str | None = None) ->
     added_works = new_works.select(*keys, F.lit(1).alias("total_works"), F.lit(0).alias("total_citations"))
 
     def add(increments: Staged, number: int) -> None:
-        fold_into(live_trends(lake), increments, keys, YEARLY_TRENDS.add_up, str(number))
+        live_trends(lake).add(increments.rows, str(number))
 
     sink = on_each_delivery(added_citations.unionByName(added_works), add, YEARLY_TRENDS.add_up)
     return start(lake, LIVE_TRENDS, sink, every)

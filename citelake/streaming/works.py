@@ -14,6 +14,7 @@ from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import top_per_key
 from citelake.schemas import COPY_ORDER, INT, LONG, TEXT, TIMESTAMP, combined, record
 from citelake.sources.lake import Lake
+from citelake.sources.ledgers import Ledger
 from citelake.sources.scratch import Staged, stage
 from citelake.sources.tables import AppendTable, VersionedTable
 from citelake.streaming.runner import appended_to, on_each_delivery, start
@@ -29,15 +30,16 @@ CITATION_TRACK = record(
 )
 _RANKED_WORK = record(work_id=TEXT, title=TEXT, cited_by_count=LONG)
 _DELIVERY = record(delivery=LONG)
+_PLACEMENT = ["topic", "work_id"]
+_SHOWN = ("title", "cited_by_count")
 
 
 def _numbered(changed: DataFrame, number: int) -> DataFrame:
     return changed.withColumn("delivery", F.lit(number).cast("long"))
 
 
-def _latest(log: AppendTable) -> DataFrame:
-    values = [name for name in log.schema.names if name not in ("work_id", "delivery")]
-    return last_per_key(log.read(), ["work_id"], ["delivery"], values)
+def _latest(changes: DataFrame, *keys: str) -> DataFrame:
+    return last_per_key(changes, keys, ["delivery"], [name for name in changes.columns if name not in keys])
 
 
 def citation_changes(lake: Lake) -> AppendTable:
@@ -47,7 +49,7 @@ def citation_changes(lake: Lake) -> AppendTable:
 
 def citation_tracks(lake: Lake) -> DataFrame:
     """The current track of every work."""
-    return _latest(citation_changes(lake))
+    return _latest(citation_changes(lake).read(), "work_id").drop("delivery")
 
 
 def track_citations(lake: Lake, copies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -71,34 +73,39 @@ def live_top_works(lake: Lake) -> VersionedTable:
     return lake.table("live_top_works", combined(record(topic=TEXT, place=INT), _RANKED_WORK))
 
 
-def _newest_copies(lake: Lake) -> AppendTable:
-    return lake.append_table("newest_copies", combined(record(topic=TEXT), _RANKED_WORK, _DELIVERY))
+def _works_by_topic(lake: Lake) -> Ledger:
+    """Each work under every topic that it has had. Its count is null under those that it has left."""
+    schema = combined(record(topic=TEXT), _RANKED_WORK, _DELIVERY)
+    return lake.ledger("works_by_topic", schema, "topic", combine=lambda rows: _latest(rows, *_PLACEMENT))
 
 
 def _rerank(lake: Lake, changed: Staged, number: int, limit: int) -> None:
-    """The old list and the changed works decide a topic, unless a listed work fell or left and made room."""
-    log, ranking = _newest_copies(lake), live_top_works(lake)
-    log.append(_numbered(changed.rows, number), str(number))
+    """The old list and the changed works decide a topic. Only if a listed work fell or left is the topic reread."""
+    ledger, ranking = _works_by_topic(lake), live_top_works(lake)
+    ledger.add(_numbered(changed.rows, number), str(number))
     if ranking.has(str(number)):
         return
     listed = ranking.read().drop("place")
-    compared = listed.alias("old").join(changed.join_side.alias("new"), "work_id")
-    held_its_ground = "new.topic <=> old.topic AND new.cited_by_count >= old.cited_by_count"
-    with_room = stage(compared.where(f"NOT ({held_its_ground})").select("old.topic"))
+    compared = listed.alias("old").join(changed.join_side.alias("new"), _PLACEMENT)
+    lost_ground = "new.cited_by_count IS NULL OR new.cited_by_count < old.cited_by_count"
+    with_room = stage(compared.where(lost_ground).select("topic"))
 
-    candidates = listed.join(changed.join_side, "work_id", "anti").unionByName(without_nulls(changed.rows, "topic"))
+    candidates = listed.join(changed.join_side, _PLACEMENT, "anti").unionByName(changed.rows)
     if with_room.count:
-        every_work = join_lookup(_latest(log), with_room, ["topic"], "semi")
-        candidates = join_lookup(candidates, with_room, ["topic"], "anti").unionByName(every_work)
-    ranking.replace(top_per_key(candidates, ["topic"], [F.desc("cited_by_count"), "work_id"], limit), str(number))
+        reread = ledger.rows_of(with_room.rows).drop("delivery")
+        candidates = join_lookup(candidates, with_room, ["topic"], "anti").unionByName(reread)
+    present = without_nulls(candidates, "cited_by_count")
+    ranking.replace(top_per_key(present, ["topic"], [F.desc("cited_by_count"), "work_id"], limit), str(number))
 
 
 def maintain_top_works(
     lake: Lake, copies: DataFrame, every: str | None = None, limit: int = WORKS_PER_TOPIC
 ) -> StreamingQuery:
     """Keep `live_top_works` current. A work can fall when its count drops, and moves when it is reclassified."""
-    state = F.max_by(F.struct(*work_values("topic", "title", "cited_by_count")), F.struct(*COPY_ORDER))
-    states = aggregate_by(without_nulls(copies, "id", "title"), ["id"], state.alias("state"))
-    newest = states.select(*work_values("work_id"), "state.*")
-    sink = on_each_delivery(newest, lambda changed, number: _rerank(lake, changed, number, limit))
+    usable = without_nulls(copies, "id", "title").select(*work_values(*_PLACEMENT, *_SHOWN), *COPY_ORDER)
+    newest = F.max_by(F.struct("topic", *_SHOWN), F.struct(*COPY_ORDER)).alias("newest")
+    states = aggregate_by(usable, ["work_id"], newest, F.collect_set("topic").alias("topics"))
+    shown = (F.when(F.col("topic") == F.col("newest.topic"), F.col(f"newest.{name}")).alias(name) for name in _SHOWN)
+    placements = states.withColumn("topic", F.explode("topics")).select(*_PLACEMENT, *shown)
+    sink = on_each_delivery(placements, lambda changed, number: _rerank(lake, changed, number, limit))
     return start(lake, "live_top_works", sink, every)

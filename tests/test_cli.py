@@ -12,9 +12,9 @@ from citelake.cli import NO_DATA, main
 from citelake.plans import dashboard, merge
 from citelake.plans.publish import published_table
 from citelake.schemas import FLAT, ROW_ORDER, TEXT, record
+from citelake.sources.commits import Draft
 from citelake.sources.inputs import input_path
 from citelake.streaming import alerts, trends
-from citelake.streaming.ingest import rows_from_files
 from tests.building import as_json, drop_files, flat_table, landed, landed_works, work
 from tests.comparing import rows_of
 
@@ -47,8 +47,28 @@ def test_stages_run_one_by_one(run, lake, awkward_dir):
     assert dashboard.panels_table(lake).read().select("selection_id").distinct().count() > 1
     assert "rows_deleted" in run("sync", *data)
     assert "copies_added" in run("compact", *data)
+    assert run("locate", "dashboard_panels").split() == dashboard.panels_table(lake).locations()
+    assert "dashboard_panels" in run("unused") and NO_DATA in run("locate", "unknown")
+
+
+def test_harvest_watch_publish_and_dashboard_equal_a_full_rebuild(run, lake, awkward_dir, tmp_path):
+    def outputs():
+        run("dashboard")
+        tables = [lake.flat, lake.quarantine, lake.master, published_table(lake, "top_authors")]
+        return [sorted(rows_of(table.read()), key=repr) for table in (*tables, dashboard.panels_table(lake))]
+
+    run("harvest", "--data", awkward_dir)
+    drop_files(lake, {"a.json": as_json([work("dropped", 4321)])})
     run("watch")
-    assert rows_of(rows_from_files(lake), "work_id") == [("dropped",)]
+    run("land-pages", "--data", awkward_dir)
+    lake.landing.packs.commit([Draft(input_path(awkward_dir, "landing_files"))])
+    run("flatten")
+    run("watch", "--publish", "--free-replaced")
+    watched = outputs()
+    run("flatten")
+    run("publish")
+    assert outputs() == watched and all(watched)
+    assert "all_works" in run("export", "--target", str(tmp_path / "export"))
 
 
 def test_a_refresh_is_resumed_by_its_id(run, lake, awkward_dir):

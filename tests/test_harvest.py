@@ -10,8 +10,9 @@ from pathlib import Path
 import pytest
 
 from citelake.plans import extract
+from citelake.plans.ingest import IngestReport, rebuild_from_landing
 from citelake.plans.runs import Run
-from citelake.queries.harvest import harvest_scheduled_concepts
+from citelake.queries.harvest import harvest_run_log, harvest_scheduled_concepts
 from citelake.queries.statements import shared_view
 from citelake.schemas import API_PAGES, CONCEPT_CATALOG, HARVEST_REQUESTS, WORK
 from citelake.sources.inputs import parameter_table
@@ -64,7 +65,7 @@ def test_no_request_text_leads_out_of_the_landing_folder(spark, lake, inputs, tm
     rows = ({"request_id": key, "concept_name": text} for key, text in asked)
     requests, run = parameter_table(spark, rows, HARVEST_REQUESTS), Run()
     assert extract.harvest_requests(lake, requests, *inputs, run) == 2
-    assert_same_rows(extract.unmatched_requests(lake).read().select("request_id"), [(4,), (5,)])
+    assert_same_rows(extract.harvest_log(lake).read().where("outcome = 'unmatched'").select("request_id"), [(4,), (5,)])
     assert all(path.is_relative_to(lake.root) for path in files_under(str(tmp_path)))
     assert len(landed_documents(lake)) == 3
 
@@ -86,3 +87,35 @@ def test_pages_land_up_to_the_first_failure_with_all_their_keys(spark, lake):
     extract.land_pages(lake, pages, run)
     assert landed_documents(lake) == [first, None, second]
     assert rows_of(extract.stopped_fetches(lake).read()) == [(1, 6, "Physics", 503, "bad_status", 3)]
+
+
+@pytest.mark.parametrize("fetches", [3, 300])
+def test_every_fetch_is_a_batch_that_can_be_read_by_its_name(spark, lake, fetches):
+    page = {"page_no": 1, "concept_name": "Physics", "fetched_at": NOON, "status": 200}
+    body = '{"results": [{"id": "w%d", "score": 0.12345678901234567890123}]}'
+    pages = parameter_table(spark, (page | {"fetch_id": n, "body": body % n} for n in range(fetches)), API_PAGES)
+    extract.land_pages(lake, pages, Run())
+    names = dict(rows_of(lake.landing.batches(), "id", "batch_name"))
+    files = list(Path(lake.landing.path).rglob("part-*"))
+    assert sorted(path.parent.name for path in files) == sorted(f"batch={name}" for name in names.values())
+    assert len(files) == fetches and rows_of(lake.landing.batch(names["w2"]), "id") == [("w2",)]
+    assert '"score":0.12345678901234567890123}' in files[0].read_text()
+
+
+def test_a_search_that_finds_no_work_lands_an_empty_batch(lake, inputs):
+    report = extract.harvest_searches(lake, *inputs, Run(), ["Old deep sea", "Moon farming"])
+    ((name, works),) = report.works_per_batch.items()
+    assert (works, report.unmatched) == (0, ["Moon farming"])
+    assert lake.landing.batch(name).isEmpty()
+    assert rebuild_from_landing(lake) == IngestReport(files_found=1, files_skipped=0, rows_saved=0, replaced=False)
+    with pytest.raises(FileNotFoundError):
+        lake.landing.batch("never landed")
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_the_log_of_requests_agrees_with_sql(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    log = harvest_run_log(spark, data_dir)
+    assert assert_matches_sql(log.drop("batch_name"), data_dir, shared_view("request_outcomes")) > 0
+    names = [name for (name,) in rows_of(log.where("outcome != 'unmatched'"), "batch_name")]
+    assert len(set(names) - {None}) == len(names) == log.where("batch_name IS NOT NULL").count()

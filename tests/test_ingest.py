@@ -30,7 +30,7 @@ from tests.building import (
     landed_works,
     work,
 )
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
 
 REASONS = {
     b"": "not_json",
@@ -165,3 +165,34 @@ def test_archive_keeps_whole_documents_and_adds_only_what_is_new(spark, lake):
     drop_files(lake, {"b.json": as_json([document])})
     assert archive.compact(lake, parsed).copies_added == 1
     assert archive.contents(lake).count() == 3
+
+
+def test_json_numbers_keep_all_their_digits(spark, lake):
+    numbers = ["12.99999999999999999", "9007199254740993.0", "1e400", "0.12345678901234567890123", "-0.0", "1.50E+1"]
+    template = '{"title":%s,"note":"\\" 1.5 \\\\","cited_by_count":%s,"authorships":[null],"more":[true,%s]}'
+    documents = [template % ((number,) * 3) for number in numbers]
+    drop_files(lake, {f"{place}.json": f"[{document}]".encode() for place, document in enumerate(documents)})
+    rebuild_from_landing(lake)
+    expected = list(zip(numbers, [12, 9007199254740993, 0, 0, 0, 15]))
+    assert rows_of(lake.flat.read().orderBy("batch_name"), "title", "cited_by_count") == expected
+    archive.compact(lake, landed_works(spark))
+    assert rows_of(archive.archive_table(lake).read().orderBy("batch_name"), "document") == list(zip(documents))
+
+
+def test_deep_nesting_is_flattened_and_the_archive_reports_what_it_cannot_copy(spark, lake):
+    drop_files(lake, {"deep.json": b'[{"title": "T", "authorships": [null], "x": %b}]' % (b"[" * 1500 + b"]" * 1500)})
+    assert rebuild_from_landing(lake) == IngestReport(1, 0, 1, True)
+    assert archive.compact(lake, landed_works(spark)) == archive.CompactionReport(0, 1)
+    assert rows_of(lake.quarantine.read(), "reason") == [("too_deep",)]
+
+
+def test_files_with_hidden_names_count_like_any_other(lake):
+    drop_files(lake, {"_b.json": as_json([work("w1")]), ".c.json": b"[", "_.json": b"", "_d.tmp": b"[]"})
+    assert rebuild_from_landing(lake) == IngestReport(3, 2, 1, True)
+    assert rows_of(lake.flat.read(), "work_id", "batch_name") == [("w1", "_b.json")]
+    assert_same_rows(lake.quarantine.read().select("file_name"), [(".c.json",), ("_.json",)])
+
+
+def test_the_contents_of_a_folder_are_scanned_once(lake):
+    drop_files(lake, {"a.json": as_json([work("w1")])})
+    assert plan_of(flatten_files(lake.landing.everything().files)).count("content:binary") == 1

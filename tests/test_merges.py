@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from citelake.operators.flatten import flatten_copies
 from citelake.operators.marts import TOTALS_MARTS
-from citelake.plans import incremental_marts, merge
-from citelake.plans.publish import mart_table
+from citelake.plans import incremental_marts, merge, repair
+from citelake.plans.publish import mart_table, publish
+from citelake.plans.runs import Run
 from citelake.sources.inputs import cut_by_arrival, read_inputs
 from citelake.sources.tables import VersionedTable
-from tests.building import NOON, authorship, flat_table, landed, landed_works, work
+from tests.building import NOON, authorship, files_under, flat_table, landed, landed_works, topic, work
 from tests.comparing import assert_same_rows, rows_of
 
 EARLIER = NOON - timedelta(days=3)
@@ -46,9 +47,9 @@ def test_sync_reports_its_changes_and_then_finds_none(spark, lake):
     lake.master.replace(flat_table(spark, [{"work_id": key} for key in ("up", "up", "unreadable", "gone", None)]))
     corpus = landed_works(spark, *map(landed, [work("up", "7.5"), work("up", "7.5"), work("unreadable", "n/a")]))
     assert merge.sync_master(lake, corpus) == merge.SyncReport(rows_updated=2, rows_deleted=1)
-    version = lake.master.location()
+    stored = files_under(lake.root)
     assert merge.sync_master(lake, corpus) == merge.SyncReport(0, 0)
-    assert lake.master.location() == version
+    assert files_under(lake.root) == stored
 
 
 def test_all_incremental_marts_equal_a_rebuild_despite_stops_and_repeats(monkeypatch, spark, lake, awkward_dir):
@@ -56,8 +57,10 @@ def test_all_incremental_marts_equal_a_rebuild_despite_stops_and_repeats(monkeyp
     first, second = cut_by_arrival(copies, 2)
     incremental_marts.add_flat_rows(lake, flat, "start")
 
-    def die(*_):
-        raise ConnectionError
+    def die(table, *details, commit=VersionedTable.commit, **options):
+        if table.name in ("top_authors", "mart_ledger"):
+            raise ConnectionError
+        commit(table, *details, **options)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(VersionedTable, "commit", die)
@@ -67,3 +70,49 @@ def test_all_incremental_marts_equal_a_rebuild_despite_stops_and_repeats(monkeyp
 
     for mart in TOTALS_MARTS:
         assert_same_rows(mart_table(lake, mart).read(), mart.build(flat.unionByName(flatten_copies(copies))))
+
+
+def test_loads_and_publishes_in_any_order_equal_a_rebuild(spark, lake):
+    def add(work_id):
+        incremental_marts.add_copies(lake, landed_works(spark, landed(work(work_id), work_id)), work_id)
+        return rows_of(mart_table(lake, TOTALS_MARTS[0]).read(), "total_works", "total_citations")
+
+    assert add("w1") == [(1, 1)]
+    publish(lake)
+    assert add("w2") == [(2, 2)]
+    lake.flat.replace(flat_table(spark, [{"work_id": f"w{number}"} for number in range(5)]))
+    publish(lake)
+    assert add("w4") == [(5, 6)]
+    assert add("w9") == [(6, 7)]
+
+
+def test_a_load_of_one_work_writes_one_row_to_each_table_and_rewrites_nothing(spark, lake):
+    history = landed_works(spark, *(landed(work(f"w{n}", primary_topic=topic(f"t{n}")), position=n) for n in range(50)))
+    marts = [mart_table(lake, mart) for mart in TOTALS_MARTS]
+    tables, versions = [lake.flat, merge.current_works(lake), incremental_marts.ledger_table(lake), *marts], []
+    for load_id, load in (("history", history), ("one", landed_works(spark, landed(work("w7", 9), "b2")))):
+        merge.upsert_works(lake, load, load_id)
+        incremental_marts.add_copies(lake, load, load_id)
+        versions.append([table.layers() for table in tables])
+    for (old,), (kept, added) in zip(*versions):
+        assert (kept, old.rows, added.rows) == (old, 50, 1)
+
+
+def test_a_backfill_adds_each_missing_work_once(spark, lake):
+    lake.flat.replace(flat_table(spark, [{"work_id": "held"}, {"work_id": None}]))
+    works = [work("held"), work("new"), work("new"), work("untitled", title=None), work("unsigned", authorships=[])]
+    corpus = landed_works(spark, *map(landed, works))
+    assert repair.backfill(lake, corpus, Run()) == repair.BackfillReport(added=1, present=1, unusable=2)
+    added = F.col("batch_name").startswith(repair.BACKFILL_PREFIX)
+    assert_same_rows(lake.master.read().select("work_id", added), [("held", False), (None, False), ("new", True)])
+    assert repair.backfill(lake, corpus, Run()) == repair.BackfillReport(added=0, present=2, unusable=2)
+    assert (lake.flat.read().count(), lake.master.count()) == (3, 1)
+
+
+def test_recovered_ids_are_filled_in_and_nothing_else_changes(spark, lake):
+    clue = {"title": "Title of w1", "author_id": "a1"}
+    rows = [clue, {"work_pos": 0, "auth_pos": 1}, clue | {"work_id": "known"}, {"title": "Other"}]
+    lake.flat.replace(flat_table(spark, rows))
+    found = repair.recover_ids(lake, landed_works(spark, landed(work("w1"))))
+    assert found == {"recovered": 1, "ambiguous": 0, "unmatched": 1}
+    assert_same_rows(lake.flat.read(), flat_table(spark, [row | {"work_id": "w1"} for row in rows[:2]] + rows[2:]))

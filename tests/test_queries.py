@@ -56,5 +56,8 @@ def test_query_returns_what_its_statement_says(checks, name, tables):
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(statement_names())))
 def test_query_without_a_statement_finds_nothing_in_empty_tables(checks, name, tables):
-    total_row = [(None, 0, 0, 0, 0)] if name == "approx_topic_reach" else []
-    assert checks[name, tables].result() == total_row
+    found = checks[name, tables].result()
+    if name == "export_published_tables":
+        assert [row[-2:] for row in found] == [(0, 0)] * 5
+    else:
+        assert found == ([(None, 0, 0, 0, 0)] if name == "approx_topic_reach" else [])

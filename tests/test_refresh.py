@@ -14,9 +14,9 @@ from citelake.plans.publish import MASTER, PUBLISHED_TABLES, publish, published_
 from citelake.plans.refresh import reconcile, refresh
 from citelake.plans.runs import Run
 from citelake.schemas import CONCEPT_CATALOG, WORK
-from citelake.sources.inputs import input_path, parameter_table
+from citelake.sources.commits import CommittedFolders
+from citelake.sources.inputs import parameter_table
 from citelake.sources.lake import Lake
-from citelake.sources.tables import CommittedFolders
 from tests.building import files_under, flat_table, work
 from tests.comparing import assert_same_rows, rows_of
 
@@ -32,10 +32,10 @@ def refresh_until_commit(monkeypatch, table_name, *arguments):
     """Run a refresh that dies after writing the data of a table, and before making it visible."""
     commit = CommittedFolders.commit
 
-    def commit_or_die(table, *details):
+    def commit_or_die(table, *details, **options):
         if table.name == table_name:
             raise ConnectionError
-        commit(table, *details)
+        commit(table, *details, **options)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(CommittedFolders, "commit", commit_or_die)
@@ -102,16 +102,13 @@ def test_a_page_keeps_its_version_while_the_view_moves_on(spark, lake):
     assert rows_of(detail_table(lake).read(), "title") == [("new",)]
 
 
-def test_an_adopted_table_is_never_listed_as_superseded(lake, awkward_dir):
-    lake.flat.commit(input_path(awkward_dir, "works_flat"))
-    lake.flat.replace(lake.flat.read())
-    second = lake.flat.location()
-    lake.flat.replace(lake.flat.read())
-    assert lake.flat.superseded() == [second]
-
-
 def test_a_lake_can_be_moved(spark, lake, tmp_path):
     lake.flat.replace(flat_table(spark, [{"work_id": "w1"}]))
     moved = Lake(spark, str(shutil.copytree(lake.root, tmp_path / "else where")))
-    assert moved.flat.location().startswith(moved.root)
+    assert moved.flat.locations()[0].startswith(moved.root)
     assert rows_of(moved.flat.read(), "work_id") == [("w1",)]
+
+
+def test_the_master_table_has_one_file_a_year_however_many_tasks_feed_it(spark, lake):
+    lake.master.replace(flat_table(spark, [{"publication_year": 2020 + number % 3} for number in range(60)]))
+    assert sum(path.suffix == ".parquet" for path in files_under(lake.master.path)) == 3

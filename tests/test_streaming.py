@@ -10,11 +10,13 @@ from pathlib import Path
 
 import pytest
 
-from citelake.operators.selections import Selection, selection_table
+from citelake.operators.selections import MAX_INLINED_SELECTIONS, Selection, selection_table
 from citelake.queries.statements import shared_view
 from citelake.queries.streams import stream_selection_alerts
 from citelake.schemas import LANDED_WORKS
-from citelake.sources.tables import CommittedFolders
+from citelake.sources import folders
+from citelake.sources.commits import CommittedFolders
+from citelake.sources.lake import Lake
 from citelake.streaming import alerts, ingest, monitoring, trends, works
 from citelake.streaming.runner import Feed
 from tests.building import NOON, as_json, authorship, drop_files, landed, landed_works, topic, work
@@ -40,8 +42,8 @@ def dying_after_commit(monkeypatch):
     """Lets a stream crash when its output is already visible and its progress is not yet saved."""
     commit = CommittedFolders.commit
 
-    def commit_and_die(*details):
-        commit(*details)
+    def commit_and_die(*details, **options):
+        commit(*details, **options)
         raise ConnectionError("lost")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
@@ -49,22 +51,37 @@ def dying_after_commit(monkeypatch):
         yield
 
 
-def test_each_landed_file_is_ingested_once(lake):
+def test_each_landed_file_is_ingested_once(monkeypatch, lake):
     def catch_up():
-        ingest.ingest_files(lake, lake.landing.watch_files()).awaitTermination()
-        return sorted(rows_of(ingest.rows_from_files(lake), "work_id", "batch_name"))
+        ingest.catch_up(lake)
+        return sorted(rows_of(lake.flat.read(), "work_id", "batch_name"))
 
     assert catch_up() == []
     # The second file is cut off on purpose.
-    drop_files(lake, {"a 1%.json": as_json([work("w1")]), "bad.json": b"[{", "b.json.tmp": as_json([work("w9")])})
-    assert catch_up() == [("w1", "a 1%.json")]
+    drop_files(lake, {"a [1]%.json": as_json([work("w1")]), "bad.json": b"[{", "b.json.tmp": as_json([work("w9")])})
+    with dying_after_commit(monkeypatch):
+        catch_up()
+    assert catch_up() == [("w1", "a [1]%.json")]
     drop_files(lake, {"old.json": as_json([work("w1")]), "empty.json": b""})
     os.utime(Path(lake.landing.loose_folder, "old.json"), (0, 0))
-    assert catch_up() == catch_up() == [("w1", "a 1%.json"), ("w1", "old.json")]
-    skipped = ingest.files_skipped(lake).select("file_name", "reason")
+    assert catch_up() == catch_up() == [("w1", "a [1]%.json"), ("w1", "old.json")]
+    skipped = lake.quarantine.read().select("file_name", "reason")
     assert_same_rows(skipped, [("bad.json", "not_json"), ("empty.json", "not_json")])
 
 
+def test_the_watcher_overlooks_neither_hidden_nor_unreadable_files(lake):
+    drop_files(lake, {"_hidden.json": as_json([work("w1")])})
+    ingest.catch_up(lake)
+    assert rows_of(lake.flat.read(), "batch_name") == [("_hidden.json",)]
+    # Changed behind its checksum on purpose.
+    damaged = Path(lake.landing.loose_folder, "damaged.json")
+    folders.write_note(lake.spark, str(damaged), "[null]")
+    damaged.write_text("[{}  ]")
+    ingest.catch_up(lake)
+    assert rows_of(lake.flat.read(), "batch_name") == [("_hidden.json",)]
+    assert rows_of(lake.quarantine.read(), "file_name", "reason") == [("damaged.json", "unreadable")]
+
+
 def test_a_second_delivery_is_dropped_after_a_restart(lake, deliver):
     first = landed(work("w1"))
     deliver(ingest.ingest_copies, first, first)
@@ -150,3 +167,13 @@ def test_alerts_name_one_matching_copy_of_every_matching_work(spark_as_if_large,
     raised = rows_of(stream_selection_alerts(spark_as_if_large, awkward_dir))
     assert raised and set(raised) <= matches
     assert sorted(row[:2] for row in raised) == sorted({row[:2] for row in matches})
+
+
+def test_selections_too_large_to_broadcast_alert_through_shards(spark_as_if_large, tmp_path):
+    lake = Lake(spark_as_if_large, str(tmp_path))
+    many = [Selection(number, year_from=2024 + number // 2) for number in range(MAX_INLINED_SELECTIONS + 1)]
+    feed = Feed(lake.spark, lake.path("feed"), LANDED_WORKS)
+    feed.deliver(landed_works(lake.spark, *(landed(work(f"w{number}"), position=number) for number in range(20))))
+    alerts.raise_alerts(lake, feed.watch(), selection_table(lake.spark, *many)).awaitTermination()
+    expected = [(selection, f"w{number}") for selection in (0, 1) for number in range(20)]
+    assert_same_rows(alerts.alerts(lake).read().select("selection_id", "work_id"), expected)
