@@ -59,8 +59,7 @@ class Tagger:
         matched = [pattern_mentions(text) for text in texts]
         patterns = tokens.labelled(matched)
         graph, nodes = skip_chain_graph(tokens, patterns)
-        beliefs = self.field.beliefs(graph)
-        labels = np.where((beliefs[0] < 0.5) & (patterns[nodes] == 0), beliefs[1:].argmax(axis=0) + 1, 0)
+        labels = np.where(patterns[nodes] == 0, self.field.beliefs(graph).argmax(axis=0), 0)
 
         earlier, later = graph.edges[0]
         continues = np.zeros(len(nodes) + 1, bool)

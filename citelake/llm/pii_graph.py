@@ -31,7 +31,7 @@ SECRET_FIELDS = ("password", "passwd", "pwd", "passphrase", "passwort", "contras
 COPULAS = ("is", "ist", "est", "es")
 
 _CUES = (TITLES, NAME_FIELDS, SECRET_FIELDS, COPULAS)
-_NO_CUE, _TITLE, _NAME_FIELD, _SECRET_FIELD, _COPULA = range(5)
+_NAME_FIELD, _SECRET_FIELD, _COPULA = (_CUES.index(words) + 1 for words in (NAME_FIELDS, SECRET_FIELDS, COPULAS))
 
 # The kinds of character, as bits. The bits of a token are its shape, and those between two tokens are the gap.
 _SMALL, _CAPITAL, _DIGIT, _AT, _JOINER, _DOT, _SPACE, _BREAK, _ASSIGNS, _QUOTE, _BRACKET, _OTHER = (
@@ -40,6 +40,10 @@ _SMALL, _CAPITAL, _DIGIT, _AT, _JOINER, _DOT, _SPACE, _BREAK, _ASSIGNS, _QUOTE,
 _ALPHANUMERIC = _SMALL | _CAPITAL | _DIGIT
 _SHORTEST_SIMILAR = 3
 
+# That an announced token looks harmless when it returns bare says little, and no more for happening often. So the
+# features of all its returns together count only this much, and it is the skip edges that decide their label.
+_RETURNS_WEIGHT = 0.1
+
 
 def _kinds(alphabet: np.ndarray) -> np.ndarray:
     marks = {_AT: "@", _JOINER: "_-+%/", _DOT: ".", _BREAK: "\n\r", _ASSIGNS: "=:", _QUOTE: "\"'`", _BRACKET: "()"}
@@ -173,12 +177,11 @@ def skip_chain_graph(tokens: Tokens, patterns: np.ndarray) -> tuple[Graph, np.nd
     heralded[heralded] = np.isin(groups[heralded], groups[announced])
     nodes = np.flatnonzero(unusual | heralded)
 
-    # The bare returns of an announced token have features of their own, and together count as one sighting.
     returning, weights = heralded[nodes] & ~announced[nodes], np.ones(len(nodes), np.float32)
     _, group, returns = np.unique(groups[nodes[returning]], return_inverse=True, return_counts=True)
-    weights[returning] = 1 / returns[group]
+    weights[returning] = _RETURNS_WEIGHT / returns[group]
     templates = enumerate(_templates(tokens, context, patterns, nodes))
-    features = bucket_of(np.array([mixed(number, returning, *seen) for number, seen in templates]), FEATURE_BITS)
+    features = bucket_of(np.array([mixed(number, *seen) for number, seen in templates]), FEATURE_BITS)
 
     skips = _skip_edges(groups[nodes], np.flatnonzero(tokens.sizes[nodes] >= _SHORTEST_SIMILAR), announced[nodes])
     return Graph(features, weights, _chain_edges(nodes, context.gaps[nodes]) + skips), nodes

@@ -124,7 +124,8 @@ def test_redaction_changes_only_the_rows_that_hold_something(spark, tagger):
 
 
 def test_annotations_teach_a_name_that_has_no_cue(spark):
-    rows = [(f"Zorblat {prose(Random(seed), 30)}", [("name", 0, 7)]) for seed in range(30)] + [("Nobody here.", None)]
+    leads = [prose(Random(seed), 30) + lead for seed, lead in enumerate(["\n", " with ", ", "] * 10)]
+    rows = [(f"{lead}Zorblat left.", [("name", len(lead), len(lead) + 7)]) for lead in leads] + [("Nobody.", None)]
     annotated = table(spark, "text string, spans array<struct<kind: string, start: long, end: long>>", rows)
     assert added_by(fit_tagger(annotated), "Yesterday we met Zorblat there.") == ["name Zorblat"]
 
