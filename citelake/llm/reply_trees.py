@@ -9,7 +9,8 @@ a root to a leaf.
 3. The branches of each tree are ranked.
 4. Only the chosen ones are unfolded into their messages, by the same jumps, and only then do they meet the texts.
 
-No step gathers a tree in one task, and joins split a message with very many replies. A chosen branch is one row.
+No step gathers a tree in one task, and joins split a message with very many replies. A chosen branch is one row,
+unless it has more than `turns_per_part` turns: it then comes in consecutive parts, which different tasks build.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import numbered, top_per_key
 from citelake.sources.scratch import Sized, Staged, stage_table
 
+TURNS_PER_PART = 1024
+
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Messages from rows of `conv_id`, `turn`, `role` and `text`: each replies to the one before it.
@@ -110,9 +113,11 @@ def _unfold(rows: DataFrame, length: int) -> DataFrame:
     return rows.select("branch", F.inline(F.array(here, above))).where(F.col("position") >= 0)
 
 
-def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
+def best_branches(messages: DataFrame, per_tree: int = 1, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The `per_tree` best branches of each tree: `tree_id`, `rank`, `leaf_id`, `score` and `turns` of role and text.
 
+    Each row is `part`, from 0, of its branch's `parts`.
+
     A branch's score is the mean of its messages'. Ties go to the longer branch, then to the lower leaf id. A null or
     NaN score is 0, and a null role or text is empty. A message whose parent is null or missing is a root, and one
     on or below a cycle is in no branch. Rows with equal ids are one message, that with the highest score, and a
@@ -129,11 +134,12 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     scored = _through_levels(start, levels, _climb).selectExpr("leaf", "leaf.*", "n_turns", "total / n_turns AS score")
     chosen = top_per_key(scored, ["tree_id"], [F.desc("score"), F.desc("n_turns"), "message_id"], per_tree)
 
-    branch = record(tree_id=F.col("tree_id"), rank=F.col("place"), leaf_id=F.col("message_id"), score=F.col("score"))
+    parts = F.ceil(F.col("n_turns") / turns_per_part).alias("parts")
+    branch = F.struct("tree_id", F.col("place").alias("rank"), F.col("message_id").alias("leaf_id"), "score", parts)
     tips = chosen.select(branch.alias("branch"), F.col("leaf").alias("at"), (F.col("n_turns") - 1).alias("position"))
     contents = single.select(F.col("node").alias("at"), "content")
     places = join_lookup(stage_table(_through_levels(tips, levels, _unfold)).rows, contents, ["at"])
-    return _with_texts(places, messages)
+    return _with_texts(places.withColumn("part", F.floor(F.col("position") / turns_per_part)), messages)
 
 
 def _with_texts(places: DataFrame, messages: DataFrame) -> DataFrame:
@@ -141,4 +147,4 @@ def _with_texts(places: DataFrame, messages: DataFrame) -> DataFrame:
     spoken = join_lookup(said, places, ["at", "content"])
     ordered = F.sort_array(F.collect_set(F.struct("position", "role", "text")))
     turns = F.transform(ordered, lambda turn: turn.dropFields("position")).alias("turns")
-    return spoken.groupBy("branch").agg(turns).select("branch.*", "turns")
+    return spoken.groupBy("branch", "part").agg(turns).select("branch.*", "part", "turns")

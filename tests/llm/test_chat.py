@@ -14,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, long_text, table, with_clashing_columns
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
+BRANCH = ("tree_id", "rank", "leaf_id", "score", "turns.text")
 
 
 def plain_branches(tree: list[tuple], per_tree: int) -> list[tuple]:
@@ -37,7 +38,7 @@ def test_the_best_branches_of_bushes_chains_and_stars(request, session):
         for tree, (parent, size) in enumerate(zip(shapes, sizes))
     ]
     messages = with_clashing_columns(table(request.getfixturevalue(session), MESSAGES, sum(trees, [])))
-    found = best_branches(messages, per_tree=3).withColumn("turns", F.col("turns.text"))
+    found = best_branches(messages, per_tree=3).select(*BRANCH)
     assert_same_rows(found, [branch for tree in trees for branch in plain_branches(tree, 3)])
 
 
@@ -51,7 +52,7 @@ def test_orphans_cycles_repeats_and_nulls(spark):
         (None, None, 1, "user", "no id", 1.0),
     ]
     assert_same_rows(
-        best_branches(table(spark, MESSAGES, rows), per_tree=9).withColumn("turns", F.col("turns.text")),
+        best_branches(table(spark, MESSAGES, rows), per_tree=9).select(*BRANCH),
         [(1, 1, 2, 1.5, ["orphan", "rated high"]), (None, 1, None, 0.5, ["", "no id"])],
     )
 
@@ -63,6 +64,13 @@ def test_turns_become_a_chain_in_order_with_all_repeats(spark):
     assert dict(rows_of(found, "tree_id", "turns.text")) == {1: ["", "a", "a", "b", "z"], 2: list(map(str, range(70)))}
 
 
+def test_a_very_long_branch_comes_in_parts_that_add_up_to_it(spark):
+    messages = thread_turns(table(spark, TURNS, [(1, turn, "user", str(turn)) for turn in range(25)]))
+    parts = format_reply_trees(messages, turns_per_part=10).orderBy("part").collect()
+    assert [(row.part, row.parts, row.text.count(TURN_END)) for row in parts] == [(0, 3, 10), (1, 3, 10), (2, 3, 5)]
+    assert "".join(row.text for row in parts) == "".join(f"{TURN_START}user\n{turn}{TURN_END}" for turn in range(25))
+
+
 def test_the_format_of_a_small_tree(spark):
     rows = [(1, 1, None, "user", "Hi 😀", 0), (1, 2, 1, "assistant", "No", 1), (1, 3, 1, "assistant", "a <| b", 2)]
     ((text, spans),) = rows_of(format_reply_trees(table(spark, MESSAGES, rows)), "text", "loss_spans")
