@@ -28,16 +28,16 @@ def _fold(folds: int) -> Column:
 
 
 def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, and list each piece with its place and a checksum of the ids that lie there."""
+    """Pack documents, and list each piece with its place, and with the `ids` that lie there and their checksum."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     sequences = packing.pack(packing.document_examples(docs, tokenizer_file, END_OF_DOCUMENT), DOCUMENT_LIMITS)
     pieces, checksum = packing.unpack(sequences), F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once all are packed into sequences of 1,024 tokens."""
-    return sequence_pieces(_documents(spark, data_dir))
+    return sequence_pieces(_documents(spark, data_dir)).drop("ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
