@@ -42,7 +42,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens, and list where each piece lies."""
+    """Pack all documents into sequences of 1,024 tokens: one row per piece, with its place and its token ids."""
     return queries.sequence_pieces(on_all_cores(docs))
 
 
