@@ -1,7 +1,8 @@
 """A conditional random field on a graph with several kinds of edge, by loopy belief propagation.
 
-An edge can only penalise labels that disagree. If it could reward agreement, a densely linked group of nodes might
-talk itself into a label for which none of them has any evidence.
+All edges of a kind share one learned potential, a penalty on ends whose labels disagree. If an edge could instead
+reward a particular label, a densely linked group of nodes might talk itself into one for which none of them has any
+evidence.
 
 Arrays have the label on their first axis, so that every step is a few operations on long rows.
 """
@@ -10,17 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
-from citelake.llm.blocks import bounds_of
 from citelake.llm.training import Adam, softmax
 
 # The number of sweeps is fixed, so that a text's labels don't depend on the texts that it is processed with.
 _SWEEPS = 5
 _STEPS, _RATE, _DECAY = 50, 0.3, 0.05
-_TINY = 1e-20
 
 
 @dataclass(frozen=True)
@@ -40,9 +38,9 @@ class Graph:
         return np.concatenate(self.edges, axis=1)
 
     @property
-    def kinds(self) -> list[slice]:
-        """Where each kind lies in `ends`."""
-        return [slice(*bounds) for bounds in pairwise(bounds_of([edges.shape[1] for edges in self.edges]))]
+    def kinds(self) -> np.ndarray:
+        """The kind of each edge in `ends`."""
+        return np.repeat(np.arange(len(self.edges)), [edges.shape[1] for edges in self.edges])
 
 
 def _sums_by(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -52,49 +50,47 @@ def _sums_by(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Crf:
-    """Log potentials: `unary[label, feature]`, and `pairwise[kind, label, label]`, which a kind's edges share."""
+    """Log potentials: `unary[label, feature]`, less `penalties[kind]` for each edge whose ends disagree."""
 
     unary: np.ndarray
-    pairwise: np.ndarray
+    penalties: np.ndarray
 
     def _propagate(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """The belief of each node, and that of each end of each edge without the edge's own message."""
-        ends, potentials = graph.ends, np.exp(self.pairwise)
+        """The log belief of each node, and the message that each edge sends to each of its ends."""
+        ends, disagreeing = graph.ends, np.exp(-self.penalties)[graph.kinds]
         evidence = scores = graph.weights * sum(self.unary.take(features, axis=1) for features in graph.features)
         messages = np.zeros((len(evidence), *ends.shape), np.float32)
         for _ in range(_SWEEPS):
-            apart = softmax(scores.take(ends, axis=1) - messages, axis=0)
-            for kind, potential in zip(graph.kinds, potentials):
-                messages[:, 0, kind] = np.log(potential @ apart[:, 1, kind] + _TINY)
-                messages[:, 1, kind] = np.log(potential.T @ apart[:, 0, kind] + _TINY)
+            without_edge = softmax(scores.take(ends, axis=1) - messages, axis=0)
+            messages = np.log(disagreeing + (1 - disagreeing) * without_edge[:, ::-1])
             scores = evidence + _sums_by(ends, messages, len(graph))
-        return softmax(scores, axis=0), softmax(scores.take(ends, axis=1) - messages, axis=0)
+        return scores, messages
 
     def beliefs(self, graph: Graph) -> np.ndarray:
         """The probability of each label at each node. It is exact on a tree of up to `_SWEEPS` edges across."""
-        return self._propagate(graph)[0]
-
-    def _gradients(self, graph: Graph, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected less observed counts, of features and of pairs of labels."""
-        beliefs, apart = self._propagate(graph)
-        errors = graph.weights * (beliefs - truth)
-        unary = sum(_sums_by(features, errors, self.unary.shape[1]) for features in graph.features)
-        pairs = []
-        for kind, (ones, others), potential in zip(graph.kinds, graph.edges, np.exp(self.pairwise)):
-            one, other = apart[:, 0, kind], apart[:, 1, kind]
-            totals = (one * (potential @ other)).sum(axis=0) + _TINY
-            pairs.append(potential * ((one / totals) @ other.T) - truth[:, ones] @ truth[:, others].T)
-        return unary, np.array(pairs)
+        return softmax(self._propagate(graph)[0], axis=0)
+
+    def _gradients(self, graph: Graph, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How the expected counts, of features and of disagreements, differ from the observed ones."""
+        (scores, messages), ends = self._propagate(graph), graph.ends
+        errors = graph.weights * (softmax(scores, axis=0) - np.eye(len(scores))[:, labels])
+        unary = _sums_by(graph.features, np.tile(errors, len(graph.features)), self.unary.shape[1])
+        agree = softmax(scores.take(ends, axis=1) - messages, axis=0).prod(axis=1).sum(axis=0)
+        disagree = np.exp(-self.penalties)[graph.kinds] * (1 - agree)
+        surplus = (labels[ends[0]] != labels[ends[1]]) - disagree / (agree + disagree)
+        return unary, np.bincount(graph.kinds, surplus, len(self.penalties))
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, label_count: int, feature_count: int) -> Crf:
-        """Maximise the penalised likelihood of the `labels`, with the beliefs in place of exact marginals."""
-        truth = np.eye(label_count, dtype=np.float32)[:, labels]
-        shapes = (label_count, feature_count), (len(graph.edges), label_count, label_count)
-        parameters = [np.zeros(shape, np.float32) for shape in shapes]
+    def fit(cls, graph: Graph, labels: np.ndarray, label_count: int, learnable: np.ndarray) -> Crf:
+        """Maximise the penalised likelihood of the `labels`, with the beliefs in place of exact marginals.
+
+        A feature that is not marked `learnable` keeps the weight 0.
+        """
+        parameters = np.zeros((label_count, len(learnable)), np.float32), np.zeros(len(graph.edges), np.float32)
         model, optimisers = cls(*parameters), [Adam(weights, _RATE) for weights in parameters]
         for _ in range(_STEPS):
-            for weights, optimiser, gradient in zip(parameters, optimisers, model._gradients(graph, truth)):
+            of_features, of_edges = model._gradients(graph, labels)
+            for weights, optimiser, gradient in zip(parameters, optimisers, (of_features * learnable, of_edges)):
                 optimiser.step(gradient + _DECAY * weights)
-            model.pairwise[:] = np.minimum(model.pairwise, 0) * (1 - np.eye(label_count))
+            model.penalties.clip(min=0, out=model.penalties)
         return model

@@ -21,9 +21,12 @@ from citelake.functions.columns import unused_name
 from citelake.llm.blocks import Block, per_text, valid_text
 from citelake.llm.crf import Crf
 from citelake.llm.pii_examples import planted_examples
-from citelake.llm.pii_graph import FEATURE_BITS, LABELS, Tokens, skip_chain_graph
+from citelake.llm.pii_graph import FEATURES, LABELS, Tokens, skip_chain_graph
 from citelake.llm.pii_patterns import Mention, pattern_mentions
-from citelake.llm.training import SampleBound, bounded_sample
+from citelake.llm.training import SampleBound, unlabelled_sample
+
+# A feature of fewer training texts than this could only be memorised, and gets no weight.
+_MIN_TEXTS = 4
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 _SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
@@ -51,7 +54,9 @@ class Tagger:
         tokens = Tokens.of(Block.of(pa.array(texts, pa.string())))
         graph, nodes = skip_chain_graph(tokens, tokens.labelled([pattern_mentions(text) for text in texts]))
         labels = tokens.labelled([mentions for _, mentions in examples])[nodes]
-        return cls(Crf.fit(graph, labels, len(LABELS), 1 << FEATURE_BITS))
+        sightings = np.unique(tokens.spans.owners[nodes] * FEATURES + graph.features)
+        common = np.bincount(sightings % FEATURES, minlength=FEATURES) >= _MIN_TEXTS
+        return cls(Crf.fit(graph, labels, len(LABELS), common))
 
     def tag(self, block: Block) -> list[tuple[str, list[Mention], list[Mention]]]:
         """Each text, with the mentions that patterns find and those that the field adds."""
@@ -95,8 +100,8 @@ class Tagger:
 
 
 def _drawn(rows: DataFrame, sample: SampleBound, *columns: str) -> pa.Table:
-    texts = rows.select(F.lit(0).alias("label"), valid_text("text").alias("text"), *columns)
-    return bounded_sample(texts, sample).toArrow().sort_by("draw")
+    texts = rows.select(valid_text("text").alias("text"), *columns)
+    return unlabelled_sample(texts, sample).toArrow().sort_by("draw")
 
 
 def fit_tagger(annotated: DataFrame, sample: SampleBound = SampleBound(2000, 4 << 20)) -> Tagger:

@@ -84,10 +84,10 @@ def _email(random: Random) -> _Entity:
 
 def _harmless(random: Random) -> str:
     number, word = _drawn(random, string.digits, 1, 18), _drawn(random, string.ascii_lowercase, 2, 10)
-    field = _cue(random, NAME_FIELDS + SECRET_FIELDS)
+    field, serial = _cue(random, NAME_FIELDS + SECRET_FIELDS), _drawn(random, string.digits, 16)
     stray_field = field + random.choice([" ", ". ", ", "]) + random.choice([word, word.title(), number[:4]])
     stray_title = _cue(random, TITLES) + random.choice([f" {word}", f", {word.title()}", f" {number}"])
-    return random.choice([number, number, ".".join(number[:3]), stray_field, stray_field, stray_title])
+    return random.choice([number, serial, ".".join(number[:3]), stray_field, stray_field, stray_title])
 
 
 def _refrain(random: Random) -> list[str]:
@@ -114,8 +114,9 @@ def _planted(words: Sequence[str], random: Random) -> tuple[str, list[Mention]]:
         entity, label = _INVENTORS[kind](random), random.choice([kind, kind, None])
         planted += [(entity.lead, entity.value, kind)] * bool(label)
         planted += [("", random.choice(entity.returns), label) for _ in range(random.choice(_REPEATS) + (not label))]
-    for piece in planted:
-        pieces.insert(random.randint(0, len(pieces)), piece)
+    # Each goes into a gap of its own, because side by side two numbers would read as one.
+    for gap, piece in sorted(zip(random.sample(range(len(pieces) + 1), len(planted)), planted), reverse=True):
+        pieces.insert(gap, piece)
     text, mentions = "", []
     for lead, value, kind in pieces:
         text += lead + value

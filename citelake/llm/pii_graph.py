@@ -1,9 +1,9 @@
 """The skip-chain graph of a text (Sutton and McCallum, 2004): tokens, their features, and the edges between them.
 
 Chain edges join neighbours. Skip edges join *similar* tokens at any distance: those that are equal but for case and
-punctuation, as `555-0142` and `555.0142` are. Each is joined to the similar token before it, and to the first one
-that is *announced* by a pattern or a cue word. So the graph has loops, evidence crosses a text in one sweep, and
-the edges stay linear in the tokens however often one repeats.
+punctuation, as `555-0142` and `555.0142` are. Each is joined to the first of them that is *announced* by a pattern
+or a cue word or, failing that, to the one before it. So evidence crosses a text in one sweep, and the edges stay
+linear in the tokens however often one repeats. Every repeated phrase closes a loop.
 
 A plain lower-case word that is neither announced nor similar to an announced token is fixed as not personal. That
 takes it out of the graph, and leaves about one token in ten.
@@ -22,7 +22,10 @@ from citelake.llm.crf import Graph
 from citelake.llm.pii_patterns import KINDS, Mention
 
 LABELS = ("none", *KINDS)
-FEATURE_BITS = 15
+
+# The tokens themselves are hashed to a half of the features of their own, so that none shares a weight with a cue.
+_HALF_BITS = 15
+FEATURES = 2 << _HALF_BITS
 
 # Words that come before a person's name, that name a field holding one, that name a secret, and that mean "is".
 TITLES = ("mr", "mrs", "ms", "dr", "prof", "dear", "herr", "frau", "monsieur", "madame", "mme", "señor", "señora")
@@ -114,13 +117,14 @@ def _cues(tokens: Tokens) -> np.ndarray:
 
 
 def _skip_edges(groups: np.ndarray, linkable: np.ndarray, announced: np.ndarray) -> list[np.ndarray]:
-    """Edges from each node to the next of its group, and from a group's first announced node to all its others."""
+    """Edges from a group's first announced node to all its others or, if it has none, from each node to the next."""
     order = linkable[np.argsort(groups[linkable], kind="stable")]
-    same = groups[order[1:]] == groups[order[:-1]]
     heralds = order[announced[order]]
-    followers = order[np.isin(groups[order], groups[heralds])]
+    has_herald = np.isin(groups[order], groups[heralds])
+    followers, peers = order[has_herald], order[~has_herald]
     leaders = heralds[np.searchsorted(groups[heralds], groups[followers])]
-    return [np.array([order[:-1], order[1:]])[:, same], np.array([leaders, followers])[:, leaders != followers]]
+    successive = np.array([peers[:-1], peers[1:]])[:, groups[peers[:-1]] == groups[peers[1:]]]
+    return [successive, np.array([leaders, followers])[:, leaders != followers]]
 
 
 @dataclass(frozen=True)
@@ -149,7 +153,6 @@ def _templates(tokens: Tokens, context: _Context, patterns: np.ndarray, nodes: n
         (patterns[nodes] > 0, cue > 0, pair_cue > 0),
         (case,),
         (shape, size),
-        (tokens.keys[nodes],),
         (context.cues[nodes],),
         (cue, gap),
         (cue, case),
@@ -181,7 +184,8 @@ def skip_chain_graph(tokens: Tokens, patterns: np.ndarray) -> tuple[Graph, np.nd
     _, group, returns = np.unique(groups[nodes[returning]], return_inverse=True, return_counts=True)
     weights[returning] = _RETURNS_WEIGHT / returns[group]
     templates = enumerate(_templates(tokens, context, patterns, nodes))
-    features = bucket_of(np.array([mixed(number, *seen) for number, seen in templates]), FEATURE_BITS)
+    general = [bucket_of(mixed(number, announced[nodes], *seen), _HALF_BITS) for number, seen in templates]
+    features = np.array([*general, FEATURES // 2 + bucket_of(tokens.keys[nodes], _HALF_BITS)])
 
     skips = _skip_edges(groups[nodes], np.flatnonzero(tokens.sizes[nodes] >= _SHORTEST_SIMILAR), announced[nodes])
     return Graph(features, weights, _chain_edges(nodes, context.gaps[nodes]) + skips), nodes

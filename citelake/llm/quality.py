@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from citelake.llm.blocks import Block, bucket_of, list_array, mixed, per_text, struct_array
 from citelake.llm.heuristics import BAD, GOOD, HEURISTICS, Heuristic, Reading
-from citelake.llm.training import SPARSE_ROW, Adam, SampleBound, SparseRows, bounded_sample, sigmoid
+from citelake.llm.training import SPARSE_ROW, Adam, SampleBound, SparseRows, sigmoid, unlabelled_sample
 
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
@@ -155,7 +155,7 @@ def fit_quality(
         return struct_array(features=_features(reading, measures).to_arrow(), target=target)
 
     lesson = per_text(lessons, f"struct<features: {SPARSE_ROW}, target: double>", "text")
-    drawn = bounded_sample(docs.select(F.lit(0).alias("label"), "text"), sample)
+    drawn = unlabelled_sample(docs.select("text"), sample)
     table = drawn.select("draw", lesson.alias("lesson")).select("draw", "lesson.*").toArrow().sort_by("draw")
     scorer = _fit_scorer(SparseRows.from_arrow(table["features"]), table["target"].to_numpy())
     return QualityModel(tuple(heuristics), labels, *scorer)

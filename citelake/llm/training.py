@@ -56,6 +56,11 @@ def bounded_sample(rows: DataFrame, bound: SampleBound) -> DataFrame:
     return first_per_key(chosen, ["label", "draw"], others, others)
 
 
+def unlabelled_sample(rows: DataFrame, bound: SampleBound) -> DataFrame:
+    """A `bounded_sample` of the texts that are not empty, all under one label."""
+    return bounded_sample(rows.withColumn("label", F.when(F.col("text") != "", 0)), bound)
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """A sparse matrix. Row `i` has the `values` at the `columns` between `bounds[i]` and `bounds[i + 1]`."""

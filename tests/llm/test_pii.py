@@ -72,12 +72,12 @@ def test_check_digits_and_unbroken_megabytes():
 
 def test_message_passing_is_exact_on_a_tree_and_close_on_a_loop():
     random = np.random.default_rng(1)
-    field = Crf(random.normal(size=(3, 4)).astype(np.float32), -random.random((2, 3, 3), np.float32))
+    field = Crf(random.normal(size=(3, 4)).astype(np.float32), np.float32([0.9, 0.6]))
     for skips, tolerance in (([], 1e-5), ([(0, 3)], 1e-2)):
         edges = [[(0, 1), (1, 2), (2, 3)], skips]
         exact = np.zeros((3, 4))
         for labels in product(range(3), repeat=4):
-            joint = sum(field.pairwise[kind, labels[a], labels[b]] for kind in (0, 1) for a, b in edges[kind])
+            joint = -sum(field.penalties[kind] * (labels[a] != labels[b]) for kind in (0, 1) for a, b in edges[kind])
             exact[labels, range(4)] += np.exp(joint + field.unary[labels, range(4)].sum())
         graph = Graph(np.arange(4)[None], np.ones(4), [np.array(own, int).reshape(-1, 2).T for own in edges])
         assert field.beliefs(graph) == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
@@ -97,7 +97,7 @@ def test_a_distant_repeat_is_found_only_through_its_skip_edge(tagger, announceme
     assert added_by(tagger, announcement + later) == [*announced, repeat]
     assert added_by(tagger, later * 30 + " " + announcement) == [repeat] * 30 + announced
     assert added_by(tagger, later * 30) == []
-    chain_only = replace(tagger.field, pairwise=tagger.field.pairwise * np.float32([1, 1, 0, 0])[:, None, None])
+    chain_only = replace(tagger.field, penalties=tagger.field.penalties * np.float32([1, 1, 0, 0]))
     assert repeat not in added_by(Tagger(chain_only), announcement + later)[len(announced) :]
 
 
