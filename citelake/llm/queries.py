@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from citelake.llm import decontamination, language, packing, pii, quality, sharding, simhash, toxicity
 from citelake.llm.inputs import read_table
 from citelake.llm.pii_patterns import PATTERN_KINDS
-from citelake.scaling.joins import join_lookup
 from citelake.sources.inputs import on_all_cores
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -70,9 +69,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document. A fifth of them are `held_out` of training, to measure accuracy on."""
     held_out = _fold(5).eqNullSafe(0)
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic").dropna().distinct()
-    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = toxicity.fit_toxicity(join_lookup(texts, labels, ["doc_id"]))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity(toxicity.labelled_texts(read_table(spark, data_dir, "documents"), labels))
     scored = toxicity.score_toxicity(_documents(spark, data_dir), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

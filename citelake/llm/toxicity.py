@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from citelake.llm.blocks import SPACE, Block, blocks_of, bucket_of, lower_case, per_text, valid_text
 from citelake.llm.training import SPARSE_ROW, Adam, SampleBound, SparseRows, bounded_sample, softmax
+from citelake.scaling.joins import join_lookup
 from citelake.sources.scratch import stage
 
 CLEAN, TOXIC = 0, 1
@@ -151,6 +152,17 @@ def _train(
     return ToxicityModel(vocabulary, strides * free, weights, bias)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
+    """Rows for `fit_toxicity` from a separate table of `doc_id` and `toxic`.
+
+    The ids are drawn before they meet the texts, so the corpus is not shuffled however many labels there are.
+    """
+    known = labels.selectExpr("int(toxic) AS label", "string(doc_id) AS text", "doc_id")
+    drawn = bounded_sample(known.where(F.col("label").isin(CLEAN, TOXIC)), settings.sample)
+    wanted = drawn.select("doc_id", F.col("label").alias("toxic"))
+    return join_lookup(docs.select("doc_id", "text"), wanted, ["doc_id"])
+
+
 def fit_toxicity(labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from the rows that have a `text` and whose `toxic` is 0 or 1. Without any, every text scores 0.5.
 
