@@ -23,8 +23,9 @@ SPACE, NEWLINE = ord(" "), ord("\n")
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# An odd multiplier, which has an inverse modulo 2^64: the golden ratio in fixed point.
+# Multipliers for hashing in 64 and 32 bits: the golden ratio in fixed point, odd and so invertible.
 _BASE = 0x9E3779B97F4A7C15
+_GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -151,6 +152,25 @@ class Block:
         kept = in_word | np.roll(in_word, 1)
         return Block(self.units[kept], bounds_of(self.count(kept)))
 
+    def folded_words(self, in_word: Callable[[np.ndarray], np.ndarray]) -> Block:
+        """A block of bytes as single-spaced words of lower-case code points. `in_word` tests an array of characters."""
+        points = self.code_points()
+        folded = points.characters(lambda alphabet: np.where(in_word(alphabet), lower_case(alphabet), SPACE))
+        return Block(folded, points.bounds).single_spaced()
+
+    def grams(self, longest: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For n from 1 to `longest`, the bucket and the first unit of the n-gram that ends at each code point.
+
+        Spaces stand in for what comes before a text.
+        """
+        firsts, state = self.units, np.zeros(len(self.units), np.uint32)
+        starts = self.bounds[:-1][np.diff(self.bounds) > 0]
+        for _ in range(longest):
+            state = ((state ^ state >> np.uint32(15)) + firsts) * _GRAM_MULTIPLIER
+            yield state >> np.uint32(32 - bits), firsts
+            firsts = np.roll(firsts, 1)
+            firsts[starts] = SPACE
+
     def count(self, marked: np.ndarray) -> np.ndarray:
         """How many `marked` units each text holds."""
         return sums_between(marked, self.bounds, np.int64)

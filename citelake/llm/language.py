@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.llm.blocks import SPACE, Block, blocks_of, lower_case, per_text, struct_array, valid_text
+from citelake.llm.blocks import Block, blocks_of, per_text, struct_array, valid_text
 from citelake.llm.training import SPARSE_ROW, SampleBound, SparseRows, bounded_sample
 
 UNDETERMINED = "und"
@@ -29,7 +29,6 @@ UNDETERMINED = "und"
 _BUCKET_BITS = 15
 _BUCKETS = 1 << _BUCKET_BITS
 _LONGEST_GRAM = 3
-_GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTER_STEPS = 10
 
 # Texts are banded by the bit length of their number of distinct n-grams. Of a band's texts, all but this share
@@ -56,18 +55,10 @@ class LanguageSettings:
 
 def _gram_counts(block: Block) -> SparseRows:
     """How often each text holds each n-gram of its lower-case letters, with one space around every word."""
-    points = block.code_points()
-    letters = points.characters(lambda alphabet: np.where(np.strings.isalpha(alphabet), lower_case(alphabet), SPACE))
-    spaced = Block(letters, points.bounds).single_spaced()
-    sizes = np.diff(spaced.bounds)
-    earlier, state, buckets = spaced.units, np.zeros(len(spaced.units), np.uint32), []
-    for _ in range(_LONGEST_GRAM):
-        state = ((state ^ state >> np.uint32(15)) + earlier) * _GRAM_MULTIPLIER
-        buckets.append(state >> np.uint32(32 - _BUCKET_BITS))
-        earlier = np.roll(earlier, 1)
-        earlier[spaced.bounds[:-1][sizes > 0]] = SPACE
-    owners = np.repeat(np.arange(len(block), dtype=np.uint32), sizes)
-    return SparseRows.counting(owners, np.array(buckets), len(block), _BUCKET_BITS)
+    spaced = block.folded_words(np.strings.isalpha)
+    owners = np.repeat(np.arange(len(block), dtype=np.uint32), np.diff(spaced.bounds))
+    buckets = np.array([buckets for buckets, _ in spaced.grams(_LONGEST_GRAM, _BUCKET_BITS)])
+    return SparseRows.counting(owners, buckets, len(block), _BUCKET_BITS)
 
 
 def _vectors(block: Block, idf: np.ndarray) -> SparseRows:
@@ -107,7 +98,8 @@ class LanguageModel:
     def _classify(self, block: Block) -> pa.Array:
         vectors = _vectors(block, self.idf)
         bands = np.frexp(vectors.sizes)[1]
-        names, scores, rejected = np.full(len(block), UNDETERMINED, object), np.zeros(len(block)), bands >= 0
+        names = np.full(len(block), UNDETERMINED, object)
+        scores, rejected = np.zeros(len(block)), np.ones(len(block), bool)
         if self.languages:
             cosines, lettered = vectors.times(self.centroids), vectors.sizes > 0
             nearest, scores = self.owners[cosines.argmax(axis=1)], cosines.max(axis=1).clip(0, 1).astype(float)

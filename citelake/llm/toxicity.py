@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.llm.blocks import SPACE, Block, blocks_of, bucket_of, lower_case, per_text, valid_text
+from citelake.llm.blocks import SPACE, Block, blocks_of, bucket_of, per_text, valid_text
 from citelake.llm.training import SPARSE_ROW, Adam, SampleBound, SparseRows, bounded_sample, softmax
 from citelake.scaling.joins import join_lookup
 from citelake.sources.scratch import stage
@@ -27,7 +27,6 @@ CLEAN, TOXIC = 0, 1
 _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 6
-_GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # One abusive word is a few in some thousands of a text's subwords, so its embedding must be able to grow that long.
 _LONGEST_STRIDE = 3000.0
@@ -48,22 +47,18 @@ class ToxicitySettings:
 
 def _subwords(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The text and the bucket of each word and each n-gram. An n-gram may take in the spaces around its word."""
-    points = block.code_points()
-    folded = points.characters(lambda alphabet: np.where(np.strings.isalnum(alphabet), lower_case(alphabet), SPACE))
-    spaced = Block(folded, points.bounds).single_spaced()
-    words, sizes = spaced.runs(spaced.units != SPACE), np.diff(spaced.bounds)
+    spaced = block.folded_words(np.strings.isalnum)
+    words = spaced.runs(spaced.units != SPACE)
     owners, buckets = [words.owners], [bucket_of(spaced.hashes(words.starts, words.ends), _BUCKET_BITS)]
 
-    texts = np.repeat(np.arange(len(block), dtype=np.int32), sizes)
-    earlier, state, within = spaced.units, np.zeros(len(texts), np.uint32), np.ones(len(texts), bool)
-    for length in range(1, _LONGEST_GRAM + 1):
-        state = ((state ^ state >> np.uint32(15)) + earlier) * _GRAM_MULTIPLIER
+    texts = np.repeat(np.arange(len(block), dtype=np.int32), np.diff(spaced.bounds))
+    in_one_word = np.ones(len(texts), bool)
+    for length, (grams, firsts) in enumerate(spaced.grams(_LONGEST_GRAM, _BUCKET_BITS), 1):
         if length >= _SHORTEST_GRAM:
-            owners.append(texts[within])
-            buckets.append(state[within] >> np.uint32(32 - _BUCKET_BITS))
+            owners.append(texts[in_one_word])
+            buckets.append(grams[in_one_word])
         if length > 1:
-            within &= earlier != SPACE
-        earlier = np.roll(earlier, 1)
+            in_one_word &= firsts != SPACE
     return np.concatenate(owners, dtype=np.int32), np.concatenate(buckets, dtype=np.int32)
 
 
