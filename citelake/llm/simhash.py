@@ -3,7 +3,7 @@
 1. Texts are read once and reduced to 64 bits. Copies collapse into one fingerprint before the first shuffle.
 2. The bits are cut into `radius + 2` blocks. Two fingerprints within the radius agree in two whole blocks, so each
    pair of blocks names a bucket, and no link lies outside one. Fingerprints alone in a bucket leave it.
-3. A bucket is cut into shards of bounded size, and each shard becomes a BK-tree.
+3. A crowded bucket is split by further bits. Each is then cut into a few shards, and each shard becomes a BK-tree.
 4. The trees are saved and measured. They are broadcast to the queries of their bucket if they fit the session's
    limit, and joined to them by shard if they don't.
 5. The links are contracted into components.
@@ -11,8 +11,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -38,6 +40,9 @@ HASH_SEED = 42
 _FOLD = bytes(SPACE if 0x09 <= byte <= 0x0D else byte for byte in range(256)).lower()
 _SHINGLES_AT_ONCE = 1 << 15
 
+# Every query visits the trees of its bucket, so a bucket with more of them than this is split by further bits.
+_MAX_SHARDS = 8
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -51,13 +56,6 @@ class SimHash:
         if self.shingle_words < 1 or self.tree_size < 1 or not 0 <= self.radius <= BITS - 2:
             raise ValueError(f"settings out of range: {self}")
 
-    @property
-    def bucket_masks(self) -> list[int]:
-        """The bits of each pair of blocks, as signed longs."""
-        count = self.radius + 2
-        blocks = [sum(1 << bit for bit in range(block, BITS, count)) for block in range(count)]
-        return np.array([one | other for one, other in combinations(blocks, 2)], np.uint64).view(np.int64).tolist()
-
 
 def _fingerprints(block: Block, shingle_words: int) -> np.ndarray:
     spaced = block.translated(_FOLD).single_spaced()
@@ -85,15 +83,39 @@ def fingerprint(text: Column | str, shingle_words: int = SimHash.shingle_words)
     return per_text(lambda block: pa.array(_fingerprints(block, shingle_words)), "long", text)
 
 
+def _blocks(mask: int, count: int) -> list[int]:
+    """The bits that are not in `mask`, dealt into `count` blocks. Masks are signed longs."""
+    free = [bit for bit in (*(1 << place for place in range(BITS - 1)), -(1 << BITS - 1)) if not mask & bit]
+    return [sum(free[block::count]) for block in range(count)]
+
+
 def _shards(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
-    """The `values` of each `shard` of each `bucket` that holds more than one fingerprint."""
-    value = F.col("fingerprint")
-    buckets = [F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in settings.bucket_masks]
-    entries = fingerprints.select(value, F.explode(F.array(*buckets)).alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    sized = shared.select("bucket", F.ceil(F.col("count") / settings.tree_size).alias("shards"))
-    dealt = join_lookup(entries, sized, ["bucket"]).withColumn("shard", F.pmod(F.xxhash64(value), F.col("shards")))
-    return dealt.groupBy("bucket", "shard").agg(F.sort_array(F.collect_list(value)).alias("values"))
+    """The `values` of each `shard` of each `bucket` that holds more than one fingerprint.
+
+    A bucket is the fingerprints that agree under a mask. A crowded one is split by the same pigeonhole argument:
+    two of its fingerprints within the radius also agree in one of `radius + 1` blocks of the remaining bits.
+    """
+    value, mask, shards = F.col("fingerprint"), F.col("mask"), F.col("shards")
+    finer = {0: [one | other for one, other in combinations(_blocks(0, settings.radius + 2), 2)]}
+    waiting, settled = fingerprints.select(value, F.lit(0).alias("mask")), []
+    while finer:
+        options = F.from_json(F.lit(json.dumps(finer)), "map<string, array<bigint>>")[mask.cast("string")]
+        entries = waiting.select(value, F.explode(options).alias("mask"))
+        entries = entries.withColumn("bucket", F.xxhash64(mask, value.bitwiseAND(mask)))
+        blocks = {used: _blocks(used, settings.radius + 1) for masks in finer.values() for used in masks}
+        crowded = (shards > _MAX_SHARDS) & F.lit(all(map(all, blocks.values())))
+
+        shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+        sized = shared.select("bucket", F.ceil(F.col("count") / settings.tree_size).alias("shards"))
+        buckets = stage(sized, crowded=F.count_if(crowded))
+        dealt = join_lookup(entries, buckets, ["bucket"])
+        settled.append(dealt.where(~crowded).withColumn("shard", F.pmod(F.xxhash64(value), shards)))
+        finer = {}
+        if buckets.metrics["crowded"]:
+            waiting = stage(dealt.where(crowded)).rows
+            finer = {used: [used | block for block in own] for used, own in blocks.items()}
+    values = F.sort_array(F.collect_set(value)).alias("values")
+    return reduce(DataFrame.unionByName, settled).groupBy("bucket", "shard").agg(values)
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from citelake.llm import simhash
 from citelake.llm.bktree import Forest
 from citelake.llm.inputs import read_table
 from citelake.llm.queries import near_duplicates
@@ -80,6 +81,13 @@ def test_no_link_is_lost_between_buckets_or_shards(request, session, settings):
     assert ("BroadcastHashJoin" in plan_of(pairs)) == (session == "spark")
 
 
+def test_a_bucket_that_holds_every_fingerprint_is_split_by_its_other_bits(spark):
+    random = Random(0)
+    values = {random.getrandbits(64) & 0x5555_5555_5555_5555 for _ in range(3000)}
+    shards = simhash._shards(table(spark, "fingerprint long", zip(values)), SimHash(tree_size=4))
+    assert max(shard for (shard,) in rows_of(shards, "shard")) < 8
+
+
 def test_a_chain_of_small_edits_is_one_group(spark_as_if_large):
     words = prose(Random(8), 2100).split()
     texts = [*ODD_TEXTS, *(" ".join(words[start : start + 2000]) for start in range(100)), *["a hot copy"] * 60]
