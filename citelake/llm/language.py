@@ -97,15 +97,14 @@ class LanguageModel:
 
     def _classify(self, block: Block) -> pa.Array:
         vectors = _vectors(block, self.idf)
-        bands = np.frexp(vectors.sizes)[1]
-        names = np.full(len(block), UNDETERMINED, object)
-        scores, rejected = np.zeros(len(block)), np.ones(len(block), bool)
+        bands, lettered = np.frexp(vectors.sizes)[1], vectors.sizes > 0
+        names, scores, rejected = np.full(len(block), UNDETERMINED, object), np.zeros(len(block)), ~lettered
         if self.languages:
-            cosines, lettered = vectors.times(self.centroids), vectors.sizes > 0
+            cosines = vectors.times(self.centroids)
             nearest, scores = self.owners[cosines.argmax(axis=1)], cosines.max(axis=1).clip(0, 1).astype(float)
             names[lettered] = np.array(self.languages, object)[nearest[lettered]]
             chance = 1 / np.sqrt(np.maximum(vectors.sizes, 1))
-            rejected = ~lettered | (scores + chance < self.floors[nearest, bands])
+            rejected |= scores + chance < self.floors[nearest, bands]
         return struct_array(lang=pa.array(names, pa.string()), score=scores, band=bands, rejected=rejected)
 
     def classify(self, text: Column | str) -> Column:
@@ -172,8 +171,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `lang_pred`, `score` and `rejected` for every row, repeated ones too, from its whole `text` alone.
 
     A rejected text still names its nearest language, and a tie goes to the first name. A text that is null or has
-    no letter is `und`, scores 0 and is rejected, as is every text if the model knows no language. Other columns
-    are ignored, and no rows give no rows.
+    no letter is `und`, scores 0 and is rejected. A model that knows no language calls every other text `und` too,
+    but has no grounds to reject it. Other columns are ignored, and no rows give no rows.
     """
     verdicts = docs.select("doc_id", model.classify("text").alias("verdict"))
     return verdicts.select("doc_id", F.col("verdict.lang").alias("lang_pred"), "verdict.score", "verdict.rejected")

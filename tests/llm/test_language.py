@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from citelake.llm.inputs import read_table
 from citelake.llm.language import LanguageSettings, drop_unknown_languages, fit_languages, identify_languages
 from citelake.llm.queries import document_languages
-from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, long_text, prose, table, with_clashing_columns
 
 LABELLED = "text string, lang string"
@@ -70,7 +69,7 @@ def test_the_filter_keeps_rows_as_they_are(spark, model):
 
 def test_without_labels_no_language_is_known(spark):
     blank = fit_languages(table(spark, LABELLED, []))
-    assert rows_of(identify_languages(documents(spark, ["words"]), blank)) == [(0, "und", 0, True)]
+    assert verdicts(spark, blank, ["words", "123"]) == [(0, "und", 0, False), (1, "und", 0, True)]
     assert verdicts(spark, blank, []) == []
 
 
