@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from citelake.llm.blocks import arrow_function, valid_text
 from citelake.llm.columns import record
-from citelake.llm.reply_trees import TURNS_PER_PART, best_branches
+from citelake.llm.reply_trees import TURNS_PER_PART, ReplyTrees, best_branches
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -77,7 +77,7 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
 
 
 def format_reply_trees(
-    messages: DataFrame,
+    trees: ReplyTrees,
     per_tree: int = 1,
     loss_roles: tuple[str, ...] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
@@ -87,5 +87,5 @@ def format_reply_trees(
     That function says how branches are ranked, and what nulls, ties and repeated rows give. An empty text is a turn
     like any other, with an empty span. The texts of a long branch's parts, end to end, are its conversation.
     """
-    branches = best_branches(messages, per_tree, turns_per_part)
+    branches = best_branches(trees, per_tree, turns_per_part)
     return branches.withColumn("turns", rendered(F.col("turns"), loss_roles)).select("*", "turns.*").drop("turns")

@@ -1,7 +1,6 @@
 """From trees of replies to their best conversations, by self-joins.
 
-A *message* is a row of `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. A *branch* is the path from
-a root to a leaf.
+A *branch* is the path of messages from a root to a leaf.
 
 1. Each message starts as a jump of length 1 to its parent. Joining the jumps to themselves doubles their length, so
    a thread of a million replies takes twenty joins. Each table of jumps is smaller than the last.
@@ -9,63 +8,91 @@ a root to a leaf.
 3. The branches of each tree are ranked.
 4. Only the chosen ones are unfolded into their messages, by the same jumps, and only then do they meet the texts.
 
-No step gathers a tree in one task, and joins split a message with very many replies. A chosen branch is one row,
-unless it has more than `turns_per_part` turns: it then comes in consecutive parts, which different tasks build.
+No step gathers a large tree in one task, and joins split a message with very many replies. A chosen branch is one
+row, unless it has more than `turns_per_part` turns: it then comes in consecutive parts, which different tasks build.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.llm.columns import record
 from citelake.scaling.grouping import first_per_key
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import numbered, top_per_key
-from citelake.sources.scratch import Sized, Staged, stage_table
+from citelake.sources.scratch import Sized, Staged, stage, stage_table
 
 TURNS_PER_PART = 1024
 
+_OPENING_CHARACTERS = 16
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Messages from rows of `conv_id`, `turn`, `role` and `text`: each replies to the one before it.
 
-    Null turns come last, and role and text decide between equal turns. Repeated rows are turns of their own.
+def _said() -> Column:
+    return F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+
+
+def _content() -> Column:
+    said = _said()
+    return F.unhex(F.md5(F.concat_ws(" ", F.length(said["role"]), said["role"], said["text"]))).alias("content")
+
+
+def _tree() -> Column:
+    """A join key for a tree. Inside a struct, a null equals a null."""
+    return F.struct("tree_id").alias("tree")
+
+
+@dataclass(frozen=True)
+class ReplyTrees:
+    """Trees with their shape apart from their texts, so that only the shape goes through the joins.
+
+    `links` has `tree_id`, `message_id`, `parent_id`, `score` and `content`, a digest. `bodies` has what is `said`
+    for each `tree` and `content`. A null role or text is empty, and other columns are ignored.
     """
-    said = turns.select("conv_id", "turn", *_said())
-    ordered = numbered(said, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
-    return ordered.select(
-        F.col("conv_id").alias("tree_id"),
-        F.col("place").alias("message_id"),
-        F.nullifzero(F.col("place") - 1).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
 
+    links: DataFrame
+    bodies: DataFrame
+
+    @classmethod
+    def from_messages(cls, messages: DataFrame) -> ReplyTrees:
+        """From rows of `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`."""
+        links = messages.select("tree_id", "message_id", "parent_id", "score", _content())
+        return cls(links, messages.select(_tree(), _content(), _said().alias("said")))
 
-def _said() -> list[Column]:
-    return [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    @classmethod
+    def from_turns(cls, turns: DataFrame) -> ReplyTrees:
+        """From rows of `conv_id`, `turn`, `role` and `text`, each of which replies to the one before it.
+
+        Null turns come last. Equal turns go by role, then by how the text begins, and then by its digest. Repeated
+        rows are turns of their own.
+        """
+        rows = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
+        opening = F.struct(_said()["role"], F.left(_said()["text"], F.lit(_OPENING_CHARACTERS))).alias("opening")
+        order = [F.asc_nulls_last("turn"), "opening", "content"]
+        placed = numbered(rows.select("tree_id", "turn", opening, _content()), ["tree_id"], order)
+        chain = "place AS message_id", "nullifzero(place - 1) AS parent_id", "0D AS score"
+        bodies = rows.select(_tree(), _content(), _said().alias("said"))
+        return cls(placed.selectExpr("tree_id", *chain, "content"), bodies)
 
 
 def _node(message_id: Column) -> Column:
-    """A join key for a message. Inside a struct, a null equals a null."""
     return record(tree_id=F.col("tree_id"), message_id=message_id)
 
 
-def _single_jumps(messages: DataFrame) -> Staged:
-    """For each message, its `node`, the node `above` it, its `score` and a hash of its `content`."""
-    parent = F.col("parent_id").cast(messages.schema["message_id"].dataType)
-    skeleton = messages.select(
+def _single_jumps(links: DataFrame) -> Staged:
+    """For each message, its `node`, the node `above` it, its `score` and its `content`."""
+    parent = F.col("parent_id").cast(links.schema["message_id"].dataType)
+    jumps = links.select(
         _node(F.col("message_id")).alias("node"),
         F.when(parent.isNotNull(), _node(parent)).alias("above"),
         F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        F.xxhash64(*_said()).alias("content"),
+        "content",
     )
     order = [F.desc("score"), "above", "content"]
-    return stage_table(first_per_key(skeleton, ["node"], order, ["above", "score", "content"]))
+    return stage_table(first_per_key(jumps, ["node"], order, ["above", "score", "content"]))
 
 
 def _as_lookup(jumps: Sized) -> Sized:
@@ -113,17 +140,17 @@ def _unfold(rows: DataFrame, length: int) -> DataFrame:
     return rows.select("branch", F.inline(F.array(here, above))).where(F.col("position") >= 0)
 
 
-def best_branches(messages: DataFrame, per_tree: int = 1, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def best_branches(trees: ReplyTrees, per_tree: int = 1, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The `per_tree` best branches of each tree: `tree_id`, `rank`, `leaf_id`, `score` and `turns` of role and text.
 
     Each row is `part`, from 0, of its branch's `parts`.
 
     A branch's score is the mean of its messages'. Ties go to the longer branch, then to the lower leaf id. A null or
-    NaN score is 0, and a null role or text is empty. A message whose parent is null or missing is a root, and one
-    on or below a cycle is in no branch. Rows with equal ids are one message, that with the highest score, and a
-    null id is an id like any other. Other columns are ignored, and no rows give no rows.
+    NaN score is 0. A message whose parent is null or missing is a root, and one on or below a cycle is in no branch.
+    Rows with equal ids are one message, that with the highest score, and a null id is an id like any other. No
+    messages give no rows.
     """
-    single = _single_jumps(messages)
+    single = _single_jumps(trees.links)
     levels, endless = _doubled(single)
     parents = single.reduced_to(single.rows.select(F.col("above").alias("node")).distinct())
     leaves = single.rows.join(parents.join_side, "node", "anti")
@@ -139,12 +166,24 @@ def best_branches(messages: DataFrame, per_tree: int = 1, turns_per_part: int =
     tips = chosen.select(branch.alias("branch"), F.col("leaf").alias("at"), (F.col("n_turns") - 1).alias("position"))
     contents = single.select(F.col("node").alias("at"), "content")
     places = join_lookup(stage_table(_through_levels(tips, levels, _unfold)).rows, contents, ["at"])
-    return _with_texts(places.withColumn("part", F.floor(F.col("position") / turns_per_part)), messages)
-
-
-def _with_texts(places: DataFrame, messages: DataFrame) -> DataFrame:
-    said = messages.select(_node(F.col("message_id")).alias("at"), F.xxhash64(*_said()).alias("content"), *_said())
-    spoken = join_lookup(said, places, ["at", "content"])
-    ordered = F.sort_array(F.collect_set(F.struct("position", "role", "text")))
-    turns = F.transform(ordered, lambda turn: turn.dropFields("position")).alias("turns")
-    return spoken.groupBy("branch", "part").agg(turns).select("branch.*", "part", "turns")
+    places = places.select(F.struct("branch.tree_id").alias("tree"), "content", "branch", "position")
+    return _with_texts(places, trees, turns_per_part)
+
+
+def _with_texts(places: DataFrame, trees: ReplyTrees, turns_per_part: int) -> DataFrame:
+    """A tree that fits one part meets its texts and is put together in one shuffle. A larger one is spread out."""
+
+    def in_parts(spoken: DataFrame) -> DataFrame:
+        part = F.floor(F.col("position") / turns_per_part).alias("part")
+        turns = F.sort_array(F.collect_list(F.struct("position", "said")))["said"].alias("turns")
+        return spoken.groupBy("tree", "branch", part).agg(turns).select("branch.*", "part", "turns")
+
+    large = stage(trees.links.groupBy(_tree()).count().where(F.col("count") > turns_per_part))
+    small_places, small_bodies = (join_lookup(side, large, ["tree"], "anti") for side in (places, trees.bodies))
+    together = small_places.unionByName(small_bodies, allowMissingColumns=True).repartition("tree")
+    said = F.first("said", ignorenulls=True).over(Window.partitionBy("tree", "content"))
+    of_small = in_parts(together.withColumn("said", said).where(F.col("position").isNotNull()))
+    if not large.count:
+        return of_small
+    large_places, large_bodies = (join_lookup(side, large, ["tree"], "semi") for side in (places, trees.bodies))
+    return of_small.union(in_parts(join_lookup(large_places, large_bodies.distinct(), ["tree", "content"])))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citelake.llm.chat import TURN_END, TURN_START, format_reply_trees, masked_texts, parsed_turns, rendered
-from citelake.llm.reply_trees import best_branches, thread_turns
+from citelake.llm.reply_trees import ReplyTrees, best_branches
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, long_text, table, with_clashing_columns
 
@@ -38,7 +38,7 @@ def test_the_best_branches_of_bushes_chains_and_stars(request, session):
         for tree, (parent, size) in enumerate(zip(shapes, sizes))
     ]
     messages = with_clashing_columns(table(request.getfixturevalue(session), MESSAGES, sum(trees, [])))
-    found = best_branches(messages, per_tree=3).select(*BRANCH)
+    found = best_branches(ReplyTrees.from_messages(messages), per_tree=3, turns_per_part=50).select(*BRANCH)
     assert_same_rows(found, [branch for tree in trees for branch in plain_branches(tree, 3)])
 
 
@@ -52,7 +52,7 @@ def test_orphans_cycles_repeats_and_nulls(spark):
         (None, None, 1, "user", "no id", 1.0),
     ]
     assert_same_rows(
-        best_branches(table(spark, MESSAGES, rows), per_tree=9).select(*BRANCH),
+        best_branches(ReplyTrees.from_messages(table(spark, MESSAGES, rows)), per_tree=9).select(*BRANCH),
         [(1, 1, 2, 1.5, ["orphan", "rated high"]), (None, 1, None, 0.5, ["", "no id"])],
     )
 
@@ -60,23 +60,24 @@ def test_orphans_cycles_repeats_and_nulls(spark):
 def test_turns_become_a_chain_in_order_with_all_repeats(spark):
     rows = [(1, None, "user", "z"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 7, "user", "a"), (1, -1, None, None)]
     rows += [(2, turn, "user", str(turn)) for turn in range(70)]
-    found = best_branches(thread_turns(with_clashing_columns(table(spark, TURNS, rows))))
+    found = best_branches(ReplyTrees.from_turns(with_clashing_columns(table(spark, TURNS, rows))))
     assert dict(rows_of(found, "tree_id", "turns.text")) == {1: ["", "a", "a", "b", "z"], 2: list(map(str, range(70)))}
 
 
 def test_a_very_long_branch_comes_in_parts_that_add_up_to_it(spark):
-    messages = thread_turns(table(spark, TURNS, [(1, turn, "user", str(turn)) for turn in range(25)]))
-    parts = format_reply_trees(messages, turns_per_part=10).orderBy("part").collect()
+    trees = ReplyTrees.from_turns(table(spark, TURNS, [(1, turn, "user", str(turn)) for turn in range(25)]))
+    parts = format_reply_trees(trees, turns_per_part=10).orderBy("part").collect()
     assert [(row.part, row.parts, row.text.count(TURN_END)) for row in parts] == [(0, 3, 10), (1, 3, 10), (2, 3, 5)]
     assert "".join(row.text for row in parts) == "".join(f"{TURN_START}user\n{turn}{TURN_END}" for turn in range(25))
 
 
 def test_the_format_of_a_small_tree(spark):
     rows = [(1, 1, None, "user", "Hi 😀", 0), (1, 2, 1, "assistant", "No", 1), (1, 3, 1, "assistant", "a <| b", 2)]
-    ((text, spans),) = rows_of(format_reply_trees(table(spark, MESSAGES, rows)), "text", "loss_spans")
+    trees = ReplyTrees.from_messages(table(spark, MESSAGES, rows))
+    ((text, spans),) = rows_of(format_reply_trees(trees), "text", "loss_spans")
     assert text == "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\na <\\| b<|im_end|>\n"
     assert [text[start:end] for start, end in spans] == ["a <\\| b"]
-    assert format_reply_trees(thread_turns(table(spark, TURNS, []))).collect() == []
+    assert format_reply_trees(ReplyTrees.from_turns(table(spark, TURNS, []))).collect() == []
 
 
 def test_no_role_or_text_can_break_out_of_its_turn(spark):
