@@ -198,15 +198,18 @@ def blocks_of(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         start += count
 
 
-def arrow_function(function: Callable, result_type: str) -> Callable[..., Column]:
-    """A function of Arrow arrays as a function of columns.
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few blocks, unless it has a limit of its own.
 
-    Spark's batches are sized for short rows, and one of texts is copied several times on its way to Python and
-    back. So unless the session has a limit of its own, its batches are limited to a few blocks.
+    Spark's batches are sized for short rows, and one of texts is copied several times on its way to Python and back.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, str(4 * BLOCK_BYTES))
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * BLOCK_BYTES))
+
+
+def arrow_function(function: Callable, result_type: str) -> Callable[..., Column]:
+    """A function of Arrow arrays as a function of columns that gets them in small batches."""
+    limit_batches(SparkSession.active())
     return F.arrow_udf(function, result_type)
 
 

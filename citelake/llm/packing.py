@@ -6,29 +6,36 @@ so a sequence that is short of loss budget draws long prompts, and one that is s
 
 Each task packs its own rows, a bounded pool at a time, so tokens are never shuffled. It takes them in order of id,
 so a task that is run again builds the same sequences.
-
-An *example* is a row of `doc_id`, `ids` (see `tokens`) and `loss_mask`, a binary with one byte for each token that
-is 1 where the token bears loss.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citelake.llm.blocks import bounds_of, list_array, struct_array
-from citelake.llm.tokens import ID_TYPE, binary_array, token_ids
+from citelake.llm.blocks import bounds_of, limit_batches, list_array, struct_array, valid_text
+from citelake.llm.tokens import ID_TYPE, TokenizerFile, binary_array
 
 _POOL_EXAMPLES = 1024
 _POOL_TOKENS = 1 << 22
 
 # The positions in a pool at which a piece starts and ends.
 Piece = tuple[int, int]
+Batches = Iterator[pa.RecordBatch]
+
+
+class Example(NamedTuple):
+    """What is packed: `ids` as `tokens` keeps them, and a byte for each that is 1 if it bears loss."""
+
+    doc_id: pa.Scalar
+    ids: bytes
+    loss_mask: bytes
 
 
 @dataclass(frozen=True)
@@ -54,28 +61,6 @@ class Limits:
         return np.array([self.tokens, self.segments, self.tokens if self.loss_tokens is None else self.loss_tokens])
 
 
-def _mask(ids: Column, bears_loss: bool) -> Column:
-    return F.repeat(F.lit(chr(bears_loss)), (F.length(ids) / ID_TYPE.itemsize).cast("int")).cast("binary")
-
-
-def _closed(ids: Column, end_id: int) -> Column:
-    return F.concat(ids, F.lit(np.array(end_id, ID_TYPE).tobytes()))
-
-
-def document_examples(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """An example for each row: its `text`, then `end_id`, all bearing loss. A null text is the empty text."""
-    encoded = docs.select("doc_id", _closed(token_ids("text", tokenizer_file), end_id).alias("ids"))
-    return encoded.withColumn("loss_mask", _mask(F.col("ids"), True))
-
-
-def instruction_examples(rows: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """An example for each row: its `prompt`, which bears no loss, then its `response` and `end_id`, which do."""
-    asked, answered = (token_ids(name, tokenizer_file) for name in ("prompt", "response"))
-    encoded = rows.select("doc_id", asked.alias("asked"), _closed(answered, end_id).alias("answered"))
-    mask = F.concat(_mask(F.col("asked"), False), _mask(F.col("answered"), True))
-    return encoded.select("doc_id", F.concat("asked", "answered").alias("ids"), mask.alias("loss_mask"))
-
-
 def plan_sequences(bounds: np.ndarray, loss_mask: np.ndarray, limits: Limits) -> Iterator[list[Piece]]:
     """The pieces of each sequence, for examples that lie end to end between `bounds`."""
     capacity, loss_before = limits.capacity, bounds_of(loss_mask)
@@ -119,23 +104,20 @@ def plan_sequences(bounds: np.ndarray, loss_mask: np.ndarray, limits: Limits) ->
         yield placed
 
 
-def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+def _pools(examples: Iterator[Example]) -> Iterator[list[Example]]:
     pool, tokens = [], 0
-    for batch in batches:
-        for doc_id, ids, mask in zip(*batch.columns):
-            ids, mask = ids.as_py(), mask.as_py()
-            if len(ids) != ID_TYPE.itemsize * len(mask):
-                raise ValueError(f"the loss mask of example {doc_id} does not have one byte for each token")
-            pool.append((doc_id, ids, mask))
-            tokens += len(mask)
-            if len(pool) == _POOL_EXAMPLES or tokens >= _POOL_TOKENS:
-                yield pool
-                pool, tokens = [], 0
-    if pool:
-        yield pool
-
-
-def _sequences(pool: list[tuple], limits: Limits, pad_id: int) -> pa.RecordBatch:
+    for example in examples:
+        if len(example.ids) != ID_TYPE.itemsize * len(example.loss_mask):
+            raise ValueError(f"the loss mask of example {example.doc_id} does not have one byte for each token")
+        pool.append(example)
+        tokens += len(example.loss_mask)
+        if len(pool) == _POOL_EXAMPLES or tokens >= _POOL_TOKENS:
+            yield pool
+            pool, tokens = [], 0
+    yield pool
+
+
+def _sequences(pool: list[Example], limits: Limits, pad_id: int) -> pa.RecordBatch:
     doc_ids, all_ids, masks = zip(*pool)
     ids, mask = np.frombuffer(b"".join(all_ids), ID_TYPE), np.frombuffer(b"".join(masks), np.uint8) > 0
     bounds = bounds_of(np.array([len(own) for own in masks]))
@@ -170,27 +152,68 @@ def _sequences(pool: list[tuple], limits: Limits, pad_id: int) -> pa.RecordBatch
     )
 
 
+def _mask(ids: bytes, bears_loss: bool) -> bytes:
+    return bytes([bears_loss]) * (len(ids) // ID_TYPE.itemsize)
+
+
+def _packed(rows: DataFrame, read: Callable[[Batches], Iterator[Example]], limits: Limits, pad_id: int) -> DataFrame:
+    def pack_partition(batches: Batches) -> Batches:
+        for pool in _pools(read(batches)):
+            if any(example.ids for example in pool):
+                yield _sequences(pool, limits, pad_id)
+
+    limit_batches(rows.sparkSession)
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    segment = f"struct<doc_id: {id_type}, start: long, length: long, doc_tokens: long, offset: long>"
+    ordered = rows.sortWithinPartitions(*rows.columns)
+    packed = ordered.mapInArrow(pack_partition, f"ids binary, loss_mask binary, segments array<{segment}>")
+    return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+
+
 def pack(examples: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
     """One row per sequence: a unique `sequence_id`, `ids` and `loss_mask` padded to the limit, and its `segments`.
 
+    `examples` has the columns of an `Example`.
+
     A segment is `length` tokens of the example `doc_id`, from `start` of its `doc_tokens`, at `offset` in the
     sequence. Every token lies in exactly one. Repeated rows are all packed, and a null `doc_id` is carried along.
     Null or empty `ids` give no segment, and a null mask means that all tokens bear loss. Other columns are
     ignored, and no rows give no sequences.
     """
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in _pools(batches):
-            if any(ids for _, ids, _ in pool):
-                yield _sequences(pool, limits, pad_id)
+    def stored(batches: Batches) -> Iterator[Example]:
+        for batch in batches:
+            for doc_id, ids, mask in zip(batch["doc_id"], batch["ids"].to_pylist(), batch["loss_mask"].to_pylist()):
+                yield Example(doc_id, ids or b"", _mask(ids or b"", True) if mask is None else mask)
 
-    ids = F.coalesce("ids", F.lit(b""))
-    filled = examples.select("doc_id", ids.alias("ids"), F.coalesce("loss_mask", _mask(ids, True)).alias("loss_mask"))
-    id_type = filled.schema["doc_id"].dataType.simpleString()
-    segment = f"struct<doc_id: {id_type}, start: long, length: long, doc_tokens: long, offset: long>"
-    ordered = filled.sortWithinPartitions(*filled.columns)
-    packed = ordered.mapInArrow(pack_partition, f"ids binary, loss_mask binary, segments array<{segment}>")
-    return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+    return _packed(examples.select(*Example._fields), stored, limits, pad_id)
+
+
+def pack_instructions(
+    rows: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), pad_id: int = 0
+) -> DataFrame:
+    """Tokenise and `pack` in one step: a `prompt`, which bears no loss, then a `response` and `end_id`, which do.
+
+    A null text is the empty text.
+    """
+    tokenizer, end = TokenizerFile(tokenizer_file), np.array(end_id, ID_TYPE).tobytes()
+
+    def encoded(batches: Batches) -> Iterator[Example]:
+        encode = tokenizer.encoder()
+        for batch in batches:
+            for doc_id, asked, answered in zip(batch["doc_id"], encode(batch["prompt"]), encode(batch["response"])):
+                yield Example(doc_id, asked + answered + end, _mask(asked, False) + _mask(answered + end, True))
+
+    texts = rows.select("doc_id", *(valid_text(name).alias(name) for name in ("prompt", "response")))
+    return _packed(texts, encoded, limits, pad_id)
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), pad_id: int = 0
+) -> DataFrame:
+    """Like `pack_instructions`, for rows of `text`, all of which bears loss."""
+    unprompted = docs.select("doc_id", F.lit("").alias("prompt"), F.col("text").alias("response"))
+    return pack_instructions(unprompted, tokenizer_file, end_id, limits, pad_id)
 
 
 def unpack(sequences: DataFrame) -> DataFrame:

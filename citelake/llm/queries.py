@@ -29,7 +29,7 @@ def _fold(folds: int) -> Column:
 def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, and list each piece with its place, and with the `ids` that lie there and their checksum."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    sequences = packing.pack(packing.document_examples(docs, tokenizer_file, END_OF_DOCUMENT), DOCUMENT_LIMITS)
+    sequences = packing.pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, DOCUMENT_LIMITS)
     pieces, checksum = packing.unpack(sequences), F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

@@ -10,7 +10,7 @@ distinct word of a block is encoded once, by `tiktoken` with the file's vocabula
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -19,10 +19,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from citelake.llm.blocks import SPACE, Block, arrow_function, blocks_of, bounds_of, valid_text
+from citelake.llm.blocks import SPACE, Block, blocks_of, bounds_of
 
 ID_TYPE = np.dtype("<u4")
 
@@ -139,18 +138,14 @@ class _WordEncoder(_Encoder):
         return binary_array(ids, id_bounds[cuts.searchsorted(bounds)])
 
 
-def token_ids(text: Column | str, tokenizer_file: str) -> Column:
-    """The ids of a whole text, without special tokens around it. A null text has none.
+class TokenizerFile:
+    """A tokenizer that is read where the job is planned and is sent along with the tasks."""
 
-    The file is read where the job is planned and is sent along with the tasks.
-    """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    vocabulary = _Vocabulary.of(json.loads(definition))
+    def __init__(self, path: str) -> None:
+        self._definition = Path(path).read_text(encoding="utf-8")
+        self._vocabulary = _Vocabulary.of(json.loads(self._definition))
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _WordEncoder(definition, vocabulary) if vocabulary else _Encoder(definition)
-        for texts in batches:
-            for block in blocks_of(texts, _BLOCK_BYTES):
-                yield encoder(block).cast(pa.binary())
-
-    return arrow_function(encode, "binary")(valid_text(text))
+    def encoder(self) -> Callable[[pa.Array], Iterator[bytes]]:
+        """A function, for one task, that gives the ids of whole texts without special tokens. A null has none."""
+        encode = _WordEncoder(self._definition, self._vocabulary) if self._vocabulary else _Encoder(self._definition)
+        return lambda texts: (ids.as_py() for block in blocks_of(texts, _BLOCK_BYTES) for ids in encode(block))

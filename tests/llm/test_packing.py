@@ -8,6 +8,7 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,9 +16,9 @@ from tokenizers import Tokenizer
 
 from citelake.llm.blocks import bounds_of
 from citelake.llm.inputs import read_table
-from citelake.llm.packing import Limits, document_examples, instruction_examples, pack, plan_sequences, unpack
+from citelake.llm.packing import Limits, pack, pack_documents, pack_instructions, plan_sequences, unpack
 from citelake.llm.queries import packed_documents
-from citelake.llm.tokens import ID_TYPE, token_ids
+from citelake.llm.tokens import ID_TYPE, TokenizerFile
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, long_text, prose, table, with_clashing_columns
 
@@ -34,13 +35,13 @@ def plan(examples: list[tuple[int, int]], limits: Limits) -> tuple[list, np.ndar
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_are_those_of_the_tokenizer_on_whole_texts(spark, name):
+def test_ids_are_those_of_the_tokenizer_on_whole_texts(name):
     path, random = os.path.join(os.environ["TOKENIZER_DIR"], name), Random(2)
     pieces = [*"   \n\t\x1c\x85\xa0  　aé字7.'", "'s", "'ll", "<|endoftext|>", "«", "…"]
     texts = [*ODD_TEXTS, "x" * 30_000, *("".join(random.choices(pieces, k=25)) for _ in range(2000))]
-    found = by_id(documents(spark, texts).withColumn("ids", token_ids("text", path)), "ids")
+    found = TokenizerFile(path).encoder()(pa.array(texts))
     expected = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    assert [numbers(found[doc_id]) for doc_id in range(len(texts))] == [encoded.ids for encoded in expected]
+    assert list(map(numbers, found)) == [encoded.ids for encoded in expected]
 
 
 @settings(deadline=None, database=None)
@@ -68,8 +69,8 @@ def test_examples_with_much_and_little_loss_are_paired():
 
 def test_documents_can_be_put_together_again(spark, tokenizer_file):
     texts = [*ODD_TEXTS, long_text(), *(prose(Random(size), size) for size in range(1, 300, 7))]
-    examples = document_examples(with_clashing_columns(documents(spark, texts)), tokenizer_file, end_id=7)
-    sequences = pack(examples, Limits(tokens=512, fill_gaps_from=8))
+    docs = with_clashing_columns(documents(spark, texts))
+    sequences = pack_documents(docs, tokenizer_file, 7, Limits(tokens=512, fill_gaps_from=8))
     rebuilt = defaultdict(list)
     for piece in unpack(sequences).orderBy("start").collect():
         assert piece.start == len(rebuilt[piece.doc_id])
@@ -81,8 +82,7 @@ def test_documents_can_be_put_together_again(spark, tokenizer_file):
 
 def test_only_responses_bear_loss_and_padding_bears_none(spark, tokenizer_file):
     rows = table(spark, "doc_id long, prompt string, response string", [(1, "Say hello", " Hello"), (2, None, None)])
-    examples = instruction_examples(rows, tokenizer_file, end_id=50256).coalesce(1)
-    (sequence,) = pack(examples, Limits(tokens=7), pad_id=9).collect()
+    (sequence,) = pack_instructions(rows.coalesce(1), tokenizer_file, 50256, Limits(tokens=7), pad_id=9).collect()
     assert numbers(sequence.ids) == [25515, 23748, 18435, 50256, 50256, 9, 9]
     assert list(sequence.loss_mask) == [0, 0, 1, 1, 1, 0, 0]
 
@@ -99,7 +99,7 @@ def test_nulls_repeats_and_empty_tables(spark):
 def test_a_task_packs_its_rows_alike_in_any_order(spark, tokenizer_file):
     rows = [(size, prose(Random(size), size % 20)) for size in range(60)]
     tables = (table(spark, "doc_id long, text string", order).coalesce(1) for order in (rows, rows[::-1]))
-    forwards, backwards = (pack(document_examples(docs, tokenizer_file, 0), Limits(64)).collect() for docs in tables)
+    forwards, backwards = (pack_documents(docs, tokenizer_file, 0, Limits(64)).collect() for docs in tables)
     assert forwards == backwards
 
 
