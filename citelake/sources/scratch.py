@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citelake.functions.columns import by_name
 from citelake.session import broadcast_bytes, is_local
 from citelake.sources.folders import OwnFolder
 
@@ -127,7 +128,7 @@ def _bytes_beyond_slot(value: Column, data_type: T.DataType) -> Column | int:
 
 
 def _measured(rows: DataFrame, observation: Observation, metrics: dict[str, Column]) -> DataFrame:
-    parts = [_bytes_beyond_slot(F.col(field.name), field.dataType) for field in rows.schema]
+    parts = [_bytes_beyond_slot(by_name(field.name), field.dataType) for field in rows.schema]
     fixed = _SLOT_BYTES * (len(parts) + 1) + sum(part for part in parts if isinstance(part, int))
     varying = (F.coalesce(F.sum(part), F.lit(0)) for part in parts if isinstance(part, Column))
     measures = {"_count": F.count("*"), "_bytes": sum(varying, F.count("*") * fixed)} | metrics
