@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from citelake.functions.batch_names import folder_name
 from citelake.functions.strict_json import ANY_LENGTH
 from citelake.schemas import INT, LANDING_FILES, LONG, TEXT, TIMESTAMP, WORK, combined, record
+from citelake.session import fixed_partitions
 from citelake.sources import folders
 from citelake.sources.commits import CommittedFolders, Draft
 from citelake.sources.inputs import ANY_AGE, no_rows, on_all_cores
@@ -45,6 +46,7 @@ ORIGIN = record(
 ARRIVALS_AT_ONCE = 10_000
 
 _LOOSE = "files"
+_WORKS_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -125,8 +127,10 @@ class LandingZone:
         work = F.coalesce("document", F.lit("null"))
         line = F.concat(F.lit('{"origin":'), origin, F.lit(',"work":'), work, F.lit("}")).alias("line")
         folder = self.deliveries.new_folder()
-        lines = copies.select(line, folder_name(F.col("batch_name")).alias("batch"))
-        lines.hint("rebalance", "batch").write.partitionBy("batch").text(folder)
+        # The number of tasks is fixed, because creating many small files takes time that their size doesn't show.
+        stretch = F.floor(F.col("work_pos") / _WORKS_PER_FILE)
+        dealt = copies.repartition(fixed_partitions(self.spark), "batch_name", stretch)
+        dealt.select(line, folder_name(F.col("batch_name")).alias("batch")).write.partitionBy("batch").text(folder)
         self.deliveries.commit([Draft(folder)], label)
 
     def lines(self, deliveries: Sequence[Draft], work: T.StructType = WORK) -> DataFrame:
