@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from citelake.functions.documents import byline_length, raw_document
 from citelake.functions.strict_json import ANY_OBJECT
-from citelake.operators.array_files import parse_files
+from citelake.operators.array_files import TOO_DEEP, parse_files
 from citelake.operators.flatten import SKIPPED_FILE
 from citelake.plans.ingest import with_unreadable
 from citelake.scaling.grouping import one_copy_per_key
@@ -59,7 +59,7 @@ def _indexed(copies: DataFrame) -> DataFrame:
 
 def _file_copies_and_skips(files: DataFrame) -> DataFrame:
     skipped = F.col("reason").isNotNull()
-    reason = F.coalesce("reason", F.when(F.col("documents").isNull(), "too_deep"))
+    reason = F.coalesce("reason", F.when(F.col("documents").isNull(), TOO_DEEP))
     parsed = parse_files(files, _INDEXED_FIELDS).withColumn("reason", reason)
     elements = parsed.select(
         *QUARANTINE.names, F.posexplode_outer(F.arrays_zip("works", "documents")).alias("work_pos", "element")

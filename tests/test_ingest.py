@@ -186,6 +186,11 @@ def test_deep_nesting_is_flattened_and_the_archive_reports_what_it_cannot_copy(s
     assert rows_of(lake.quarantine.read(), "reason") == [("too_deep",)]
 
 
+def test_a_deep_file_that_must_be_read_work_by_work_is_reported(spark):
+    deep = b'[{"title": "T", "cited_by_count": 3.0, "authorships": [null], "x": %b}]' % (b"[" * 1500 + b"]" * 1500)
+    assert rows_of(flatten_files(file_table(spark, {"deep.json": deep})), "reason") == [("too_deep",)]
+
+
 def test_files_with_hidden_names_count_like_any_other(lake):
     drop_files(lake, {"_b.json": as_json([work("w1")]), ".c.json": b"[", "_.json": b"", "_d.tmp": b"[]"})
     assert rebuild_from_landing(lake) == IngestReport(3, 2, 1, True)
