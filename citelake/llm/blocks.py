@@ -1,11 +1,13 @@
 """Texts as NumPy arrays inside a task.
 
 A task cuts each Arrow batch into blocks of about a megabyte and works on a whole block at once. Its memory then
-follows the block or the longest text, whichever is larger, and never the partition. Texts are not cut.
+follows the block or the longest text, whichever is larger, and never the partition. Nothing of a text is left out,
+but the steps that need the most memory read a very long one passage by passage.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,8 +21,13 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 1 << 12
 
+# A block ends with the text that fills it, so passages are a little longer, and most blocks are just one.
+PASSAGE_BYTES = BLOCK_BYTES + BLOCK_BYTES // 4
+
 SPACE, NEWLINE = ord(" "), ord("\n")
 
+_BLANK = re.compile(rb"\s")
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Multipliers for hashing in 64 and 32 bits: the golden ratio in fixed point, odd and so invertible.
@@ -116,6 +123,22 @@ class Block:
         """The texts of a block of bytes."""
         return [str(self.units[start : end - 1], "utf-8") for start, end in pairwise(self.bounds.tolist())]
 
+    def stretch(self, start: int, end: int) -> Block:
+        """Some consecutive units. Every text keeps its number, and those that lie elsewhere are empty."""
+        return Block(self.units[start:end], np.clip(self.bounds, start, end) - start)
+
+    def followed_by(self, later: Block) -> Block:
+        """Two stretches of the same texts as one."""
+        return Block(np.append(self.units, later.units), self.bounds + later.bounds)
+
+    def passages(self) -> Iterator[Block]:
+        """A block of bytes in stretches of about `PASSAGE_BYTES`. Each ends with white space, so no word is cut."""
+        start = 0
+        while blank := _BLANK.search(self.units.data, start + PASSAGE_BYTES, len(self.units) - 1):
+            yield self.stretch(start, blank.end())
+            start = blank.end()
+        yield self.stretch(start, len(self.units))
+
     def translated(self, table: bytes) -> Block:
         """A block of bytes with each one replaced by its entry in `table`."""
         return Block(np.frombuffer(self.units.tobytes().translate(table), np.uint8), self.bounds)

@@ -55,10 +55,15 @@ class LanguageSettings:
 
 def _gram_counts(block: Block) -> SparseRows:
     """How often each text holds each n-gram of its lower-case letters, with one space around every word."""
-    spaced = block.folded_words(np.strings.isalpha)
-    owners = np.repeat(np.arange(len(block), dtype=np.uint32), np.diff(spaced.bounds))
-    buckets = np.array([buckets for buckets, _ in spaced.grams(_LONGEST_GRAM, _BUCKET_BITS)])
-    return SparseRows.counting(owners, buckets, len(block), _BUCKET_BITS)
+    counts, lead = SparseRows.zeros(len(block)), block.stretch(0, 0)
+    for passage in block.passages():
+        # The end of the passage before leads in, for the n-grams that reach across the cut.
+        spaced, first = lead.followed_by(passage.folded_words(np.strings.isalpha)), len(lead.units)
+        owners = np.repeat(np.arange(len(block), dtype=np.uint32), np.diff(spaced.bounds))[first:]
+        buckets = np.array([buckets[first:] for buckets, _ in spaced.grams(_LONGEST_GRAM, _BUCKET_BITS)])
+        counts += SparseRows.counting(owners, buckets, len(block), _BUCKET_BITS)
+        lead = spaced.stretch(max(len(spaced.units) - _LONGEST_GRAM, 0), len(spaced.units))
+    return counts
 
 
 def _vectors(block: Block, idf: np.ndarray) -> SparseRows:
@@ -95,7 +100,8 @@ class LanguageModel:
     owners: np.ndarray
     floors: np.ndarray
 
-    def _classify(self, block: Block) -> pa.Array:
+    def classify_block(self, block: Block) -> pa.Array:
+        """What `classify` gives for each text of a block."""
         vectors = _vectors(block, self.idf)
         bands, lettered = np.frexp(vectors.sizes)[1], vectors.sizes > 0
         names, scores, rejected = np.full(len(block), UNDETERMINED, object), np.zeros(len(block)), ~lettered
@@ -109,7 +115,7 @@ class LanguageModel:
 
     def classify(self, text: Column | str) -> Column:
         """A struct of the nearest `lang`, the cosine as `score`, the length `band`, and whether it is `rejected`."""
-        return per_text(self._classify, _VERDICT, text)
+        return per_text(self.classify_block, _VERDICT, text)
 
 
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:

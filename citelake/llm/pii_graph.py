@@ -60,6 +60,19 @@ def _kinds(alphabet: np.ndarray) -> np.ndarray:
     return np.select(list(tests.values()), list(tests), _OTHER).astype(np.uint16)
 
 
+def _read(passage: Block) -> tuple[np.ndarray, ...]:
+    """The kind of each code point and whether it is in a token, and the key and the size of each token."""
+    points = passage.code_points()
+    kinds = points.characters(_kinds)
+    solid = kinds & _ALPHANUMERIC > 0
+    joining = (kinds & (_AT | _JOINER | _DOT) > 0) & np.roll(solid, 1) & np.roll(solid, -1)
+    spans = points.runs(solid | joining)
+    sizes = spans.lengths - np.bincount(np.searchsorted(spans.ends, np.flatnonzero(joining)), minlength=len(spans))
+    places = bounds_of(sizes)
+    keys = Block(points.characters(lower_case)[solid], places).hashes(places[:-1], places[1:])
+    return kinds, solid | joining, keys, sizes
+
+
 @dataclass(frozen=True)
 class Tokens:
     """Runs of letters and digits with the marks that join them, in code points of a block whose texts lie at `origins`.
@@ -76,19 +89,13 @@ class Tokens:
 
     @classmethod
     def of(cls, block: Block) -> Tokens:
-        points = block.code_points()
-        kinds = points.characters(_kinds)
-        solid = kinds & _ALPHANUMERIC > 0
-        joining = (kinds & (_AT | _JOINER | _DOT) > 0) & np.roll(solid, 1) & np.roll(solid, -1)
-        spans = points.runs(solid | joining)
-        marks = np.bincount(np.searchsorted(spans.ends, np.flatnonzero(joining)), minlength=len(spans))
-        sizes = spans.lengths - marks
-        places = bounds_of(sizes)
-        keys = Block(points.characters(lower_case)[solid], places).hashes(places[:-1], places[1:])
+        kinds, in_token, keys, sizes = map(np.concatenate, zip(*map(_read, block.passages())))
+        origins = block.characters_before(block.bounds)
+        spans = Block(kinds, origins).runs(in_token)
         bits = np.bitwise_or.reduceat(kinds, np.column_stack([spans.starts, spans.ends]).ravel())
         shapes, gaps = bits[0::2], bits[1::2]
         gaps[spans.bounds[1:][spans.per_text > 0] - 1] = _BREAK
-        return cls(points.bounds, spans, keys, sizes, shapes, gaps)
+        return cls(origins, spans, keys, sizes, shapes, gaps)
 
     def before(self, values: np.ndarray, at_start: int = 0) -> np.ndarray:
         """For each token, the value of the one before it in its text."""

@@ -64,10 +64,12 @@ def _subwords(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 def _bags(block: Block, rows: np.ndarray) -> SparseRows:
     """The share of each text's subwords that falls on each embedding. `rows` maps buckets to embeddings, or to -1."""
-    owners, buckets = _subwords(block)
-    embedded = rows.take(buckets)
-    counts = SparseRows.counting(owners[embedded >= 0], embedded[embedded >= 0], len(block), _BUCKET_BITS)
-    return counts.with_values(counts.values / np.repeat(np.bincount(owners, minlength=len(block)), counts.sizes))
+    counts, totals = SparseRows.zeros(len(block)), np.zeros(len(block), np.int64)
+    for owners, buckets in map(_subwords, block.passages()):
+        embedded = rows.take(buckets)
+        counts += SparseRows.counting(owners[embedded >= 0], embedded[embedded >= 0], len(block), _BUCKET_BITS)
+        totals += np.bincount(owners, minlength=len(block))
+    return counts.with_values(counts.values / np.repeat(totals, counts.sizes))
 
 
 def _rows_by_bucket(vocabulary: np.ndarray) -> np.ndarray:
@@ -90,13 +92,13 @@ class ToxicityModel:
         logits = [bags.times(per_bucket) for per_bucket in self.weights.T @ self.embeddings.T]
         return softmax(np.column_stack(logits) + self.bias)
 
+    def score_block(self, block: Block) -> pa.Array:
+        """The `score` of each text of a block."""
+        return pa.array(self.probabilities(_bags(block, _rows_by_bucket(self.vocabulary)))[:, TOXIC], pa.float64())
+
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic."""
-
-        def scores(block: Block) -> pa.Array:
-            return pa.array(self.probabilities(_bags(block, _rows_by_bucket(self.vocabulary)))[:, TOXIC], pa.float64())
-
-        return per_text(scores, "double", text)
+        return per_text(self.score_block, "double", text)
 
 
 def _telling_buckets(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,8 +109,10 @@ def _telling_buckets(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndar
         for batch in batches:
             for label in (CLEAN, TOXIC):
                 for block in blocks_of(batch["text"].filter(batch["label"].to_numpy() == label)):
-                    seen = SparseRows.counting(*_subwords(block), len(block), _BUCKET_BITS).columns
-                    np.add.at(texts[label], seen, np.int32(1))
+                    seen = SparseRows.zeros(len(block))
+                    for passage in block.passages():
+                        seen += SparseRows.counting(*_subwords(passage), len(block), _BUCKET_BITS)
+                    np.add.at(texts[label], seen.columns, np.int32(1))
         buckets = np.flatnonzero(texts.any(axis=0)).astype(np.int32)
         yield pa.record_batch({"bucket": buckets, "clean": texts[CLEAN, buckets], "toxic": texts[TOXIC, buckets]})
 

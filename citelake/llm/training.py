@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -69,6 +68,11 @@ class SparseRows:
     columns: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def zeros(cls, height: int) -> SparseRows:
+        """Rows without entries."""
+        return cls(np.zeros(height + 1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.float32))
+
     @classmethod
     def counting(cls, rows: np.ndarray, columns: np.ndarray, height: int, bits: int) -> SparseRows:
         """How often each pair of a row and a column occurs, in `height` rows of `2 ** bits` columns."""
@@ -77,12 +81,6 @@ class SparseRows:
         bounds = np.searchsorted(cells, np.arange(height + 1, dtype=kind) << kind(bits))
         return cls(bounds, (cells & kind((1 << bits) - 1)).astype(np.int32), counts.astype(np.float32))
 
-    @classmethod
-    def stacked(cls, parts: Sequence[SparseRows]) -> SparseRows:
-        """The rows of one or more matrices, one below the other."""
-        sizes, columns, values = map(np.concatenate, zip(*((part.sizes, part.columns, part.values) for part in parts)))
-        return cls(bounds_of(sizes), columns, values)
-
     @classmethod
     def from_arrow(cls, rows: pa.ChunkedArray) -> SparseRows:
         """The matrix in a column of type `SPARSE_ROW`."""
@@ -97,6 +95,15 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def __add__(self, other: SparseRows) -> SparseRows:
+        if not len(self.values):
+            return other
+        rows = np.repeat(np.tile(np.arange(len(self)), 2), np.append(self.sizes, other.sizes))
+        columns = np.append(self.columns, other.columns)
+        _, firsts, cells = np.unique(rows << 32 | columns, return_index=True, return_inverse=True)
+        sums = np.bincount(cells, np.append(self.values, other.values)).astype(np.float32)
+        return SparseRows(rows[firsts].searchsorted(np.arange(len(self) + 1)), columns[firsts], sums)
+
     @property
     def sizes(self) -> np.ndarray:
         """The number of entries in each row."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import tracemalloc
+from collections.abc import Callable, Iterable, Sequence
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from citelake.llm import blocks
+
 SYLLABLES = "ta re mi lo sun ker bal dor wen ith ash ol pra vin cu".split()
 
 ODD_TEXTS = (
@@ -49,6 +53,23 @@ def long_text() -> str:
     return prose(Random(99), 200_000)
 
 
+def in_passages(compute: Callable[[blocks.Block], object], texts: Sequence[str | None], size: int):
+    """What `compute` makes of a block of the texts if passages have `size` bytes."""
+    with patch.object(blocks, "PASSAGE_BYTES", size):
+        return compute(blocks.Block.of(pa.array(texts, pa.string())))
+
+
+def memory_per_byte(compute: Callable[[blocks.Block], object]) -> float:
+    """By how much the memory that `compute` needs grows with each further byte of a text of many passages."""
+    text, peaks = prose(Random(98), 20_000), []
+    for repeated in (5 * text, 10 * text):
+        tracemalloc.start()
+        in_passages(compute, [repeated], len(text) // 2)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    return (peaks[1] - peaks[0]) / (5 * len(text))
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     struct = T.StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]

@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from citelake.llm.inputs import read_table
 from citelake.llm.language import LanguageSettings, drop_unknown_languages, fit_languages, identify_languages
 from citelake.llm.queries import document_languages
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, long_text, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    SYLLABLES,
+    documents,
+    in_passages,
+    long_text,
+    memory_per_byte,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 LABELLED = "text string, lang string"
 
@@ -62,6 +72,13 @@ def test_a_verdict_does_not_depend_on_the_neighbouring_rows(spark, model):
     assert len({row[1:] for row in found[::2]}) == 1
 
 
+def test_passages_change_no_verdict_and_bound_the_memory(model):
+    texts = [*ODD_TEXTS, prose(Random(6), 80), "ta 1 2 3 4 5 6 7 8 9 re", *ODD_TEXTS]
+    whole, *cut = (in_passages(model.classify_block, texts, size) for size in (10**6, 0, 7, 100))
+    assert cut == [whole] * 3
+    assert memory_per_byte(model.classify_block) < 1
+
+
 def test_the_filter_keeps_rows_as_they_are(spark, model):
     docs = with_clashing_columns(documents(spark, [prose(Random(7), 50), None, prose(Random(7), 50, UNTAUGHT[1])]))
     assert drop_unknown_languages(docs.union(docs), model).collect() == docs.where("doc_id = 0").collect() * 2

@@ -26,7 +26,17 @@ from citelake.llm.pii_graph import Tokens
 from citelake.llm.pii_patterns import PATTERN_KINDS, passes_luhn, pattern_mentions
 from citelake.llm.queries import personal_data
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, long_text, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    in_passages,
+    long_text,
+    memory_per_byte,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -101,6 +111,13 @@ def test_a_distant_repeat_is_found_only_through_its_skip_edge(tagger, announceme
     assert repeat not in added_by(Tagger(chain_only), announcement + later)[len(announced) :]
 
 
+def test_passages_change_no_span(tagger):
+    texts = [*ODD_TEXTS, *(text for text, _ in planted_examples([prose(Random(1), 100)], 10)), *ODD_TEXTS]
+    whole, *cut = (in_passages(tagger.tag, texts, size) for size in (10**6, 0, 7, 100))
+    assert cut == [whole] * 3
+    assert memory_per_byte(tagger.tag) < 25
+
+
 def test_held_out_planted_mentions(tagger):
     texts, truth = zip(*planted_examples([prose(Random(seed), 100) for seed in range(500, 600)], 300))
     block = Block.of(pa.array(texts))

@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from citelake.llm.inputs import read_table
 from citelake.llm.queries import toxic_documents
 from citelake.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, long_text, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    in_passages,
+    long_text,
+    memory_per_byte,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 LABELLED = "text string, toxic int"
 
@@ -48,6 +58,13 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert by_id(score_toxicity(documents(spark, [text]), model), "predicted") == {0: 1}
 
 
+def test_passages_change_no_score_and_bound_the_memory(model):
+    texts = [*ODD_TEXTS, abusive(Random(15), "blockhead"), *ODD_TEXTS]
+    whole, *cut = (in_passages(model.score_block, texts, size) for size in (10**6, 0, 7, 100))
+    assert cut == [whole] * 3
+    assert memory_per_byte(model.score_block) < 1
+
+
 def test_odd_and_repeated_rows_are_scored_whatever_their_neighbours(spark, model):
     texts = [*ODD_TEXTS, "blockhead", *reversed(ODD_TEXTS)]
     found = by_id(score_toxicity(with_clashing_columns(documents(spark, texts)), model), "score")
