@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -208,6 +209,36 @@ def pack_instructions(
     return _packed(texts, encoded, limits, pad_id)
 
 
+def pack_conversations(
+    rows: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), pad_id: int = 0
+) -> DataFrame:
+    """Like `pack_instructions`, for rows of `doc_id`, `text` and `loss_spans`, as `chat` formats them.
+
+    The spans are in order and don't overlap. They and `end_id` bear loss, and no token reaches across the end of a
+    span. A null text is the empty text, and null spans are none.
+    """
+    tokenizer, end = TokenizerFile(tokenizer_file), np.array(end_id, ID_TYPE).tobytes()
+
+    def cut_at_spans(text: str, spans: list[dict[str, int]]) -> list[str]:
+        cuts = [0, *(span[side] for span in spans for side in ("start", "end")), len(text)]
+        if cuts != sorted(cuts):
+            raise ValueError("loss spans must lie in order within their text")
+        return [text[start:stop] for start, stop in pairwise(cuts)]
+
+    def encoded(batches: Batches) -> Iterator[Example]:
+        encode = tokenizer.encoder()
+        for batch in batches:
+            marked = zip(batch["text"].to_pylist(), batch["loss_spans"].to_pylist())
+            cut = [cut_at_spans(text or "", spans or []) for text, spans in marked]
+            stream = encode(pa.array(cut, pa.list_(pa.string())).flatten())
+            for doc_id, stretches in zip(batch["doc_id"], cut):
+                ids = list(islice(stream, len(stretches)))
+                mask = b"".join(_mask(own, place % 2 == 1) for place, own in enumerate(ids))
+                yield Example(doc_id, b"".join(ids) + end, mask + _mask(end, True))
+
+    return _packed(rows.select("doc_id", valid_text("text").alias("text"), "loss_spans"), encoded, limits, pad_id)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), pad_id: int = 0
 ) -> DataFrame:

@@ -12,11 +12,21 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citelake.llm.blocks import bounds_of
+from citelake.llm.chat import rendered
 from citelake.llm.inputs import read_table
-from citelake.llm.packing import Limits, pack, pack_documents, pack_instructions, plan_sequences, unpack
+from citelake.llm.packing import (
+    Limits,
+    pack,
+    pack_conversations,
+    pack_documents,
+    pack_instructions,
+    plan_sequences,
+    unpack,
+)
 from citelake.llm.queries import packed_documents
 from citelake.llm.tokens import ID_TYPE, TokenizerFile
 from tests.comparing import plan_of, rows_of
@@ -87,6 +97,31 @@ def test_only_responses_bear_loss_and_padding_bears_none(spark, tokenizer_file):
     assert list(sequence.loss_mask) == [0, 0, 1, 1, 1, 0, 0]
 
 
+def test_formatted_conversations_keep_their_mask_under_all_three_limits(spark, tokenizer_file):
+    # The chat turns are made up.
+    random, tokenizer, limits = Random(19), Tokenizer.from_file(tokenizer_file), Limits(400, 3, loss_tokens=120)
+    chats = [[(role, "😀 " + prose(random, random.randrange(25))) for role in ("user", "assistant")] for _ in range(60)]
+    turns = table(spark, "doc_id long, turns array<struct<role: string, text: string>>", enumerate(chats))
+    formatted = turns.select("doc_id", rendered(F.col("turns")).alias("output")).select("doc_id", "output.*")
+    said, learned = {}, {}
+    for sequence in pack_conversations(with_clashing_columns(formatted), tokenizer_file, 50256, limits).collect():
+        ids, mask = np.frombuffer(sequence.ids, ID_TYPE), np.frombuffer(sequence.loss_mask, bool)
+        assert mask.sum() <= limits.loss_tokens and len(sequence.segments) <= limits.segments
+        for segment in sequence.segments:
+            own = slice(segment.offset, segment.offset + segment.length)
+            said[segment.doc_id], learned[segment.doc_id] = map(tokenizer.decode, (ids[own], ids[own][mask[own]]))
+    assert said == by_id(formatted, "text")
+    assert learned == {doc_id: answer for doc_id, (_, (_, answer)) in enumerate(chats)}
+
+
+def test_a_conversation_without_text_or_spans_has_loss_on_its_end_alone(spark, tokenizer_file):
+    schema = "doc_id long, text string, loss_spans array<struct<start: long, end: long>>"
+    rows = table(spark, schema, [(1, "Hello", None), (None, None, [])]).coalesce(1)
+    (sequence,) = pack_conversations(rows, tokenizer_file, 50256, Limits(tokens=3)).collect()
+    assert (numbers(sequence.ids), list(sequence.loss_mask)) == ([15496, 50256, 50256], [0, 1, 1])
+    assert pack_conversations(table(spark, schema, []), tokenizer_file, 50256).collect() == []
+
+
 def test_nulls_repeats_and_empty_tables(spark):
     schema, one = "doc_id long, ids binary, loss_mask binary", np.array([5], ID_TYPE).tobytes()
     rows = [(1, one, None), (1, one, None), (None, one, b"\x00"), (2, None, None), (3, b"", b"")]
