@@ -3,6 +3,9 @@
 Row `i` of `n` moves to position `p(i)`, which is slot `p div shards` of shard `p mod shards`. So shards differ by at
 most one row, whatever the data holds, and their slots have no gaps. The permutation depends on `n` and the seed
 alone and can be run backwards: a trainer can compute what lies in any slot without reading anything.
+
+Rows are numbered either by a key, which costs a shuffle and doesn't depend on how they are stored, or by their
+place in a stored table, which costs none.
 """
 
 from __future__ import annotations
@@ -12,13 +15,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citelake.functions.columns import by_name, content_hash, unused_name
 from citelake.llm.columns import repeat_until
+from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import numbered
 from citelake.session import fixed_partitions
+from citelake.sources.scratch import stage
 
 _FEISTEL_ROUNDS = 6
 
@@ -26,6 +31,9 @@ _FEISTEL_ROUNDS = 6
 _RANGES_PER_PARTITION = 16
 _MAX_RANGES = 1 << 17
 
+# The ends of the ranges only decide where a row is numbered, so an estimate from this many keys in each will do.
+_PROBES_PER_RANGE = 8
+
 
 @dataclass(frozen=True)
 class Permutation:
@@ -86,11 +94,15 @@ class KeyRanges:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> KeyRanges:
-        """Ranges for the `key` of `rows`, from one pass over that column."""
-        count = min(_RANGES_PER_PARTITION * fixed_partitions(rows.sparkSession), _MAX_RANGES)
-        shares = F.from_json(F.lit(str([index / count for index in range(1, count)])), "array<double>")
-        quantiles = rows.agg(F.percentile_approx(by_name(key).cast("long"), shares, 4 * count)).first()[0]
-        return cls(key, tuple(sorted(set(quantiles or ()))))
+        """Ranges for the `key` of `rows`, from a sample of that column whose size doesn't grow with the rows.
+
+        A quantile sketch this fine would keep every key of every task, and merge them all in one.
+        """
+        wanted = _PROBES_PER_RANGE * min(_RANGES_PER_PARTITION * fixed_partitions(rows.sparkSession), _MAX_RANGES)
+        keys = rows.select(by_name(key).cast("long").alias("key"))
+        probes = keys.sample(wanted / max(keys.count(), wanted), seed=0)
+        (drawn,) = probes.agg(F.sort_array(F.collect_list("key"))).first()
+        return cls(key, tuple(dict.fromkeys(drawn[_PROBES_PER_RANGE::_PROBES_PER_RANGE])))
 
     def __len__(self) -> int:
         return len(self.splits) + 1
@@ -128,6 +140,15 @@ def with_row_numbers(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, i
     return rows.withColumn(name, ranges.number).withColumn(name, offset + within - 1), sum(sizes)
 
 
+def _dealt(rows: DataFrame, number: str, count: int, shards: int, seed: int) -> DataFrame:
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    position = F.col(number)
+    moved = rows.withColumns({"row_number": position, number: Permutation(count, seed).apply(position)})
+    places = {"shard": (position % shards).cast("int"), "slot": F.call_function("div", position, F.lit(shards))}
+    return moved.withColumns(places).drop(number)
+
+
 def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_id") -> DataFrame:
     """All rows with their `row_number`, `shard` and `slot`, which replace any columns of these names.
 
@@ -135,14 +156,29 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     result doesn't depend on how the input is stored or partitioned. Each of several equal rows gets a slot of its
     own. An empty table gives an empty one.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    working = unused_name("_position", rows)
-    counted, count = with_row_numbers(rows, key, working)
-    position = F.col(working)
-    moved = counted.withColumns({"row_number": position, working: Permutation(count, seed).apply(position)})
-    places = {"shard": (position % shards).cast("int"), "slot": F.call_function("div", position, F.lit(shards))}
-    return moved.withColumns(places).drop(working)
+    number = unused_name("_position", rows)
+    counted, count = with_row_numbers(rows, key, number)
+    return _dealt(counted, number, count, shards, seed)
+
+
+def assign_stored_shards(spark: SparkSession, path: str, shards: int, seed: int = 0) -> DataFrame:
+    """Like `assign_shards` for the Parquet table at `path`, whose rows are numbered by file and by place in the file.
+
+    It needs no key and moves no row, so `write_shards` makes the only shuffle. The result depends on the files,
+    but not on how Spark splits them.
+    """
+    rows = spark.read.parquet(path)
+    stored, file, number = rows.metadataColumn("_metadata"), unused_name("_file", rows), unused_name("_position", rows)
+    sizes = rows.groupBy(stored["file_path"].alias("path")).count()
+    # This window sees one row per file, no more than Spark holds to plan the scan.
+    first = F.sum("count").over(Window.orderBy("path")) - F.col("count")
+    firsts = sizes.select(F.unhex(F.md5("path")).alias(file), first.alias(number), "count")
+    files = stage(firsts, total=F.sum("count"))
+
+    index = unused_name("_index", rows)
+    located = rows.withColumns({file: F.unhex(F.md5(stored["file_path"])), index: stored["row_index"]})
+    counted = join_lookup(located, files.select(file, number), [file]).withColumn(number, F.col(number) + F.col(index))
+    return _dealt(counted.drop(file, index), number, files.metrics["total"] or 0, shards, seed)
 
 
 def row_number_at(shard: Column, slot: Column, count: int, shards: int, seed: int = 0) -> Column:

@@ -7,12 +7,20 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from citelake.llm.queries import SHARDS, shuffled_shards
-from citelake.llm.sharding import Permutation, assign_shards, row_number_at, write_shards
+from citelake.llm.sharding import (
+    KeyRanges,
+    Permutation,
+    assign_shards,
+    assign_stored_shards,
+    row_number_at,
+    write_shards,
+)
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, long_text, table, with_clashing_columns
 
@@ -56,6 +64,28 @@ def test_other_columns_stay_and_the_plan_is_one_shuffle_without_python(spark):
     assert assign_shards(documents(spark, []), 40).collect() == []
 
 
+def test_ranges_from_a_sample_share_out_unevenly_spaced_keys(spark):
+    keys = spark.range(200_000).select((F.col("id") * F.col("id")).alias("key"))
+    sizes = [size for _, size in keys.groupBy(KeyRanges.of(keys, "key").number).count().collect()]
+    assert sum(sizes) == 200_000 and len(sizes) < 200 and max(sizes) < 200_000 / 32
+
+
+def test_a_stored_table_is_numbered_where_it_lies_however_it_is_split(spark, tmp_path):
+    texts = [*ODD_TEXTS, *["copy"] * 300, *map(str, range(700))]
+    for name, part in {"b": texts[600:], "a": texts[:600], "c": []}.items():
+        columns = dict.fromkeys(("text", "count", "_metadata", "_file", "_index"), pa.array(part, pa.string()))
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet", row_group_size=50)
+    finely_split = spark.newSession()
+    finely_split.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    one, other = (assign_stored_shards(session, str(tmp_path), 6, seed=3) for session in (spark, finely_split))
+    assert not re.search(r"\) Exchange|Python|Arrow", plan_of(one))
+    placed = one.orderBy("row_number").collect()
+    assert placed == other.orderBy("row_number").collect()
+    assert [row[:5] for row in placed] == [(text,) * 5 for text in texts]
+    assert sorted((row.slot, row.shard) for row in placed) == [divmod(place, 6) for place in range(len(texts))]
+    assert assign_stored_shards(spark, str(tmp_path / "c.parquet"), 6).collect() == []
+
+
 def test_written_shards_hold_their_rows_in_order_of_slot(spark, tmp_path):
     assigned = assign_shards(documents(spark, map(str, range(100))), 3)
     write_shards(assigned, str(tmp_path / "shards"), slots_per_file=10)
