@@ -14,7 +14,7 @@ row, unless it has more than `turns_per_part` turns: it then comes in consecutiv
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +24,7 @@ from citelake.llm.columns import record
 from citelake.scaling.grouping import first_per_key
 from citelake.scaling.joins import join_lookup
 from citelake.scaling.ranking import numbered, top_per_key
-from citelake.sources.scratch import Sized, Staged, stage, stage_table
+from citelake.sources.scratch import Sized, StagedTable, stage, stage_table
 
 TURNS_PER_PART = 1024
 
@@ -35,21 +35,39 @@ def _said() -> Column:
     return F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
 
 
-def _content() -> Column:
-    said = _said()
-    return F.unhex(F.md5(F.concat_ws(" ", F.length(said["role"]), said["role"], said["text"]))).alias("content")
-
-
 def _tree() -> Column:
     """A join key for a tree. Inside a struct, a null equals a null."""
     return F.struct("tree_id").alias("tree")
 
 
+def _node(message_id: Column) -> Column:
+    return record(tree_id=F.col("tree_id"), message_id=message_id)
+
+
+def _with_content(rows: DataFrame, number: Column) -> DataFrame:
+    """The rows with `content`, a short key that is equal within a tree only where the same is said.
+
+    A row's `number` is key enough, unless other rows share it. Only then is a digest of the text added, so that the
+    shape of trees without such rows is found without reading a text.
+    """
+    keyed = rows.withColumn("node", _node(number))
+    shared = stage(keyed.groupBy("node").count().where(F.col("count") > 1))
+    if not shared.count:
+        return rows.withColumn("content", record(number=number))
+    ambiguous = F.lit(True)
+    if shared.fits_broadcast:
+        keyed, ambiguous = keyed.join(shared.join_side, "node", "left"), F.col("count").isNotNull()
+    role, text = _said()["role"], _said()["text"]
+    digest = F.unhex(F.md5(F.concat_ws(" ", F.length(role), role, text)))
+    variant = record(role=role, opening=F.left(text, F.lit(_OPENING_CHARACTERS)), digest=digest)
+    return keyed.withColumn("content", record(number=number, variant=F.when(ambiguous, variant)))
+
+
 @dataclass(frozen=True)
 class ReplyTrees:
     """Trees with their shape apart from their texts, so that only the shape goes through the joins.
 
-    `links` has `tree_id`, `message_id`, `parent_id`, `score` and `content`, a digest. `bodies` has what is `said`
+    `links` has `tree_id`, `message_id`, `parent_id`, `score` and `content`, a key. `bodies` has what is `said`
     for each `tree` and `content`. A null role or text is empty, and other columns are ignored.
     """
 
@@ -59,8 +77,9 @@ class ReplyTrees:
     @classmethod
     def from_messages(cls, messages: DataFrame) -> ReplyTrees:
         """From rows of `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`."""
-        links = messages.select("tree_id", "message_id", "parent_id", "score", _content())
-        return cls(links, messages.select(_tree(), _content(), _said().alias("said")))
+        shape = "tree_id", "message_id", "parent_id", "score"
+        rows = _with_content(messages.select(*shape, "role", "text"), F.col("message_id"))
+        return cls(rows.select(*shape, "content"), rows.select(_tree(), "content", _said().alias("said")))
 
     @classmethod
     def from_turns(cls, turns: DataFrame) -> ReplyTrees:
@@ -69,20 +88,16 @@ class ReplyTrees:
         Null turns come last. Equal turns go by role, then by how the text begins, and then by its digest. Repeated
         rows are turns of their own.
         """
-        rows = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
-        opening = F.struct(_said()["role"], F.left(_said()["text"], F.lit(_OPENING_CHARACTERS))).alias("opening")
-        order = [F.asc_nulls_last("turn"), "opening", "content"]
-        placed = numbered(rows.select("tree_id", "turn", opening, _content()), ["tree_id"], order)
+        rows = _with_content(turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text"), F.col("turn"))
+        # The partition that a row comes from lets even a large group of equal rows be numbered by several tasks.
+        keys = rows.select("tree_id", "content", F.spark_partition_id().alias("origin"))
+        placed = numbered(keys, ["tree_id"], [F.isnull("content.number"), "content", "origin"])
         chain = "place AS message_id", "nullifzero(place - 1) AS parent_id", "0D AS score"
-        bodies = rows.select(_tree(), _content(), _said().alias("said"))
+        bodies = rows.select(_tree(), "content", _said().alias("said"))
         return cls(placed.selectExpr("tree_id", *chain, "content"), bodies)
 
 
-def _node(message_id: Column) -> Column:
-    return record(tree_id=F.col("tree_id"), message_id=message_id)
-
-
-def _single_jumps(links: DataFrame) -> Staged:
+def _single_jumps(links: DataFrame) -> StagedTable:
     """For each message, its `node`, the node `above` it, its `score` and its `content`."""
     parent = F.col("parent_id").cast(links.schema["message_id"].dataType)
     jumps = links.select(
@@ -99,7 +114,7 @@ def _as_lookup(jumps: Sized) -> Sized:
     return jumps.select(F.col("node").alias("at"), F.col("above").alias("onward"), F.col("score").alias("gain"))
 
 
-def _doubled(single: Staged) -> tuple[list[Staged], Staged]:
+def _doubled(single: StagedTable) -> tuple[list[StagedTable], StagedTable]:
     """The jumps over 1, 2, 4, ... messages, and the endless ones of messages on or below a cycle.
 
     Doubling rules out some message of every finite path, so only cycles are left once the count stops falling.
@@ -115,7 +130,7 @@ def _doubled(single: Staged) -> tuple[list[Staged], Staged]:
         levels.append(longer)
 
 
-def _through_levels(rows: DataFrame, levels: list[Staged], step: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+def _through_levels(rows: DataFrame, levels: Sequence[Sized], step: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Join the rows' `at` to the jumps of each length, longest first, and let `step` move them on."""
     for level, jumps in reversed(list(enumerate(levels))):
         if not jumps.fits_broadcast:
@@ -165,8 +180,10 @@ def best_branches(trees: ReplyTrees, per_tree: int = 1, turns_per_part: int = TU
     branch = F.struct("tree_id", F.col("place").alias("rank"), F.col("message_id").alias("leaf_id"), "score", parts)
     tips = chosen.select(branch.alias("branch"), F.col("leaf").alias("at"), (F.col("n_turns") - 1).alias("position"))
     contents = single.select(F.col("node").alias("at"), "content")
-    places = join_lookup(stage_table(_through_levels(tips, levels, _unfold)).rows, contents, ["at"])
-    places = places.select(F.struct("branch.tree_id").alias("tree"), "content", "branch", "position")
+    unfolded = join_lookup(stage_table(_through_levels(tips, levels, _unfold)).rows, contents, ["at"])
+    places = unfolded.select(F.struct("branch.tree_id").alias("tree"), "content", "branch", "position")
+    for spent in (*levels[1:], endless):
+        spent.discard()
     return _with_texts(places, trees, turns_per_part)
 
 
@@ -183,6 +200,8 @@ def _with_texts(places: DataFrame, trees: ReplyTrees, turns_per_part: int) -> Da
     together = small_places.unionByName(small_bodies, allowMissingColumns=True).repartition("tree")
     said = F.first("said", ignorenulls=True).over(Window.partitionBy("tree", "content"))
     of_small = in_parts(together.withColumn("said", said).where(F.col("position").isNotNull()))
+    # As a constant, this lets Spark leave the small trees out of a query for the long branches.
+    of_small = of_small.withColumn("parts", F.lit(1).cast("long"))
     if not large.count:
         return of_small
     large_places, large_bodies = (join_lookup(side, large, ["tree"], "semi") for side in (places, trees.bodies))

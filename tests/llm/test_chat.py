@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citelake.llm.chat import TURN_END, TURN_START, format_reply_trees, masked_texts, parsed_turns, rendered
 from citelake.llm.reply_trees import ReplyTrees, best_branches
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, long_text, table, with_clashing_columns
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -57,13 +57,23 @@ def test_orphans_cycles_repeats_and_nulls(spark):
     )
 
 
-def test_turns_become_a_chain_in_order_with_all_repeats(spark):
+@pytest.mark.parametrize("session", ["spark", "spark_as_if_large"])
+def test_turns_become_a_chain_in_order_with_all_repeats(request, session):
+    spark = request.getfixturevalue(session)
     rows = [(1, None, "user", "z"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 7, "user", "a"), (1, -1, None, None)]
     rows += [(2, turn, "user", str(turn)) for turn in range(70)]
     found = best_branches(ReplyTrees.from_turns(with_clashing_columns(table(spark, TURNS, rows))))
     assert dict(rows_of(found, "tree_id", "turns.text")) == {1: ["", "a", "a", "b", "z"], 2: list(map(str, range(70)))}
 
 
+def test_the_shape_of_trees_without_shared_ids_needs_no_text(spark, tmp_path):
+    path = str(tmp_path / "messages")
+    table(spark, MESSAGES, [(1, 1, None, "user", "a", 0), (2, 1, None, "user", "b", 0)]).write.parquet(path)
+    assert "text:string" not in plan_of(ReplyTrees.from_messages(spark.read.parquet(path)).links)
+    twice = spark.read.parquet(path).union(spark.read.parquet(path))
+    assert "text:string" in plan_of(ReplyTrees.from_messages(twice).links)
+
+
 def test_a_very_long_branch_comes_in_parts_that_add_up_to_it(spark):
     trees = ReplyTrees.from_turns(table(spark, TURNS, [(1, turn, "user", str(turn)) for turn in range(25)]))
     parts = format_reply_trees(trees, turns_per_part=10).orderBy("part").collect()
