@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from citelake.functions.batch_names import folder_name
 from citelake.functions.strict_json import ANY_LENGTH
 from citelake.schemas import INT, LANDING_FILES, LONG, TEXT, TIMESTAMP, WORK, combined, record
-from citelake.session import fixed_partitions
+from citelake.session import fixed_partitions, unless_set
 from citelake.sources import folders
 from citelake.sources.commits import CommittedFolders, Draft
 from citelake.sources.inputs import ANY_AGE, no_rows, on_all_cores
@@ -48,6 +48,9 @@ ARRIVALS_AT_ONCE = 10_000
 _LOOSE = "files"
 _WORKS_PER_FILE = 50_000
 
+# Left to itself, Spark starts a task for each batch's folder, which takes longer than listing it.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -139,7 +142,8 @@ class LandingZone:
             return no_rows(self.spark, combined(ORIGIN, work))
         reader = self.spark.read.schema(record(origin=ORIGIN, work=work)).options(**ANY_LENGTH)
         paths = [delivery.folder for delivery in deliveries]
-        return reader.json(paths, recursiveFileLookup=True, lineSep="\n").select("origin.*", "work.*")
+        with unless_set(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            return reader.json(paths, recursiveFileLookup=True, lineSep="\n").select("origin.*", "work.*")
 
     def batches(self, *labels: str, work: T.StructType = WORK) -> DataFrame:
         """One row per work in the landed batches, or in those with these labels: its origin and its fields."""

@@ -6,15 +6,14 @@ in RocksDB, on disk, and restored from the checkpoint when an executor is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from citelake.session import fixed_partitions
+from citelake.session import fixed_partitions, unless_set
 from citelake.sources import folders
 from citelake.sources.inputs import ANY_AGE, cut_by_arrival
 from citelake.sources.lake import Lake
@@ -29,20 +28,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for the moment in which a query copies them."""
-    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start(lake: Lake, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     """Start or resume the query `name` of a lake.
 
@@ -50,7 +35,7 @@ def start(lake: Lake, name: str, writer: DataStreamWriter, every: str | None) ->
     off what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_settings(lake.spark):
+    with unless_set(lake.spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": fixed_partitions(lake.spark)}):
         return writer.option("checkpointLocation", lake.path("checkpoints", name)).trigger(**trigger).start()
 
 
