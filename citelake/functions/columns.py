@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep a large expression for the rest of the application, so that a stream doesn't build it for each delivery."""
+    kept = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def expression(*arguments: Hashable) -> Column:
+        return kept(SparkContext.getOrCreate(), *arguments)
+
+    return expression
+
+
 def by_name(name: str) -> Column:
     """A top-level column, even if its name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelake.functions.columns import built_once
 from citelake.functions.numbers import or_zero, whole_number
 
 _TEXT_PATHS = {
@@ -17,9 +18,14 @@ _TEXT_PATHS = {
 _NUMBERS = ("publication_year", "cited_by_count")
 
 
+@built_once
+def _work_value(name: str) -> Column:
+    return (whole_number(name) if name in _NUMBERS else F.col(_TEXT_PATHS[name])).alias(name)
+
+
 def work_values(*names: str) -> list[Column]:
     """The named work-level columns of the flat table, taken from a row that holds a raw work."""
-    return [(whole_number(name) if name in _NUMBERS else F.col(_TEXT_PATHS[name])).alias(name) for name in names]
+    return [_work_value(name) for name in names]
 
 
 def raw_document(works: DataFrame) -> Column:
