@@ -31,6 +31,10 @@ _BUCKETS = 1 << _BUCKET_BITS
 _LONGEST_GRAM = 3
 _CLUSTER_STEPS = 10
 
+# No n-gram counts as rarer than this share of the texts. Otherwise the weight of the rarest would grow with the
+# corpus, until one serial number or misspelling outweighed all the words of a short text.
+_RAREST_SHARE = 0.02
+
 # Texts are banded by the bit length of their number of distinct n-grams. Of a band's texts, all but this share
 # reach its usual cosine. A low quantile is not lifted by a large group of copies that has a centroid to itself.
 _BANDS = _BUCKET_BITS + 2
@@ -131,7 +135,8 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     totals = partial.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
     texts = np.zeros(_BUCKETS + 1)
     texts[totals["bucket"].to_numpy()] = totals["texts"].to_numpy()
-    return (1 + np.log((1 + texts[-1]) / (1 + texts[:-1]))).astype(np.float32)
+    shares = (1 + texts[:-1]) / (1 + texts[-1])
+    return (1 - np.log(shares.clip(min=_RAREST_SHARE))).astype(np.float32)
 
 
 def _clustered(labelled: DataFrame, idf: np.ndarray, settings: LanguageSettings) -> LanguageModel:

@@ -59,6 +59,14 @@ def test_an_untaught_language_is_rejected_but_names_the_nearest(spark, model):
     assert all(row.rejected and row.lang_pred in ("first", "second") for row in verdicts(spark, model, texts))
 
 
+def test_a_serial_number_does_not_make_a_short_text_foreign_in_a_large_corpus(spark):
+    random = Random(8)
+    model = fit_languages(table(spark, LABELLED, [(prose(random, 12), "first") for _ in range(20_000)]))
+    # The serial number is made up.
+    found = verdicts(spark, model, [f"{prose(random, 12)} QZXJ4FYGQJ" for _ in range(50)])
+    assert not any(row.rejected for row in found)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert model.languages == ("first", "second")
     for text, row in zip(ODD_TEXTS * 2, verdicts(spark, model, ODD_TEXTS * 2), strict=True):
