@@ -40,6 +40,11 @@ _RAREST_SHARE = 0.02
 _BANDS = _BUCKET_BITS + 2
 _UNUSUAL_SHARE = 0.1
 
+# A band is well filled if it holds this many of a language's distinct texts, and this share of them. Only such bands
+# set thresholds, or one blob or mislabelled page alone in a long band would lower those of all shorter bands.
+_MIN_BAND_TEXTS = 20
+_MIN_BAND_SHARE = 0.02
+
 _VERDICT = "struct<lang: string, score: double, band: int, rejected: boolean>"
 
 
@@ -157,16 +162,32 @@ def _clustered(labelled: DataFrame, idf: np.ndarray, settings: LanguageSettings)
     return LanguageModel(tuple(row.label for row in found), idf, centroids, owners, np.zeros((len(found), _BANDS)))
 
 
+def _across_bands(bands: np.ndarray, texts: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """One language's usual cosine in every band, from the number of `texts` and the `cosines` in some `bands`.
+
+    A sparse band takes the cosine of the longest well-filled one if it lies beyond that. Otherwise it is interpolated
+    between its well-filled neighbours, or towards 0 at no length, so that short texts aren't measured by long ones.
+    The texts of a language too small to fill any band count as one band, at their medians.
+    """
+    filled = texts >= max(_MIN_BAND_TEXTS, _MIN_BAND_SHARE * texts.sum())
+    if filled.any():
+        bands, cosines = bands[filled], np.minimum.accumulate(cosines[filled][::-1])[::-1]
+    else:
+        bands, cosines = np.median(bands.repeat(texts)), np.median(cosines.repeat(texts))
+    return np.interp(np.arange(_BANDS), np.append(0, bands), np.append(0, cosines))
+
+
 def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
-    """For each language and band, the cosine that most of its texts reach. It never falls as texts get longer."""
-    verdicts = labelled.select("label", model.classify("text").alias("verdict"))
+    """For each language and band, the cosine that most of its distinct texts reach. It never falls with length."""
+    verdicts = labelled.select("label", F.xxhash64("text").alias("digest"), model.classify("text").alias("verdict"))
     # Rounding bounds the distinct values that the exact percentile keeps.
-    usual = F.percentile(F.round("verdict.score", 2), _UNUSUAL_SHARE).alias("cosine")
-    measured = sorted(verdicts.groupBy("label", "verdict.band").agg(usual).collect())
+    texts = verdicts.select("label", "digest", "verdict.band", F.round("verdict.score", 2).alias("score")).distinct()
+    usual = F.percentile("score", _UNUSUAL_SHARE)
+    measured = sorted(texts.groupBy("label", "band").agg(F.count("*"), usual).collect())
     cosines = np.zeros_like(model.floors)
     for number, language in enumerate(model.languages):
-        bands, values = zip((0, 0.0), *((row.band, row.cosine) for row in measured if row.label == language))
-        cosines[number] = np.interp(np.arange(_BANDS), bands, np.minimum.accumulate(values[::-1])[::-1])
+        own = (row[1:] for row in measured if row.label == language)
+        cosines[number] = _across_bands(*map(np.array, zip(*own)))
     return cosines
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from base64 import b64encode
 from random import Random
 
 import pytest
@@ -59,6 +60,19 @@ def test_an_untaught_language_is_rejected_but_names_the_nearest(spark, model):
     assert all(row.rejected and row.lang_pred in ("first", "second") for row in verdicts(spark, model, texts))
 
 
+@pytest.mark.parametrize(("texts", "blobs", "copies"), [(300, 1, 1), (300, 1, 50), (3000, 25, 1), (12, 1, 1)])
+def test_long_junk_among_the_labelled_texts_lets_no_foreign_text_pass(spark, texts, blobs, copies):
+    random = Random(9)
+    # The junk is made up: random bytes in base64. With one centroid, it cannot have one to itself.
+    junk = [b64encode(random.randbytes(22_500)).decode() for _ in range(blobs)] * copies
+    taught = [prose(random, random.randint(20, 300)) for _ in range(texts)]
+    labelled = table(spark, LABELLED, [(text, "first") for text in taught + junk])
+    own = [prose(random, words) for words in (2, 5, 30, 300, 3000)]
+    foreign = [prose(random, words, syllables) for syllables in UNTAUGHT for words in (30, 300)]
+    found = verdicts(spark, fit_languages(labelled, LanguageSettings(centroids=1)), [*own, *foreign, junk[0]])
+    assert [row.rejected for row in found] == [False] * len(own) + [True] * (len(foreign) + 1)
+
+
 def test_a_serial_number_does_not_make_a_short_text_foreign_in_a_large_corpus(spark):
     random = Random(8)
     model = fit_languages(table(spark, LABELLED, [(prose(random, 12), "first") for _ in range(20_000)]))
