@@ -10,7 +10,7 @@ Tagging is one pass over whole texts, without a shuffle, and takes time in propo
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.functions.columns import unused_name
-from citelake.llm.blocks import Block, per_text, valid_text
+from citelake.llm.blocks import Block, mixed, per_text, valid_text
 from citelake.llm.crf import Crf
 from citelake.llm.pii_examples import planted_examples
-from citelake.llm.pii_graph import FEATURES, LABELS, Tokens, skip_chain_graph
+from citelake.llm.pii_graph import FEATURES, LABELS, Tokens, Vocabulary, skip_chain_graph
 from citelake.llm.pii_patterns import Mention, pattern_mentions
 from citelake.llm.training import SampleBound, unlabelled_sample
 
@@ -41,29 +41,42 @@ def _masked(text: str, mentions: Iterable[Mention]) -> str:
     return "".join([*pieces, text[done:]])
 
 
+def _vocabulary(tokens: Tokens, patterns: np.ndarray, labels: np.ndarray) -> Vocabulary:
+    """The words that are harmless in several texts, and the annotated ones that the graph would otherwise lack."""
+    harmless = tokens.plain & (labels == 0)
+    _, firsts = np.unique(mixed(tokens.spans.owners, tokens.keys)[harmless], return_index=True)
+    keys, texts = np.unique(tokens.keys[harmless][firsts], return_counts=True)
+    vocabulary, lacking = Vocabulary(keys[texts >= _MIN_TEXTS]), labels > 0
+    lacking[skip_chain_graph(tokens, patterns, vocabulary)[1]] = False
+    return replace(vocabulary, personal=np.unique(tokens.keys[lacking]))
+
+
 @dataclass(frozen=True)
 class Tagger:
     """A trained random field, with the patterns that it builds on."""
 
     field: Crf
+    vocabulary: Vocabulary = Vocabulary()
 
     @classmethod
     def fit(cls, examples: Sequence[tuple[str, Sequence[Mention]]]) -> Tagger:
         """Train on texts in which all personal data is annotated."""
         texts = [text for text, _ in examples]
         tokens = Tokens.of(Block.of(pa.array(texts, pa.string())))
-        graph, nodes = skip_chain_graph(tokens, tokens.labelled([pattern_mentions(text) for text in texts]))
-        labels = tokens.labelled([mentions for _, mentions in examples])[nodes]
+        patterns = tokens.labelled([pattern_mentions(text) for text in texts])
+        labels = tokens.labelled([mentions for _, mentions in examples])
+        vocabulary = _vocabulary(tokens, patterns, labels)
+        graph, nodes = skip_chain_graph(tokens, patterns, vocabulary)
         sightings = np.unique(tokens.spans.owners[nodes] * FEATURES + graph.features)
         common = np.bincount(sightings % FEATURES, minlength=FEATURES) >= _MIN_TEXTS
-        return cls(Crf.fit(graph, labels, len(LABELS), common))
+        return cls(Crf.fit(graph, labels[nodes], len(LABELS), common), vocabulary)
 
     def tag(self, block: Block) -> list[tuple[str, list[Mention], list[Mention]]]:
         """Each text, with the mentions that patterns find and those that the field adds."""
         texts, tokens = block.texts(), Tokens.of(block)
         matched = [pattern_mentions(text) for text in texts]
         patterns = tokens.labelled(matched)
-        graph, nodes = skip_chain_graph(tokens, patterns)
+        graph, nodes = skip_chain_graph(tokens, patterns, self.vocabulary)
         labels = np.where(patterns[nodes] == 0, self.field.beliefs(graph).argmax(axis=0), 0)
 
         earlier, later = graph.edges[0]

@@ -23,6 +23,9 @@ _REPEATS = (0, 0, 1, 1, 2, 3, 8)
 _SECRET_LENGTHS = (6, 9, 17, 24, 39, 70)
 _CUE_WORD = re.compile(rf"\b(?:{'|'.join(TITLES + NAME_FIELDS + SECRET_FIELDS)})\b", re.IGNORECASE)
 
+# Words that follow a field and a copula without being the field's value.
+_PREDICATES = "a an the not no in on to that too now required missing invalid wrong nicht ein pas un le la el".split()
+
 
 class _Entity(NamedTuple):
     """An invented `value`, the text that announces it, and the forms in which it may return."""
@@ -41,10 +44,12 @@ def _cue(random: Random, words: Sequence[str]) -> str:
 
 
 def _name(random: Random) -> _Entity:
-    first, last, other = (_drawn(random, string.ascii_lowercase, 3, 10).title() for _ in range(3))
+    first, last, other = (_drawn(random, string.ascii_lowercase, 2, 10).title() for _ in range(3))
     last = random.choice([last, last, last, f"{last}-{other}"])
     titled = _cue(random, TITLES) + random.choice([" ", ". "])
     filled = _cue(random, NAME_FIELDS) + random.choice([": ", f" {random.choice(COPULAS)} "])
+    if random.random() < 0.15:
+        return _Entity(filled, last.lower(), [last.lower(), last])
     value, more = random.choice([(last, []), (f"{first} {last}", [first, f"{first} {last}"])])
     return _Entity(random.choice([titled, titled, filled]), value, [last, last, last.upper(), *more])
 
@@ -53,8 +58,8 @@ def _secret(random: Random) -> _Entity:
     link = random.choice(["=", " = ", ": ", '="', ' = "', '": "', f" {random.choice(COPULAS)} "])
     alphabets = ["0123456789abcdef", string.ascii_letters + string.digits, string.ascii_uppercase + string.digits]
     value = _drawn(random, random.choice(alphabets), random.choice(_SECRET_LENGTHS)) + random.choice(string.digits)
-    if "=" in link and random.random() < 0.2:
-        value = _drawn(random, string.ascii_lowercase, 8, 16)
+    if random.random() < 0.2:
+        value = _drawn(random, string.ascii_lowercase, 4, 16)
     return _Entity(_cue(random, SECRET_FIELDS) + link, value, [value])
 
 
@@ -90,6 +95,13 @@ def _harmless(random: Random) -> str:
     return random.choice([number, serial, ".".join(number[:3]), stray_field, stray_field, stray_title])
 
 
+def _remarks(random: Random) -> list[str]:
+    """Harmless plain words after cues: one that says something about a field, and one that may return bare."""
+    field, word = _cue(random, NAME_FIELDS + SECRET_FIELDS), _drawn(random, string.ascii_lowercase, 2, 10)
+    stray = f"{_cue(random, TITLES + NAME_FIELDS + SECRET_FIELDS)} {word}"
+    return [f"{field} {random.choice(COPULAS)} {random.choice(_PREDICATES)}", stray, *[word] * random.randint(0, 2)]
+
+
 def _refrain(random: Random) -> list[str]:
     """Capitalised words that are no names and recur often, so that agreement alone never makes a name."""
     words = [_cue(random, [_drawn(random, string.ascii_lowercase, 3, 10)]) for _ in range(random.randint(1, 3))]
@@ -110,6 +122,7 @@ _INVENTORS: dict[str, Callable[[Random], _Entity]] = {
 def _planted(words: Sequence[str], random: Random) -> tuple[str, list[Mention]]:
     pieces: list[tuple[str, str, str | None]] = [("", word, None) for word in words]
     planted = [("", decoy, None) for decoy in [_harmless(random)] * random.randint(1, 3) + _refrain(random)]
+    planted += [("", remark, None) for remark in _remarks(random)]
     for kind in random.choices([*_INVENTORS, "name", "name", "secret"], k=3):
         entity, label = _INVENTORS[kind](random), random.choice([kind, kind, None])
         planted += [(entity.lead, entity.value, kind)] * bool(label)

@@ -5,8 +5,8 @@ punctuation, as `555-0142` and `555.0142` are. Each is joined to the first of th
 or a cue word or, failing that, to the one before it. So evidence crosses a text in one sweep, and the edges stay
 linear in the tokens however often one repeats. Every repeated phrase closes a loop.
 
-A plain lower-case word that is neither announced nor similar to an announced token is fixed as not personal. That
-takes it out of the graph, and leaves about one token in ten.
+Every token after a cue word is a node. A plain lower-case word elsewhere is fixed as not personal, unless it is similar
+to an announced token or was annotated in training. That takes it out of the graph, and leaves about one token in ten.
 """
 
 from __future__ import annotations
@@ -41,7 +41,10 @@ _SMALL, _CAPITAL, _DIGIT, _AT, _JOINER, _DOT, _SPACE, _BREAK, _ASSIGNS, _QUOTE,
     1 << bit for bit in range(12)
 )
 _ALPHANUMERIC = _SMALL | _CAPITAL | _DIGIT
-_SHORTEST_SIMILAR = 3
+
+# Shorter tokens are often equal by chance, as `He` and `he` or a country code and a count are. They are joined only if
+# a cue word announces one of them, and only if both or neither have a capital.
+_SHORTEST_DISTINCTIVE = 3
 
 # That an announced token looks harmless when it returns bare says little, and no more for happening often. So the
 # features of all its returns together count only this much, and it is the skip edges that decide their label.
@@ -97,6 +100,11 @@ class Tokens:
         gaps[spans.bounds[1:][spans.per_text > 0] - 1] = _BREAK
         return cls(origins, spans, keys, sizes, shapes, gaps)
 
+    @property
+    def plain(self) -> np.ndarray:
+        """Whether each token is without capitals, digits and `@`."""
+        return self.shapes & (_CAPITAL | _DIGIT | _AT) == 0
+
     def before(self, values: np.ndarray, at_start: int = 0) -> np.ndarray:
         """For each token, the value of the one before it in its text."""
         earlier = np.roll(values, 1)
@@ -113,6 +121,14 @@ class Tokens:
         return labels
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Keys of plain words: the `everyday` ones of the training texts, and those that were `personal` unannounced."""
+
+    everyday: np.ndarray | tuple = ()
+    personal: np.ndarray | tuple = ()
+
+
 def _cues(tokens: Tokens) -> np.ndarray:
     """The kind of cue word that each token is. A copula is one only after a field, and its kind tells which."""
     cues = np.zeros(len(tokens.keys), np.uint8)
@@ -175,17 +191,37 @@ def _chain_edges(nodes: np.ndarray, gaps: np.ndarray) -> list[np.ndarray]:
     return [neighbours[:, tight], neighbours[:, ~tight]]
 
 
-def skip_chain_graph(tokens: Tokens, patterns: np.ndarray) -> tuple[Graph, np.ndarray]:
+def _similar_to(marked: np.ndarray, tokens: Tokens, groups: np.ndarray) -> np.ndarray:
+    """Whether each token is in the group of a marked one. Only the texts that have any are searched."""
+    similar = np.repeat(sums_between(marked, tokens.spans.bounds), tokens.spans.per_text)
+    similar[similar] = np.isin(groups[similar], groups[marked])
+    return similar
+
+
+def _cued(tokens: Tokens, context: _Context, groups: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Whether a cue word announces each token.
+
+    An everyday word must be assigned, or `the password is not set` would announce every `not`. A plain word right
+    after a cue is the weakest sign, and gives way to a clearer announcement of the same token.
+    """
+    follows = context.cues_before > 0
+    clear = follows & (~tokens.plain | (context.gaps & _ASSIGNS > 0)) | (context.cues_before_pair > 0)
+    follows[follows] = ~np.isin(tokens.keys[follows], vocabulary.everyday)
+    clear |= follows & (context.cues_before > _COPULA)
+    return clear | follows & ~_similar_to(clear, tokens, groups)
+
+
+def skip_chain_graph(tokens: Tokens, patterns: np.ndarray, vocabulary: Vocabulary) -> tuple[Graph, np.ndarray]:
     """The graph, and the token that each of its nodes is. `patterns` holds the labels that the patterns give.
 
     The first kind of edge joins neighbours that can be parts of one mention.
     """
-    context, unusual = _Context.of(tokens), tokens.shapes & (_CAPITAL | _DIGIT | _AT) > 0
-    cued = (context.cues_before > 0) & (unusual | (context.gaps & _ASSIGNS > 0)) | (context.cues_before_pair > 0)
-    announced, groups = cued | (patterns > 0), mixed(tokens.spans.owners, tokens.keys)
-    heralded = np.repeat(sums_between(announced, tokens.spans.bounds), tokens.spans.per_text)
-    heralded[heralded] = np.isin(groups[heralded], groups[announced])
-    nodes = np.flatnonzero(unusual | heralded)
+    context, short = _Context.of(tokens), tokens.sizes < _SHORTEST_DISTINCTIVE
+    groups = mixed(tokens.spans.owners, tokens.keys, short & (tokens.shapes & _CAPITAL > 0))
+    cued = _cued(tokens, context, groups, vocabulary)
+    announced = cued | (patterns > 0)
+    heralded, taught = _similar_to(announced, tokens, groups), np.isin(tokens.keys, vocabulary.personal)
+    nodes = np.flatnonzero(~tokens.plain | (context.cues_before > 0) | heralded | taught)
 
     returning, weights = heralded[nodes] & ~announced[nodes], np.ones(len(nodes), np.float32)
     _, group, returns = np.unique(groups[nodes[returning]], return_inverse=True, return_counts=True)
@@ -194,5 +230,6 @@ def skip_chain_graph(tokens: Tokens, patterns: np.ndarray) -> tuple[Graph, np.nd
     general = [bucket_of(mixed(number, announced[nodes], *seen), _HALF_BITS) for number, seen in templates]
     features = np.array([*general, FEATURES // 2 + bucket_of(tokens.keys[nodes], _HALF_BITS)])
 
-    skips = _skip_edges(groups[nodes], np.flatnonzero(tokens.sizes[nodes] >= _SHORTEST_SIMILAR), announced[nodes])
+    linkable = ~short[nodes] | np.isin(groups[nodes], groups[cued])
+    skips = _skip_edges(groups[nodes], np.flatnonzero(linkable), announced[nodes])
     return Graph(features, weights, _chain_edges(nodes, context.gaps[nodes]) + skips), nodes

@@ -100,6 +100,9 @@ def test_message_passing_is_exact_on_a_tree_and_close_on_a_loop():
         ("my name is Jo Marsh.", ["name Jo Marsh"], "name Marsh"),
         ("set password=tr0ubadour3 first.", ["secret tr0ubadour3"], "secret tr0ubadour3"),
         ("call +1 (202) 555-0142 today.", [], "phone 555.0142"),
+        ("my password is swordfish.", ["secret swordfish"], "secret swordfish"),
+        ("my name is alice.", ["name alice"], "name alice"),
+        ("Ask Dr. Li about it.", ["name Li"], "name Li"),
     ],
 )
 def test_a_distant_repeat_is_found_only_through_its_skip_edge(tagger, announcement, announced, repeat):
@@ -111,6 +114,20 @@ def test_a_distant_repeat_is_found_only_through_its_skip_edge(tagger, announceme
     assert repeat not in added_by(Tagger(chain_only), announcement + later)[len(announced) :]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("the password is not set, the name is required and the token is the same, is it not", []),
+        ("the name of a dear friend and the password field of a form", []),
+        ("Ask Mr. He whether he knows.", ["name He"]),
+        ("call +1 (202) 555-0142 about item 1 today", []),
+        ("we name marsh plants with Dr. Marsh, as Marsh asked", ["name marsh", "name Marsh", "name Marsh"]),
+    ],
+)
+def test_harmless_words_near_cues_neither_become_mentions_nor_hide_any(tagger, text, expected):
+    assert added_by(tagger, text) == expected
+
+
 def test_passages_change_no_span(tagger):
     texts = [*ODD_TEXTS, *(text for text, _ in planted_examples([prose(Random(1), 100)], 10)), *ODD_TEXTS]
     whole, *cut = (in_passages(tagger.tag, texts, size) for size in (10**6, 0, 7, 100))
@@ -147,6 +164,14 @@ def test_annotations_teach_a_name_that_has_no_cue(spark):
     assert added_by(fit_tagger(annotated), "Yesterday we met Zorblat there.") == ["name Zorblat"]
 
 
+@pytest.mark.parametrize(("cue", "names", "asked"), [("with", ["zorblat"], "zorblat"), ("dear", "bcdfghjklm", "quill")])
+def test_annotations_of_lower_case_names_are_learned(spark, cue, names, asked):
+    leads = [(f"{prose(Random(seed), 30)} {cue} ", names[seed % len(names)]) for seed in range(30)]
+    rows = [(f"{lead}{name} left.", [("name", len(lead), len(lead + name))]) for lead, name in leads]
+    annotated = table(spark, "text string, spans array<struct<kind: string, start: long, end: long>>", rows)
+    assert added_by(fit_tagger(annotated), f"then we met {cue} {asked} there.") == [f"name {asked}"]
+
+
 def test_no_documents_have_no_spans(spark):
     none = documents(spark, [])
     assert find_personal_data(none, bootstrap_tagger(none)).collect() == []
