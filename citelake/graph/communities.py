@@ -9,13 +9,15 @@ and the sweeps go on among those. At the end single authors may move once more.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelake.graph.network import Network
-from citelake.scaling.joins import join_lookup
+from citelake.scaling.joins import KeyedRows, join_lookup, joined_often
 from citelake.scaling.ranking import top_per_key
 from citelake.sources.scratch import Staged, at_most, stage, stage_table
 
@@ -41,7 +43,7 @@ class _Grouping:
     each community's `votes`, or seats, in each team, and the community's `volume`, or total degree.
     """
 
-    seats: DataFrame
+    seats: KeyedRows
     members: Staged
     factions: Staged
     modularity: float
@@ -62,27 +64,30 @@ def _options(grouping: _Grouping) -> DataFrame:
         .groupBy("team")
         .agg(F.min_by(whole, "place").alias("strongest"), F.max_by(whole, "place").alias("second"))
     )
-    seated = join_lookup(grouping.seats, grouping.members, ["member"])
-    seated = join_lookup(seated.drop("size"), factions, ["team", "community"])
-    seated = join_lookup(seated, at_most(invitations, factions.count), ["team"])
-
     home = F.col("community")
-    staying = _faction(F.col("volume") - F.col("degree"), F.col("votes") - F.col("seats"))
     leaving = F.coalesce(*(F.when(F.col(name)["community"] != home, F.col(name)) for name in ("strongest", "second")))
+    # A whole faction gets the same invitation, so the seats, of which there are more, move only once.
+    invited = join_lookup(factions.rows, at_most(invitations, factions.count), ["team"])
+    invited = invited.select("team", "community", "volume", "votes", leaving.alias("leaving"))
+    seated = join_lookup(grouping.seats.join(grouping.members), at_most(invited, factions.count), ["team", "community"])
+
+    staying = _faction(F.col("volume") - F.col("degree"), F.col("votes") - F.col("seats"))
     mover = ["member", "degree", F.struct("volume", home).alias("home")]
     return (
-        seated.select(*mover, "seats", F.inline(F.array(staying, leaving)))
+        seated.select(*mover, "seats", F.inline(F.array(staying, "leaving")))
         .where("community IS NOT NULL")
         .groupBy("member", "degree", "home", "community", "volume")
         .agg(F.sum(F.col("seats") * F.col("votes")).alias("weight"))
     )
 
 
-def _coarsened(grouping: _Grouping) -> _Grouping:
+@contextmanager
+def _coarsened(grouping: _Grouping) -> Iterator[_Grouping]:
     """The same grouping, with each community as one member."""
-    seats = grouping.factions.rows.selectExpr("team", "size", "community AS member", "votes AS seats")
+    seats = grouping.factions.select("team", "size", "community", "votes").renamed(community="member", votes="seats")
     degrees = grouping.members.rows.groupBy("community").agg(F.sum("degree").alias("degree"))
-    return replace(grouping, seats=seats, members=stage(degrees.withColumn("member", F.col("community"))))
+    with joined_often(seats, "member") as by_member:
+        yield replace(grouping, seats=by_member, members=stage(degrees.withColumn("member", F.col("community"))))
 
 
 def _regrouped(authors: Staged, coarse: _Grouping) -> Staged:
@@ -100,11 +105,12 @@ class _Search:
         self._sweeps = 0
         self._caution = 1
 
-    def measure(self, seats: DataFrame, members: Staged) -> _Grouping:
+    def measure(self, seats: KeyedRows, members: Staged) -> _Grouping:
         """Count the factions of an assignment, and find its modularity in the same pass."""
         volumes = members.reduced_to(members.rows.groupBy("community").agg(F.sum("degree").alias("volume")))
-        seated = join_lookup(seats, members, ["member"]).groupBy("team", "size", "community")
-        factions = join_lookup(seated.agg(F.sum("seats").alias("votes")), volumes, ["community"])
+        placed = join_lookup(members.rows.drop("degree"), volumes, ["community"])
+        seated = seats.join(members.reduced_to(placed))
+        factions = seated.groupBy("team", "size", "community", "volume").agg(F.sum("seats").alias("votes"))
         votes, links = F.col("votes"), F.col("size") - 1
         modularity = F.try_divide(F.sum(votes * (F.col("pull") - 1)), F.sum(votes * links))
         staged = stage_table(factions.withColumn("pull", votes - links * self._share), modularity=modularity)
@@ -142,20 +148,22 @@ class _Search:
 def research_groups(flat: DataFrame) -> DataFrame:
     """Each linked author with their `community`, named by its lowest id, and its size."""
     network = Network.of(flat)
-    seats = network.members.rows.withColumn("seats", F.lit(1).cast("long"))
+    single_seats = network.members.select("*", F.lit(1).cast("long").alias("seats"))
     largest_team = F.max_by("team", F.struct("size", F.xxhash64("team"))).alias("community")
     start = stage(network.degrees(largest_team), total=F.sum("degree"))
     search = _Search(start.metrics["total"])
 
-    finest = grouping = search.settle(search.measure(seats, start))
-    authors = finest.members
-    while True:
-        finer, grouping = grouping, search.settle(_coarsened(grouping))
-        authors = _regrouped(authors, grouping)
-        if not grouping.improves_on(finer):
-            break
-    if grouping.improves_on(finest):
-        grouping = search.settle(search.measure(seats, authors))
-        authors = grouping.members
+    with joined_often(single_seats, "member") as seats:
+        finest = grouping = search.settle(search.measure(seats, start))
+        authors = finest.members
+        while True:
+            with _coarsened(grouping) as coarse:
+                finer, grouping = grouping, search.settle(coarse)
+            authors = _regrouped(authors, grouping)
+            if not grouping.improves_on(finer):
+                break
+        if grouping.improves_on(finest):
+            grouping = search.settle(search.measure(seats, authors))
+            authors = grouping.members
     log.info("the communities have a modularity of %.3f", grouping.modularity)
     return network.named_groups(authors.select("member", F.col("community").alias("label")), "community")

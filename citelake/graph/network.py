@@ -30,13 +30,15 @@ class Network:
     @classmethod
     def of(cls, flat: DataFrame) -> Network:
         """The network of a flat table."""
-        totals = without_nulls(flat, "author_id").groupBy("author_id").agg(F.sum("cited_by_count").alias("citations"))
+        signed = without_nulls(flat, "author_id")
+        totals = signed.groupBy("author_id").agg(F.sum("cited_by_count").alias("citations"))
         authors, by_id = side_by_side(
             flat.sparkSession,
             lambda: stage(numbered(totals, [], ["author_id"]).withColumnRenamed("place", "member")),
             lambda: memberships(flat, "work_id", "author_id").withColumnRenamed("member", "author_id"),
         )
-        members = join_lookup(by_id.where("size > 1"), authors, ["author_id"]).select("team", "member", "size")
+        named = join_lookup(by_id.where("size > 1"), authors, ["author_id"], keys_from=signed)
+        members = named.select("team", "member", "size")
         # With each team, or each part of a huge one, in one file, sums per team shrink before their shuffle.
         part = F.col("member") % F.ceil(F.col("size") / rows_per_shard(flat.sparkSession))
         return cls(authors, stage_table(members.repartition("team", part), teams=F.ceil(F.sum(1 / F.col("size")))))

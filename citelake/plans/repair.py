@@ -13,7 +13,7 @@ from citelake.functions.numbers import or_zero
 from citelake.operators.flatten import FLATTENED_FIELDS, flatten_copies
 from citelake.plans.publish import PUBLISHED_TABLES, flat_version, publish, published_table
 from citelake.plans.runs import Run
-from citelake.scaling.grouping import one_copy_per_key, without_nulls
+from citelake.scaling.grouping import aggregate_by, without_nulls
 from citelake.scaling.joins import join_lookup
 from citelake.schemas import INT, LONG, TEXT, record
 from citelake.sources.lake import Lake
@@ -38,15 +38,22 @@ class BackfillReport:
     unusable: int
 
 
+def _marked_works(corpus: DataFrame, flat: DataFrame) -> DataFrame:
+    """Each corpus work once, with `held` set if the flat table has its id. One shuffle of the works settles both."""
+    held = without_nulls(flat, "work_id").select(F.col("work_id").alias("id"), F.lit(True).alias("held")).distinct()
+    works = corpus.select("id", F.struct(*(name for name in FLATTENED_FIELDS.names if name != "id")).alias("work"))
+    both = works.unionByName(held, allowMissingColumns=True)
+    merged = aggregate_by(both, ["id"], F.first("work", ignorenulls=True).alias("work"), F.max("held").alias("held"))
+    return without_nulls(merged, "work").select("id", "work.*", "held")
+
+
 def backfill(lake: Lake, corpus: DataFrame, run: Run) -> BackfillReport:
     """Add every corpus work that the flat table lacks, and publish the result. A second run adds nothing.
 
     The stored rows are not rewritten. The added ones form batches of their own, one for each task.
     """
-    held = without_nulls(lake.flat.read(), "work_id").select(F.col("work_id").alias("id"), F.lit(True).alias("held"))
-    works = one_copy_per_key(corpus.select(*FLATTENED_FIELDS.names), "id")
     missing, counts = F.col("held").isNull(), Observation()
-    measured = works.join(stage(held.distinct()).join_side, "id", "left").observe(
+    measured = _marked_works(corpus, lake.flat.read()).observe(
         counts,
         F.count_if(missing & gives_flat_rows()).alias("added"),
         F.count_if(~missing).alias("present"),
