@@ -11,10 +11,12 @@ from pathlib import Path
 import pytest
 
 from citelake.operators.selections import MAX_INLINED_SELECTIONS, Selection, selection_table
+from citelake.plans.extract import land_copies
 from citelake.queries.statements import shared_view
 from citelake.queries.streams import stream_selection_alerts
+from citelake.scaling import grouping
 from citelake.schemas import LANDED_WORKS
-from citelake.sources import folders
+from citelake.sources import folders, landing
 from citelake.sources.commits import CommittedFolders
 from citelake.sources.lake import Lake
 from citelake.streaming import alerts, ingest, monitoring, trends, works
@@ -177,3 +179,20 @@ def test_selections_too_large_to_broadcast_alert_through_shards(spark_as_if_larg
     alerts.raise_alerts(lake, feed.watch(), selection_table(lake.spark, *many)).awaitTermination()
     expected = [(selection, f"w{number}") for selection in (0, 1) for number in range(20)]
     assert_same_rows(alerts.alerts(lake).read().select("selection_id", "work_id"), expected)
+
+
+def test_a_backlog_of_many_micro_batches_is_published_once(monkeypatch, lake):
+    monkeypatch.setattr(landing, "ARRIVALS_AT_ONCE", 1)
+    drop_files(lake, {f"{name}.json": as_json([work(name)]) for name in ("w1", "w2", "w3")})
+    shown = []
+    ingest.catch_up(lake, then=lambda _: shown.append(lake.flat.read().count()))
+    assert shown == [3]
+
+
+def test_only_repeated_copies_are_sorted_before_they_land(monkeypatch, spark, lake):
+    compared, one_copy = [], grouping.one_copy_per_key
+    monkeypatch.setattr(grouping, "one_copy_per_key", lambda *given: compared.append(given[0]) or one_copy(*given))
+    copies = [landed(work(f"w{position}"), position=position) for position in range(3)]
+    land_copies(lake, landed_works(spark, *copies, copies[1]), "load")
+    assert [rows_of(rows, "id") for rows in compared] == [[("w1",), ("w1",)]]
+    assert sorted(rows_of(lake.landing.batches(), "id")) == [("w0",), ("w1",), ("w2",)]
