@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from citelake.functions.numbers import or_zero
 from citelake.graph.network import Network
-from citelake.scaling.joins import KeyedRows, joined_often
+from citelake.scaling.joins import KeyedRows, join_lookup, joined_often
 from citelake.scaling.pairs import Overlaps
 from citelake.session import side_by_side
-from citelake.sources.scratch import Staged, stage, stage_table
+from citelake.sources.scratch import Sized, Staged, at_most, stage, stage_table
 
 log = logging.getLogger(__name__)
 
@@ -51,35 +51,59 @@ def _error_bound(guess: Column, miss: Column, authors: int, damping: float) -> C
     return F.when(from_hubs < 1, (from_hubs + from_others) / (1 - from_hubs))
 
 
+def _stand_ins(network: Network) -> Staged:
+    """Each linked `member` with their `degree` and `teams`, and the `stand_in` whose score is also theirs.
+
+    Many authors are in one team only. Those of the same team have the same score, so one of them, numbered
+    below zero after that team, stands in for all. Everyone else stands for themselves.
+    """
+    alone = F.when(F.col("teams") == 1, -1 - F.col("team"))
+    linked = network.degrees(F.count("*").alias("teams"), F.min("team").alias("team"))
+    return stage_table(linked.select("member", "degree", "teams", alone.otherwise(F.col("member")).alias("stand_in")))
+
+
+def _seats(network: Network, stand_ins: Staged) -> Staged:
+    """The memberships of the stand-ins, with the number of `seats` that each fills in the `team`."""
+    regulars = at_most(stand_ins.rows.where("teams > 1").select("member"), stand_ins.count)
+    own = join_lookup(network.members.rows.select("team", "member"), regulars, ["member"], "semi")
+    shared = stand_ins.rows.where("teams = 1").groupBy("stand_in").count()
+    shared = shared.selectExpr("-1 - stand_in AS team", "stand_in AS member", "count AS seats")
+    return stage_table(shared.unionByName(own.withColumn("seats", F.lit(1))))
+
+
 def _with_inflow(network: Network, by_member: KeyedRows, by_team: KeyedRows, state: Staged) -> DataFrame:
     """The state with each member's `inflow`, when all share out their `guess` over their links."""
     offer = F.col("guess") / F.col("degree")
-    pools = by_member.join(state.select("member", offer.alias("pool"))).groupBy("team").agg(F.sum("pool").alias("pool"))
-    received = by_team.join(network.per_team(pools)).unionByName(state.rows, allowMissingColumns=True)
-    totals = (F.sum(name).alias(name) for name in ("pool", "degree", "guess", "earlier"))
-    summed = received.groupBy("member").agg(*totals, F.count("team").alias("teams"))
+    offers = at_most(state.rows.select("member", offer.alias("offer")), state.count)
+    pools = by_member.join(offers).groupBy("team").agg(F.sum(F.col("offer") * F.col("seats")).alias("pool"))
+    received = by_team.join(network.per_team(pools)).groupBy("member").agg(F.sum("pool").alias("pool"))
+    summed = received.join(state.rows.hint("merge"), "member")
     # Each team's pool includes the member's own offer, which is taken out again.
     return summed.withColumn("inflow", F.col("pool") - F.col("teams") * offer)
 
 
-def _page_rank(network: Network, damping: float, tolerance: float) -> Staged:
+def _page_rank(network: Network, damping: float, tolerance: float) -> Sized:
     """Each linked `member` with its `score`."""
     guess, earlier, score = F.col("guess"), F.col("earlier"), F.col("score")
     error = _error_bound(earlier, F.abs(score - earlier), network.authors.count, damping)
-    state = stage(network.degrees().withColumns({"guess": F.lit(1.0), "earlier": F.lit(1.0)}))
+    stand_ins = _stand_ins(network)
+    seats = _seats(network, stand_ins)
+    nodes = stand_ins.rows.select(F.col("stand_in").alias("member"), "degree", "teams").distinct()
+    state = stage_table(nodes.withColumns({"guess": F.lit(1.0), "earlier": F.lit(1.0)}))
     # With each member's rows together, sums per member shrink before their shuffle, as those per team do.
-    regrouped = stage_table(network.members.rows.drop("size").repartitionByRange("member", "team"))
-    with joined_often(network.members, "member") as by_member, joined_often(regrouped, "team") as by_team:
+    regrouped = stage_table(seats.rows.drop("seats").repartitionByRange("member", "team"))
+    with joined_often(seats, "member") as by_member, joined_often(regrouped, "team") as by_team:
         for step, weight in enumerate(_step_weights(damping), 1):
             flows = _with_inflow(network, by_member, by_team, state)
-            improved = flows.withColumn("score", 1 - damping + damping * F.col("inflow")).select(
-                "member", "degree", score, (earlier + weight * (score - earlier)).alias("guess"), guess.alias("earlier")
-            )
-            state = stage(improved, error=error)
+            scored = flows.withColumn("score", 1 - damping + damping * F.col("inflow")).drop("pool", "inflow")
+            improved = scored.withColumns({"guess": earlier + weight * (score - earlier), "earlier": guess})
+            spent, state = state, stage_table(improved, error=error)
+            spent.discard()
             log.debug("step %d: the error is at most %s", step, state.metrics["error"])
             if state.metrics["error"] is not None and state.metrics["error"] <= tolerance:
                 break
-    return state
+    scores = at_most(state.rows.select(F.col("member").alias("stand_in"), score), state.count)
+    return at_most(join_lookup(stand_ins.rows, scores, ["stand_in"]).select("member", score), stand_ins.count)
 
 
 def standing(flat: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:

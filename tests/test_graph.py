@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from citelake.graph import influence
 from citelake.graph.communities import research_groups
 from citelake.graph.components import connected_groups
 from citelake.graph.distance import steps_to_leaders
@@ -157,3 +158,11 @@ def test_identity_recovers_hidden_ids(spark, sample_dir):
     assert right / sum(truth.get(key) is not None for key in matched) > 0.97
     assert right / sum(author in still_known for author in truth.values()) > 0.9
     assert found.count() == flat.distinct().count()
+
+
+def test_authors_of_a_single_work_share_one_row_of_each_step(monkeypatch, spark):
+    sizes, step = set(), influence._with_inflow
+    monkeypatch.setattr(influence, "_with_inflow", lambda *given: sizes.add(given[-1].count) or step(*given))
+    scores = dict(rows_of(standing(flat_table(spark, team_rows([range(50), range(49, 99)]))), "author_id", "score"))
+    assert sizes == {3} and len(scores) == 99
+    assert sum(scores.values()) == pytest.approx(99, rel=0.01) and max(scores, key=scores.get) == "49"
