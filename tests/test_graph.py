@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citelake.graph import influence
+from citelake.graph import communities, influence
 from citelake.graph.communities import research_groups
 from citelake.graph.components import connected_groups
 from citelake.graph.distance import steps_to_leaders
@@ -19,7 +19,7 @@ from citelake.graph.influence import standing
 from citelake.schemas import ROW_ORDER
 from citelake.sources.inputs import read_input
 from tests.building import flat_table, team_rows
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 
 def links_of(teams):
@@ -166,3 +166,11 @@ def test_authors_of_a_single_work_share_one_row_of_each_step(monkeypatch, spark)
     scores = dict(rows_of(standing(flat_table(spark, team_rows([range(50), range(49, 99)]))), "author_id", "score"))
     assert sizes == {3} and len(scores) == 99
     assert sum(scores.values()) == pytest.approx(99, rel=0.01) and max(scores, key=scores.get) == "49"
+
+
+def test_sweeps_reuse_the_partitioned_seats(monkeypatch, spark_as_if_large):
+    plans, options = [], communities._options
+    monkeypatch.setattr(communities, "_options", lambda given: plans.append(plan_of(options(given))) or options(given))
+    found = research_groups(flat_table(spark_as_if_large, team_rows(["abc", "def", "ghi"])))
+    assert set(rows_of(found, "community", "community_size")) == {("a", 3), ("d", 3), ("g", 3)}
+    assert plans and all("InMemoryTableScan" in plan for plan in plans)
