@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from citelake.learning import collaborators
 from citelake.learning.collaborators import suggest
 from citelake.learning.expected_citations import predict_log_citations
 from citelake.learning.fields import predict_fields
@@ -181,3 +182,13 @@ def test_hundreds_of_fields_stay_apart(spark):
     rows += [{"work_id": "w", "institution": f"{n} {kind}", "field": fields[kind]} for kind in (0, 512) for n in "ab"]
     clusters = dict(rows_of(kinds_of_institution(flat_table(spark, rows), kinds=3), "institution", "cluster"))
     assert clusters["a 0"] == clusters["b 0"] != clusters["a 512"] == clusters["b 512"]
+
+
+def test_only_authors_with_a_future_work_are_paired_for_the_score(monkeypatch, spark):
+    paired, overlaps = [], collaborators.Overlaps
+    monkeypatch.setattr(collaborators, "Overlaps", lambda members: paired.append(members.count()) or overlaps(members))
+    past = team_rows([range(40), ("mentor", "novice"), ("mentor", "stranger")])
+    future = team_rows([("novice", "stranger")], "future", publication_year=2025)
+    predictions = suggest(flat_table(spark, [*past, *future]))
+    assert_same_rows(predictions.rows, [("novice", 1, "stranger"), ("stranger", 1, "novice")])
+    assert predictions.score == 1 and paired == [6]
