@@ -16,6 +16,7 @@ from citelake.graph.components import connected_groups
 from citelake.graph.distance import steps_to_leaders
 from citelake.graph.identity import people
 from citelake.graph.influence import standing
+from citelake.scaling import grouping
 from citelake.schemas import ROW_ORDER
 from citelake.sources.inputs import read_input
 from tests.building import flat_table, team_rows
@@ -174,3 +175,11 @@ def test_sweeps_reuse_the_partitioned_seats(monkeypatch, spark_as_if_large):
     found = research_groups(flat_table(spark_as_if_large, team_rows(["abc", "def", "ghi"])))
     assert set(rows_of(found, "community", "community_size")) == {("a", 3), ("d", 3), ("g", 3)}
     assert plans and all("InMemoryTableScan" in plan for plan in plans)
+
+
+def test_identity_sorts_only_the_known_authorships_that_repeat(monkeypatch, spark):
+    compared, one_copy = [], grouping.one_copy_per_key
+    monkeypatch.setattr(grouping, "one_copy_per_key", lambda *given: compared.append(given[0]) or one_copy(*given))
+    rows = team_rows(["abc"])
+    assert sorted(rows_of(people(flat_table(spark, [*rows, {**rows[0], "work_pos": 0}])), "person_id")) == [*zip("abc")]
+    assert [rows_of(repeats, "author_id") for repeats in compared] == [[("a",), ("a",)]]
