@@ -65,3 +65,12 @@ def test_a_revisit_opens_no_other_file(spark, tmp_path):
     # The other file is overwritten with made-up bytes, so that opening it would fail.
     next(tmp_path.glob("*/part-00001*")).write_bytes(b"no table")
     assert rows_of(revisit(rows, [wanted])) == [(0,)]
+
+
+def test_the_works_of_a_page_are_found_in_tasks_of_even_size(monkeypatch, spark):
+    plans, stage = [], panels.stage
+    monkeypatch.setattr(panels, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    selections = selection_table(spark, Selection())
+    page = panels.whole_page(select_rows(flat_table(spark, [{"work_id": "w1"}] * 3), selections), selections)
+    assert rows_of(page.where("panel = 'works'"), "value") == [(1,)]
+    assert "REBALANCE_PARTITIONS_BY_COL" in plans[0]
