@@ -74,3 +74,12 @@ def test_the_works_of_a_page_are_found_in_tasks_of_even_size(monkeypatch, spark)
     page = panels.whole_page(select_rows(flat_table(spark, [{"work_id": "w1"}] * 3), selections), selections)
     assert rows_of(page.where("panel = 'works'"), "value") == [(1,)]
     assert "REBALANCE_PARTITIONS_BY_COL" in plans[0]
+
+
+def test_only_rows_that_can_make_the_detail_table_are_sorted(monkeypatch, spark):
+    ranked, top = [], panels.top_per_key
+    monkeypatch.setattr(panels, "top_per_key", lambda *given: ranked.append(given[0]) or top(*given))
+    flat = flat_table(spark, [{"cited_by_count": number // 2, "title": str(number)} for number in range(100)])
+    detail = panels.detail_rows(select_rows(flat, selection_table(spark, Selection())), 3)
+    assert sorted(rows_of(detail, "place", "title")) == [(1, "98"), (2, "99"), (3, "96")]
+    assert ranked[-1].count() == 4
