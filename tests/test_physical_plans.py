@@ -83,3 +83,9 @@ def test_only_rows_that_can_make_the_detail_table_are_sorted(monkeypatch, spark)
     detail = panels.detail_rows(select_rows(flat, selection_table(spark, Selection())), 3)
     assert sorted(rows_of(detail, "place", "title")) == [(1, "98"), (2, "99"), (3, "96")]
     assert ranked[-1].count() == 4
+
+
+def test_the_scan_for_the_most_cited_works_holds_no_rows(spark, sample_dir):
+    steps = plan_of(dashboard.most_cited_works(spark, sample_dir)).partition("\n\n")[0]
+    with_the_scan = steps.rpartition("Exchange")[2]
+    assert "Scan parquet" in with_the_scan and not re.search("Sort|Aggregate", with_the_scan)
