@@ -12,9 +12,11 @@ from citelake.plans.export import export
 from citelake.plans.ingest import rebuild_from_landing
 from citelake.plans.publish import MASTER, publish
 from citelake.schemas import LONG, record
+from citelake.session import ROWS_PER_SHARD
 from citelake.sources import folders
 from citelake.sources.commits import CommittedFolders, Draft
 from citelake.sources.inputs import input_path
+from citelake.sources.lake import Lake
 from tests.building import drop_files, files_under, flat_table
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -102,3 +104,16 @@ def test_an_export_is_plain_parquet_of_one_publication_and_overwrites_nothing(sp
     publish(lake, [MASTER])
     with pytest.raises(RuntimeError, match="different publications"):
         export(lake, str(tmp_path / "next"))
+
+
+def test_only_the_rows_of_small_years_are_gathered_for_the_master_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_SHARD, "5")
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    lake = Lake(session, str(tmp_path / "lake"))
+    load = flat_table(session, [{"publication_year": year} for year in [1999, *[2023, 2024] * 50]]).coalesce(1)
+    lake.flat.publish([lake.flat.draft(load), lake.flat.draft(load)])
+    assert publish(lake, [MASTER]) == {MASTER: 202}
+    assert_same_rows(lake.master.read(), lake.flat.read())
+    years = [path.parent.name[-4:] for path in Path(*lake.master.locations()).glob("*/*.gz.parquet")]
+    assert sorted(years) == ["1999", "2023", "2023", "2024", "2024"]
