@@ -13,12 +13,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelake.graph.network import Network
 from citelake.scaling.joins import KeyedRows, join_lookup, joined_often
 from citelake.scaling.ranking import top_per_key
+from citelake.session import rows_per_shard
 from citelake.sources.scratch import Staged, at_most, stage, stage_table
 
 log = logging.getLogger(__name__)
@@ -39,45 +40,94 @@ _CAUTION_STEP = 4
 class _Grouping:
     """An assignment of members to communities.
 
-    `seats` has each member's seats in each team, and `members` their degree and community. `factions` has
-    each community's `votes`, or seats, in each team, and the community's `volume`, or total degree.
+    `seats` has each member's seats in each team, and `members` their degree, their community and its `volume`, or
+    total degree. `factions` has each community's `votes`, or seats, in each team, and `pull` is a faction's appeal.
     """
 
     seats: KeyedRows
     members: Staged
     factions: Staged
+    pull: Column
     modularity: float
 
     def improves_on(self, earlier: _Grouping) -> bool:
         return self.modularity - earlier.modularity > max(WORTHWHILE_SHARE * self.modularity, WORTHWHILE_GAIN)
 
 
-def _faction(volume: Column, votes: Column) -> Column:
-    return F.struct("community", volume.alias("volume"), votes.alias("votes"))
+def _seated(seats: KeyedRows, members: Staged) -> DataFrame:
+    """The seats, each with its member's community and that community's volume."""
+    return seats.join(at_most(members.rows.drop("degree"), members.count))
 
 
-def _options(grouping: _Grouping) -> DataFrame:
-    """Per member, the `weight` of their links into the rest of their `home` and into each inviting community."""
-    factions, whole = grouping.factions, _faction(F.col("volume"), F.col("votes"))
+def _faction() -> Column:
+    return F.struct("community", "volume", "votes")
+
+
+def _invited_in_place(seated: DataFrame, pull: Column) -> DataFrame:
+    """Each seat with the `votes` of its faction and the faction that invites it, `leaving`, from one shuffle."""
+    team = Window.partitionBy("team")
+    ranked = F.struct((-pull).alias("rank"), _faction().alias("faction"))
+    outside = F.col("community") != F.col("strongest.community")
+    return (
+        seated.repartition("team")
+        .withColumn("votes", F.sum("seats").over(Window.partitionBy("team", "community")))
+        .withColumn("strongest", F.min(ranked).over(team)["faction"])
+        .withColumn("second", F.min(F.when(outside, ranked)).over(team)["faction"])
+        .select("member", "seats", "votes", F.coalesce(F.when(outside, F.col("strongest")), "second").alias("leaving"))
+    )
+
+
+def _invited_by_faction(seated: DataFrame, factions: DataFrame, count: int) -> DataFrame:
+    """`_invited_in_place` for teams that are too large for one task, from their `count` factions."""
     invitations = (
-        top_per_key(factions.rows, ["team"], [F.desc("pull"), "community"], 2)
+        top_per_key(factions, ["team"], [F.desc("pull"), "community"], 2)
         .groupBy("team")
-        .agg(F.min_by(whole, "place").alias("strongest"), F.max_by(whole, "place").alias("second"))
+        .agg(F.min_by(_faction(), "place").alias("strongest"), F.max_by(_faction(), "place").alias("second"))
     )
     home = F.col("community")
     leaving = F.coalesce(*(F.when(F.col(name)["community"] != home, F.col(name)) for name in ("strongest", "second")))
     # A whole faction gets the same invitation, so the seats, of which there are more, move only once.
-    invited = join_lookup(factions.rows, at_most(invitations, factions.count), ["team"])
-    invited = invited.select("team", "community", "volume", "votes", leaving.alias("leaving"))
-    seated = join_lookup(grouping.seats.join(grouping.members), at_most(invited, factions.count), ["team", "community"])
+    invited = join_lookup(factions, at_most(invitations, count), ["team"])
+    invited = at_most(invited.select("team", "community", "votes", leaving.alias("leaving")), count)
+    return join_lookup(seated, invited, ["team", "community"]).select("member", "seats", "votes", "leaving")
+
 
-    staying = _faction(F.col("volume") - F.col("degree"), F.col("votes") - F.col("seats"))
-    mover = ["member", "degree", F.struct("volume", home).alias("home")]
+def _in_huge_team(rows: DataFrame) -> Column:
+    return F.col("size") > rows_per_shard(rows.sparkSession)
+
+
+def _option(community: Column, volume: Column, weight: Column) -> Column:
+    return F.struct(community.alias("community"), volume.alias("volume"), weight.alias("weight"))
+
+
+def _options(grouping: _Grouping) -> DataFrame:
+    """Per member, the `weight` of their links into the rest of their `home` and into each inviting community.
+
+    A seat goes to its team and back to its member as one narrow row, and a member's options stay in one task.
+    """
+    seated, factions = _seated(grouping.seats, grouping.members), grouping.factions
+    huge = _in_huge_team(seated)
+    invited = _invited_in_place(seated.where(~huge), grouping.pull)
+    if count := factions.metrics["in_huge_teams"]:
+        invited = invited.unionByName(_invited_by_faction(seated.where(huge), factions.rows.where(huge), count))
+
+    seats = F.col("seats")
+    ballots = invited.select(
+        "member",
+        (seats * (F.col("votes") - seats)).alias("for_home"),
+        (seats * F.col("leaving.votes")).alias("for_rival"),
+        F.col("leaving.community").alias("rival"),
+        F.col("leaving.volume").alias("rival_volume"),
+    )
+    staying = _option(F.col("community"), F.col("volume") - F.col("degree"), F.col("for_home"))
+    leaving = _option(F.col("rival"), F.col("rival_volume"), F.col("for_rival"))
     return (
-        seated.select(*mover, "seats", F.inline(F.array(staying, "leaving")))
+        grouping.seats.gather(ballots, "for_home", "for_rival")
+        .join(grouping.members.join_side, "member")
+        .select("member", "degree", F.struct("volume", "community").alias("home"), F.inline(F.array(staying, leaving)))
         .where("community IS NOT NULL")
         .groupBy("member", "degree", "home", "community", "volume")
-        .agg(F.sum(F.col("seats") * F.col("votes")).alias("weight"))
+        .agg(F.sum("weight").alias("weight"))
     )
 
 
@@ -85,9 +135,10 @@ def _options(grouping: _Grouping) -> DataFrame:
 def _coarsened(grouping: _Grouping) -> Iterator[_Grouping]:
     """The same grouping, with each community as one member."""
     seats = grouping.factions.select("team", "size", "community", "votes").renamed(community="member", votes="seats")
-    degrees = grouping.members.rows.groupBy("community").agg(F.sum("degree").alias("degree"))
+    volumes = grouping.members.rows.select("community", "volume").distinct()
+    members = stage(volumes.withColumns({"member": F.col("community"), "degree": F.col("volume")}))
     with joined_often(seats, "member") as by_member:
-        yield replace(grouping, seats=by_member, members=stage(degrees.withColumn("member", F.col("community"))))
+        yield replace(grouping, seats=by_member, members=members)
 
 
 def _regrouped(authors: Staged, coarse: _Grouping) -> Staged:
@@ -108,13 +159,14 @@ class _Search:
     def measure(self, seats: KeyedRows, members: Staged) -> _Grouping:
         """Count the factions of an assignment, and find its modularity in the same pass."""
         volumes = members.reduced_to(members.rows.groupBy("community").agg(F.sum("degree").alias("volume")))
-        placed = join_lookup(members.rows.drop("degree"), volumes, ["community"])
-        seated = seats.join(members.reduced_to(placed))
+        placed = stage_table(join_lookup(members.rows, volumes, ["community"]))
+        seated = _seated(seats, placed)
         factions = seated.groupBy("team", "size", "community", "volume").agg(F.sum("seats").alias("votes"))
         votes, links = F.col("votes"), F.col("size") - 1
+        pull, huge = votes - links * self._share, F.count_if(_in_huge_team(factions))
         modularity = F.try_divide(F.sum(votes * (F.col("pull") - 1)), F.sum(votes * links))
-        staged = stage_table(factions.withColumn("pull", votes - links * self._share), modularity=modularity)
-        return _Grouping(seats, members, staged, staged.metrics["modularity"] or 0.0)
+        staged = stage_table(factions.withColumn("pull", pull), modularity=modularity, in_huge_teams=huge)
+        return _Grouping(seats, placed, staged, pull, staged.metrics["modularity"] or 0.0)
 
     def sweep(self, grouping: _Grouping) -> _Grouping:
         """Let every member take their best option, unless that lowers modularity."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 from random import Random
@@ -18,6 +19,7 @@ from citelake.graph.identity import people
 from citelake.graph.influence import standing
 from citelake.scaling import grouping
 from citelake.schemas import ROW_ORDER
+from citelake.session import ROWS_PER_SHARD, session_with
 from citelake.sources.inputs import read_input
 from tests.building import flat_table, team_rows
 from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
@@ -183,3 +185,18 @@ def test_identity_sorts_only_the_known_authorships_that_repeat(monkeypatch, spar
     rows = team_rows(["abc"])
     assert sorted(rows_of(people(flat_table(spark, [*rows, {**rows[0], "work_pos": 0}])), "person_id")) == [*zip("abc")]
     assert [rows_of(repeats, "author_id") for repeats in compared] == [[("a",), ("a",)]]
+
+
+def test_a_sweep_moves_seats_only_to_their_teams_and_back(monkeypatch, spark):
+    plans, options = [], communities._options
+    monkeypatch.setattr(communities, "_options", lambda given: plans.append(plan_of(options(given))) or options(given))
+    found = research_groups(flat_table(spark, team_rows(["abc", "def", "cd"])))
+    assert set(rows_of(found, "community", "community_size")) == {("a", 3), ("d", 3)}
+    assert plans and all(re.findall(r"hashpartitioning\((\w+)", plan) == ["team", "member"] for plan in plans)
+
+
+def test_splitting_large_teams_and_busy_authors_changes_no_community(spark):
+    dice = Random(3)
+    rows = team_rows([*lab_teams(dice, 6, 70), *(dice.sample(range(60), 7) for _ in range(4))])
+    split = research_groups(flat_table(session_with(spark, {ROWS_PER_SHARD: 4}), rows))
+    assert_same_rows(split, rows_of(research_groups(flat_table(spark, rows))))
