@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citelake.graph import communities, influence
+from citelake.graph import communities, identity, influence
 from citelake.graph.communities import research_groups
 from citelake.graph.components import connected_groups
 from citelake.graph.distance import steps_to_leaders
@@ -200,3 +200,12 @@ def test_splitting_large_teams_and_busy_authors_changes_no_community(spark):
     rows = team_rows([*lab_teams(dice, 6, 70), *(dice.sample(range(60), 7) for _ in range(4))])
     split = research_groups(flat_table(session_with(spark, {ROWS_PER_SHARD: 4}), rows))
     assert_same_rows(split, rows_of(research_groups(flat_table(spark, rows))))
+
+
+def test_identity_tallies_only_the_clues_that_are_asked_for(monkeypatch, spark):
+    tallied, matches = [], identity._matches
+    monkeypatch.setattr(identity, "_matches", lambda *given: tallied.append(given[1].count()) or matches(*given))
+    rows = [{"work_id": f"w{number}", "author_name": "Ada Lee", "author_id": "ada"} for number in range(200)]
+    found = people(flat_table(spark, [*rows, {"work_id": "w7", "author_name": "A. Lee"}]))
+    assert rows_of(found.where("basis = 'matched'"), "work_id", "person_id") == [("w7", "ada")]
+    assert tallied == [1]
